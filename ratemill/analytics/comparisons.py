@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratemill.functions.display import HEADLINE_CURRENCIES
-from ratemill.operators.median import value_counts_with_median
+from ratemill.operators.median import values_with_median
 
 _FEED_DAY = ["feed_id", "rate_date"]
 
@@ -52,7 +52,7 @@ def feed_consensus(
     quotes = facts.where(price > 0).join(homes, "feed_id")
     strays = F.when(F.abs(price - median) > median * F.lit(tolerance), F.col("count"))
     return (
-        value_counts_with_median(quotes, market, "rate_per_unit")
+        values_with_median(quotes, market, "rate_per_unit")
         .groupBy(*market)
         .agg(
             F.sum("count").alias("feed_count"),

@@ -5,7 +5,8 @@ to the serving rows; each page is then a function of that result. Unlike the rep
 look back from the selection's own latest date, do not round, and reuse the served `pct_change`.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,30 +21,40 @@ from ratemill.operators.series import history_of
 from ratemill.operators.skew import hot_keys, salted_join
 from ratemill.schemas import SERIES
 
-SELECTIONS_PER_LANE = 64
+SELECTIONS_PER_LANE = 500
 
+# The steps of a bisection over any series of dates with four-digit years.
+_STRIDES = tuple(2**power for power in reversed(range(22)))
 
-def selected_series(serving: DataFrame, selections: DataFrame) -> DataFrame:
-    """One row per selection and currency that it covers, with the covered `days`, oldest first.
 
-    No codes mean all currencies, and a null date leaves that end of the range open. A series
-    travels as one row, so it is shuffled once however many selections pick it; the selections of a
-    popular feed are dealt to several tasks.
+def selected_series(
+    serving: DataFrame, selections: DataFrame, currencies: DataFrame | None = None
+) -> DataFrame:
+    """One row per selection and currency that it covers: its `days`, `first_day` and `last_day`.
+
+    No codes mean all currencies of the feed; the dimension lists them, if given, at less cost than
+    `serving` does. A null date leaves that end of the range open.
+
+    A series travels as one row, so it is shuffled once however many selections pick it, and each
+    finds its range by bisection. The selections of a popular series are dealt to several tasks.
     """
     histories = serving.groupBy(*SERIES).agg(
         F.first("name_en").alias("name_en"), history_of("rate_per_unit", "pct_change").alias("days")
     )
-    popular = hot_keys(selections, ["feed_id"], SELECTIONS_PER_LANE)
-    choices = _chosen_codes(selections, serving.select(*SERIES).distinct(), popular)
-
-    def in_range(day: Column) -> Column:
-        date = day["rate_date"]
-        return date.between(F.coalesce("start_date", date), F.coalesce("end_date", date))
-
-    covered = salted_join(choices, histories, SERIES, hot=popular, split_by="selection_id").select(
-        "selection_id", "currency_code", "name_en", F.filter("days", in_range).alias("days")
+    series = (histories if currencies is None else currencies).select(*SERIES)
+    before = _leading_days(lambda date: date < F.col("start_date"))
+    through = _leading_days(lambda date: date <= F.coalesce("end_date", date))
+    picked = _picked(selections, series, histories)
+    ranges = picked.withColumns({"start": before, "stop": through})
+    start, stop = F.col("start"), F.col("stop")
+    return filter_in_place(ranges, start < stop).select(
+        "selection_id",
+        "currency_code",
+        "name_en",
+        F.get("days", start).alias("first_day"),
+        F.get("days", stop - 1).alias("last_day"),
+        F.slice("days", start + 1, F.greatest(stop - start, F.lit(0))).alias("days"),
     )
-    return filter_in_place(covered, F.size("days") > 0)
 
 
 def kpi_cards(selected: DataFrame, codes: Sequence[str] = HEADLINE_CURRENCIES) -> DataFrame:
@@ -92,7 +103,7 @@ def movers(selected: DataFrame, count: int = 5) -> DataFrame:
 
 def history(selected: DataFrame) -> DataFrame:
     """Every covered rate and change, numbered newest first and then by code."""
-    rows = selected.select("selection_id", "currency_code", F.inline("days"))
+    rows = selected.select("selection_id", "currency_code", F.inline_outer("days"))
     order = [F.desc("rate_date"), F.asc("currency_code")]
     weeks_ago = -F.floor(F.unix_date("rate_date") / 7)
     return numbered(rows, ["selection_id"], order, band=weeks_ago).select(
@@ -102,17 +113,15 @@ def history(selected: DataFrame) -> DataFrame:
 
 def indexed(selected: DataFrame) -> DataFrame:
     """Every covered rate, rebased to 100 at its currency's first date in the range."""
-    base = F.get("days", 0)["rate_per_unit"].alias("base")
-    value = (ratio(F.col("rate_per_unit"), F.col("base")) * 100).alias("indexed_value")
-    rows = selected.select("selection_id", "currency_code", "days", base)
-    return rows.select("*", F.inline("days")).select(
-        "selection_id", "currency_code", "rate_date", value
+    value = ratio(F.col("rate_per_unit"), F.col("first_day.rate_per_unit")) * 100
+    return selected.select("*", F.inline_outer("days")).select(
+        "selection_id", "currency_code", "rate_date", value.alias("indexed_value")
     )
 
 
 def period_change(selected: DataFrame) -> DataFrame:
     """Each currency's change from its first to its last covered rate, ranked at 8 places."""
-    first_day, last_day = F.get("days", 0), F.element_at("days", -1)
+    first_day, last_day = F.col("first_day"), F.col("last_day")
     first = first_day["rate_per_unit"]
     gain = last_day["rate_per_unit"] - first
     changes = selected.select(
@@ -128,19 +137,30 @@ def period_change(selected: DataFrame) -> DataFrame:
     return ranked.select("selection_id", "place", *changes.columns[1:-1])
 
 
-def _chosen_codes(selections: DataFrame, series: DataFrame, popular: DataFrame) -> DataFrame:
-    """One row per selection and currency code that it asks for."""
-    lists_codes = F.coalesce(F.array_size("codes"), F.lit(0)) > 0
+def _picked(selections: DataFrame, series: DataFrame, histories: DataFrame) -> DataFrame:
+    """One row per selection and series that it asks for, with the series' whole history."""
+    join = DataFrame.join
+    if hot_keys(selections, ["feed_id"], SELECTIONS_PER_LANE):
+        join = partial(salted_join, split_by=["selection_id"], rows_per_lane=SELECTIONS_PER_LANE)
+    asks_for_all = F.coalesce(F.array_size("codes"), F.lit(0)) == 0
     listed = selections.withColumn("currency_code", F.explode(F.array_distinct("codes")))
-    all_of_feed = salted_join(
-        selections.where(~lists_codes), series, ["feed_id"], hot=popular, split_by="selection_id"
-    )
-    return listed.unionByName(all_of_feed).drop("codes")
+    choices = listed.unionByName(join(selections.where(asks_for_all), series, ["feed_id"]))
+    return join(choices.drop("codes"), histories, SERIES)
+
+
+def _leading_days(holds: Callable[[Column], Column]) -> Column:
+    """For how many of the sorted `days` a condition on the date holds before it stops holding."""
+
+    def advance(count: Column, stride: Column) -> Column:
+        further = count + stride
+        date = F.try_element_at("days", further)["rate_date"]
+        return F.when(holds(date), further).otherwise(count)
+
+    return F.aggregate(F.expr(f"array{_STRIDES}"), F.lit(0), advance)
 
 
 def _last_days(selected: DataFrame) -> DataFrame:
-    last = selected.withColumn("last", F.element_at("days", -1))
-    return last.select("selection_id", "currency_code", "name_en", "last.*")
+    return selected.select("selection_id", "currency_code", "name_en", "last_day.*")
 
 
 def _sole_value(name: str) -> Column:

@@ -5,10 +5,12 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratemill.functions.money import percent_change
+from ratemill.functions.money import median_of_sorted, percent_change
 from ratemill.operators.series import by_date, history_of, known_changes, with_change
 from ratemill.schemas import FACT_KEY, SERIES
 
+# Holds a change that has been halved twice, by a median of distances from a median.
+_HALVED_PERCENT = "decimal(30,6)"
 _SWINGS = (
     "array<struct<rate_date: date, rate_per_unit: decimal(18,6), kind: string,"
     " confirmed_date: date>>"
@@ -112,22 +114,16 @@ def rate_spikes(
         far = distance(day["pct_change"])
         return (far >= min_distance) & (far > F.col("mad") * mad_factor)
 
-    by_size = F.sort_array(F.collect_list(F.struct("pct_change", "rate_date")))
+    days = F.collect_list(F.struct("rate_date", "pct_change"))
     return (
         known_changes(facts)
         .groupBy(*SERIES)
-        .agg(by_size.alias("days"), F.count("*").alias("observations"))
+        .agg(days.alias("days"), F.count("*").alias("observations"))
         .where(F.col("observations") >= min_observations)
-        .withColumn("median_change", _middle(F.col("days.pct_change")))
-        .withColumn("distances", F.sort_array(F.transform("days.pct_change", distance)))
-        .withColumn("mad", _middle(F.col("distances")))
+        .withColumn("changes", F.sort_array("days.pct_change"))
+        .withColumn("median_change", median_of_sorted(F.col("changes")).cast(_HALVED_PERCENT))
+        .withColumn("distances", F.sort_array(F.transform("changes", distance)))
+        .withColumn("mad", median_of_sorted(F.col("distances")).cast(_HALVED_PERCENT))
         .select(*SERIES, F.inline(F.filter("days", is_spike)), "median_change", "mad")
         .select(*FACT_KEY, "pct_change", "median_change", "mad")
     )
-
-
-def _middle(ordered: Column) -> Column:
-    """The exact median of a sorted array of changes; Spark's `median` works in doubles."""
-    size = F.size(ordered)
-    pair = F.get(ordered, F.shiftright(size - 1, 1)) + F.get(ordered, F.shiftright(size, 1))
-    return (pair * F.lit(Decimal("0.5"))).cast("decimal(30,6)")

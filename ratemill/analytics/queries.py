@@ -94,7 +94,9 @@ def selection_indexed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def selection_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """The comparison table of every selection: change over the range, largest first."""
-    return dashboard.period_change(_selected(spark, data_dir))
+    # Ranking reads its input twice, so the ends of the ranges are written out first.
+    ends = materialize(_selected(spark, data_dir).drop("days"), "selected-ends")
+    return dashboard.period_change(ends)
 
 
 def daily_change(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,8 +216,9 @@ def frequent_series_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _selected(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = serving.serving_rows(*read_star(spark, data_dir))
-    return dashboard.selected_series(rows, read_selections(spark, data_dir))
+    facts, currencies = read_star(spark, data_dir)
+    rows = serving.serving_rows(facts, currencies)
+    return dashboard.selected_series(rows, read_selections(spark, data_dir), currencies)
 
 
 def _deliveries(spark: SparkSession, data_dir: str) -> DataFrame:

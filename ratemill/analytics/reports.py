@@ -17,6 +17,7 @@ from ratemill.operators.series import (
     by_date,
     has_change,
     newest_rows,
+    recent_changes,
     with_change,
     with_feed_latest,
     within_days,
@@ -77,11 +78,9 @@ def volatility_leaderboard(
     `min_observations` admits such a currency, it comes first so that it is noticed.
     """
     volatility = f"volatility_{days}d"
-    # The window spans days + 1 dates, and the first of them needs the row before it.
-    changes = with_change(newest_rows(facts, days + 2)).where(has_change())
     statistics = (
-        with_feed_latest(changes, facts)
-        .where(within_days(days))
+        recent_changes(facts, days)
+        .where(has_change())
         .groupBy(*SERIES)
         .agg(
             round_statistic(F.stddev_samp("pct_change"), PERCENT.scale).alias(volatility),

@@ -4,10 +4,20 @@ The change is worked out here once. Exports, reports and dashboards pass it on a
 again, so it reads the same everywhere.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from ratemill.operators.series import with_change
-from ratemill.schemas import FACTS, SERIES, SERVING, SERVING_LABELS
+from ratemill.operators.merge import last_per_key
+from ratemill.operators.series import by_date, with_change
+from ratemill.schemas import (
+    FACT_KEY,
+    FACTS,
+    MEASURES,
+    SERIES,
+    SERVING,
+    SERVING_LABELS,
+    STAGING_ORDER,
+)
 
 VIEW_NAME = "v_rates_with_change"
 
@@ -22,6 +32,61 @@ def serving_rows(facts: DataFrame, currencies: DataFrame) -> DataFrame:
     return with_change(facts.select(*FACTS.names)).join(labels, SERIES).select(*SERVING.names)
 
 
+def sorted_serving_rows(facts: DataFrame, currencies: DataFrame) -> DataFrame:
+    """The `serving_rows` in series and date order, for the price of one shuffle.
+
+    Sorting after the join would shuffle everything again, names included. Instead each dimension
+    row is sorted in ahead of its series, having no date, and hands its labels down from there.
+    """
+    headers = currencies.select(*SERIES, F.struct(*SERVING_LABELS).alias("labels"))
+    rows = facts.select(*FACTS.names).unionByName(headers, allowMissingColumns=True)
+    from_start = by_date().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        rows.repartitionByRange(*SERIES)
+        .withColumn("labels", F.first("labels").over(from_start))
+        .transform(with_change)
+        .where(F.isnotnull("rate_date") & F.isnotnull("labels"))
+        .select("*", "labels.*")
+        .select(*SERVING.names)
+        .orderBy(*FACT_KEY)
+    )
+
+
 def register_view(facts: DataFrame, currencies: DataFrame) -> None:
     """Open the serving rows to SQL in this session as `v_rates_with_change`."""
     serving_rows(facts, currencies).createOrReplaceTempView(VIEW_NAME)
+
+
+def serving_delta(rates: DataFrame, facts: DataFrame, currencies: DataFrame) -> DataFrame:
+    """The serving rows that storing staged `rates` with distinct keys would add or alter.
+
+    The `reason` is 'new', 'corrected', 'previous_changed' for the row after a late or corrected
+    rate, or 'relabelled'. Only the touched series are read, once, as they are and as they would be.
+    """
+    labels, measures = F.struct(*SERVING_LABELS), F.struct(*MEASURES)
+    touched = last_per_key(
+        rates.select(*SERIES, *STAGING_ORDER, labels.alias("labels")), SERIES, STAGING_ORDER
+    ).join(currencies.select(*SERIES, labels.alias("old_labels")), SERIES, "left")
+    stored = facts.join(rates.select(*SERIES).distinct(), SERIES, "left_semi")
+    old, new = (F.first(side, ignorenulls=True) for side in ("old", "new"))
+    earlier = by_date().rowsBetween(Window.unboundedPreceding, -1)
+    reason = (
+        F.when(F.isnull("old") | F.isnull("old_labels"), "new")
+        .when(measures != F.col("old"), "corrected")
+        .when(~F.equal_null("prev_rate_per_unit", "old_previous"), "previous_changed")
+        .when(F.col("labels") != F.col("old_labels"), "relabelled")
+    )
+    return (
+        stored.select(*FACT_KEY, measures.alias("old"))
+        .unionByName(rates.select(*FACT_KEY, measures.alias("new")), allowMissingColumns=True)
+        .repartition(*SERIES)
+        .groupBy(*FACT_KEY)
+        .agg(old.alias("old"), F.coalesce(new, old).alias("new"))
+        .select(*FACT_KEY, "old", "new.*")
+        .withColumn("old_previous", F.last("old.rate_per_unit", ignorenulls=True).over(earlier))
+        .transform(with_change)
+        .join(touched, SERIES)
+        .select("*", "labels.*", reason.alias("reason"))
+        .where(F.isnotnull("reason"))
+        .select(*SERVING.names, "reason")
+    )

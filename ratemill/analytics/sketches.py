@@ -1,10 +1,11 @@
 """Profiles from mergeable sketches, whose memory does not grow with the data."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratemill.operators.series import known_changes
 from ratemill.schemas import FACT_KEY, SERIES
+from ratemill.sources.scratch import materialize
 
 PERCENTILES = (1, 5, 50, 95, 99)
 
@@ -17,16 +18,17 @@ def change_quantiles(facts: DataFrame, accuracy: int = 4000) -> DataFrame:
 
     Each value is one that occurred, and its rank is off by at most 1 / `accuracy` of the count.
     """
+    changes = known_changes(facts)
     shares = [percentile / 100 for percentile in PERCENTILES]
-    pooled = (
-        known_changes(facts)
-        .groupBy("currency_code")
-        .agg(
-            F.count("*").alias("observations"),
-            F.percentile_approx("pct_change", shares, accuracy).alias("values"),
-        )
+    names = [f"p{percentile:02d}" for percentile in PERCENTILES]
+    pooled = changes.groupBy("currency_code").agg(
+        F.count("*").alias("observations"),
+        F.percentile_approx("pct_change", shares, accuracy).alias("values"),
     )
-    values = (F.get("values", i).alias(f"p{p:02d}") for i, p in enumerate(PERCENTILES))
+    pooled = materialize(pooled, "change-quantiles")
+    if not pooled.where(F.exists("values", _too_long_for_a_double)).isEmpty():
+        pooled = _with_all_digits(pooled, changes)
+    values = (F.get("values", place).alias(name) for place, name in enumerate(names))
     return pooled.select("currency_code", "observations", *values)
 
 
@@ -78,3 +80,24 @@ def frequent_series(staged: DataFrame, min_share: float = 0.005) -> DataFrame:
     )
     frequent = counts.where(F.col("deliveries") / F.col("total_rows") >= min_share)
     return frequent.select("series.*", "deliveries", "total_rows")
+
+
+def _too_long_for_a_double(change: Column) -> Column:
+    return F.abs(change) >= 10**11
+
+
+def _with_all_digits(pooled: DataFrame, changes: DataFrame) -> DataFrame:
+    """The sketch holds doubles; look up the changes whose last digits it has lost."""
+    exact = (
+        changes.where(_too_long_for_a_double(F.col("pct_change")))
+        .groupBy("currency_code", F.col("pct_change").cast("double").alias("as_double"))
+        .agg(F.min("pct_change").alias("exact"))
+    )
+    placed = F.struct("place", F.coalesce("exact", "value").alias("value"))
+    return (
+        pooled.select("*", F.posexplode("values").alias("place", "value"))
+        .withColumn("as_double", F.col("value").cast("double"))
+        .join(exact, ["currency_code", "as_double"], "left")
+        .groupBy("currency_code", "observations")
+        .agg(F.sort_array(F.collect_list(placed))["value"].alias("values"))
+    )

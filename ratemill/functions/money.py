@@ -9,13 +9,14 @@ from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
 from ratemill.schemas import PERCENT, UNIT_PRICE
 
-# Below this price a change can be worked out in 64-bit integers, at a third of the cost.
-_INTEGER_PRICE_LIMIT = 450_000.0
-_PERCENT_DIGITS = PERCENT.precision - PERCENT.scale
+# A double holds every unit price below this exactly to the millionth.
+_EXACT_AS_DOUBLE = 1e9
+_LONG_LIMIT = 9e18
+# A percentage of one unit price in another has at most this many digits before the point.
+_PERCENT_DIGITS = 21
 
 
 def per_unit(rate: Column, nominal: Column) -> Column:
@@ -26,32 +27,49 @@ def per_unit(rate: Column, nominal: Column) -> Column:
 
 
 def percent_of(part: Column, whole: Column, places: int, *, half_even: bool = False) -> Column:
-    """100 * part / whole at `places` places; halves go away from zero unless `half_even`."""
-    scaled = part * F.lit(Decimal(10 ** (places + 3)))
-    remainder = F.try_mod(scaled, whole)
-    digits = F.try_divide(scaled - remainder, whole)
+    """100 * part / whole for amounts of up to 6 places, rounded to `places`, at most 8.
+
+    Halves go away from zero unless `half_even`. Amounts of ordinary size are divided as 64-bit
+    integers, which is many times faster than the decimals that all others need.
+    """
+    # Both ways cut the quotient off one place beyond `places`; the last cast rounds that place.
+    step = Decimal(10 ** (places + 1))
+    scale = 100 * int(step)
+    result_type = f"decimal({max(PERCENT.precision, _PERCENT_DIGITS + places)},{places})"
+
+    top, bottom = part.cast("double"), whole.cast("double")
+    dividend, divisor = F.rint(top * 1e6).cast("long") * scale, F.rint(bottom * 1e6).cast("long")
+    small_digits = F.call_function("div", dividend, divisor)
+    top_limit = min(_LONG_LIMIT / 1e6 / scale, _EXACT_AS_DOUBLE)
+    is_small = (F.abs(top) < top_limit) & (F.abs(bottom) < _EXACT_AS_DOUBLE)
+
+    scaled = part * scale
+    large_digits = (scaled - scaled % whole) / whole
     if half_even:
-        # A quotient that was cut off lies just beyond its digits, so it must not pass for a tie.
-        side = (F.signum(remainder) * F.signum(whole)).cast("decimal(1,0)")
-        digits = F.bround(digits + side * F.lit(Decimal("0.5")), -1)
-    digits = digits.cast(DecimalType(_PERCENT_DIGITS + 4, 0))
-    unit = F.lit(Decimal(1).scaleb(-places - 1))
-    return (digits * unit).cast(DecimalType(max(28, _PERCENT_DIGITS + places), places))
+        small_digits = _halves_to_even(small_digits, dividend, divisor)
+        large_digits = _halves_to_even(large_digits, scaled, whole)
+    large_digits = large_digits.cast(f"decimal({_PERCENT_DIGITS + places + 1},0)")
+    return (
+        F.when(bottom == 0, None)
+        .when(is_small, (small_digits * F.lit(1 / step)).cast(result_type))
+        .otherwise((large_digits / F.lit(step)).cast(result_type))
+    )
 
 
 def percent_change(current: Column, previous: Column) -> Column:
     """Change from one unit price to another in percent, at 4 places, halves away from zero."""
-    new, old = current.cast("double"), previous.cast("double")
-    new_millionths, old_millionths = (F.rint(price * 1e6).cast("long") for price in (new, old))
-    five_places = F.call_function("div", (new_millionths - old_millionths) * 10**7, old_millionths)
-    return (
-        F.when(old == 0, F.lit(None))
-        .when(
-            F.greatest(F.abs(new), F.abs(old)) < _INTEGER_PRICE_LIMIT,
-            (five_places * F.lit(Decimal("0.00001"))).cast(PERCENT),
-        )
-        .otherwise(percent_of(current - previous, previous, PERCENT.scale))
-    )
+    return percent_of(current - previous, previous, PERCENT.scale)
+
+
+def midpoint(one: Column, other: Column) -> Column:
+    """The exact mean of two decimals."""
+    return (one + other) * F.lit(Decimal("0.5"))
+
+
+def median_of_sorted(values: Column) -> Column:
+    """The exact median of a sorted array of decimals; Spark's `median` works in doubles."""
+    size = F.size(values)
+    return midpoint(F.get(values, F.shiftright(size - 1, 1)), F.get(values, F.shiftright(size, 1)))
 
 
 def ratio(numerator: Column, denominator: Column) -> Column:
@@ -62,3 +80,9 @@ def ratio(numerator: Column, denominator: Column) -> Column:
 def round_statistic(value: Column, places: int) -> Column:
     """Round a double, halves away from zero, without letting float noise decide an exact half."""
     return F.round(F.round(value, places + 8), places)
+
+
+def _halves_to_even(digits: Column, dividend: Column, divisor: Column) -> Column:
+    """Round the last of the cut-off `digits` away. A quotient that had more to it is no tie."""
+    beyond = F.signum(dividend % divisor) * F.signum(divisor) / 2
+    return F.bround(digits + beyond.cast("decimal(1,1)"), -1)

@@ -1,16 +1,17 @@
 """The warehouse's constraints as DataFrame checks, since Parquet tables enforce none."""
 
-from functools import reduce
-from operator import or_
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratemill.functions.fields import MAX_CODE_LENGTH
 from ratemill.functions.money import per_unit
-from ratemill.schemas import ATTRIBUTES, FACT_KEY, SERIES, UNIT_PRICE
+from ratemill.operators.merge import last_per_key
+from ratemill.operators.skew import without_keys
+from ratemill.schemas import ATTRIBUTES, FACT_KEY, SERIES, STAGING_ORDER, UNIT_PRICE
 
-_REQUIRED = [*FACT_KEY, *ATTRIBUTES, "rate", "diff"]
+_STAGED_COLUMNS = (*FACT_KEY, *ATTRIBUTES, "rate", "diff")
 _UNIT_PRICE_LIMIT = 10 ** (UNIT_PRICE.precision - UNIT_PRICE.scale)
 
 
@@ -18,29 +19,35 @@ class ConstraintError(ValueError):
     """Rows were about to be written that break a constraint of the warehouse."""
 
 
-def row_rules() -> dict[str, Column]:
-    """The conditions under which a staged row cannot be stored, by rule name."""
-    longest_code = F.greatest(F.length("currency_code"), F.length("iso_numeric"))
+def row_rules(columns: Collection[str] = _STAGED_COLUMNS) -> dict[str, Column]:
+    """The conditions under which a row with `columns` cannot be stored, by rule name."""
+    codes = [name for name in ("currency_code", "iso_numeric") if name in columns]
     nominal = F.col("nominal")
-    rate_limit = nominal.cast("decimal(10,0)") * _UNIT_PRICE_LIMIT
-    return {
-        "not_null": reduce(or_, map(F.isnull, _REQUIRED)),
-        "code_length": longest_code > MAX_CODE_LENGTH,
-        "nominal_positive": nominal <= 0,
-        "numeric_range": (nominal > 0) & (F.abs("rate") >= rate_limit),
+    rules = {
+        "not_null": F.expr(" OR ".join(f"{name} IS NULL" for name in columns)),
+        "code_length": F.expr(" OR ".join(f"length({name}) > {MAX_CODE_LENGTH}" for name in codes)),
     }
+    if "nominal" in columns:
+        rules["nominal_positive"] = nominal <= 0
+    if "nominal" in columns and "rate" in columns:
+        rate_limit = nominal.cast("decimal(10,0)") * _UNIT_PRICE_LIMIT
+        rules["numeric_range"] = (nominal > 0) & (F.abs("rate") >= rate_limit)
+    return rules
+
+
+def first_broken_rule(columns: Collection[str] = _STAGED_COLUMNS) -> Column:
+    """The name of the first of the `row_rules` that a row breaks; null if it is loadable."""
+    return F.coalesce(*(F.when(broken, name) for name, broken in row_rules(columns).items()))
 
 
 def loadable_rates(staged: DataFrame) -> DataFrame:
     """The staged rows that break no row rule, with their `rate_per_unit`."""
-    return staged.where(_first_broken_rule().isNull()).withColumn(
-        "rate_per_unit", per_unit(F.col("rate"), F.col("nominal"))
-    )
+    return _with_unit_price(staged.where(first_broken_rule().isNull()))
 
 
 def unloadable_rows(staged: DataFrame) -> DataFrame:
     """The staged rows that break a row rule, with the `rule_name` of the first."""
-    return staged.withColumn("rule_name", _first_broken_rule()).where(F.isnotnull("rule_name"))
+    return staged.withColumn("rule_name", first_broken_rule()).where(F.isnotnull("rule_name"))
 
 
 def refused_batches(staged: DataFrame) -> DataFrame:
@@ -56,8 +63,9 @@ def refused_batches(staged: DataFrame) -> DataFrame:
 
 
 def accepted_rates(staged: DataFrame, refused: DataFrame) -> DataFrame:
-    """The rates of all batches but the `refused` ones; a batch is stored whole or not at all."""
-    return loadable_rates(staged).join(refused, "load_seq", "left_anti")
+    """The last rate of each key from all batches but the `refused` ones."""
+    accepted = without_keys(staged, refused, "load_seq", split_by=["pos"])
+    return _with_unit_price(last_per_key(accepted, FACT_KEY, STAGING_ORDER))
 
 
 def count_violations(staged: DataFrame) -> DataFrame:
@@ -93,13 +101,6 @@ def find_orphans(rates: DataFrame, currencies: DataFrame) -> DataFrame:
     return per_series.join(currencies, SERIES, "left_anti")
 
 
-def require_loadable(rates: DataFrame) -> None:
-    """Raise `ConstraintError` if any rate breaks a row rule."""
-    count, rule_names = unloadable_rows(rates).agg(F.count("*"), F.collect_set("rule_name")).first()
-    if count:
-        raise ConstraintError(f"{count} rates break the rules {', '.join(sorted(rule_names))}")
-
-
 def require_currencies(rates: DataFrame, currencies: DataFrame) -> None:
     """Raise `ConstraintError` unless every rate has its row in the dimension."""
     orphans = find_orphans(rates, currencies)
@@ -108,5 +109,5 @@ def require_currencies(rates: DataFrame, currencies: DataFrame) -> None:
         raise ConstraintError(f"{count} series have no dimension row, such as {example.asDict()}")
 
 
-def _first_broken_rule() -> Column:
-    return F.coalesce(*(F.when(broken, name) for name, broken in row_rules().items()))
+def _with_unit_price(rates: DataFrame) -> DataFrame:
+    return rates.withColumn("rate_per_unit", per_unit(F.col("rate"), F.col("nominal")))

@@ -122,9 +122,13 @@ def newest_payloads(payloads: DataFrame) -> DataFrame:
     return last_per_key(payloads, ["feed_id"], ["requested_date", "batch_seq"])
 
 
-def last_attempts(payloads: DataFrame) -> DataFrame:
-    """The last attempt at each feed and requested date, whether or not it succeeded."""
-    return last_per_key(payloads, REQUEST, ["batch_seq"])
+def last_attempts(payloads: DataFrame, requests: DataFrame) -> DataFrame:
+    """The last attempt at each feed and date of `requests`, whether or not it succeeded.
+
+    The attempts are chosen without reading their bodies.
+    """
+    last = payloads.groupBy(*REQUEST).agg(F.max("batch_seq").alias("batch_seq"))
+    return payloads.join(last.join(requests, REQUEST, "left_semi"), "batch_seq", "left_semi")
 
 
 def _with_typed_fields(records: DataFrame) -> DataFrame:

@@ -47,7 +47,7 @@ def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days of each feed's backfill window. Feeds with an invalid window are reported."""
-    windows = feed_windows(spark, data_dir)
+    windows = backfill_windows(spark, data_dir)
     report = new_folder(spark, "invalid-windows")
     if refused := write_dataset(calendar.invalid_windows(windows), report):
         log.warning("%d feeds have an invalid backfill window; they are in %s", refused, report)
@@ -56,7 +56,7 @@ def load_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pending_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days of each feed's backfill window on which it has no stored rate."""
-    days = calendar.calendar_days(feed_windows(spark, data_dir))
+    days = calendar.calendar_days(backfill_windows(spark, data_dir))
     return calendar.pending_days(days, calendar.loaded_days(read_facts(spark, data_dir)))
 
 
@@ -69,8 +69,8 @@ def fetch_pending_days(spark: SparkSession, data_dir: str) -> DataFrame:
         parallel_requests=spark.sparkContext.defaultParallelism,
         pause_seconds=0,
     )
-    landed = collector.fetch(fetch.with_recorded_answers(requests, read_payloads(spark, data_dir)))
-    return landed.select(*REQUEST, "url", "body", "fetch_error")
+    collector.fetch(fetch.with_recorded_answers(requests, read_payloads(spark, data_dir)))
+    return read_landed(spark, collector.landing).select(*REQUEST, "url", "body", "fetch_error")
 
 
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +87,7 @@ def orphan_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return constraints.find_orphans(staged, read_currencies(spark, data_dir))
 
 
-def feed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed's backfill window, with the archive's latest requested date as today."""
     today = calendar.latest_requested_date(read_payloads(spark, data_dir))
     return calendar.backfill_windows(read_feeds(spark, data_dir), today)

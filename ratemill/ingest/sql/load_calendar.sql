@@ -1,11 +1,5 @@
-WITH windows AS (
-    SELECT feed_id,
-           coalesce(backfill_end, today) AS last_day,
-           coalesce(backfill_start, last_day - 365 * coalesce(backfill_years, 2)) AS first_day
-    FROM (SELECT *, (SELECT max(requested_date) FROM payloads) AS today FROM feeds)
-),
-days AS (
-    SELECT feed_id, first_day + unnest(range(last_day - first_day + 1))::INT AS requested_date
-    FROM windows
+WITH days AS (
+    SELECT feed_id, window_start + unnest(range(window_end - window_start + 1))::INT AS requested_date
+    FROM (${backfill_windows})
 )
 SELECT *, isodow(requested_date) > 5 AS is_weekend FROM days

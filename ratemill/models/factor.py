@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from ratemill.models.changes import plausible
-from ratemill.operators.series import with_change, with_feed_latest, within_days
+from ratemill.operators.series import recent_changes
 from ratemill.schemas import SERIES
 from ratemill.workers import ship_with_tasks
 
@@ -55,14 +55,9 @@ def common_factor(
     """
     change = F.coalesce(plausible(F.col("pct_change").cast("double")), F.lit(0.0))
     series = (
-        with_feed_latest(with_change(facts), facts)
-        .where(within_days(days))
+        recent_changes(facts, days)
         .groupBy(*SERIES)
-        .agg(
-            F.collect_list(
-                F.struct(F.datediff("latest_date", "rate_date").alias("age"), change.alias("move"))
-            ).alias("days")
-        )
+        .agg(F.collect_list(F.struct("age", change.alias("move"))).alias("days"))
         .select("feed_id", F.col("days.age").alias("ages"), F.col("days.move").alias("moves"))
     )
     return (

@@ -18,7 +18,7 @@ from ratemill.workers import ship_with_tasks
 ship_with_tasks(__name__)
 
 _ITERATIONS = 20
-_DEGREES_OF_FREEDOM = 8
+_DEGREES_OF_FREEDOM = 7
 # Squared scale, in percent, below which a pegged currency's calm regime cannot collapse.
 _LEAST_SPREAD = 0.005**2
 # Before any data, a regime is expected to end once in 20 days; that weighs as much as 10 days do.
@@ -52,8 +52,7 @@ def volatility_regimes(facts: DataFrame, min_observations: int = 20) -> DataFram
         .groupBy(*SERIES)
         .agg(history_of("pct_change", "change").alias("days"))
         .withColumn("fit", fitted("days.change"))
-        .select(*SERIES, "fit.calm_volatility", "fit.turbulent_volatility", days.alias("days"))
-        .select("*", F.inline("days"))
+        .select(*SERIES, "fit.calm_volatility", "fit.turbulent_volatility", F.inline(days))
         .select(
             *FACT_KEY,
             "pct_change",
@@ -70,15 +69,14 @@ def _fit_regimes(changes: pa.ListArray, min_observations: int) -> pa.StructArray
     seen = ~np.isnan(panel.values)
     count = panel.total(seen)
     squares, one_spread = _deviations(panel, seen)
-    one_regime = panel.total(_log_density(squares, one_spread[panel.series], seen))
+    one_regime = panel.total(np.log(_student_t(squares, one_spread[panel.series], seen)[0]))
 
     spread = np.outer([0.5, 3.0], one_spread)
     switch = np.full_like(spread, _PRIOR_SWITCH)
     for _ in range(_ITERATIONS):
-        own_spread = spread[:, panel.series]
-        density = np.exp(_log_density(squares, own_spread, seen))
+        density, weight = _student_t(squares, spread.take(panel.series, axis=1), seen)
         belief, switched, two_regimes = _smooth(panel, density, switch)
-        weighted = belief * _outlier_weight(squares, own_spread) * squares
+        weighted = belief * weight * squares
         for regime in (0, 1):
             days = panel.total(belief[regime] * seen)
             spread[regime] = _mean_spread(panel.total(weighted[regime]), days)
@@ -134,13 +132,17 @@ def _smooth(
     return np.clip(belief, 0, 1), switched, panel.total(np.log(evidence))
 
 
-def _log_density(squares: np.ndarray, spread: np.ndarray, seen: np.ndarray) -> np.ndarray:
-    """Up to a constant; a day without a change says nothing about its regime."""
-    tail = (_DEGREES_OF_FREEDOM + 1) * np.log1p(squares / (spread * _DEGREES_OF_FREEDOM))
-    return -0.5 * (np.log(spread) + tail) * seen
+def _student_t(
+    squares: np.ndarray, spread: np.ndarray, seen: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each move's density, up to a constant, and its weight. A day without one tells nothing."""
+    weight = _outlier_weight(squares, spread)
+    density = weight ** ((_DEGREES_OF_FREEDOM + 1) / 2) / np.sqrt(spread)
+    return np.where(seen, density, 1), weight
 
 
 def _outlier_weight(squares: np.ndarray, spread: np.ndarray) -> np.ndarray:
+    """How much a move counts towards the spread: the further out, the less."""
     return (_DEGREES_OF_FREEDOM + 1) / (_DEGREES_OF_FREEDOM + squares / spread)
 
 

@@ -1,20 +1,42 @@
 """The exact median of groups that may be too large for one task."""
 
 from collections.abc import Sequence
-from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratemill.functions.money import median_of_sorted, midpoint
+from ratemill.operators.skew import hot_keys
+
+MAX_SORTED_AT_ONCE = 10_000
+
 # Values share a band if their logarithms agree to 1 / this, that is within 0.025 percent.
 _BANDS_PER_LOG_UNIT = 4096
 
 
-def value_counts_with_median(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
-    """One row per group and distinct `value`, with its `count` and the group's exact `median`.
+def values_with_median(
+    rows: DataFrame, group: Sequence[str], value: str, max_sorted: int = MAX_SORTED_AT_ONCE
+) -> DataFrame:
+    """The positive decimals `value` of each group, beside the group's exact `median`.
+
+    A result row stands for `count` equal values. The groups are measured first: only if none has
+    more than `max_sorted` rows is each sorted as one array.
+    """
+    if hot_keys(rows, group, max_sorted):
+        return _by_bands(rows, group, value)
+    return (
+        rows.repartition(*group)
+        .groupBy(*group)
+        .agg(F.sort_array(F.collect_list(value)).alias("values"))
+        .withColumn("median", median_of_sorted(F.col("values")))
+        .select(*group, F.explode("values").alias(value), F.lit(1).alias("count"), "median")
+    )
+
+
+def _by_bands(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+    """Count equal values, and sort the distinct ones only within narrow logarithmic bands.
 
-    The values are positive decimals. They are sorted only within narrow logarithmic bands. The
-    band sizes, of which a group has a bounded number, tell which bands hold the middle positions.
+    The band sizes, of which a group has a bounded number, tell where the middle positions fall.
     """
     band = [*group, "_band"]
     whole_group = Window.partitionBy(*group)
@@ -38,7 +60,7 @@ def value_counts_with_median(rows: DataFrame, group: Sequence[str], value: str)
         last = F.col("before") + F.col("within")
         return F.max(F.when(position.between(last - F.col("count") + 1, last), F.col(value)))
 
-    middle_sum = F.max("lower").over(whole_group) + F.max("upper").over(whole_group)
+    median = midpoint(F.max("lower").over(whole_group), F.max("upper").over(whole_group))
     medians = (
         counts.withColumn("within", F.sum("count").over(Window.partitionBy(*band).orderBy(value)))
         .join(bands, band)
@@ -47,6 +69,6 @@ def value_counts_with_median(rows: DataFrame, group: Sequence[str], value: str)
             value_at(F.shiftright(F.col("total") + 1, 1)).alias("lower"),
             value_at(F.shiftright("total", 1) + 1).alias("upper"),
         )
-        .select(*band, (middle_sum * F.lit(Decimal("0.5"))).alias("median"))
+        .select(*band, median.alias("median"))
     )
     return counts.join(medians, band).drop("_band")

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+OUTCOMES = ("inserted", "updated", "unchanged")
+
 
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key that is greatest in `order`.
@@ -16,12 +18,6 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> D
     return rows.groupBy(*key).agg(last).select(*key, "_last.*")
 
 
-def upserted(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
-    """`stored` after each `incoming` row has replaced the row with its key or been added."""
-    kept = stored.join(incoming.select(*key), list(key), "left_anti")
-    return kept.unionByName(incoming.select(*stored.columns))
-
-
 def with_outcome(
     incoming: DataFrame,
     stored: DataFrame,
@@ -41,5 +37,7 @@ def with_outcome(
         .when(new > old if version else new != old, "updated")
         .otherwise("unchanged")
     )
-    matched = incoming.join(stored.select(*key, new.alias("_stored")), list(key), "left")
+    # A left join cannot broadcast its left side; the semi join can, if that side is small.
+    named = stored.join(incoming.select(*key), [*key], "left_semi")
+    matched = incoming.join(named.select(*key, new.alias("_stored")), [*key], "left")
     return matched.withColumn("outcome", outcome).drop("_stored")

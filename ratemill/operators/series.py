@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ratemill.functions.money import percent_change
 from ratemill.operators.ranking import top_per_group
-from ratemill.operators.skew import with_group_value
+from ratemill.operators.skew import fits_broadcast, with_group_value
 from ratemill.schemas import SERIES
 
 
@@ -46,7 +46,13 @@ def newest_rows(rates: DataFrame, count: int) -> DataFrame:
 
 
 def with_feed_latest(rows: DataFrame, facts: DataFrame) -> DataFrame:
-    """Add `latest_date`, the feed's greatest `rate_date` in `facts`, to rows of its series."""
+    """Add `latest_date`, the feed's greatest `rate_date` in `facts`, to rows of its series.
+
+    If the feeds are few enough to broadcast, `rows` can be filtered before they are shuffled.
+    """
+    latest = facts.groupBy("feed_id").agg(F.max("rate_date").alias("latest_date"))
+    if fits_broadcast(latest, bytes_per_row=24):
+        return rows.join(F.broadcast(latest), "feed_id")
     return with_group_value(
         rows,
         facts,
@@ -63,6 +69,24 @@ def within_days(days: int) -> Column:
     return F.datediff("latest_date", "rate_date") <= days
 
 
+def recent_changes(facts: DataFrame, days: int) -> DataFrame:
+    """The facts `within_days` with their change and their `age` in days.
+
+    Of the older rows only the last of each series is needed, and the rest collapse into it before
+    the shuffle.
+    """
+    age = F.least(F.datediff("latest_date", "rate_date"), F.lit(days + 1)).alias("age")
+    needed = (
+        with_feed_latest(facts, facts)
+        .groupBy(*SERIES, age)
+        .agg(
+            F.max("rate_date").alias("rate_date"),
+            F.max_by("rate_per_unit", "rate_date").alias("rate_per_unit"),
+        )
+    )
+    return with_change(needed).where(F.col("age") <= days)
+
+
 def history_of(*values: str | Column) -> Column:
     """Aggregate a series into an array of (rate_date, *values), oldest first."""
     return F.sort_array(F.collect_list(F.struct("rate_date", *values)))

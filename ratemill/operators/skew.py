@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,34 +38,63 @@ def with_group_value(
     return rows.withColumn("_slice", part).join(values, [*key, "_slice"]).drop("_slice")
 
 
-def hot_keys(rows: DataFrame, key: Sequence[str], rows_per_lane: int) -> DataFrame:
-    """The keys that have too many rows for one task, with the number of `lanes` each needs.
+def fits_broadcast(rows: DataFrame, bytes_per_row: int) -> bool:
+    """Count `rows` and say whether they are within the session's limit for a broadcast.
 
-    A hot key has more than 1 / MAX_PARTS of all rows, so there are fewer than MAX_PARTS of them
-    and the result can be broadcast whatever the size of `rows`.
+    Spark cannot tell that an aggregate is small until it has begun to shuffle the other side.
     """
-    lane_size = rows.agg(F.greatest(F.count("*") / MAX_PARTS, F.lit(rows_per_lane))).scalar()
-    lanes = F.ceil(F.col("count") / lane_size).cast("int").alias("lanes")
-    return F.broadcast(rows.groupBy(*key).count().select(*key, lanes).where(F.col("lanes") > 1))
+    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return limit > 0 and rows.count() * bytes_per_row <= limit
+
+
+def hot_keys(rows: DataFrame, key: Sequence[str], rows_per_lane: int) -> pa.Table:
+    """The keys that have more than `rows_per_lane` rows, with the number of `lanes` each needs.
+
+    Only the MAX_PARTS hottest are fetched, so the result is small whatever the size of `rows`. Any
+    other key has less than 1 / MAX_PARTS of the rows, which one task can take.
+    """
+    lanes = F.least(F.ceil(F.col("count") / rows_per_lane), F.lit(MAX_PARTS)).cast("int")
+    hot = rows.groupBy(*key).count().where(F.col("count") > rows_per_lane)
+    hottest = hot.orderBy(F.desc("count")).limit(MAX_PARTS)
+    return hottest.select(*key, lanes.alias("lanes")).toArrow()
 
 
 def salted_join(
-    crowded: DataFrame, other: DataFrame, on: Sequence[str], *, hot: DataFrame, split_by: str
+    crowded: DataFrame,
+    other: DataFrame,
+    key: Sequence[str],
+    how: str = "inner",
+    *,
+    split_by: Sequence[str],
+    rows_per_lane: int,
 ) -> DataFrame:
-    """Inner join in which the `hot_keys` of `crowded` are dealt to lanes by `split_by`.
+    """An inner or left join that deals the rows of a hot key of `crowded` to several lanes.
 
-    The matching rows of `other` are copied to every lane. Adaptive execution sees skew only in
-    the bytes that enter a join, so this is for joins whose small input yields a large output.
+    `split_by` chooses a row's lane, and the matching rows of `other` are copied to all of them.
+    Unlike adaptive execution, this also helps where few bytes enter a join and many leave it.
     """
-    key = [name for name in hot.columns if name != "lanes"]
+    found = hot_keys(crowded, key, rows_per_lane)
+    if not found:
+        return crowded.join(other, [*key], how)
+    hot = F.broadcast(crowded.sparkSession.createDataFrame(found))
     lanes = F.coalesce("lanes", F.lit(1))
-    dealt = crowded.join(hot, key, "left").withColumn("_lane", F.pmod(F.hash(split_by), lanes))
-    copied = other.join(hot, key, "left").withColumn(
+    dealt = crowded.join(hot, [*key], "left").withColumn("_lane", F.pmod(F.hash(*split_by), lanes))
+    copied = other.join(hot, [*key], "left").withColumn(
         "_lane", F.explode(F.sequence(F.lit(0), lanes - 1))
     )
-    lane_key = [*on, "_lane"]
+    lane_key = [*key, "_lane"]
     spread_out = copied.drop("lanes").repartition(shuffle_width(other), *lane_key)
-    return spread_out.join(dealt.drop("lanes"), lane_key).drop("_lane")
+    return dealt.drop("lanes").join(spread_out, lane_key, how).drop("_lane")
+
+
+def without_keys(
+    rows: DataFrame, excluded: DataFrame, key: str, *, split_by: Sequence[str]
+) -> DataFrame:
+    """The rows whose numeric `key` is not in `excluded`; one key may have most of the rows."""
+    keys = excluded.select(key)
+    if fits_broadcast(keys, bytes_per_row=16):
+        return rows.join(F.broadcast(keys), key, "left_anti")
+    return salted_join(rows, keys, [key], "left_anti", split_by=split_by, rows_per_lane=10_000)
 
 
 def shuffle_width(rows: DataFrame) -> int:

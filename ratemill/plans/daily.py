@@ -20,9 +20,10 @@ class DailyRun:
     """The totals of a daily run, and its `report` with one row per feed."""
 
     report: DataFrame
+    feeds_loaded: int
+    feeds_not_loaded: int
     facts_written: int
     rows_exported: int
-    feeds_not_loaded: int
 
 
 def run_daily_load(payloads: DataFrame, warehouse: Warehouse) -> DailyRun:
@@ -35,13 +36,14 @@ def run_daily_load(payloads: DataFrame, warehouse: Warehouse) -> DailyRun:
     warehouse.bootstrap()
     with Scratch(warehouse.spark) as scratch:
         loaded = load_payloads(newest_payloads(payloads), warehouse, ARRIVAL_ORDER, scratch, run_id)
-        rows_exported = warehouse.export()
+        rows_exported = warehouse.publish()
         report = _feed_report(loaded, warehouse.read_export())
         report = warehouse.write_log("daily_report", run_id, report)
-    not_loaded = report.where(F.col("outcome") != "loaded").count()
+    is_loaded = F.col("outcome") == "loaded"
+    feeds_loaded, not_loaded = report.agg(F.count_if(is_loaded), F.count_if(~is_loaded)).first()
     if not_loaded:
         log.warning("%d feeds were not loaded; see the log daily_report of %s", not_loaded, run_id)
-    return DailyRun(report, loaded.stored.facts.written, rows_exported, not_loaded)
+    return DailyRun(report, feeds_loaded, not_loaded, loaded.stored.facts.written, rows_exported)
 
 
 def _feed_report(loaded: Loaded, export: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from ratemill.concurrency import together
 from ratemill.ingest.parsing import classify_payloads, parse_records, unusable_input, valid_rates
 from ratemill.schemas import ARRIVAL_ORDER
 from ratemill.sources.scratch import Scratch
@@ -35,8 +36,11 @@ def load_payloads(
 ) -> Loaded:
     """Parse payloads once, put what is unusable in the 'quarantine' log and store the rest."""
     records = scratch.hold(parse_records(payloads))
-    warehouse.write_log("quarantine", run_id, unusable_input(records))
-    stored = warehouse.store(valid_rates(records), order, scratch, newer_only=newer_only)
+    stored, _ = together(
+        warehouse.spark,
+        lambda: warehouse.store(valid_rates(records), order, scratch, newer_only=newer_only),
+        lambda: warehouse.write_log("quarantine", run_id, unusable_input(records)),
+    )
     return Loaded(records, stored)
 
 
@@ -45,4 +49,4 @@ def rebuild(payloads: DataFrame, warehouse: Warehouse) -> int:
     warehouse.bootstrap()
     with Scratch(warehouse.spark) as scratch:
         load_payloads(payloads, warehouse, ARRIVAL_ORDER, scratch, new_run_id())
-    return warehouse.export()
+    return warehouse.publish()

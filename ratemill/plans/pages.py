@@ -1,11 +1,12 @@
 """The dashboard refresh: one export, and from it the dataset of every page."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratemill.analytics import dashboard
+from ratemill.concurrency import together
 from ratemill.sources.export import read_export, write_export
 from ratemill.sources.files import write_and_read
 from ratemill.sources.scratch import Scratch
@@ -31,9 +32,11 @@ def refresh_dashboard(
     exported = read_export(spark, f"{folder}/serving")
     with Scratch(spark) as scratch:
         selected = scratch.hold(dashboard.selected_series(exported, selections))
-        return {
-            name: write_and_read(page(selected), f"{folder}/{name}") for name, page in PAGES.items()
-        }
+
+        def write_page(name: str) -> DataFrame:
+            return write_and_read(PAGES[name](selected), f"{folder}/{name}")
+
+        return dict(zip(PAGES, together(spark, *(partial(write_page, name) for name in PAGES))))
 
 
 def page_sizes(pages: dict[str, DataFrame]) -> DataFrame:

@@ -4,16 +4,16 @@ Each runs its job on the tables in `data_dir` and returns what the job wrote. Th
 changed: the job works in a new folder under `spark.checkpoint.dir`.
 """
 
-import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratemill.analytics.serving import serving_rows
+from ratemill.analytics.serving import sorted_serving_rows
+from ratemill.concurrency import together
 from ratemill.ingest import calendar
 from ratemill.ingest.parsing import classify_payloads, parse_records
-from ratemill.ingest.queries import feed_windows
+from ratemill.ingest.queries import backfill_windows
 from ratemill.plans import backfill, daily, loading, pages, snapshot, staged
 from ratemill.sources.database import Database, embedded_database
 from ratemill.sources.export import read_export, write_export
@@ -29,8 +29,6 @@ from ratemill.sources.tables import (
 )
 from ratemill.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
 
 def daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export after a daily run over each feed's newest payload."""
@@ -49,13 +47,13 @@ def backfill_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving rows after each feed's window has been backfilled from the archive."""
     warehouse = stocked_warehouse(spark, data_dir)
     archive = archive_source(read_payloads(spark, data_dir))
-    run = backfill.run_backfill(feed_windows(spark, data_dir), archive, warehouse)
+    run = backfill.run_backfill(backfill_windows(spark, data_dir), archive, warehouse)
     return warehouse.serving_rows() if run.rows_exported is None else warehouse.read_export()
 
 
 def backfill_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the backfill: writes each day's status and returns the counters per feed."""
-    windows = feed_windows(spark, data_dir)
+    windows = backfill_windows(spark, data_dir)
     days = calendar.calendar_days(windows)
     stored = calendar.loaded_days(read_facts(spark, data_dir))
     archive = archive_source(read_payloads(spark, data_dir))
@@ -67,7 +65,7 @@ def backfill_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill half of each window, start again over the whole, and account for both runs."""
     warehouse = stocked_warehouse(spark, data_dir)
-    windows = feed_windows(spark, data_dir)
+    windows = backfill_windows(spark, data_dir)
     archive = archive_source(read_payloads(spark, data_dir))
     half = backfill.first_part(windows, 0.5)
     first = backfill.run_backfill(half, archive, warehouse, export=False)
@@ -157,7 +155,7 @@ def typed_serving_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every dashboard page for every selection and count what each received."""
-    serving = serving_rows(*read_star(spark, data_dir))
+    serving = sorted_serving_rows(*read_star(spark, data_dir))
     selections = read_selections(spark, data_dir)
     written = pages.refresh_dashboard(serving, selections, new_folder(spark, "dashboard"))
     return pages.page_sizes(written)
@@ -185,7 +183,11 @@ def empty_warehouse(spark: SparkSession) -> Warehouse:
 def stocked_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     """A warehouse in a new folder that starts as the dimension and facts in `data_dir`."""
     warehouse = empty_warehouse(spark)
-    warehouse.import_tables(*read_star(spark, data_dir))
+    together(
+        spark,
+        lambda: warehouse.import_currencies(read_currencies(spark, data_dir)),
+        lambda: warehouse.import_facts(read_facts(spark, data_dir)),
+    )
     return warehouse
 
 
@@ -203,6 +205,5 @@ def _archive_snapshot(spark: SparkSession, data_dir: str, live_export: str | Non
 
 def _export_and_read(spark: SparkSession, data_dir: str, *, floats: bool) -> DataFrame:
     path = new_folder(spark, "export")
-    count = write_export(serving_rows(*read_star(spark, data_dir)), path, floats=floats)
-    log.info("Exported %d rows to %s", count, path)
+    write_export(sorted_serving_rows(*read_star(spark, data_dir)), path, floats=floats)
     return read_export(spark, path, floats=floats)

@@ -13,12 +13,14 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratemill.concurrency import together
 from ratemill.functions.money import percent_of
 from ratemill.ingest.calendar import calendar_days
 from ratemill.ingest.constraints import require_currencies
 from ratemill.ingest.parsing import FAILED_OUTCOMES, classify_payloads, parse_records, valid_rates
 from ratemill.operators.merge import last_per_key
 from ratemill.operators.series import by_date
+from ratemill.operators.skew import without_keys
 from ratemill.schemas import CALENDAR_ORDER, CURRENCIES, FACT_KEY, FACTS, PERCENT, SERIES
 from ratemill.sources.export import write_export
 from ratemill.sources.fetch import PayloadSource
@@ -62,18 +64,21 @@ def build_snapshot(
         records = scratch.hold(parse_records(source(calendar_days(windows).drop("is_weekend"))))
         report = write_and_read(_feed_report(feeds, records, days), f"{folder}/report")
         failed = report.where(F.col("outcome") == "failed")
-        usable = valid_rates(records).join(failed, "feed_id", "left_anti")
+        usable = without_keys(valid_rates(records), failed, "feed_id", split_by=CALENDAR_ORDER)
         rates = scratch.hold(last_per_key(usable, FACT_KEY, CALENDAR_ORDER))
 
-        currencies = last_per_key(rates, SERIES, CALENDAR_ORDER)
-        write_dataset(currencies.select(*CURRENCIES.names), f"{folder}/dim_currency")
-        write_dataset(rates.select(*FACTS.names), f"{folder}/fact_rates")
+        currencies = last_per_key(rates, SERIES, CALENDAR_ORDER).select(*CURRENCIES.names)
         serving = snapshot_rows(rates)
-        rows = write_export(serving, f"{folder}/serving", floats=True)
+        rows, feeds_failed, *_ = together(
+            feeds.sparkSession,
+            lambda: write_export(serving, f"{folder}/serving", floats=True),
+            failed.count,
+            lambda: write_dataset(currencies, f"{folder}/dim_currency"),
+            lambda: write_dataset(rates.select(*FACTS.names), f"{folder}/fact_rates"),
+        )
         if live_export and rows:
             write_export(serving, live_export, floats=True)
 
-    feeds_failed = failed.count()
     if feeds_failed:
         log.warning("%d feeds had a failed day or no data; see %s/report", feeds_failed, folder)
     return Snapshot(report, rows, feeds_failed)
@@ -82,13 +87,16 @@ def build_snapshot(
 def snapshot_rows(rates: DataFrame) -> DataFrame:
     """Serving rows straight from rates with distinct keys.
 
-    Unlike the warehouse's view, each row keeps its own names, and halves round to even.
+    Unlike the warehouse's view, each row keeps its own names, and halves round to even. The window
+    runs on ranges of series, which leaves the rows in the order of an export.
     """
     previous = F.col("prev_rate_per_unit")
     change = percent_of(F.col("rate_per_unit") - previous, previous, PERCENT.scale, half_even=True)
-    return rates.withColumn(
-        "prev_rate_per_unit", F.lag("rate_per_unit").over(by_date())
-    ).withColumn("pct_change", change)
+    return (
+        rates.repartitionByRange(*SERIES)
+        .withColumn("prev_rate_per_unit", F.lag("rate_per_unit").over(by_date()))
+        .withColumn("pct_change", change)
+    )
 
 
 def restore_snapshot(folder: str, warehouse: Warehouse) -> int:
@@ -97,7 +105,10 @@ def restore_snapshot(folder: str, warehouse: Warehouse) -> int:
     currencies = read.schema(CURRENCIES).parquet(f"{folder}/dim_currency")
     facts = read.schema(FACTS).parquet(f"{folder}/fact_rates")
     require_currencies(facts, currencies)
-    return warehouse.import_tables(facts, currencies)
+    warehouse.import_currencies(currencies)
+    facts_written = warehouse.import_facts(facts)
+    warehouse.bootstrap()
+    return facts_written
 
 
 def _feed_report(feeds: DataFrame, records: DataFrame, days: int) -> DataFrame:

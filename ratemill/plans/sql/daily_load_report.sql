@@ -1,6 +1,6 @@
 WITH written AS (
     SELECT feed_id, count(DISTINCT currency_code) AS currencies,
-           count(*) - count(id) AS inserted, count(id) AS replaced
+           count(*) - count(rate) AS inserted, count(rate) AS replaced
     FROM (SELECT DISTINCT feed_id, currency_code, rate_date FROM (${latest_snapshot}))
     LEFT JOIN fact_rates USING (feed_id, currency_code, rate_date)
     GROUP BY feed_id

@@ -1,11 +1,15 @@
 """The serving export: the Parquet dataset that dashboards read."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratemill.schemas import FACT_KEY, SERVING, SERVING_MEASURES
 from ratemill.sources.files import write_dataset
 
+log = logging.getLogger(__name__)
+
 
 def write_export(serving: DataFrame, path: str, *, floats: bool = False) -> int:
     """Replace the export with `serving`, in series and date order; returns the number of rows.
@@ -13,11 +17,13 @@ def write_export(serving: DataFrame, path: str, *, floats: bool = False) -> int:
     The measures stay exact decimals unless `floats` asks for doubles.
     """
     rows = serving.select(*SERVING.names)
-    return write_dataset((with_float_measures(rows) if floats else rows).orderBy(*FACT_KEY), path)
+    count = write_dataset((_with_floats(rows) if floats else rows).orderBy(*FACT_KEY), path)
+    log.info("Exported %d rows to %s", count, path)
+    return count
 
 
 def read_export(spark: SparkSession, path: str, *, floats: bool = False) -> DataFrame:
-    """Read either kind of export with the declared types: exact measures, or doubles if `floats`."""
+    """Read either kind of export with declared types: exact measures, or doubles if `floats`."""
     types = {field.name: field.dataType.simpleString() for field in SERVING}
     if floats:
         types |= dict.fromkeys(SERVING_MEASURES, "double")
@@ -25,6 +31,6 @@ def read_export(spark: SparkSession, path: str, *, floats: bool = False) -> Data
     return spark.read.parquet(path).selectExpr(*casts)
 
 
-def with_float_measures(serving: DataFrame) -> DataFrame:
+def _with_floats(serving: DataFrame) -> DataFrame:
     """Serving rows with their five measures as doubles; null stays null."""
     return serving.withColumns({name: F.col(name).cast("double") for name in SERVING_MEASURES})

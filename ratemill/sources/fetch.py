@@ -10,29 +10,31 @@ from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
+from itertools import islice
 from typing import Any
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from ratemill.ingest.parsing import last_attempts
-from ratemill.schemas import REQUEST, schema_of
-from ratemill.sources.landing import land_payloads, next_batch_seq, read_landed
+from ratemill.schemas import REQUEST
+from ratemill.sources.landing import LANDED, land_payloads, read_landed
 from ratemill.workers import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 TIMEOUT_SECONDS = 30
 PAUSE_SECONDS = 0.7
+MAX_PARALLEL_REQUESTS = 1024
 NO_RESPONSE = "no response"
 
 # Takes the columns of a request; returns (body, fetch_error) or raises.
 Fetcher = Callable[[Mapping[str, Any]], tuple[str | None, str | None]]
 PayloadSource = Callable[[DataFrame], DataFrame]
 
-_RESPONSES = schema_of(*REQUEST, "url", "fetched_at", "body", "fetch_error")
 _RESPONSES_PER_BATCH = 256
 
 
@@ -63,26 +65,32 @@ class Collector:
     parallel_requests: int = 8
     pause_seconds: float = PAUSE_SECONDS
 
-    def fetch(self, requests: DataFrame) -> DataFrame:
-        """Make requests that have a `url`; returns the responses as they landed."""
-        spark = requests.sparkSession
-        first_seq = next_batch_seq(read_landed(spark, self.landing))
-        responses = (
-            requests.repartition(self.parallel_requests, *REQUEST)
-            .mapInArrow(partial(_fetch_batches, self.fetcher, self.pause_seconds), _RESPONSES)
-            .withColumn("batch_seq", F.monotonically_increasing_id() + first_seq)
+    def __post_init__(self) -> None:
+        if not 1 <= self.parallel_requests <= MAX_PARALLEL_REQUESTS:
+            raise ValueError(f"parallel_requests must be from 1 to {MAX_PARALLEL_REQUESTS}")
+
+    def fetch(self, requests: DataFrame) -> None:
+        """Make requests that have a `feed_id`, a `requested_date` and a `url`."""
+        responses = requests.repartition(self.parallel_requests, *REQUEST).mapInArrow(
+            partial(_fetch_batches, self.fetcher, self.pause_seconds), LANDED
         )
         land_payloads(responses, self.landing)
-        return read_landed(spark, self.landing).where(F.col("batch_seq") >= first_seq)
 
     def source(self, feeds: DataFrame) -> PayloadSource:
         """A payload source that asks the `feeds` at their own addresses."""
-        return lambda requests: self.fetch(with_urls(requests, feeds))
+
+        def answer(requests: DataFrame) -> DataFrame:
+            self.fetch(with_urls(requests, feeds))
+            days = requests.agg(F.min("requested_date"), F.max("requested_date")).first()
+            landed = read_landed(requests.sparkSession, self.landing)
+            return last_attempts(landed.where(F.col("requested_date").between(*days)), requests)
+
+        return answer
 
 
 def archive_source(payloads: DataFrame) -> PayloadSource:
     """A payload source that answers with the last attempt on record, or not at all."""
-    return lambda requests: last_attempts(payloads).join(requests, REQUEST, "left_semi")
+    return partial(last_attempts, payloads)
 
 
 def with_urls(requests: DataFrame, feeds: DataFrame) -> DataFrame:
@@ -95,7 +103,7 @@ def with_urls(requests: DataFrame, feeds: DataFrame) -> DataFrame:
 def with_recorded_answers(requests: DataFrame, payloads: DataFrame) -> DataFrame:
     """Add the last answer on record to each request, for `recorded_fetcher`."""
     error = F.when(F.isnull("batch_seq"), NO_RESPONSE).otherwise(F.col("fetch_error"))
-    return requests.join(last_attempts(payloads), REQUEST, "left").select(
+    return requests.join(last_attempts(payloads, requests), REQUEST, "left").select(
         *requests.columns, F.col("body").alias("recorded_body"), error.alias("recorded_error")
     )
 
@@ -103,15 +111,16 @@ def with_recorded_answers(requests: DataFrame, payloads: DataFrame) -> DataFrame
 def _fetch_batches(
     fetcher: Fetcher, pause_seconds: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    schema = to_arrow_schema(_RESPONSES)
-    for batch in batches:
-        for start in range(0, batch.num_rows, _RESPONSES_PER_BATCH):
-            requests = batch.slice(start, _RESPONSES_PER_BATCH).to_pylist()
-            responses = [_fetch_one(fetcher, pause_seconds, request) for request in requests]
-            yield pa.RecordBatch.from_pylist(responses, schema)
+    requests = (request for batch in batches for request in batch.to_pylist())
+    responses = (
+        request | {"batch_seq": number} | _response(fetcher, pause_seconds, request)
+        for request, number in zip(requests, _arrival_numbers())
+    )
+    while chunk := list(islice(responses, _RESPONSES_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(chunk, to_arrow_schema(LANDED))
 
 
-def _fetch_one(fetcher: Fetcher, pause_seconds: float, request: dict[str, Any]) -> dict[str, Any]:
+def _response(fetcher: Fetcher, pause_seconds: float, request: dict[str, Any]) -> dict[str, Any]:
     fetched_at = datetime.now(UTC).replace(tzinfo=None)
     try:
         body, fetch_error = fetcher(request)
@@ -119,4 +128,12 @@ def _fetch_one(fetcher: Fetcher, pause_seconds: float, request: dict[str, Any])
         body, fetch_error = None, f"{type(error).__name__}: {error}"
     if pause_seconds:
         time.sleep(pause_seconds)
-    return request | {"fetched_at": fetched_at, "body": body, "fetch_error": fetch_error}
+    return {"fetched_at": fetched_at, "body": body, "fetch_error": fetch_error}
+
+
+def _arrival_numbers() -> Iterator[int]:
+    """Rising numbers made of the microsecond and the task, so no earlier run need be looked up."""
+    task, microsecond = TaskContext.get().partitionId(), 0
+    while True:
+        microsecond = max(microsecond + 1, time.time_ns() // 1000)
+        yield microsecond * MAX_PARALLEL_REQUESTS + task

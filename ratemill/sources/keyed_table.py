@@ -6,21 +6,28 @@ all tasks have succeeded, so a lost executor or a failed job leaves the table as
 not atomic across partitions, and a table takes one writer at a time.
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from ratemill.operators.merge import upserted, with_outcome
+from ratemill.ingest.constraints import ConstraintError
+from ratemill.operators.merge import OUTCOMES, with_outcome
+from ratemill.operators.ranking import top_per_group
 from ratemill.sources.files import has_partitions, make_folder
 from ratemill.sources.scratch import Scratch
 
+log = logging.getLogger(__name__)
+
+_CHANGES = "outcome != 'unchanged'"
+
 
 @dataclass(frozen=True)
 class Layout:
-    """An integer partition column, the SQL that derives it from the key, and the order within.
+    """An integer partition column, the SQL that derives it from the key, and key columns to sort by.
 
     The expression must have a bounded number of values, because their list is collected.
     """
@@ -46,15 +53,17 @@ SERIES_BY_FEED = Layout(
 
 @dataclass(frozen=True)
 class Merge:
-    """What an upsert did. `rows` are the incoming rows with their `outcome`.
+    """What some incoming rows do to a table.
 
-    They can be read until the upsert's scratch space is closed or the table is written again.
+    `rows` are those rows with their `outcome`, readable while their scratch space is open, and
+    `partitions` are the ones in which something changes.
     """
 
     rows: DataFrame
+    partitions: Sequence[int]
     inserted: int
-    updated: int = 0
-    unchanged: int = 0
+    updated: int
+    unchanged: int
 
     @property
     def written(self) -> int:
@@ -86,43 +95,64 @@ class KeyedTable:
         """Whether no row has been stored."""
         return not has_partitions(self.spark, self.path, self.layout.column)
 
-    def upsert(self, rows: DataFrame, scratch: Scratch, *, newer_only: bool = False) -> Merge:
-        """Insert or replace `rows`, which have distinct keys. A replay rewrites nothing.
+    def upsert(self, rows: DataFrame) -> int:
+        """Insert or replace `rows`, which have distinct keys; returns their number."""
+        if self.is_empty():
+            return self._write(self._in_ranges(self._conformed(rows)), "overwrite")
+        with Scratch(self.spark) as scratch:
+            return self.apply(self.compare(rows, scratch)).written
+
+    def compare(
+        self,
+        rows: DataFrame,
+        scratch: Scratch,
+        *,
+        newer_only: bool = False,
+        broken_rule: Column | None = None,
+    ) -> Merge:
+        """The first half of an upsert: work out what `rows` would change, and change nothing.
 
         With `newer_only`, a stored row gives way only to a greater version, so the order in which
-        batches are applied does not matter.
+        batches are applied does not matter. If `broken_rule` names a rule for any row,
+        `ConstraintError` is raised.
         """
         incoming = self._conformed(rows)
-        if self.is_empty():
-            count = self._write(incoming, "overwrite")
-            return Merge(self.read().withColumn("outcome", F.lit("inserted")), inserted=count)
-
         values = [name for name in self.schema.names if name not in (*self.key, *self.version)]
         version = self.version if newer_only else ()
-        stored = self.read()
-        compared = with_outcome(incoming, self._near(stored, incoming), self.key, values, version)
-        outcome, partition = F.col("outcome"), F.col(self.layout.column)
-        changed = outcome != "unchanged"
         tally = Observation()
-        compared = scratch.hold(
-            compared.observe(
-                tally,
-                *(F.count_if(outcome == n).alias(n) for n in ("inserted", "updated", "unchanged")),
-                F.collect_set(F.when(changed, partition)).alias("partitions"),
-            )
+        compared = with_outcome(incoming, self._near(incoming), self.key, values, version).observe(
+            tally,
+            *(F.expr(f"count_if(outcome = '{name}') AS {name}") for name in OUTCOMES),
+            F.collect_set(F.when(F.expr(_CHANGES), F.col(self.layout.column))).alias("partitions"),
+            F.max(F.lit(broken_rule).cast("string")).alias("broken_rule"),
         )
-        counts = dict(tally.get)
-        if partitions := counts.pop("partitions"):
-            old = stored.where(self._among(partitions))
-            self._write(upserted(old, compared.where(changed), self.key), "overwrite")
-        return Merge(compared, **counts)
-
-    def append_new(self, rows: DataFrame, scratch: Scratch) -> int:
-        """Append those of `rows`, which have distinct keys, that are not stored; returns how many."""
-        incoming = scratch.hold(self._conformed(rows))
-        if not self.is_empty():
-            incoming = incoming.join(self._near(self.read(), incoming), [*self.key], "left_anti")
-        return self._write(incoming, "append")
+        held, counts = scratch.hold(compared), tally.get
+        if rule := counts.pop("broken_rule"):
+            raise ConstraintError(f"Rows for {self.path} break the rule {rule}")
+        return Merge(held, **counts)
+
+    def apply(self, merge: Merge) -> Merge:
+        """The second half: rewrite the partitions that change. A replay rewrites nothing.
+
+        The shuffle that puts the rows in file order also brings a new row next to the one that it
+        replaces, so no join is needed.
+        """
+        if merge.partitions:
+            both = self._partitions(merge.partitions).unionByName(
+                merge.rows.where(_CHANGES), allowMissingColumns=True
+            )
+            new_first = [F.asc_nulls_last("outcome")]
+            kept = top_per_group(self._in_ranges(both), self._file_order, new_first, 1)
+            self._write(kept.drop("outcome", "place"), "overwrite")
+        log.info("Wrote %d rows to %s, %d of them new", merge.written, self.path, merge.inserted)
+        return merge
+
+    def append_new(self, rows: DataFrame) -> int:
+        """Append the `rows`, which have distinct keys, that are not stored; returns how many."""
+        with Scratch(self.spark) as scratch:
+            incoming = scratch.hold(self._conformed(rows))
+            new = incoming.join(self._near(incoming), [*self.key], "left_anti")
+            return self._write(self._in_ranges(new), "append")
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         """`rows` with the table's columns and types. Rows from elsewhere have a null version."""
@@ -134,22 +164,29 @@ class KeyedTable:
         )
         return rows.selectExpr(*columns, f"{self.layout.expression} AS {self.layout.column}")
 
-    def _near(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    def _near(self, incoming: DataFrame) -> DataFrame:
         """The stored partitions into which `incoming` falls."""
-        partitions = incoming.agg(F.collect_set(self.layout.column)).first()[0]
-        return stored.where(self._among(partitions))
+        if self.is_empty():
+            return self._partitions([])
+        return self._partitions(incoming.agg(F.collect_set(self.layout.column)).first()[0])
+
+    def _partitions(self, values: Sequence[int]) -> DataFrame:
+        listed = ", ".join(str(value) for value in sorted(values))
+        return self.read().where(f"{self.layout.column} IN ({listed})" if listed else "false")
+
+    @property
+    def _file_order(self) -> list[str]:
+        rest = [name for name in self.key if name not in self.layout.order]
+        return [self.layout.column, *self.layout.order, *rest]
 
-    def _among(self, partitions: Sequence[int]) -> str:
-        listed = ", ".join(str(partition) for partition in sorted(partitions))
-        return f"{self.layout.column} IN ({listed})" if listed else "false"
+    def _in_ranges(self, rows: DataFrame) -> DataFrame:
+        """Ranges spread a large partition over many tasks and keep a small one in one file."""
+        return rows.repartitionByRange(*self._file_order)
 
     def _write(self, rows: DataFrame, mode: str) -> int:
-        """Range partitioning spreads a large month over many tasks and keeps a small one whole."""
-        order = [self.layout.column, *self.layout.order]
         written = Observation()
         (
-            rows.repartitionByRange(*order)
-            .sortWithinPartitions(*order)
+            rows.sortWithinPartitions(*self._file_order)
             .observe(written, F.count("*").alias("rows"))
             .write.mode(mode)
             .option("partitionOverwriteMode", "dynamic")

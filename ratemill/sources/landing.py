@@ -5,7 +5,6 @@ the number of files follows the volume of data rather than the number of request
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ratemill.schemas import PAYLOADS, schema_of
 from ratemill.sources.files import make_folder
@@ -34,8 +33,3 @@ def stream_landed(spark: SparkSession, folder: str, files_per_batch: int = 10_00
     make_folder(spark, folder)
     reader = spark.readStream.schema(LANDED).options(**_READING)
     return reader.option("maxFilesPerTrigger", files_per_batch).json(folder)
-
-
-def next_batch_seq(landed: DataFrame) -> int:
-    """An arrival number above all that are in use."""
-    return landed.agg(F.coalesce(F.max("batch_seq"), F.lit(0)) + 1).first()[0]

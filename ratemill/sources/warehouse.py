@@ -7,7 +7,6 @@
 """
 
 import hashlib
-import logging
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -16,8 +15,9 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratemill.analytics.serving import register_view, serving_rows
-from ratemill.ingest.constraints import require_loadable
+from ratemill.analytics.serving import register_view, serving_rows, sorted_serving_rows
+from ratemill.concurrency import together
+from ratemill.ingest.constraints import first_broken_rule
 from ratemill.operators.merge import last_per_key
 from ratemill.schemas import (
     ARRIVAL_ORDER,
@@ -33,8 +33,6 @@ from ratemill.sources.files import make_folder, qualified, write_and_read
 from ratemill.sources.keyed_table import RATES_BY_MONTH, SERIES_BY_FEED, KeyedTable, Merge
 from ratemill.sources.scratch import Scratch
 
-log = logging.getLogger(__name__)
-
 DEFAULT_NOMINAL = 1
 
 _COMMENTS = {
@@ -61,6 +59,24 @@ class Stored:
     facts: Merge
 
 
+def compare_rates(
+    table: KeyedTable,
+    rates: DataFrame,
+    order: Sequence[str],
+    scratch: Scratch,
+    *,
+    newer_only: bool = False,
+) -> Merge:
+    """What `rates` would do to one of the two tables; of each key the last in `order` counts.
+
+    Raises `ConstraintError` if a row that would be written breaks a rule.
+    """
+    needed = [name for name in rates.columns if name in (*table.schema.names, *order)]
+    winners = last_per_key(rates.select(*needed), table.key, order)
+    broken_rule = first_broken_rule([name for name in table.schema.names if name in RATE_COLUMNS])
+    return table.compare(winners, scratch, newer_only=newer_only, broken_rule=broken_rule)
+
+
 def new_run_id() -> str:
     """A name for the logs of one run; names sort by time."""
     return f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
@@ -107,6 +123,8 @@ class Warehouse:
 
     def refresh_catalog(self) -> None:
         """Let SQL see the partitions and files that have been written since it last looked."""
+        if not self.spark.catalog.databaseExists(self.database):
+            return
         for name in self._tables:
             self.spark.catalog.recoverPartitions(self.table_name(name))
         facts, currencies = (self.table_name(name) for name in ("fact_rates", "dim_currency"))
@@ -116,50 +134,36 @@ class Warehouse:
         """The name by which SQL knows 'dim_currency' or 'fact_rates'."""
         return f"`{self.database}`.{name}"
 
-    def import_tables(self, facts: DataFrame, currencies: DataFrame) -> int:
-        """Move an existing dimension and then its facts in; returns the number of facts."""
-        self.import_currencies(currencies)
-        count = self.import_facts(facts)
-        self.bootstrap()
-        return count
-
     def import_currencies(self, currencies: DataFrame) -> int:
         """Upsert finished dimension rows as they are; without a `nominal` they get the default."""
         if "nominal" not in currencies.columns:
             currencies = currencies.withColumn("nominal", F.lit(DEFAULT_NOMINAL))
-        with Scratch(self.spark) as scratch:
-            return self.currencies.upsert(currencies, scratch).written
+        return self.currencies.upsert(currencies)
 
     def import_facts(self, facts: DataFrame) -> int:
         """Upsert finished fact rows as they are."""
-        with Scratch(self.spark) as scratch:
-            return self.facts.upsert(facts, scratch).written
+        return self.facts.upsert(facts)
 
     def store(
         self, rates: DataFrame, order: Sequence[str], scratch: Scratch, *, newer_only: bool = False
     ) -> Stored:
         """Upsert typed rates into both tables; of several for one key, the last in `order` counts.
 
-        The dimension goes first, so no fact is ever without its currency. After a stop between
-        the two writes, storing the same rates again completes the load.
+        Nothing is written if a rate breaks a constraint. The dimension goes first, so no fact is
+        ever without its currency, and after a stop between the two writes, storing the same rates
+        again completes the load. Call `publish` or `refresh_catalog` after the last batch.
         """
-        require_loadable(rates)
-        currencies = self.store_currencies(rates, order, scratch, newer_only=newer_only)
-        facts = self.store_facts(rates, order, scratch, newer_only=newer_only)
-        self.refresh_catalog()
-        return Stored(currencies, facts)
-
-    def store_currencies(
-        self, rates: DataFrame, order: Sequence[str], scratch: Scratch, *, newer_only: bool = False
-    ) -> Merge:
-        """The dimension's half of `store`."""
-        return self._store("dim_currency", rates, order, scratch, newer_only)
+        currencies, facts = together(
+            self.spark,
+            lambda: compare_rates(self.currencies, rates, order, scratch, newer_only=newer_only),
+            lambda: compare_rates(self.facts, rates, order, scratch, newer_only=newer_only),
+        )
+        return Stored(self.currencies.apply(currencies), self.facts.apply(facts))
 
-    def store_facts(
-        self, rates: DataFrame, order: Sequence[str], scratch: Scratch, *, newer_only: bool = False
-    ) -> Merge:
-        """The fact table's half of `store`."""
-        return self._store("fact_rates", rates, order, scratch, newer_only)
+    def star(self) -> tuple[DataFrame, DataFrame]:
+        """The facts and the dimension as they are now, in the form that the analytics take."""
+        facts, currencies = self.facts.read(), self.currencies.read()
+        return facts.select(*FACTS.names), currencies.select(*CURRENCIES.names)
 
     def rates(self) -> DataFrame:
         """Every fact that has a dimension row, with all of that row's attributes."""
@@ -176,7 +180,7 @@ class Warehouse:
 
     def serving_rows(self) -> DataFrame:
         """The serving view over the tables as they are now."""
-        return serving_rows(self.facts.read(), self.currencies.read())
+        return serving_rows(*self.star())
 
     def export(self) -> int:
         """Replace the export with the whole view; returns the number of rows.
@@ -184,9 +188,11 @@ class Warehouse:
         A late or corrected rate alters the change of the next observation however far off that is,
         and a new name alters every date, so no fixed look-back would do.
         """
-        count = write_export(self.serving_rows(), self.export_path)
-        log.info("Exported %d rows to %s", count, self.export_path)
-        return count
+        return write_export(sorted_serving_rows(*self.star()), self.export_path)
+
+    def publish(self) -> int:
+        """Show what has been stored to SQL and in the export; returns the rows exported."""
+        return together(self.spark, self.export, self.refresh_catalog)[0]
 
     def read_export(self) -> DataFrame:
         """The rows of the last export."""
@@ -200,16 +206,6 @@ class Warehouse:
         """The log `name` of all runs, with their `run_id`."""
         return self.spark.read.parquet(f"{self.root}/logs/{name}")
 
-    def _store(
-        self, name: str, rates: DataFrame, order: Sequence[str], scratch: Scratch, newer_only: bool
-    ) -> Merge:
-        table = self._tables[name]
-        needed = [column for column in rates.columns if column in (*table.schema.names, *order)]
-        winners = last_per_key(rates.select(*needed), table.key, order)
-        merge = table.upsert(winners, scratch, newer_only=newer_only)
-        log.info("Wrote %d rows to %s, %d of them new", merge.written, name, merge.inserted)
-        return merge
-
     def _create_table(self, name: str, table: KeyedTable) -> str:
         columns = ", ".join(
             f"{field.name} {field.dataType.simpleString()}"

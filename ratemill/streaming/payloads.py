@@ -41,7 +41,7 @@ def load_warehouse(payloads: DataFrame, warehouse: Warehouse, checkpoint: str) -
 
     warehouse.bootstrap()
     drain(payloads, checkpoint, load)
-    return warehouse.export()
+    return warehouse.publish()
 
 
 def pass_distinct_rates(payloads: DataFrame, folder: str) -> DataFrame:
@@ -54,7 +54,7 @@ def pass_distinct_rates(payloads: DataFrame, folder: str) -> DataFrame:
 
     def append(batch: DataFrame, scratch: Scratch, _: int) -> None:
         rates = valid_rates(parse_records(batch)).select(*FACTS.names)
-        table.append_new(rates.distinct(), scratch)
+        table.append_new(rates.distinct())
 
     drain(payloads, f"{folder}/progress", append)
     return table.read().select(*FACTS.names)
@@ -82,7 +82,7 @@ def monitor_feed_health(payloads: DataFrame, folder: str) -> DataFrame:
     )
 
     def save(changed: DataFrame, scratch: Scratch, _: int) -> None:
-        table.upsert(scratch.hold(changed), scratch)
+        table.upsert(scratch.hold(changed))
 
     drain(totals, f"{folder}/progress", save, output_mode="update")
     return table.read().select(*_HEALTH.names)

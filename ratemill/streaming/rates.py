@@ -48,7 +48,7 @@ def keep_daily_changes(staged: DataFrame, folder: str) -> DataFrame:
     table = KeyedTable(spark, f"{folder}/changes", _CHANGES, FACT_KEY, RATES_BY_MONTH)
 
     def repair(batch: DataFrame, scratch: Scratch, _: int) -> None:
-        table.upsert(with_change(_merged_quotes(batch, table.read(), scratch)), scratch)
+        table.upsert(with_change(_merged_quotes(batch, table.read(), scratch)))
 
     drain(staged, f"{folder}/progress", repair)
     return table.read().select(*FACT_KEY, "rate_per_unit", "prev_rate_per_unit", "pct_change")
@@ -76,7 +76,7 @@ def keep_latest_rates(staged: DataFrame, folder: str) -> DataFrame:
             .withColumns(card)
             .withColumn("color", direction_color(F.col("pct_change")))
         )
-        table.upsert(cards, scratch)
+        table.upsert(cards)
 
     drain(staged, f"{folder}/progress", update)
     return table.read().select(*FACT_KEY, "rate_per_unit", "pct_change", "color")
@@ -93,7 +93,7 @@ def raise_move_alerts(
     def alert(batch: DataFrame, scratch: Scratch, _: int) -> None:
         quotes = scratch.hold(_quotes(batch).distinct())
         moves = with_previous_fact(quotes, facts).withColumn("move_pct", move)
-        table.append_new(moves.where(F.abs("move_pct") >= min_move_pct), scratch)
+        table.append_new(moves.where(F.abs("move_pct") >= min_move_pct))
 
     drain(staged, f"{folder}/progress", alert)
     return table.read().select(*_ALERTS.names)

@@ -3,6 +3,8 @@ import os
 import pytest
 
 from ratemill.session import build_session
+from ratemill.sources.warehouse import Warehouse
+from tests.awkward_data import write_awkward_data
 
 pytest.register_assert_rewrite("tests.compare")
 
@@ -24,6 +26,28 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_root():
-    """The folder that holds the sample tables at several sizes."""
-    return os.environ["TEST_DATA_DIR"]
+def sample_data():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_data(tmp_path_factory):
+    return write_awkward_data(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture
+def warehouse(spark, tmp_path):
+    return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture(params=["awkward_data", "sample_data"])
+def any_data(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def no_broadcasts(spark):
+    """Plan as if every table were too large to broadcast."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
