@@ -64,7 +64,7 @@ def nominal_drift(facts: DataFrame, currencies: DataFrame) -> DataFrame:
 
 
 def publication_coverage(facts: DataFrame) -> DataFrame:
-    """Each feed's loaded dates, with the weekdays missed and currencies gained or lost since the last.
+    """Each feed's loaded dates, with weekdays missed and currencies gained or lost on the way.
 
     A currency was kept if its own previous date is the feed's previous date, so counting previous
     dates does without comparing the two days' lists of currencies.

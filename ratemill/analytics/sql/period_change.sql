@@ -12,6 +12,8 @@ changes AS (
     SELECT *, ${rounded_quotient(100 * (closing - opening), opening, 0.01)} AS change FROM ends
 )
 SELECT feed_id,
-       row_number() OVER (PARTITION BY feed_id ORDER BY change DESC NULLS LAST, currency_code)::INT AS place,
+       row_number() OVER (
+           PARTITION BY feed_id ORDER BY change DESC NULLS LAST, currency_code
+       )::INT AS place,
        currency_code, name_en, change::DECIMAL(28, 2) AS pct_change_90d
 FROM changes

@@ -61,7 +61,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     if options.run is _publish and JDBC_URL_VARIABLE not in os.environ:
         parser.error(f"set {JDBC_URL_VARIABLE} to the JDBC address of the database")
     options.today = getattr(options, "today", None) or datetime.now(UTC).date()
-    if options.run is _backfill and options.start and options.start > (options.end or options.today):
+    if getattr(options, "start", None) and options.start > (options.end or options.today):
         parser.error("the window starts after its end")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("ratemill").setLevel(logging.INFO)
@@ -70,7 +70,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 def _daily(spark: SparkSession, options: Options) -> int:
     """Store every feed's rates of today and export again."""
-    requests = _feeds(spark, options).select("feed_id", F.lit(options.today).alias("requested_date"))
+    today = F.lit(options.today).alias("requested_date")
+    requests = _feeds(spark, options).select("feed_id", today)
     payloads = _source(spark, options)(requests)
     run = daily.run_daily_load(payloads, _warehouse(spark, options))
     return requests.count() - run.feeds_loaded

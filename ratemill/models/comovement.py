@@ -120,7 +120,7 @@ def _with_count(rows: DataFrame, series: DataFrame, key: list[str], name: str) -
 
 
 def _correlate(tile: pa.Table, min_observations: int) -> tuple:
-    """The tile in code order and, for each of its pairs: two row numbers, a count, a correlation."""
+    """The tile in code order and, for its pairs: both row numbers, count and correlation."""
     tile = tile.sort_by("currency_code")
     present, values = _matrices(tile)
     counts = present @ present.T
@@ -144,7 +144,7 @@ def _correlate(tile: pa.Table, min_observations: int) -> tuple:
 
 
 def _matrices(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Series by date: 1 where there is a change, and that change less the series' median, else 0."""
+    """Series by date: 1 where there is a change, and the change less its series' median."""
     dates, changes = tile["dates"].combine_chunks(), tile["changes"].combine_chunks()
     days, column = np.unique(dates.flatten().cast(pa.int32()).to_numpy(), return_inverse=True)
     values = np.full((len(tile), len(days)), np.nan)

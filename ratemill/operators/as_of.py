@@ -11,9 +11,9 @@ _LANES = 256
 def with_previous_fact(rows: DataFrame, facts: DataFrame) -> DataFrame:
     """Add `baseline_date` and `baseline_rate`: the series' last fact strictly before `rate_date`.
 
-    Rows without such a fact are left out. The dates asked for are sorted in among the series' facts,
-    which carry themselves forward, so no row meets more than one fact. Any number of rows may ask
-    for one date: they ask once per lane and get their answer lane by lane.
+    Rows without such a fact are left out. The dates asked for are sorted in among the series'
+    facts, which carry themselves forward, so no row meets more than one fact. Any number of rows
+    may ask for one date: they ask once per lane and get their answer lane by lane.
     """
     asking = rows.withColumn("_lane", F.pmod(F.hash(*rows.columns), F.lit(_LANES)))
     question = [*FACT_KEY, "_lane"]

@@ -77,7 +77,7 @@ def first_part(windows: DataFrame, share: float) -> DataFrame:
 
 
 def resume_report(first: BackfillRun, second: BackfillRun, facts: DataFrame) -> DataFrame:
-    """Per feed with a valid window: what a run and its restart did, and control totals of `facts`."""
+    """Per valid window: what a run and its restart did, and control totals of the `facts`."""
     before = first.report.select("feed_id", F.col("days_loaded").alias("loaded_first"))
     stored = facts.groupBy("feed_id").agg(
         F.count("*").alias("fact_rows"), F.sum("rate").alias("rate_sum")

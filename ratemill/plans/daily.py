@@ -47,7 +47,7 @@ def run_daily_load(payloads: DataFrame, warehouse: Warehouse) -> DailyRun:
 
 
 def _feed_report(loaded: Loaded, export: DataFrame) -> DataFrame:
-    """Per feed: its `outcome` ('loaded', 'no_rates' or 'failed') and the rows written and exported."""
+    """Per feed: 'loaded', 'no_rates' or 'failed', and the rows written and exported."""
     is_new = F.col("outcome") == "inserted"
     currencies = loaded.stored.currencies.rows.groupBy("feed_id").agg(
         F.count("*").alias("currencies_written")

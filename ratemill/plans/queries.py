@@ -133,7 +133,7 @@ def selective_fact_scan(
     start: date = date(2023, 11, 15),
     end: date = date(2024, 2, 15),
 ) -> DataFrame:
-    """Store the facts, then look up all rates of `day` and those of `code` from `start` to `end`."""
+    """Store the facts; look up all rates of `day`, and those of `code` from `start` to `end`."""
     warehouse = empty_warehouse(spark)
     warehouse.import_facts(read_facts(spark, data_dir))
     one_date = warehouse.facts_between(day, day)

@@ -28,12 +28,18 @@ def has_partitions(spark: SparkSession, path: str, column: str) -> bool:
     return bool(file_system.globStatus(pattern))
 
 
+def observed(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, Observation]:
+    """`rows`, and the SQL `aggregates` over them that the next write takes along the way."""
+    observation = Observation()
+    columns = (F.expr(f"{sql} AS `{name}`") for name, sql in aggregates.items())
+    return rows.observe(observation, *columns), observation
+
+
 def write_dataset(rows: DataFrame, path: str) -> int:
     """Replace the Snappy-compressed Parquet dataset at `path`; returns the number of rows."""
-    written = Observation()
-    counted = rows.observe(written, F.count("*").alias("rows"))
+    counted, written = observed(rows, count="count(*)")
     counted.write.mode("overwrite").parquet(path, compression="snappy")
-    return written.get["rows"]
+    return written.get["count"]
 
 
 def write_and_read(rows: DataFrame, path: str, spark: SparkSession | None = None) -> DataFrame:

@@ -10,14 +10,14 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from ratemill.ingest.constraints import ConstraintError
 from ratemill.operators.merge import OUTCOMES, with_outcome
 from ratemill.operators.ranking import top_per_group
-from ratemill.sources.files import has_partitions, make_folder
+from ratemill.sources.files import has_partitions, make_folder, observed
 from ratemill.sources.scratch import Scratch
 
 log = logging.getLogger(__name__)
@@ -27,9 +27,9 @@ _CHANGES = "outcome != 'unchanged'"
 
 @dataclass(frozen=True)
 class Layout:
-    """An integer partition column, the SQL that derives it from the key, and key columns to sort by.
+    """An integer partition column, the SQL that derives it, and key columns to sort files by.
 
-    The expression must have a bounded number of values, because their list is collected.
+    A key must always give the same value, and the values must be few enough to list.
     """
 
     column: str
@@ -116,20 +116,19 @@ class KeyedTable:
         batches are applied does not matter. If `broken_rule` names a rule for any row,
         `ConstraintError` is raised.
         """
-        incoming = self._conformed(rows)
+        incoming, count, touched = self._held(rows, scratch, broken_rule)
+        if self.is_empty() or not count:
+            inserted = incoming.withColumn("outcome", F.lit("inserted"))
+            return Merge(inserted, touched, inserted=count, updated=0, unchanged=0)
+
         values = [name for name in self.schema.names if name not in (*self.key, *self.version)]
         version = self.version if newer_only else ()
-        tally = Observation()
-        compared = with_outcome(incoming, self._near(incoming), self.key, values, version).observe(
-            tally,
-            *(F.expr(f"count_if(outcome = '{name}') AS {name}") for name in OUTCOMES),
-            F.collect_set(F.when(F.expr(_CHANGES), F.col(self.layout.column))).alias("partitions"),
-            F.max(F.lit(broken_rule).cast("string")).alias("broken_rule"),
+        compared, tally = observed(
+            with_outcome(incoming, self._partitions(touched), self.key, values, version),
+            partitions=f"collect_set(if({_CHANGES}, {self.layout.column}, NULL))",
+            **{name: f"count_if(outcome = '{name}')" for name in OUTCOMES},
         )
-        held, counts = scratch.hold(compared), tally.get
-        if rule := counts.pop("broken_rule"):
-            raise ConstraintError(f"Rows for {self.path} break the rule {rule}")
-        return Merge(held, **counts)
+        return Merge(scratch.hold(compared), **tally.get)
 
     def apply(self, merge: Merge) -> Merge:
         """The second half: rewrite the partitions that change. A replay rewrites nothing.
@@ -150,8 +149,8 @@ class KeyedTable:
     def append_new(self, rows: DataFrame) -> int:
         """Append the `rows`, which have distinct keys, that are not stored; returns how many."""
         with Scratch(self.spark) as scratch:
-            incoming = scratch.hold(self._conformed(rows))
-            new = incoming.join(self._near(incoming), [*self.key], "left_anti")
+            incoming, _, touched = self._held(rows, scratch)
+            new = incoming.join(self._partitions(touched), [*self.key], "left_anti")
             return self._write(self._in_ranges(new), "append")
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
@@ -164,11 +163,20 @@ class KeyedTable:
         )
         return rows.selectExpr(*columns, f"{self.layout.expression} AS {self.layout.column}")
 
-    def _near(self, incoming: DataFrame) -> DataFrame:
-        """The stored partitions into which `incoming` falls."""
-        if self.is_empty():
-            return self._partitions([])
-        return self._partitions(incoming.agg(F.collect_set(self.layout.column)).first()[0])
+    def _held(
+        self, rows: DataFrame, scratch: Scratch, broken_rule: Column | None = None
+    ) -> tuple[DataFrame, int, list[int]]:
+        """Compute incoming rows once; returns them, their number and the partitions they touch."""
+        incoming, tally = observed(
+            self._conformed(rows).withColumn("_broken", F.lit(broken_rule).cast("string")),
+            count="count(*)",
+            partitions=f"collect_set({self.layout.column})",
+            broken="max(_broken)",
+        )
+        held, found = scratch.hold(incoming.drop("_broken")), tally.get
+        if found["broken"]:
+            raise ConstraintError(f"Rows for {self.path} break the rule {found['broken']}")
+        return held, found["count"], found["partitions"]
 
     def _partitions(self, values: Sequence[int]) -> DataFrame:
         listed = ", ".join(str(value) for value in sorted(values))
@@ -184,13 +192,7 @@ class KeyedTable:
         return rows.repartitionByRange(*self._file_order)
 
     def _write(self, rows: DataFrame, mode: str) -> int:
-        written = Observation()
-        (
-            rows.sortWithinPartitions(*self._file_order)
-            .observe(written, F.count("*").alias("rows"))
-            .write.mode(mode)
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(self.layout.column)
-            .parquet(self.path)
-        )
-        return written.get["rows"]
+        ordered, written = observed(rows.sortWithinPartitions(*self._file_order), count="count(*)")
+        writer = ordered.write.mode(mode).option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(self.layout.column).parquet(self.path)
+        return written.get["count"]

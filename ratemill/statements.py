@@ -1,8 +1,8 @@
 """What each named query returns, stated in plain DuckDB SQL over the same tables.
 
-The statements lie beside the queries, in each package's `sql` folder, and the tests compare the two.
-They are written for clarity and not for scale. `${name}` stands for the text of `name.sql`, and
-`${name(a, b)}` also puts `a` and `b` in the places `$1` and `$2` of that text.
+The statements lie beside the queries, in each package's `sql` folder, and the tests compare the
+two. They are written for clarity and not for scale. `${name}` stands for the text of `name.sql`,
+and `${name(a, b)}` also puts `a` and `b` in the places `$1` and `$2` of that text.
 """
 
 import re

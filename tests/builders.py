@@ -103,7 +103,8 @@ def record(code: str = "USD", when: int = 0, rate="100.00", **changes) -> dict:
     } | changes
 
 
-def payload(batch_seq: int, when: int, body: list | str | None, feed_id: int = 1, **changes) -> dict:
+def payload(batch_seq: int, when: int, body, feed_id: int = 1, **changes) -> dict:
+    """A list as `body` is sent as JSON, anything else as it is."""
     return {
         "batch_seq": batch_seq,
         "feed_id": feed_id,

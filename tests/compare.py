@@ -3,8 +3,8 @@
 from pathlib import Path
 
 import duckdb
-import numpy as np
 import pyarrow as pa
+from numpy.testing import assert_allclose
 from pyspark.sql import DataFrame
 
 TABLES = ("feeds", "payloads", "staged_rates", "dim_currency", "fact_rates", "selections")
@@ -30,12 +30,11 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     exact = [name for name in actual.schema.names if name not in floats]
     order = [(name, "ascending") for name in (*exact, *floats)]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
-    if any(not actual[name].equals(expected[name]) for name in exact):
-        for got, wanted in zip(actual.select(exact).to_pylist(), expected.select(exact).to_pylist()):
-            assert got == wanted
+    for name in exact:
+        assert actual[name].to_pylist() == expected[name].to_pylist(), name
     for name in floats:
         assert actual[name].is_null().equals(expected[name].is_null()), name
-        np.testing.assert_allclose(actual[name], expected[name], rtol=1e-8, atol=1e-11, err_msg=name)
+        assert_allclose(actual[name], expected[name], rtol=1e-8, atol=1e-11, err_msg=name)
 
 
 def rows(frame: DataFrame, *columns: str) -> list[tuple]:

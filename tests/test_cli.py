@@ -10,6 +10,8 @@ from ratemill.sources.database import embedded_database
 from tests.builders import day, record, staged, write_tables
 from tests.compare import column, rows
 
+FEEDS = "--feeds @/feeds.parquet --landing @/landing --pause 0"
+
 
 @pytest.fixture
 def run(spark, tmp_path):
@@ -22,11 +24,12 @@ def run(spark, tmp_path):
         selections=[{"selection_id": 1, "feed_id": 1}],
         staged_rates=[staged(1, 0, "EUR", 0, 9)],
     )
-    yield lambda line: cli.main([word.replace("@", str(tmp_path)) for word in shlex.split(line)], spark)
-    spark.catalog.setCurrentDatabase("default")
 
+    def run_line(line: str) -> int:
+        return cli.main([word.replace("@", str(tmp_path)) for word in shlex.split(line)], spark)
 
-FEEDS = "--feeds @/feeds.parquet --landing @/landing --pause 0"
+    yield run_line
+    spark.catalog.setCurrentDatabase("default")
 
 
 def test_backfill_then_daily_then_sql(spark, run, tmp_path):

@@ -71,7 +71,8 @@ def test_daily_load_stores_good_feeds_and_never_falls_back(spark, warehouse):
         (3, day(1), "no_rates", 0, 0, 0, 0),
     ]
     assert (run.feeds_not_loaded, run.facts_written, run.rows_exported) == (2, 2, 3)
-    assert rows(warehouse.read_export(), "rate", "pct_change") == [(80, None), (100, None), (100, 25)]
+    exported = rows(warehouse.read_export(), "rate", "pct_change")
+    assert exported == [(80, None), (100, None), (100, 25)]
     quarantined = rows(warehouse.read_log("quarantine"), "batch_seq", "reject_reason")
     assert quarantined == [(2, "not_object"), (4, "fetch_error")]
 
@@ -157,7 +158,7 @@ def test_snapshot_rounds_to_even_keeps_own_names_and_drops_failed_feeds(spark, t
 
 def test_landing_keeps_any_body_intact(spark, tmp_path):
     # Bodies made up to trouble a text format.
-    bodies = [None, "", "null", "a\r\nb\n\r", '"\\\x00', "\N{LINE SEPARATOR}Ўзбек 𝒜", " x " * 50_000]
+    bodies = [None, "", "null", "a\r\nb\n\r", '"\\\x00', "\N{LINE SEPARATOR}Ўзбек 𝒜", " x" * 50_000]
     payloads = payloads_of(
         spark,
         *(payload(n, n % 2, body) for n, body in enumerate(bodies)),

@@ -30,8 +30,8 @@ def changes_in(data_dir: str) -> pd.DataFrame:
 
 
 def test_trend_of_steady_growth_is_that_growth(spark):
-    facts = facts_of(spark, moving_by("UP", [1] * 9), series("PEG", [4] * 5), series("FEW", [1] * 4))
-    peg, up = rows(regression.trend_forecast(facts))
+    parts = moving_by("UP", [1] * 9), series("PEG", [4] * 5), series("FEW", [1] * 4)
+    peg, up = rows(regression.trend_forecast(facts_of(spark, *parts)))
     assert peg[1:] == ("PEG", 5, 1, day(16), pytest.approx(4))
     assert up[3:] == (pytest.approx(1.01), day(16), pytest.approx(1000 * 1.01**16))
 
@@ -59,7 +59,8 @@ def test_ewma_remembers_a_long_history(spark):
     found = volatility.ewma_volatility(facts)
     fading = column(found.where("currency_code = 'A'"), "ewma_volatility")
     np.testing.assert_allclose(fading, 10 * np.sqrt(0.94) ** np.arange(3000), rtol=1e-9)
-    assert column(found.where("currency_code = 'B'"), "ewma_volatility") == pytest.approx([100, 100])
+    across_a_zero = column(found.where("currency_code = 'B'"), "ewma_volatility")
+    assert across_a_zero == pytest.approx([100, 100])
 
 
 def test_garch_recovers_its_parameters_and_beats_a_constant_on_the_next_day(spark):
@@ -67,7 +68,7 @@ def test_garch_recovers_its_parameters_and_beats_a_constant_on_the_next_day(spar
     for _ in range(1000):
         moves.append(chance.normal(0, np.sqrt(variance)))
         variance = 0.05 + 0.15 * moves[-1] ** 2 + 0.8 * variance
-    simulated = [moving_by("SIM", path, feed_id) for feed_id, path in enumerate(np.transpose(moves))]
+    simulated = [moving_by("SIM", path, feed) for feed, path in enumerate(np.transpose(moves))]
     odd = series("PEG", [3] * 50), moving_by("FEW", [1, 900, -1]), series("ONE", [1, 2])
     forecast = volatility.garch_forecast(facts_of(spark, *simulated, *odd)).toPandas()
 
@@ -201,5 +202,6 @@ def test_clusters_of_few_series_are_the_best_possible(spark):
 )
 def test_each_distinct_point_gets_a_cluster_while_there_are_enough(spark, drifts, count):
     parts = [moving_by(str(number), [drift] * 25) for number, drift in enumerate(drifts)]
-    found = set(rows(clusters.cluster_series(facts_of(spark, *parts)), "cluster_id", "avg_daily_pct"))
+    clustered = clusters.cluster_series(facts_of(spark, *parts))
+    found = set(rows(clustered, "cluster_id", "avg_daily_pct"))
     assert sorted(number for number, _ in found) == list(range(count))

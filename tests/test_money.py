@@ -79,5 +79,5 @@ def test_unit_price_rounds_halves_away_and_is_null_when_it_cannot_be_had(spark):
 
 
 def test_a_statistic_just_under_a_half_by_float_noise_rounds_up(spark):
-    values = (money.round_statistic(F.lit(value), 4) for value in (0.00014999999999999996, 0.000149))
+    values = (money.round_statistic(F.lit(x), 4) for x in (0.00014999999999999996, 0.000149))
     assert rows(spark.range(1).select(*values)) == [(0.0002, 0.0001)]

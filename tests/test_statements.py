@@ -37,7 +37,7 @@ def data_dir(request):
 
 @pytest.fixture(scope="module")
 def results(spark, request, data_dir):
-    """The future result of each query under test. On small data they mostly wait, so several run."""
+    """The future result of each query under test; on small data, several can run at once."""
     tests = (item for item in request.session.items if "results" in item.fixturenames)
     names = dict.fromkeys(item.callspec.params["name"] for item in tests)
 

@@ -46,7 +46,8 @@ def test_replay_adds_nothing_and_rewrites_nothing(warehouse):
 
 
 def test_correction_replaces_its_row_and_touches_only_its_month(warehouse):
-    store(warehouse, staged(1, 0, "USD", 0, 10), staged(1, 1, "EUR", 0, 20), staged(1, 2, "EUR", 40, 5))
+    store(warehouse, staged(1, 0, "USD", 0, 10), staged(1, 1, "EUR", 0, 20))
+    store(warehouse, staged(1, 2, "EUR", 40, 5))
     february = data_files(f"{warehouse.facts.path}/rate_month=202402")
     stored = store(warehouse, staged(2, 0, "USD", 0, 11), staged(2, 1, "USD", 1, 12, name_en="New"))
     assert (stored.facts.inserted, stored.facts.updated, stored.currencies.updated) == (1, 1, 1)
