@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ratemill.functions.display import HEADLINE_CURRENCIES
 from ratemill.operators.median import values_with_median
+from ratemill.operators.skew import lookup_join
 
 _FEED_DAY = ["feed_id", "rate_date"]
 
@@ -49,7 +50,7 @@ def feed_consensus(
     market = ["home_currency", "currency_code", "rate_date"]
     price, median = F.col("rate_per_unit"), F.col("median")
     homes = feeds.select("feed_id", "home_currency").where(F.isnotnull("home_currency"))
-    quotes = facts.where(price > 0).join(homes, "feed_id")
+    quotes = lookup_join(facts.where(price > 0), homes, "feed_id", split_by=market[1:])
     strays = F.when(F.abs(price - median) > median * F.lit(tolerance), F.col("count"))
     return (
         values_with_median(quotes, market, "rate_per_unit")

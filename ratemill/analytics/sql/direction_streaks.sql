@@ -2,7 +2,9 @@ WITH runs AS (
     SELECT *,
            CASE sign(pct_change) WHEN 1 THEN 'up' WHEN -1 THEN 'down' END AS direction,
            row_number() OVER (PARTITION BY feed_id, currency_code ORDER BY rate_date)
-               - row_number() OVER (PARTITION BY feed_id, currency_code, direction ORDER BY rate_date)
+               - row_number() OVER (
+                   PARTITION BY feed_id, currency_code, direction ORDER BY rate_date
+               )
                AS run
     FROM (${daily_change})
 )

@@ -10,6 +10,7 @@ SELECT * EXCLUDE (prices),
            AS median_rate,
        prices[1]::DECIMAL(18, 6) AS low_rate,
        prices[-1]::DECIMAL(18, 6) AS high_rate,
-       len([price FOR price IN prices IF abs(price - median_rate) * 50 > median_rate]) AS stray_feeds
+       len([price FOR price IN prices IF abs(price - median_rate) * 50 > median_rate])
+           AS stray_feeds
 FROM markets
 WHERE feed_count >= 2

@@ -1,5 +1,7 @@
 WITH peaks AS (
-    SELECT *, max(rate_per_unit) OVER (PARTITION BY feed_id, currency_code ORDER BY rate_date) AS peak
+    SELECT *, max(rate_per_unit) OVER (
+        PARTITION BY feed_id, currency_code ORDER BY rate_date
+    ) AS peak
     FROM fact_rates
     WHERE rate_per_unit > 0
 ),

@@ -13,6 +13,8 @@ SELECT * EXCLUDE (total, previous),
        (${rounded_quotient(total, observations, 0.000001)})::DECIMAL(18, 6) AS avg_rate,
        ${percent_change(close_rate, previous)} AS month_pct_change
 FROM (
-    SELECT *, lag(close_rate) OVER (PARTITION BY feed_id, currency_code ORDER BY rate_month) AS previous
+    SELECT *, lag(close_rate) OVER (
+        PARTITION BY feed_id, currency_code ORDER BY rate_month
+    ) AS previous
     FROM months
 )

@@ -6,4 +6,5 @@ WITH days AS (
 )
 SELECT days.*, rate_date, rate_per_unit, (calendar_date - rate_date)::INT AS age_days
 FROM days ASOF JOIN fact_rates f
-  ON days.feed_id = f.feed_id AND days.currency_code = f.currency_code AND calendar_date >= rate_date
+  ON days.feed_id = f.feed_id AND days.currency_code = f.currency_code
+      AND calendar_date >= rate_date

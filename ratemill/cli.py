@@ -124,24 +124,25 @@ def _restore(spark: SparkSession, options: Options) -> None:
 
 def _export(spark: SparkSession, options: Options) -> None:
     """Replace the warehouse's serving export."""
-    _warehouse(spark, options).export()
+    _filled_warehouse(spark, options).export()
 
 
 def _dashboard(spark: SparkSession, options: Options) -> None:
     """Write every dashboard page for every saved selection."""
-    serving = sorted_serving_rows(*_warehouse(spark, options).star())
+    serving = sorted_serving_rows(*_filled_warehouse(spark, options).star())
     selections = spark.read.schema(schemas.SELECTIONS).parquet(options.selections)
     pages.refresh_dashboard(serving, selections, options.pages)
 
 
 def _publish(spark: SparkSession, options: Options) -> None:
     """Copy both tables to the database at the JDBC address in RATEMILL_JDBC_URL."""
-    Database(spark, os.environ[JDBC_URL_VARIABLE]).publish(*_warehouse(spark, options).star())
+    database = Database(spark, os.environ[JDBC_URL_VARIABLE])
+    database.publish(*_filled_warehouse(spark, options).star())
 
 
 def _sql(spark: SparkSession, options: Options) -> None:
     """Run a SQL query on the warehouse."""
-    warehouse = _warehouse(spark, options)
+    warehouse = _filled_warehouse(spark, options)
     warehouse.bootstrap()
     spark.catalog.setCurrentDatabase(warehouse.database)
     _deliver(spark.sql(options.statement), options)
@@ -187,6 +188,14 @@ def _warehouse(spark: SparkSession, options: Options) -> Warehouse:
     return Warehouse(spark, options.warehouse, options.database)
 
 
+def _filled_warehouse(spark: SparkSession, options: Options) -> Warehouse:
+    """A mistyped folder must not pass for an empty warehouse and empty what is published."""
+    warehouse = _warehouse(spark, options)
+    if warehouse.facts.is_empty():
+        raise SystemExit(f"No rates are stored in {warehouse.root}")
+    return warehouse
+
+
 def _feeds(spark: SparkSession, options: Options) -> DataFrame:
     return spark.read.schema(schemas.FEEDS).parquet(options.feeds)
 

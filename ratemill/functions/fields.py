@@ -15,8 +15,10 @@ WHITE_SPACE = (
 MAX_CODE_LENGTH = 3
 
 _INTEGER = r"\A\+?[0-9]++\z"
-_NUMERAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
-_VANISHING_EXPONENT = r"\A[+-]?(?:[0.]++[eE]|[0-9.]++[eE]-0*+[0-9]{6})"
+_MANTISSA = r"(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
+_NUMERAL = rf"\A[+-]?{_MANTISSA}(?:[eE][+-]?0*[0-9]{{1,5}})?\z"
+_ZERO = r"(?:0++\.?0*+|\.0++)"
+_ROUNDS_TO_ZERO = rf"\A[+-]?(?:{_ZERO}[eE][+-]?|{_MANTISSA}[eE]-0*+[0-9]{{5}})[0-9]++\z"
 _DAY_MONTH_YEAR = r"\A[0-9]{1,2}\.[0-9]{1,2}\.(?!0000)[0-9]{4}\z"
 
 
@@ -39,10 +41,10 @@ def positive_integer(text: Column) -> Column:
 def decimal_numeral(text: Column) -> Column:
     """The text if it is a decimal numeral with optional sign and exponent, ready for a cast.
 
-    '0e99' and '1e-999999999' become '0': a cast would refuse the first and stall on the second.
+    A cast would refuse '0e99' and stall on an exponent of many digits. Such a numeral is settled
+    here: it is '0', or null because no column can hold it.
     """
-    castable = F.when(text.rlike(_VANISHING_EXPONENT), "0").otherwise(text)
-    return F.when(text.rlike(_NUMERAL), castable)
+    return F.when(text.rlike(_ROUNDS_TO_ZERO), "0").when(text.rlike(_NUMERAL), text)
 
 
 def day_month_year(text: Column) -> Column:

@@ -1,23 +1,29 @@
-"""Reading a response body as a strict JSON array of flat records, with Spark's own readers.
+"""Reading a response body as a strict JSON array of flat records, with Spark's own JSON reader.
 
-None of those readers does the whole job. `from_json` is fast, but one stray scalar makes it give
-up on the array, and it hands on booleans and nested values as text. Variants take any element, but
-are slower and refuse a repeated key. All of them ignore text that follows the first value. So the
-body is sealed against trailing text, and each slower reader sees only what the one before refused.
+`from_json` alone would not do. It ignores text after the first value, gives up on a whole array for
+one stray scalar, rounds unquoted numbers through a double, and hands on booleans and nested values
+as if they were text. Each of those has a remedy here that costs little on an ordinary body.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "damaged",
+}
 
-# In valid JSON, a quote after a word character closes a string, and a colon makes that a key.
-_END_OF_KEY = r'(\w"\s*+:\s*+)'
-_NUMBER = r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)"
+_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 _BOOLEAN_OR_NESTED = r"[tf\[{]"
+# In valid JSON, a quote after a word character closes a string, and a colon makes that a key.
+_END_OF_KEY = r'\w"\s*+:\s*+'
 _UNUSUAL_VALUE = rf':(?!")\s*+(?:{_BOOLEAN_OR_NESTED}|-?\d++[.eE]|-?\d{{19}})'
+# Everything up to the next string that is neither a key nor a key's value.
+_BEFORE_STRING_ELEMENT = rf'\G(?:[^"]++|{_STRING}\s*+:\s*+(?:{_STRING})?+)*+'
 
 
 def record_texts(body: Column, keys: Sequence[str]) -> Column:
@@ -26,23 +32,34 @@ def record_texts(body: Column, keys: Sequence[str]) -> Column:
     An element that is no object is null. So is a field that is missing or holds neither a string
     nor a number. Keys are case-sensitive, and of a repeated key the last counts.
     """
-    return _read_sealed(_with_plain_values(body), F.xxhash64(body).cast("string"), keys)
+    record = "struct<" + ", ".join(f"`{key}`: string" for key in keys) + ">"
+    plain = _with_plain_values(body)
+
+    # Split into texts, a string that holds JSON would pass for an object, so strings are emptied.
+    emptied = F.regexp_replace(plain, f"({_BEFORE_STRING_ELEMENT}){_STRING}", '$1""')
+    one_by_one = F.transform(
+        _array_of("string", emptied),
+        lambda element: F.when(element.startswith("{"), F.from_json(element, record)),
+    )
+    return F.coalesce(_array_of(record, plain), one_by_one)
 
 
 def array_length(body: Column) -> Column:
     """The number of elements; null unless `body` is exactly a JSON array."""
-    return F.array_size(_read_sealed(body, F.xxhash64(body).cast("string"), ["seal"]))
+    return F.array_size(_array_of("string", body))
 
 
 def split_elements(body: Column) -> Column:
-    """The elements of a JSON array, in a form from which `element_json` prints any one of them."""
+    """The elements of a JSON array, in a form from which `element_json` prints any one of them.
+
+    They are variants, which keep their JSON type, unless a repeated key rules that out.
+    """
 
     def values_or_texts(values: Column) -> Column:
-        texts = F.when(values.isNull(), F.from_json(body, "array<string>", _STRICT))
+        texts = F.when(values.isNull(), F.from_json(body, "array<string>"))
         return F.struct(values.alias("values"), texts.alias("texts"))
 
-    parsed = F.try_parse_json(body).try_cast("array<variant>")
-    return F.transform(F.array(parsed), values_or_texts)[0]
+    return _given(F.try_parse_json(body).try_cast("array<variant>"), values_or_texts)
 
 
 def element_json(elements: Column, position: Column) -> Column:
@@ -56,36 +73,31 @@ def element_json(elements: Column, position: Column) -> Column:
     )
 
 
-def _read_sealed(body: Column, checksum: Column, keys: Sequence[str]) -> Column:
-    """Read the body as the first half of a pair whose second half holds its checksum.
+def _array_of(element_type: str, body: Column) -> Column:
+    """The body as an array of that type, if it is one without any fault and nothing follows it.
 
-    No body contains its own checksum, so that turns up in its place only after one whole value.
+    It is read inside an envelope, whose closing member the reader reaches only after a whole value.
     """
-    text = F.concat(F.lit("["), body, F.lit(f',[{{"{keys[0]}":"'), checksum, F.lit('"}]]'))
-    pair = _arrays_of_records(text, keys)
-    intact = F.filter(F.array(pair), lambda it: F.get(F.get(it, 1), 0)[keys[0]] == checksum)
-    return F.get(F.get(intact, 0), 0)
-
+    envelope = F.from_json(
+        F.concat(F.lit('{"arrays":['), body, F.lit('],"closed":true}')),
+        f"arrays array<array<{element_type}>>, closed boolean, damaged string",
+        _STRICT,
+    )
 
-def _arrays_of_records(text: Column, keys: Sequence[str]) -> Column:
-    record = "struct<" + ", ".join(f"`{key}`: string" for key in keys) + ">"
-    arrays = f"array<array<{record}>>"
+    def content(read: Column) -> Column:
+        intact = read["closed"] & read["damaged"].isNull() & (F.size(read["arrays"]) == 1)
+        return F.when(intact, F.get(read["arrays"], 0))
 
-    def read_if_object(element: Column) -> Column:
-        return F.when(element.startswith("{"), F.from_json(element, record, _STRICT))
-
-    return F.coalesce(
-        F.from_json(text, arrays, _STRICT),
-        F.try_variant_get(F.try_parse_json(text), "$", arrays),
-        F.transform(
-            F.from_json(text, "array<array<string>>", _STRICT),
-            lambda elements: F.transform(elements, read_if_object),
-        ),
-    )
+    return _given(envelope, content)
 
 
 def _with_plain_values(body: Column) -> Column:
-    """Quote numbers, so that no double rounds them, and make booleans and nested values null."""
-    quoted = F.regexp_replace(body, _END_OF_KEY + _NUMBER, '$1"$2"')
-    plain = F.regexp_replace(quoted, f"{_END_OF_KEY}(?={_BOOLEAN_OR_NESTED})", '$1null,"":')
+    """Quote the numbers, and give a key null where it holds a boolean or a nested value."""
+    quoted = F.regexp_replace(body, f"({_END_OF_KEY})({_NUMBER})", '$1"$2"')
+    plain = F.regexp_replace(quoted, f"({_END_OF_KEY})(?={_BOOLEAN_OR_NESTED})", '$1null,"":')
     return F.when(body.rlike(_UNUSUAL_VALUE), plain).otherwise(body)
+
+
+def _given(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with `value` computed once however often `use` mentions it."""
+    return F.transform(F.array(value), use)[0]

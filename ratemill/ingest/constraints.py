@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ratemill.functions.fields import MAX_CODE_LENGTH
 from ratemill.functions.money import per_unit
 from ratemill.operators.merge import last_per_key
-from ratemill.operators.skew import without_keys
+from ratemill.operators.skew import lookup_join
 from ratemill.schemas import ATTRIBUTES, FACT_KEY, SERIES, STAGING_ORDER, UNIT_PRICE
 
 _STAGED_COLUMNS = (*FACT_KEY, *ATTRIBUTES, "rate", "diff")
@@ -64,7 +64,8 @@ def refused_batches(staged: DataFrame) -> DataFrame:
 
 def accepted_rates(staged: DataFrame, refused: DataFrame) -> DataFrame:
     """The last rate of each key from all batches but the `refused` ones."""
-    accepted = without_keys(staged, refused, "load_seq", split_by=["pos"])
+    numbers = refused.select("load_seq")
+    accepted = lookup_join(staged, numbers, "load_seq", "left_anti", split_by=["pos"])
     return _with_unit_price(last_per_key(accepted, FACT_KEY, STAGING_ORDER))
 
 

@@ -52,7 +52,7 @@ def parse_records(payloads: DataFrame, *, with_raw: bool = False) -> DataFrame:
         arrays["elements"] = split_elements(body)
         evidence["raw"] = element_json(F.col("elements"), F.col("pos"))
     records = (
-        use_all_cores(payloads)
+        use_all_cores(payloads, "batch_seq")
         .withColumns(arrays)
         .select("*", F.posexplode_outer("records").alias("pos", "texts"))
     )

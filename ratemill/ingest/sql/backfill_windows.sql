@@ -1,5 +1,6 @@
 WITH ended AS (
-    SELECT *, coalesce(backfill_end, (SELECT max(requested_date) FROM payloads)) AS window_end FROM feeds
+    SELECT *, coalesce(backfill_end, (SELECT max(requested_date) FROM payloads)) AS window_end
+    FROM feeds
 )
 SELECT feed_id,
        coalesce(backfill_start, window_end - 365 * coalesce(backfill_years, 2)) AS window_start,

@@ -4,7 +4,8 @@ WITH counts AS (
            count(*) FILTER (code_length) AS code_length,
            count(*) FILTER (nominal_positive) AS nominal_positive,
            count(*) FILTER (numeric_range) AS numeric_range,
-           count(rate_date || currency_code) - count(DISTINCT rate_date || currency_code) AS unique_key
+           count(rate_date || currency_code) - count(DISTINCT rate_date || currency_code)
+               AS unique_key
     FROM (${checked_rows})
     GROUP BY feed_id
 )

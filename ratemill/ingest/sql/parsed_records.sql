@@ -16,8 +16,10 @@ texts AS MATERIALIZED (
            ${field_text(CcyNm_UZ)} AS name_uz,
            ${field_text(CcyNm_UZC)} AS name_uz_cyrillic,
            regexp_extract(${field_text(Nominal)}, '^\+?\d+$') AS nominal_text,
-           regexp_extract(${field_text(Rate)}, '^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$') AS rate_text,
-           regexp_extract(${field_text(Diff)}, '^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$') AS diff_text,
+           regexp_extract(${field_text(Rate)}, '^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$')
+               AS rate_text,
+           regexp_extract(${field_text(Diff)}, '^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$')
+               AS diff_text,
            regexp_extract(${field_text(Date)}, '^\d\d?\.\d\d?\.\d{4}$') AS date_text
     FROM elements
 ),
@@ -26,7 +28,8 @@ typed AS MATERIALIZED (
            nullif(try_cast(nominal_text AS INT), 0) AS nominal,
            try_cast(rate_text AS DECIMAL(18, 4)) AS rate,
            try_cast(rate_text AS DECIMAL(26, 12)) AS unrounded,
-           try_cast(${rounded_quotient(unrounded, nominal, 0.000001)} AS DECIMAL(18, 6)) AS rate_per_unit,
+           try_cast(${rounded_quotient(unrounded, nominal, 0.000001)} AS DECIMAL(18, 6))
+               AS rate_per_unit,
            try_cast(diff_text AS DECIMAL(18, 4)) AS diff,
            try_strptime(date_text, '%d.%m.%Y')::DATE AS rate_date
     FROM texts

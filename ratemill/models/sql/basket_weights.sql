@@ -1,7 +1,8 @@
 WITH changes AS (FROM (${known_changes}) WHERE abs(pct_change) <= 20),
 aligned AS (
     SELECT feed_id, own.currency_code, own.pct_change AS y, usd.pct_change AS u, eur.pct_change AS e
-    FROM changes own JOIN changes usd USING (feed_id, rate_date) JOIN changes eur USING (feed_id, rate_date)
+    FROM changes own JOIN changes usd USING (feed_id, rate_date)
+    JOIN changes eur USING (feed_id, rate_date)
     WHERE usd.currency_code = 'USD' AND eur.currency_code = 'EUR'
       AND own.currency_code NOT IN ('USD', 'EUR')
 ),

@@ -51,7 +51,7 @@ def with_feed_latest(rows: DataFrame, facts: DataFrame) -> DataFrame:
     If the feeds are few enough to broadcast, `rows` can be filtered before they are shuffled.
     """
     latest = facts.groupBy("feed_id").agg(F.max("rate_date").alias("latest_date"))
-    if fits_broadcast(latest, bytes_per_row=24):
+    if fits_broadcast(latest):
         return rows.join(F.broadcast(latest), "feed_id")
     return with_group_value(
         rows,

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 # A key is cut into at most this many parts.
 MAX_PARTS = 4096
+_LOOKUPS_PER_LANE = 10_000
 
-# Spark gives a scan one task per this many bytes at best (spark.sql.files.openCostInBytes).
-_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+# A scan gets at best one task per 4 MiB, so below this size half of the cores would idle.
+_SMALL_BYTES_PER_CORE = 2 * 1024 * 1024
 
 
 def with_group_value(
@@ -38,13 +39,17 @@ def with_group_value(
     return rows.withColumn("_slice", part).join(values, [*key, "_slice"]).drop("_slice")
 
 
-def fits_broadcast(rows: DataFrame, bytes_per_row: int) -> bool:
-    """Count `rows` and say whether they are within the session's limit for a broadcast.
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure flat `rows` and say whether they are within the session's limit for a broadcast.
 
     Spark cannot tell that an aggregate is small until it has begun to shuffle the other side.
     """
     limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return limit > 0 and rows.count() * bytes_per_row <= limit
+    if limit <= 0:
+        return False
+    texts = F.concat_ws("", *(name for name, data_type in rows.dtypes if data_type == "string"))
+    (size,) = rows.agg(F.sum(F.octet_length(texts) + 8 * (len(rows.columns) + 1))).first()
+    return (size or 0) <= limit
 
 
 def hot_keys(rows: DataFrame, key: Sequence[str], rows_per_lane: int) -> pa.Table:
@@ -87,14 +92,16 @@ def salted_join(
     return dealt.drop("lanes").join(spread_out, lane_key, how).drop("_lane")
 
 
-def without_keys(
-    rows: DataFrame, excluded: DataFrame, key: str, *, split_by: Sequence[str]
+def lookup_join(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", *, split_by: Sequence[str]
 ) -> DataFrame:
-    """The rows whose numeric `key` is not in `excluded`; one key may have most of the rows."""
-    keys = excluded.select(key)
-    if fits_broadcast(keys, bytes_per_row=16):
-        return rows.join(F.broadcast(keys), key, "left_anti")
-    return salted_join(rows, keys, [key], "left_anti", split_by=split_by, rows_per_lane=10_000)
+    """Join `rows`, of which one key may have most, to a `table` with one row per key.
+
+    The table is broadcast if it proves small enough. Otherwise hot keys are salted by `split_by`.
+    """
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), key, how)
+    return salted_join(rows, table, [key], how, split_by=split_by, rows_per_lane=_LOOKUPS_PER_LANE)
 
 
 def shuffle_width(rows: DataFrame) -> int:
@@ -106,14 +113,12 @@ def shuffle_width(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def use_all_cores(rows: DataFrame) -> DataFrame:
+def use_all_cores(rows: DataFrame, *split_by: str) -> DataFrame:
     """Deal out an input that is too small to be read by every core, ahead of costly work.
 
     JSON bodies compress so well that a few megabytes on disk are seconds of parsing. A larger
     input is returned as it is.
     """
-    if rows.isStreaming:
-        return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return rows.repartition(cores) if size < cores * _SMALLEST_SPLIT_BYTES // 2 else rows
+    return rows.repartition(cores, *split_by) if size < cores * _SMALL_BYTES_PER_CORE else rows

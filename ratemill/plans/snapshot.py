@@ -20,7 +20,7 @@ from ratemill.ingest.constraints import require_currencies
 from ratemill.ingest.parsing import FAILED_OUTCOMES, classify_payloads, parse_records, valid_rates
 from ratemill.operators.merge import last_per_key
 from ratemill.operators.series import by_date
-from ratemill.operators.skew import without_keys
+from ratemill.operators.skew import lookup_join
 from ratemill.schemas import CALENDAR_ORDER, CURRENCIES, FACT_KEY, FACTS, PERCENT, SERIES
 from ratemill.sources.export import write_export
 from ratemill.sources.fetch import PayloadSource
@@ -63,8 +63,10 @@ def build_snapshot(
     with Scratch(feeds.sparkSession) as scratch:
         records = scratch.hold(parse_records(source(calendar_days(windows).drop("is_weekend"))))
         report = write_and_read(_feed_report(feeds, records, days), f"{folder}/report")
-        failed = report.where(F.col("outcome") == "failed")
-        usable = without_keys(valid_rates(records), failed, "feed_id", split_by=CALENDAR_ORDER)
+        failed = report.where(F.col("outcome") == "failed").select("feed_id")
+        usable = lookup_join(
+            valid_rates(records), failed, "feed_id", "left_anti", split_by=CALENDAR_ORDER
+        )
         rates = scratch.hold(last_per_key(usable, FACT_KEY, CALENDAR_ORDER))
 
         currencies = last_per_key(rates, SERIES, CALENDAR_ORDER).select(*CURRENCIES.names)

@@ -1,7 +1,8 @@
 WITH rates AS (${loadable_rates})
 SELECT m.*,
        CASE WHEN s.rate IS NULL THEN 'inserted'
-            WHEN (m.rate, m.rate_per_unit, m.diff) <> (s.rate, s.rate_per_unit, s.diff) THEN 'updated'
+            WHEN (m.rate, m.rate_per_unit, m.diff) <> (s.rate, s.rate_per_unit, s.diff)
+                THEN 'updated'
             WHEN named THEN 'unchanged'
             ELSE 'untouched'
        END AS outcome

@@ -3,6 +3,9 @@
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+# What Spark leaves in the folder of an unpartitioned dataset, finished or not.
+_DATASET_FILES = "{part-*.parquet,_SUCCESS,_temporary,.*.crc}"
+
 
 def hadoop_path(spark: SparkSession, path: str):
     """The Hadoop file system of `path`, and the path as that file system takes it."""
@@ -38,11 +41,21 @@ def observed(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, Observation
 def write_dataset(rows: DataFrame, path: str) -> int:
     """Replace the Snappy-compressed Parquet dataset at `path`; returns the number of rows."""
     counted, written = observed(rows, count="count(*)")
-    counted.write.mode("overwrite").parquet(path, compression="snappy")
+    _replace(counted, path)
     return written.get["count"]
 
 
 def write_and_read(rows: DataFrame, path: str, spark: SparkSession | None = None) -> DataFrame:
     """Replace the Parquet dataset at `path` and return it as read back, by `spark` if given."""
-    rows.write.mode("overwrite").parquet(path)
+    _replace(rows, path)
     return (spark or rows.sparkSession).read.schema(rows.schema).parquet(path)
+
+
+def _replace(rows: DataFrame, path: str) -> None:
+    """Spark's overwrite empties whatever folder it is given, so allow it only over a dataset."""
+    file_system, folder = hadoop_path(rows.sparkSession, path)
+    if file_system.exists(folder):
+        own_files = file_system.globStatus(folder.suffix(f"/{_DATASET_FILES}")) or []
+        if len(own_files) < len(file_system.listStatus(folder)):
+            raise FileExistsError(f"{path} holds more than an earlier Parquet dataset")
+    rows.write.mode("overwrite").parquet(path, compression="snappy")

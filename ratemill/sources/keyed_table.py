@@ -17,7 +17,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from ratemill.ingest.constraints import ConstraintError
 from ratemill.operators.merge import OUTCOMES, with_outcome
 from ratemill.operators.ranking import top_per_group
-from ratemill.sources.files import has_partitions, make_folder, observed
+from ratemill.sources.files import has_partitions, observed
 from ratemill.sources.scratch import Scratch
 
 log = logging.getLogger(__name__)
@@ -87,9 +87,10 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """All rows, with the partition column; none if nothing has been written yet."""
-        make_folder(self.spark, self.path)
-        partition = StructField(self.layout.column, IntegerType())
-        return self.spark.read.schema(StructType([*self.schema, partition])).parquet(self.path)
+        schema = StructType([*self.schema, StructField(self.layout.column, IntegerType())])
+        if self.is_empty():
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.schema(schema).parquet(self.path)
 
     def is_empty(self) -> bool:
         """Whether no row has been stored."""
@@ -137,12 +138,11 @@ class KeyedTable:
         replaces, so no join is needed.
         """
         if merge.partitions:
-            both = self._partitions(merge.partitions).unionByName(
-                merge.rows.where(_CHANGES), allowMissingColumns=True
-            )
-            new_first = [F.asc_nulls_last("outcome")]
-            kept = top_per_group(self._in_ranges(both), self._file_order, new_first, 1)
-            self._write(kept.drop("outcome", "place"), "overwrite")
+            old, new = self._partitions(merge.partitions), merge.rows.where(_CHANGES)
+            rows = self._in_ranges(old.unionByName(new, allowMissingColumns=True))
+            if merge.updated:
+                rows = top_per_group(rows, self._file_order, [F.asc_nulls_last("outcome")], 1)
+            self._write(rows.drop("outcome", "place"), "overwrite")
         log.info("Wrote %d rows to %s, %d of them new", merge.written, self.path, merge.inserted)
         return merge
 

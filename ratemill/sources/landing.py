@@ -7,7 +7,6 @@ the number of files follows the volume of data rather than the number of request
 from pyspark.sql import DataFrame, SparkSession
 
 from ratemill.schemas import PAYLOADS, schema_of
-from ratemill.sources.files import make_folder
 
 LANDED = schema_of(*(n for n in PAYLOADS.names if n != "requested_date"), "url", "requested_date")
 
@@ -24,12 +23,10 @@ def land_payloads(payloads: DataFrame, folder: str) -> None:
 
 def read_landed(spark: SparkSession, folder: str) -> DataFrame:
     """All landed payloads. A filter on `requested_date` reads only those days' folders."""
-    make_folder(spark, folder)
     return spark.read.schema(LANDED).options(**_READING).json(folder)
 
 
 def stream_landed(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
     """The landed payloads as a stream that takes up new files."""
-    make_folder(spark, folder)
     reader = spark.readStream.schema(LANDED).options(**_READING)
     return reader.option("maxFilesPerTrigger", files_per_batch).json(folder)

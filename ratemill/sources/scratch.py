@@ -5,6 +5,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ratemill.session import is_local
 from ratemill.sources.files import hadoop_path, write_and_read
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -48,7 +49,7 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root:
         return root
-    if context.master.split("[")[0] != "local":
+    if not is_local(spark):
         raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="ratemill-"))
     return context.getCheckpointDir()

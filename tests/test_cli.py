@@ -76,3 +76,9 @@ def test_reversed_window_is_refused_before_anything_is_written(run, tmp_path, ca
         run(f"backfill --warehouse @/w {FEEDS} --start {day(2)} --end {day(1)}")
     assert "starts after its end" in capsys.readouterr().err
     assert not (tmp_path / "w").exists()
+
+
+def test_mistyped_warehouse_is_not_published_as_an_empty_one(run, tmp_path):
+    with pytest.raises(SystemExit, match="No rates are stored"):
+        run("export --warehouse @/typo")
+    assert not (tmp_path / "typo").exists()

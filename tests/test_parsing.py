@@ -52,7 +52,7 @@ REJECTED = [
     ('{"Ccy": "EUR"}', "Nominal"),
     *((text_of(Nominal=value), "Nominal") for value in ("0", "-1", "1.0", 1.0, "1e1", 2**31, "١")),
     *((text_of(Rate=value), "Rate") for value in ("abc", "NaN", "1_000", "1,5", "7.5d", "", ".")),
-    *((text_of(Rate=value), "Rate") for value in ("1e15", "5e13", "1e999999999", None, True, [1])),
+    *((text_of(Rate=value), "Rate") for value in ("1e15", "5e13", "1e2147483647", None, True, [1])),
     (without("Rate", rATE="1"), "Rate"),
     (text_of(Rate="x", Ccy="LONG", Date="x"), "Rate"),
     *((text_of(Ccy=value), "Ccy") for value in ("LONG", None, [], {})),

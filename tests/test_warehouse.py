@@ -159,6 +159,14 @@ def test_export_is_sorted_snappy_and_replaces_the_one_before(spark, tmp_path):
     assert pq.read_metadata(files[0]).row_group(0).column(0).compression == "SNAPPY"
 
 
+@pytest.mark.parametrize("target", ["", "notes.txt"])
+def test_export_will_not_replace_anything_but_a_dataset(spark, tmp_path, target):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError):
+        write_export(serving_rows(*star_of(spark, series("USD", [1]))), str(tmp_path / target))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_one_reader_takes_both_kinds_of_export(spark, tmp_path):
     serving = serving_rows(*star_of(spark, series("USD", [5, 0, "4.123456"])))
     write_export(serving, f"{tmp_path}/exact")
