@@ -16,6 +16,8 @@ from ratemill.schemas import (
 )
 
 _FEED_DAY = ["feed_id", "rate_date"]
+# No stretch of arrivals holds more than 2 ** this payloads.
+_MAX_STRETCH_BITS = 20
 
 
 def inventory(facts: DataFrame, currencies: DataFrame) -> DataFrame:
@@ -135,13 +137,15 @@ def compare_with_archive(facts: DataFrame, rates: DataFrame) -> DataFrame:
     )
 
 
-def rate_revisions(rates: DataFrame, stretch_bits: int = 18) -> DataFrame:
+def rate_revisions(rates: DataFrame, stretches: int = 256) -> DataFrame:
     """Every delivery that changed the measures of a rate already delivered, numbered per key.
 
-    One key may be delivered without end, so its deliveries are cut into stretches of
-    2 ** `stretch_bits` arrival numbers. Each stretch is compared on its own; one summary row per
-    stretch then carries the last value and the count of revisions across the cuts.
+    One key may be delivered without end, so the arrival numbers are cut into `stretches` or more.
+    A key's deliveries are compared within each stretch; one summary row per stretch then carries
+    the last value and the count of revisions across the cuts.
     """
+    first, last = rates.agg(F.min("batch_seq"), F.max("batch_seq")).fillna(0).first()
+    stretch_bits = min(((last - first) // (2 * stretches)).bit_length(), _MAX_STRETCH_BITS)
     stretch = [*FACT_KEY, "stretch"]
     new, old, arrival = F.col("new"), F.col("old"), F.struct(*ARRIVAL_ORDER)
     within = Window.partitionBy(*stretch).orderBy(*ARRIVAL_ORDER)
@@ -152,6 +156,8 @@ def rate_revisions(rates: DataFrame, stretch_bits: int = 18) -> DataFrame:
             F.shiftright("batch_seq", stretch_bits).alias("stretch"),
             F.struct(*MEASURES).alias("new"),
         )
+        # The join below implies this for one of its sides; said for both, they share a shuffle.
+        .where(F.isnotnull("stretch"))
         .withColumn("old", F.lag(new).over(within))
         .where(~new.eqNullSafe(old))
         .withColumn("step", F.count(old).over(within))

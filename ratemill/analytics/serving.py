@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratemill.operators.merge import last_per_key
-from ratemill.operators.series import by_date, with_change
+from ratemill.operators.series import by_date, narrowed_to_series, with_change
 from ratemill.schemas import (
     FACT_KEY,
     FACTS,
@@ -61,13 +61,12 @@ def serving_delta(rates: DataFrame, facts: DataFrame, currencies: DataFrame) ->
     """The serving rows that storing staged `rates` with distinct keys would add or alter.
 
     The `reason` is 'new', 'corrected', 'previous_changed' for the row after a late or corrected
-    rate, or 'relabelled'. Only the touched series are read, once, as they are and as they would be.
+    rate, or 'relabelled'. One pass over a series sees it both as it is and as it would be.
     """
     labels, measures = F.struct(*SERVING_LABELS), F.struct(*MEASURES)
     touched = last_per_key(
         rates.select(*SERIES, *STAGING_ORDER, labels.alias("labels")), SERIES, STAGING_ORDER
     ).join(currencies.select(*SERIES, labels.alias("old_labels")), SERIES, "left")
-    stored = facts.join(rates.select(*SERIES).distinct(), SERIES, "left_semi")
     old, new = (F.first(side, ignorenulls=True) for side in ("old", "new"))
     earlier = by_date().rowsBetween(Window.unboundedPreceding, -1)
     reason = (
@@ -77,7 +76,8 @@ def serving_delta(rates: DataFrame, facts: DataFrame, currencies: DataFrame) ->
         .when(F.col("labels") != F.col("old_labels"), "relabelled")
     )
     return (
-        stored.select(*FACT_KEY, measures.alias("old"))
+        narrowed_to_series(facts, rates)
+        .select(*FACT_KEY, measures.alias("old"))
         .unionByName(rates.select(*FACT_KEY, measures.alias("new")), allowMissingColumns=True)
         .repartition(*SERIES)
         .groupBy(*FACT_KEY)

@@ -34,7 +34,7 @@ def volatility_regimes(facts: DataFrame, min_observations: int = 20) -> DataFram
     `turbulent_probability` is the model's confidence and `regime_volatility` the standard deviation
     of a day's change in that regime. A date without a plausible change takes its label from its
     neighbours. A series is calm throughout if it has fewer than `min_observations` changes, or if
-    one regime explains it as well as two by the Bayesian information criterion.
+    one regime explains it as well as two by Akaike's information criterion.
     """
     fitted = F.arrow_udf(lambda changes: _fit_regimes(changes, min_observations), _FIT_TYPE)
     days = F.arrays_zip(
@@ -83,8 +83,7 @@ def _fit_regimes(changes: pa.ListArray, min_observations: int) -> pa.StructArray
             switches = panel.total(switched[regime]) + _PRIOR_SWITCH * _PRIOR_DAYS
             switch[regime] = switches / (panel.total(belief[regime]) + _PRIOR_DAYS)
 
-    penalty = _EXTRA_PARAMETERS / 2 * np.log(np.maximum(count, 1))
-    has_two = (count >= min_observations) & (two_regimes - one_regime > penalty)
+    has_two = (count >= min_observations) & (two_regimes - one_regime > _EXTRA_PARAMETERS)
     wider = spread.argmax(axis=0)[panel.series]
     turbulent = np.choose(wider, belief) * has_two[panel.series]
     spread = np.where(has_two, np.sort(spread, axis=0), one_spread)

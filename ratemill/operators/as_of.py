@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratemill.operators.series import narrowed_to_series
 from ratemill.schemas import FACT_KEY, SERIES
 
 _LANES = 256
@@ -25,10 +26,11 @@ def with_previous_fact(rows: DataFrame, facts: DataFrame) -> DataFrame:
         .orderBy("rate_date", F.asc_nulls_last("_lane"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
+    known = narrowed_to_series(facts, rows).select(*FACT_KEY, fact.alias("_fact"))
     answers = (
         asking.select(*question)
         .distinct()
-        .unionByName(facts.select(*FACT_KEY, fact.alias("_fact")), allowMissingColumns=True)
+        .unionByName(known, allowMissingColumns=True)
         .withColumn("_fact", F.last("_fact", ignorenulls=True).over(questions_first))
         .where(F.isnotnull("_fact"))
         .select(*question, "_fact.*")

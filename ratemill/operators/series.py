@@ -87,6 +87,15 @@ def recent_changes(facts: DataFrame, days: int) -> DataFrame:
     return with_change(needed).where(F.col("age") <= days)
 
 
+def narrowed_to_series(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Drop the series that `wanted` does not have, if that can be done without a shuffle.
+
+    It only saves work: the caller must give the same result if nothing is dropped.
+    """
+    series = wanted.select(*SERIES).distinct()
+    return rows.join(F.broadcast(series), SERIES, "left_semi") if fits_broadcast(series) else rows
+
+
 def history_of(*values: str | Column) -> Column:
     """Aggregate a series into an array of (rate_date, *values), oldest first."""
     return F.sort_array(F.collect_list(F.struct("rate_date", *values)))

@@ -14,7 +14,7 @@ from ratemill.functions.money import percent_change
 from ratemill.ingest.constraints import loadable_rates
 from ratemill.operators.as_of import with_previous_fact
 from ratemill.operators.merge import last_per_key
-from ratemill.operators.series import history_of, newest_rows, with_change
+from ratemill.operators.series import history_of, narrowed_to_series, newest_rows, with_change
 from ratemill.schemas import FACT_KEY, PERCENT, SERIES, STAGING_ORDER, UNIT_PRICE, schema_of
 from ratemill.sources.keyed_table import RATES_BY_MONTH, SERIES_BY_FEED, KeyedTable, by_month
 from ratemill.sources.scratch import Scratch
@@ -42,13 +42,19 @@ _ALERTS = schema_of(
 def keep_daily_changes(staged: DataFrame, folder: str) -> DataFrame:
     """Keep every rate with its change, repairing the row after a late or corrected rate.
 
-    A batch works out the series that it touches again; only months with a difference are written.
+    A rate's neighbours may lie in any month, so a batch reads the history of its series. It writes
+    only its own rates and the rows whose previous rate they have altered.
     """
     spark = staged.sparkSession
     table = KeyedTable(spark, f"{folder}/changes", _CHANGES, FACT_KEY, RATES_BY_MONTH)
 
     def repair(batch: DataFrame, scratch: Scratch, _: int) -> None:
-        table.upsert(with_change(_merged_quotes(batch, table.read(), scratch)))
+        arrived = scratch.hold(_last_quotes(batch)).withColumn("arrived", F.lit(True))
+        stored = narrowed_to_series(table.read(), arrived).select(
+            *SERIES, *_QUOTE, F.col("prev_rate_per_unit").alias("stored_previous")
+        )
+        outdated = F.col("arrived") | ~F.equal_null("prev_rate_per_unit", "stored_previous")
+        table.upsert(with_change(_merged(arrived, stored)).where(outdated))
 
     drain(staged, f"{folder}/progress", repair)
     return table.read().select(*FACT_KEY, "rate_per_unit", "prev_rate_per_unit", "pct_change")
@@ -68,9 +74,10 @@ def keep_latest_rates(staged: DataFrame, folder: str) -> DataFrame:
     }
 
     def update(batch: DataFrame, scratch: Scratch, _: int) -> None:
-        remembered = table.read().select(*SERIES, F.inline("quotes"))
+        arrived = scratch.hold(newest_rows(_last_quotes(batch), 2).drop("recency"))
+        touched = table.read().join(arrived, SERIES, "left_semi")
         cards = (
-            newest_rows(_merged_quotes(batch, remembered, scratch), 2)
+            newest_rows(_merged(arrived, touched.select(*SERIES, F.inline("quotes"))), 2)
             .groupBy(*SERIES)
             .agg(history_of("rate_per_unit", *STAGING_ORDER).alias("quotes"))
             .withColumns(card)
@@ -103,9 +110,11 @@ def _quotes(batch: DataFrame) -> DataFrame:
     return loadable_rates(batch).select(*SERIES, *_QUOTE)
 
 
-def _merged_quotes(batch: DataFrame, stored: DataFrame, scratch: Scratch) -> DataFrame:
-    """For the series that a batch touches, the quote that counts on each date, old or new."""
-    arrived = scratch.hold(last_per_key(_quotes(batch), FACT_KEY, STAGING_ORDER))
-    touched = stored.join(arrived.select(*SERIES).distinct(), SERIES, "left_semi")
-    both = arrived.unionByName(touched.select(*arrived.columns))
-    return last_per_key(both, FACT_KEY, STAGING_ORDER)
+def _last_quotes(batch: DataFrame) -> DataFrame:
+    return last_per_key(_quotes(batch), FACT_KEY, STAGING_ORDER)
+
+
+def _merged(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    """The quote that counts on each date, old or new, partitioned for a window over its series."""
+    both = arrived.unionByName(stored, allowMissingColumns=True)
+    return last_per_key(both.repartition(*SERIES), FACT_KEY, STAGING_ORDER)

@@ -84,7 +84,7 @@ def test_revisions_are_numbered_across_stretches(spark):
     ]
     changes = [(old, new) for old, new in pairwise(deliveries) if old["rate"] != new["rate"]]
     rates = frame(spark, schema_of(*FACTS.names, *ARRIVAL_ORDER), deliveries[::-1])
-    found = audits.rate_revisions(rates, stretch_bits=2)
+    found = audits.rate_revisions(rates, stretches=30)
     assert rows(found, "revision_no", *ARRIVAL_ORDER, "old_rate", "new_rate") == [
         (number, new["batch_seq"], new["pos"], old["rate"], new["rate"])
         for number, (old, new) in enumerate(changes, 1)
