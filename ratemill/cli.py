@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ratemill import schemas
 from ratemill.analytics.serving import sorted_serving_rows
 from ratemill.catalogue import named_queries
-from ratemill.ingest.calendar import WindowOverride, backfill_windows
+from ratemill.ingest.calendar import backfill_windows
 from ratemill.plans import backfill, daily, loading, pages, snapshot, staged
 from ratemill.session import build_session
 from ratemill.sources import fetch
@@ -79,10 +79,8 @@ def _daily(spark: SparkSession, options: Options) -> int:
 
 def _backfill(spark: SparkSession, options: Options) -> int:
     """Load the missing days of each feed's window; run it again to resume."""
-    override = WindowOverride(options.start, options.end, options.years)
-    windows = backfill_windows(
-        _feeds(spark, options), options.today, None if override == WindowOverride() else override
-    )
+    window = {"start": options.start, "end": options.end, "years": options.years}
+    windows = backfill_windows(_feeds(spark, options), options.today, **window)
     source, warehouse = _source(spark, options), _warehouse(spark, options)
     run = backfill.run_backfill(windows, source, warehouse, skip_weekends=options.skip_weekends)
     return run.totals["windows_refused"]

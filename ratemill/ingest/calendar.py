@@ -1,6 +1,5 @@
 """Which days a backfill covers, which of them are still to load, and what became of each."""
 
-from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -14,37 +13,35 @@ DAYS_PER_YEAR = 365
 DAY_STATUSES = ("present", "failed", "non_trading", "loaded")
 
 
-@dataclass(frozen=True)
-class WindowOverride:
-    """One backfill window for all feeds, in place of each feed's own settings."""
-
-    start: date | None = None
-    end: date | None = None
-    years: int | None = None
-
-
 def latest_requested_date(payloads: DataFrame) -> Column:
     """The day that an archive of payloads regards as today, as a scalar subquery."""
     return payloads.agg(F.max("requested_date")).scalar()
 
 
 def backfill_windows(
-    feeds: DataFrame, today: date | Column, override: WindowOverride | None = None
+    feeds: DataFrame,
+    today: date | Column,
+    *,
+    start: date | None = None,
+    end: date | None = None,
+    years: int | None = None,
 ) -> DataFrame:
     """Each feed's `window_start` and `window_end`, both included, and `window_valid`.
 
     The end defaults to today and the start to a number of 365-day years before the end. A window
-    that starts after its end is invalid.
+    that starts after its end is invalid. If any of `start`, `end` and `years` is given, the three
+    apply to all feeds in place of the feeds' own settings.
     """
-    start, end, years = map(F.col, ("backfill_start", "backfill_end", "backfill_years"))
-    if override is not None:
-        start, end, years = map(F.lit, (override.start, override.end, override.years))
-    days = F.coalesce(years, F.lit(DEFAULT_YEARS)).cast("long") * DAYS_PER_YEAR
+    settings = {"backfill_start": start, "backfill_end": end, "backfill_years": years}
+    if any(value is not None for value in settings.values()):
+        feeds = feeds.withColumns({name: F.lit(value) for name, value in settings.items()})
+    days = F.coalesce("backfill_years", F.lit(DEFAULT_YEARS)).cast("long") * DAYS_PER_YEAR
     years_back = F.date_from_unix_date((F.unix_date("window_end") - days).try_cast("int"))
     in_order = F.col("window_start") <= F.col("window_end")
     return (
-        feeds.withColumn("window_end", F.coalesce(end, F.lit(today)))
-        .select("feed_id", F.coalesce(start, years_back).alias("window_start"), "window_end")
+        feeds.withColumn("window_end", F.coalesce("backfill_end", F.lit(today)))
+        .withColumn("window_start", F.coalesce("backfill_start", years_back))
+        .select("feed_id", "window_start", "window_end")
         .withColumn("window_valid", F.coalesce(in_order, F.lit(False)))
     )
 

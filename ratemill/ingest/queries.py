@@ -1,6 +1,7 @@
 """Ingest steps as named queries: each reads the tables in `data_dir` and returns its result."""
 
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -87,7 +88,20 @@ def orphan_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return constraints.find_orphans(staged, read_currencies(spark, data_dir))
 
 
-def backfill_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each feed's backfill window, with the archive's latest requested date as today."""
-    today = calendar.latest_requested_date(read_payloads(spark, data_dir))
-    return calendar.backfill_windows(read_feeds(spark, data_dir), today)
+def backfill_windows(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    start: date | None = None,
+    end: date | None = None,
+    years: int | None = None,
+    today: date | None = None,
+) -> DataFrame:
+    """Each feed's backfill window. By default, today is the archive's latest requested date."""
+    return calendar.backfill_windows(
+        read_feeds(spark, data_dir),
+        today or calendar.latest_requested_date(read_payloads(spark, data_dir)),
+        start=start,
+        end=end,
+        years=years,
+    )

@@ -68,6 +68,7 @@ def basket_weights(
         .groupBy(*SERIES)
         .agg(
             F.count("*").alias("observations"),
+            ((F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))).alias("anchors_vary"),
             F.var_pop("a").alias("aa"),
             F.var_pop("b").alias("bb"),
             F.covar_pop("a", "b").alias("ab"),
@@ -76,7 +77,8 @@ def basket_weights(
         )
     )
     aa, bb, ab, ay, by = map(F.col, ("aa", "bb", "ab", "ay", "by"))
-    distinct_anchors = F.abs(F.try_divide(ab, F.sqrt(aa * bb))) <= _MAX_ANCHOR_CORRELATION
+    correlation = F.try_divide(ab, F.sqrt(aa * bb))
+    distinct_anchors = F.col("anchors_vary") & (F.abs(correlation) <= _MAX_ANCHOR_CORRELATION)
 
     def weight(anchor: str, numerator: Column) -> Column:
         value = numerator / (aa * bb - ab * ab)

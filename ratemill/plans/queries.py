@@ -43,11 +43,14 @@ def daily_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.run_daily_load(read_payloads(spark, data_dir), warehouse).report
 
 
-def backfill_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The serving rows after each feed's window has been backfilled from the archive."""
+def backfill_load(spark: SparkSession, data_dir: str, **window: date | int) -> DataFrame:
+    """The serving rows after each feed's window has been backfilled from the archive.
+
+    `window` may set `start`, `end`, `years` and `today`, as for `backfill_windows`.
+    """
     warehouse = stocked_warehouse(spark, data_dir)
     archive = archive_source(read_payloads(spark, data_dir))
-    run = backfill.run_backfill(backfill_windows(spark, data_dir), archive, warehouse)
+    run = backfill.run_backfill(backfill_windows(spark, data_dir, **window), archive, warehouse)
     return warehouse.serving_rows() if run.rows_exported is None else warehouse.read_export()
 
 
@@ -80,9 +83,11 @@ def warehouse_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read_export()
 
 
-def trailing_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The serving rows of the archive's last 30 days, built without a warehouse."""
-    folder = _archive_snapshot(spark, data_dir, live_export=new_folder(spark, "export"))
+def trailing_snapshot(
+    spark: SparkSession, data_dir: str, days: int = snapshot.DEFAULT_DAYS, today: date | None = None
+) -> DataFrame:
+    """The serving rows of the archive's last `days`, built without a warehouse."""
+    folder = _archive_snapshot(spark, data_dir, days, today, new_folder(spark, "live-export"))
     return read_export(spark, f"{folder}/serving", floats=True)
 
 
@@ -191,15 +196,20 @@ def stocked_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     return warehouse
 
 
-def _archive_snapshot(spark: SparkSession, data_dir: str, live_export: str | None = None) -> str:
-    """Snapshot the days up to the archive's latest requested date; returns the folder."""
+def _archive_snapshot(
+    spark: SparkSession,
+    data_dir: str,
+    days: int = snapshot.DEFAULT_DAYS,
+    today: date | None = None,
+    live_export: str | None = None,
+) -> str:
+    """Snapshot the archive, by default up to its latest requested date; returns the folder."""
     payloads = read_payloads(spark, data_dir)
-    today = calendar.latest_requested_date(payloads)
-    recent = payloads.where(F.col("requested_date") > F.date_sub(today, snapshot.DEFAULT_DAYS))
+    last = F.lit(today or calendar.latest_requested_date(payloads))
+    source = archive_source(payloads.where(F.col("requested_date") > F.date_sub(last, days)))
     feeds = payloads.select("feed_id").distinct()
     folder = new_folder(spark, "snapshot")
-    source = archive_source(recent)
-    snapshot.build_snapshot(feeds, source, folder, today=today, live_export=live_export)
+    snapshot.build_snapshot(feeds, source, folder, today=last, days=days, live_export=live_export)
     return folder
 
 

@@ -42,14 +42,15 @@ def test_window_defaults_and_overrides(spark):
         {"backfill_years": 2**31 - 1},
     )
 
-    def lengths(override=None, **options):
-        windows = calendar.backfill_windows(feeds, day(100), override)
-        return dict(rows(calendar.calendar_days(windows, **options).groupBy("feed_id").count()))
+    def lengths(skip_weekends=False, **window):
+        windows = calendar.backfill_windows(feeds, day(100), **window)
+        days = calendar.calendar_days(windows, skip_weekends=skip_weekends)
+        return dict(rows(days.groupBy("feed_id").count()))
 
     assert lengths() == {1: 731, 2: 1, 3: 7}
     assert lengths(skip_weekends=True)[3] == 5
-    assert lengths(calendar.WindowOverride(years=1)) == dict.fromkeys(range(1, 6), 366)
-    assert set(lengths(calendar.WindowOverride(start=day(98))).values()) == {3}
+    assert lengths(years=1) == dict.fromkeys(range(1, 6), 366)
+    assert set(lengths(start=day(98)).values()) == {3}
     refused = calendar.invalid_windows(calendar.backfill_windows(feeds, day(100)))
     assert rows(refused, "feed_id") == [(4,), (5,)]
 
@@ -173,9 +174,7 @@ def test_collector_paces_itself_records_failures_and_numbers_retries_later(spark
     for when in (0, 2):
         (tmp_path / f"{day(when)}.json").write_text(json.dumps([record(when=when)]))
     feeds = feeds_of(spark, {"url_template": tmp_path.as_uri() + "/{date}.json"}, {})
-    requests = calendar.calendar_days(
-        calendar.backfill_windows(feeds, day(2), calendar.WindowOverride(start=day(0)))
-    )
+    requests = calendar.calendar_days(calendar.backfill_windows(feeds, day(2), start=day(0)))
     collector = fetch.Collector(f"{tmp_path}/landing", parallel_requests=1, pause_seconds=0.05)
 
     answers = collector.source(feeds)(requests).collect()

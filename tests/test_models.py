@@ -40,7 +40,7 @@ def test_basket_is_recovered_unless_the_anchors_cannot_be_told_apart(spark):
     usd, eur = np.random.default_rng(1).normal(0, 1, (2, 60))
     parts = [
         moving_by(code, changes, feed_id)
-        for feed_id, other in enumerate([eur, usd * 2, eur * 0], 1)
+        for feed_id, other in enumerate([eur, usd * 2, eur * 0, eur * 0 + 0.1], 1)
         for code, changes in {
             "USD": usd,
             "EUR": other,
