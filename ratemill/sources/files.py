@@ -1,6 +1,8 @@
 """Small helpers for datasets on any file system that Spark can reach."""
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+import secrets
+
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 # What Spark leaves in the folder of an unpartitioned dataset, finished or not.
@@ -38,6 +40,16 @@ def observed(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, Observation
     return rows.observe(observation, *columns), observation
 
 
+def appending(rows: DataFrame) -> DataFrameWriter:
+    """A writer that adds `rows` to a dataset, staging them in a folder of its own.
+
+    By default all appends stage in the same folder, and one would commit the files that a killed
+    predecessor left there along with its own.
+    """
+    attempt = secrets.randbits(31)
+    return rows.write.mode("append").option("mapreduce.job.application.attempt.id", attempt)
+
+
 def write_dataset(rows: DataFrame, path: str) -> int:
     """Replace the Snappy-compressed Parquet dataset at `path`; returns the number of rows."""
     counted, written = observed(rows, count="count(*)")

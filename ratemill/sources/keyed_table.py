@@ -1,13 +1,14 @@
 """Upserts into a partitioned Parquet dataset, which has no MERGE of its own.
 
-An upsert first works out what the incoming rows would change. It then rewrites only the partitions
-with a change, by dynamic partition overwrite: Spark stages the new files and swaps them in after
-all tasks have succeeded, so a lost executor or a failed job leaves the table as it was. The swap is
-not atomic across partitions, and a table takes one writer at a time.
+An upsert first works out what the incoming rows would change. A partition that only gains rows is
+appended to. One in which a row is replaced is written anew, by dynamic partition overwrite. Either
+way Spark stages the files and moves them in after all tasks have succeeded, so a lost executor or a
+failed job damages nothing, and repeating the upsert completes it. That last move is not atomic, and
+a table takes one writer at a time.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,13 +18,11 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from ratemill.ingest.constraints import ConstraintError
 from ratemill.operators.merge import OUTCOMES, with_outcome
 from ratemill.operators.ranking import top_per_group
-from ratemill.sources.files import has_partitions, observed
+from ratemill.sources.files import appending, has_partitions, observed
 from ratemill.sources.scratch import Scratch
 
 log = logging.getLogger(__name__)
 
-_CHANGES = "outcome != 'unchanged'"
-
 
 @dataclass(frozen=True)
 class Layout:
@@ -55,15 +54,16 @@ SERIES_BY_FEED = Layout(
 class Merge:
     """What some incoming rows do to a table.
 
-    `rows` are those rows with their `outcome`, readable while their scratch space is open, and
-    `partitions` are the ones in which something changes.
+    `rows` are those rows with their `outcome`, readable while their scratch space is open.
+    `inserted_in` and `updated_in` are the partitions in which those outcomes occur.
     """
 
     rows: DataFrame
-    partitions: Sequence[int]
     inserted: int
-    updated: int
-    unchanged: int
+    inserted_in: Sequence[int]
+    updated: int = 0
+    updated_in: Sequence[int] = ()
+    unchanged: int = 0
 
     @property
     def written(self) -> int:
@@ -99,7 +99,7 @@ class KeyedTable:
     def upsert(self, rows: DataFrame) -> int:
         """Insert or replace `rows`, which have distinct keys; returns their number."""
         if self.is_empty():
-            return self._write(self._in_ranges(self._conformed(rows)), "overwrite")
+            return self._append(self._conformed(rows))
         with Scratch(self.spark) as scratch:
             return self.apply(self.compare(rows, scratch)).written
 
@@ -119,30 +119,26 @@ class KeyedTable:
         """
         incoming, count, touched = self._held(rows, scratch, broken_rule)
         if self.is_empty() or not count:
-            inserted = incoming.withColumn("outcome", F.lit("inserted"))
-            return Merge(inserted, touched, inserted=count, updated=0, unchanged=0)
+            return Merge(incoming.withColumn("outcome", F.lit("inserted")), count, touched)
 
         values = [name for name in self.schema.names if name not in (*self.key, *self.version)]
         version = self.version if newer_only else ()
+        stored = self._within(self.read(), touched)
         compared, tally = observed(
-            with_outcome(incoming, self._partitions(touched), self.key, values, version),
-            partitions=f"collect_set(if({_CHANGES}, {self.layout.column}, NULL))",
+            with_outcome(incoming, stored, self.key, values, version),
+            inserted_in=f"collect_set(if(outcome = 'inserted', {self.layout.column}, NULL))",
+            updated_in=f"collect_set(if(outcome = 'updated', {self.layout.column}, NULL))",
             **{name: f"count_if(outcome = '{name}')" for name in OUTCOMES},
         )
         return Merge(scratch.hold(compared), **tally.get)
 
     def apply(self, merge: Merge) -> Merge:
-        """The second half: rewrite the partitions that change. A replay rewrites nothing.
-
-        The shuffle that puts the rows in file order also brings a new row next to the one that it
-        replaces, so no join is needed.
-        """
-        if merge.partitions:
-            old, new = self._partitions(merge.partitions), merge.rows.where(_CHANGES)
-            rows = self._in_ranges(old.unionByName(new, allowMissingColumns=True))
-            if merge.updated:
-                rows = top_per_group(rows, self._file_order, [F.asc_nulls_last("outcome")], 1)
-            self._write(rows.drop("outcome", "place"), "overwrite")
+        """The second half of an upsert: write what changes. A replay writes nothing."""
+        changes = merge.rows.where("outcome != 'unchanged'")
+        if merge.updated_in:
+            self._rewrite(merge.updated_in, changes)
+        if only_growing := set(merge.inserted_in) - set(merge.updated_in):
+            self._append(self._within(changes, only_growing).drop("outcome"))
         log.info("Wrote %d rows to %s, %d of them new", merge.written, self.path, merge.inserted)
         return merge
 
@@ -150,8 +146,8 @@ class KeyedTable:
         """Append the `rows`, which have distinct keys, that are not stored; returns how many."""
         with Scratch(self.spark) as scratch:
             incoming, _, touched = self._held(rows, scratch)
-            new = incoming.join(self._partitions(touched), [*self.key], "left_anti")
-            return self._write(self._in_ranges(new), "append")
+            new = incoming.join(self._within(self.read(), touched), [*self.key], "left_anti")
+            return self._append(new)
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         """`rows` with the table's columns and types. Rows from elsewhere have a null version."""
@@ -178,9 +174,19 @@ class KeyedTable:
             raise ConstraintError(f"Rows for {self.path} break the rule {found['broken']}")
         return held, found["count"], found["partitions"]
 
-    def _partitions(self, values: Sequence[int]) -> DataFrame:
-        listed = ", ".join(str(value) for value in sorted(values))
-        return self.read().where(f"{self.layout.column} IN ({listed})" if listed else "false")
+    def _within(self, rows: DataFrame, partitions: Collection[int]) -> DataFrame:
+        listed = ", ".join(str(partition) for partition in sorted(partitions))
+        return rows.where(f"{self.layout.column} IN ({listed})" if listed else "false")
+
+    def _append(self, rows: DataFrame) -> int:
+        return self._write(self._in_ranges(rows), "append")
+
+    def _rewrite(self, partitions: Collection[int], changes: DataFrame) -> None:
+        """The shuffle into file order brings a new row next to the old one, so it takes no join."""
+        both = self._within(self.read().unionByName(changes, allowMissingColumns=True), partitions)
+        new_first = [F.asc_nulls_last("outcome")]
+        kept = top_per_group(self._in_ranges(both), self._file_order, new_first, 1)
+        self._write(kept.drop("outcome", "place"), "overwrite")
 
     @property
     def _file_order(self) -> list[str]:
@@ -193,6 +199,7 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, mode: str) -> int:
         ordered, written = observed(rows.sortWithinPartitions(*self._file_order), count="count(*)")
-        writer = ordered.write.mode(mode).option("partitionOverwriteMode", "dynamic")
+        replacing = ordered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer = appending(ordered) if mode == "append" else replacing
         writer.partitionBy(self.layout.column).parquet(self.path)
         return written.get["count"]

@@ -7,6 +7,7 @@ the number of files follows the volume of data rather than the number of request
 from pyspark.sql import DataFrame, SparkSession
 
 from ratemill.schemas import PAYLOADS, schema_of
+from ratemill.sources.files import appending
 
 LANDED = schema_of(*(n for n in PAYLOADS.names if n != "requested_date"), "url", "requested_date")
 
@@ -18,7 +19,7 @@ def land_payloads(payloads: DataFrame, folder: str) -> None:
     """Add payloads to the landing folder. A busy day is split over several tasks and files."""
     columns = [name for name in LANDED.names if name in payloads.columns]
     balanced = payloads.select(*columns).hint("rebalance", "requested_date")
-    balanced.write.mode("append").partitionBy("requested_date").options(**_FORMAT).json(folder)
+    appending(balanced).partitionBy("requested_date").options(**_FORMAT).json(folder)
 
 
 def read_landed(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratemill.operators.skew import use_all_cores
+from ratemill.sources.files import appending
 from ratemill.sources.scratch import Scratch
 
 Result = TypeVar("Result")
@@ -57,6 +58,6 @@ def replay(
     reader = archive.sparkSession.readStream.schema(archive.schema)
     for after, up_to in pairwise([float("-inf"), *cuts, float("inf")]):
         due = (F.col(arrival) > after) & (F.col(arrival) <= up_to)
-        use_all_cores(archive.where(due)).write.mode("append").parquet(inbox)
+        appending(use_all_cores(archive.where(due))).parquet(inbox)
         result = job(reader.parquet(inbox))
     return result

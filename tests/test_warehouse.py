@@ -45,6 +45,14 @@ def test_replay_adds_nothing_and_rewrites_nothing(warehouse):
     assert rows(warehouse.rates(), "rate_date", "rate") == [(date(1900, 1, 1), 99)]
 
 
+def test_new_dates_accumulate_without_rewriting_what_is_stored(warehouse):
+    store(warehouse, staged(1, 0, "USD", 0, 10), staged(1, 1, "USD", 40, 20))
+    january = data_files(f"{warehouse.facts.path}/rate_month=202401")
+    store(warehouse, staged(2, 0, "USD", 1, 11), staged(2, 1, "USD", 40, 21))
+    assert data_files(f"{warehouse.facts.path}/rate_month=202401") > january
+    assert column(warehouse.rates(), "rate") == [10, 11, 21]
+
+
 def test_correction_replaces_its_row_and_touches_only_its_month(warehouse):
     store(warehouse, staged(1, 0, "USD", 0, 10), staged(1, 1, "EUR", 0, 20))
     store(warehouse, staged(1, 2, "EUR", 40, 5))
@@ -97,6 +105,13 @@ def test_write_whose_tasks_fail_leaves_the_table_as_it_was(spark, warehouse, mon
     assert column(warehouse.facts.read(), "rate") == [1, 2]
 
 
+def test_files_that_a_killed_write_had_staged_are_not_stored_by_the_next(spark, warehouse):
+    facts = facts_of(spark, series("USD", [1]))
+    facts.write.parquet(f"{warehouse.facts.path}/_temporary/0/task_1/rate_month=202401")
+    warehouse.import_facts(facts)
+    assert column(warehouse.facts.read(), "rate") == [1]
+
+
 def test_star_load_refuses_whole_batches_and_recovers_from_a_stop(spark, warehouse, monkeypatch):
     batches = staged_of(
         spark,
