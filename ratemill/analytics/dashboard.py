@@ -47,6 +47,8 @@ def selected_series(
     picked = _picked(selections, series, histories)
     ranges = picked.withColumns({"start": before, "stop": through})
     start, stop = F.col("start"), F.col("stop")
+    # The pages unpack `days` with `inline_outer`: plain `inline` would push a copy of the slice
+    # down here to test it for emptiness.
     return filter_in_place(ranges, start < stop).select(
         "selection_id",
         "currency_code",
@@ -103,7 +105,9 @@ def movers(selected: DataFrame, count: int = 5) -> DataFrame:
 
 def history(selected: DataFrame) -> DataFrame:
     """Every covered rate and change, numbered newest first and then by code."""
-    rows = selected.select("selection_id", "currency_code", F.inline_outer("days"))
+    # Numbering reads its input twice; behind this shuffle, the selections are still applied once.
+    picks = ["selection_id", "currency_code"]
+    rows = selected.repartition(*picks).select(*picks, F.inline_outer("days"))
     order = [F.desc("rate_date"), F.asc("currency_code")]
     weeks_ago = -F.floor(F.unix_date("rate_date") / 7)
     return numbered(rows, ["selection_id"], order, band=weeks_ago).select(

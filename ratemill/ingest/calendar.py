@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratemill.ingest.parsing import FAILED_OUTCOMES
+from ratemill.operators.skew import use_all_cores
 from ratemill.schemas import REQUEST
 
 DEFAULT_YEARS = 2
@@ -54,7 +55,7 @@ def invalid_windows(windows: DataFrame) -> DataFrame:
 def calendar_days(windows: DataFrame, *, skip_weekends: bool = False) -> DataFrame:
     """One row per feed and `requested_date` of a valid window, with `is_weekend`."""
     days = (
-        windows.where("window_valid")
+        use_all_cores(windows.where("window_valid"), "feed_id")
         .withColumn("requested_date", F.explode(F.sequence("window_start", "window_end")))
         .select(*REQUEST, (F.weekday("requested_date") >= 5).alias("is_weekend"))
     )

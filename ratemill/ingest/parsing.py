@@ -128,7 +128,9 @@ def last_attempts(payloads: DataFrame, requests: DataFrame) -> DataFrame:
     The attempts are chosen without reading their bodies.
     """
     last = payloads.groupBy(*REQUEST).agg(F.max("batch_seq").alias("batch_seq"))
-    return payloads.join(last.join(requests, REQUEST, "left_semi"), "batch_seq", "left_semi")
+    # Spark takes an exploded calendar to be as small as its feeds, and would broadcast it.
+    wanted = last.join(requests.hint("merge"), REQUEST, "left_semi")
+    return payloads.join(wanted, "batch_seq", "left_semi")
 
 
 def _with_typed_fields(records: DataFrame) -> DataFrame:

@@ -31,7 +31,7 @@ def numbered(
     offsets = banded.groupBy(*key).count().select(*key, (so_far - F.col("count")).alias("_before"))
     return (
         banded.withColumn("_within", F.row_number().over(Window.partitionBy(*key).orderBy(*order)))
-        .join(offsets, key)
+        .join(offsets.hint("merge"), key)
         .withColumn("place", (F.col("_before") + F.col("_within")).cast("int"))
         .drop("_band", "_before", "_within")
     )

@@ -116,8 +116,8 @@ def shuffle_width(rows: DataFrame) -> int:
 def use_all_cores(rows: DataFrame, *split_by: str) -> DataFrame:
     """Deal out an input that is too small to be read by every core, ahead of costly work.
 
-    JSON bodies compress so well that a few megabytes on disk are seconds of parsing. A larger
-    input is returned as it is.
+    A few megabytes of compressed JSON are seconds of parsing, and a feed becomes hundreds of days.
+    A larger input is returned as it is.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -33,6 +33,20 @@ def has_partitions(spark: SparkSession, path: str, column: str) -> bool:
     return bool(file_system.globStatus(pattern))
 
 
+def finish_interrupted_overwrite(spark: SparkSession, path: str, column: str) -> None:
+    """Restore a partition whose overwrite was killed between the delete and the rename.
+
+    The complete new partition is then still in Spark's staging folder.
+    """
+    file_system, dataset = hadoop_path(spark, path)
+    markers = file_system.globStatus(dataset.suffix("/.spark-staging-*/_SUCCESS")) or []
+    for marker in sorted(markers, key=lambda status: -status.getModificationTime()):
+        for staged in file_system.globStatus(marker.getPath().getParent().suffix(f"/{column}=*")):
+            place = dataset.suffix(f"/{staged.getPath().getName()}")
+            if not file_system.exists(place) and not file_system.rename(staged.getPath(), place):
+                raise OSError(f"Could not move {staged.getPath()} to {place}")
+
+
 def observed(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, Observation]:
     """`rows`, and the SQL `aggregates` over them that the next write takes along the way."""
     observation = Observation()

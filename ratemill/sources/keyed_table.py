@@ -3,8 +3,8 @@
 An upsert first works out what the incoming rows would change. A partition that only gains rows is
 appended to. One in which a row is replaced is written anew, by dynamic partition overwrite. Either
 way Spark stages the files and moves them in after all tasks have succeeded, so a lost executor or a
-failed job damages nothing, and repeating the upsert completes it. That last move is not atomic, and
-a table takes one writer at a time.
+failed job damages nothing, and repeating the upsert completes it. Readers can see that last move
+half done, and a table takes one writer at a time.
 """
 
 import logging
@@ -18,7 +18,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from ratemill.ingest.constraints import ConstraintError
 from ratemill.operators.merge import OUTCOMES, with_outcome
 from ratemill.operators.ranking import top_per_group
-from ratemill.sources.files import appending, has_partitions, observed
+from ratemill.sources.files import appending, finish_interrupted_overwrite, has_partitions, observed
 from ratemill.sources.scratch import Scratch
 
 log = logging.getLogger(__name__)
@@ -96,8 +96,13 @@ class KeyedTable:
         """Whether no row has been stored."""
         return not has_partitions(self.spark, self.path, self.layout.column)
 
+    def recover(self) -> None:
+        """Repair what a killed writer left half done. Every write begins with this."""
+        finish_interrupted_overwrite(self.spark, self.path, self.layout.column)
+
     def upsert(self, rows: DataFrame) -> int:
         """Insert or replace `rows`, which have distinct keys; returns their number."""
+        self.recover()
         if self.is_empty():
             return self._append(self._conformed(rows))
         with Scratch(self.spark) as scratch:
@@ -117,6 +122,7 @@ class KeyedTable:
         batches are applied does not matter. If `broken_rule` names a rule for any row,
         `ConstraintError` is raised.
         """
+        self.recover()
         incoming, count, touched = self._held(rows, scratch, broken_rule)
         if self.is_empty() or not count:
             return Merge(incoming.withColumn("outcome", F.lit("inserted")), count, touched)
@@ -144,6 +150,7 @@ class KeyedTable:
 
     def append_new(self, rows: DataFrame) -> int:
         """Append the `rows`, which have distinct keys, that are not stored; returns how many."""
+        self.recover()
         with Scratch(self.spark) as scratch:
             incoming, _, touched = self._held(rows, scratch)
             new = incoming.join(self._within(self.read(), touched), [*self.key], "left_anti")

@@ -56,6 +56,7 @@ def keep_daily_changes(staged: DataFrame, folder: str) -> DataFrame:
         outdated = F.col("arrived") | ~F.equal_null("prev_rate_per_unit", "stored_previous")
         table.upsert(with_change(_merged(arrived, stored)).where(outdated))
 
+    table.recover()
     drain(staged, f"{folder}/progress", repair)
     return table.read().select(*FACT_KEY, "rate_per_unit", "prev_rate_per_unit", "pct_change")
 
@@ -85,6 +86,7 @@ def keep_latest_rates(staged: DataFrame, folder: str) -> DataFrame:
         )
         table.upsert(cards)
 
+    table.recover()
     drain(staged, f"{folder}/progress", update)
     return table.read().select(*FACT_KEY, "rate_per_unit", "pct_change", "color")
 

@@ -1,7 +1,10 @@
 """Reports and dashboard pages at the edges of their rules, against values worked out by hand."""
 
+import random
 from datetime import date
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
+from itertools import pairwise
+from statistics import mean, stdev
 
 from ratemill import schemas
 from ratemill.analytics import dashboard, history, patterns, reports
@@ -21,6 +24,26 @@ def test_change_spans_gaps_and_is_unknown_after_a_zero(spark):
     assert column(history.daily_change(facts), "pct_change") == expected
 
 
+def test_a_month_of_trading_days_against_plain_decimal_arithmetic(spark):
+    chance = random.Random(8)
+    dates = [number for number in range(26) if number % 7 < 5]
+    prices = [Decimal(chance.randint(1_190_000, 1_210_000)) / 100 for _ in dates]
+    star = star_of(spark, [fact("USD", *quote) for quote in zip(dates, prices)])
+
+    def at(places: int, value: Decimal) -> Decimal:
+        return value.quantize(Decimal(10) ** -places, ROUND_HALF_UP)
+
+    changes = [at(4, 100 * (new - old) / old) for old, new in pairwise(prices)]
+    averages = [at(4, mean(prices[: count + 1][-7:])) for count in range(len(prices))]
+    rebased = [at(2, 100 * price / prices[0]) for price in prices]
+    assert column(serving_rows(*star), "pct_change") == [None, *changes]
+    assert column(reports.currency_trend(*star), "ma_7d") == averages
+    assert column(reports.indexed_performance(*star), "indexed_value") == rebased
+    assert rows(reports.period_change(*star), "pct_change_90d") == [(rebased[-1] - 100,)]
+    board = rows(reports.volatility_leaderboard(*star), "volatility_30d", "avg_daily_pct")
+    assert board == [(float(at(4, stdev(changes))), at(4, mean(changes)))]
+
+
 def test_currency_that_stopped_early_has_a_card_but_no_headline(spark):
     star = star_of(spark, series("USD", [10, 11]), series("CNY", [None, None, 2]))
     assert rows(reports.headline_rates(*star), "place", "currency_code") == [(5, "CNY")]

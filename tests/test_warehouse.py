@@ -112,6 +112,14 @@ def test_files_that_a_killed_write_had_staged_are_not_stored_by_the_next(spark,
     assert column(warehouse.facts.read(), "rate") == [1]
 
 
+def test_month_caught_between_delete_and_rename_is_put_back(spark, warehouse):
+    staging = f"{warehouse.facts.path}/.spark-staging-killed"
+    january = facts_of(spark, series("USD", [1, 2])).withColumn("rate_month", F.lit(202401))
+    january.write.partitionBy("rate_month").parquet(staging)
+    warehouse.import_facts(facts_of(spark, series("USD", [2, 3], start=1)))
+    assert column(warehouse.facts.read(), "rate") == [1, 2, 3]
+
+
 def test_star_load_refuses_whole_batches_and_recovers_from_a_stop(spark, warehouse, monkeypatch):
     batches = staged_of(
         spark,
