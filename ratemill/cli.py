@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ratemill import schemas
 from ratemill.analytics.serving import sorted_serving_rows
 from ratemill.catalogue import named_queries
-from ratemill.ingest.calendar import backfill_windows
+from ratemill.ingest.calendar import backfill_windows, invalid_windows
 from ratemill.plans import backfill, daily, loading, pages, snapshot, staged
 from ratemill.session import build_session
 from ratemill.sources import fetch
@@ -21,10 +21,19 @@ from ratemill.sources.landing import read_landed, stream_landed
 from ratemill.sources.warehouse import Warehouse
 from ratemill.streaming.payloads import load_warehouse
 
+log = logging.getLogger(__name__)
+
 JDBC_URL_VARIABLE = "RATEMILL_JDBC_URL"
 
 Options = argparse.Namespace
 
+
+def _positive(text: str) -> int:
+    if not text.isdecimal() or int(text) == 0:
+        raise argparse.ArgumentTypeError(f"{text} is not a whole number above 0")
+    return int(text)
+
+
 _DATE = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 _ARGUMENTS = {
     "--warehouse": {"required": True, "help": "folder of the warehouse"},
@@ -32,25 +41,27 @@ _ARGUMENTS = {
     "--landing": {"required": True, "help": "folder of the landed payloads"},
     "--feeds": {"required": True, "help": "Parquet table of the feeds"},
     "--offline": {"action": "store_true", "help": "use what has landed and ask no feed"},
-    "--parallel": {"type": int, "default": 8, "help": "requests under way at once"},
+    "--parallel": {"type": _positive, "default": 8, "help": "requests under way at once"},
     "--pause": {"type": float, "default": fetch.PAUSE_SECONDS, "help": "seconds after a request"},
     "--today": {**_DATE, "help": "by default the date in UTC"},
     "--start": {**_DATE, "help": "first day for all feeds"},
     "--end": {**_DATE, "help": "last day for all feeds"},
     "--years": {"type": int, "help": "length of the window for all feeds, if there is no start"},
     "--skip-weekends": {"action": "store_true", "help": "leave out Saturdays and Sundays"},
+    "--instalments": {"type": _positive, "default": 1, "help": "parts to store one by one"},
     "--snapshot": {"required": True, "help": "folder of the snapshot"},
-    "--days": {"type": int, "default": snapshot.DEFAULT_DAYS, "help": "days in the snapshot"},
+    "--days": {"type": _positive, "default": snapshot.DEFAULT_DAYS, "help": "days in the snapshot"},
     "--live-export": {"help": "export to replace with the snapshot's rows"},
     "--staged": {"required": True, "help": "Parquet table of staged rates"},
     "--selections": {"required": True, "help": "Parquet table of saved selections"},
     "--pages": {"required": True, "help": "folder of the dashboard's datasets"},
     "--data": {"required": True, "help": "folder of the input tables"},
     "--out": {"help": "new folder for the result; without it the first rows are shown"},
-    "name": {"choices": sorted(named_queries()), "metavar": "name", "help": "%(choices)s"},
+    "name": {"choices": sorted(named_queries()), "metavar": "name", "help": "one of those below"},
     "statement": {"help": "Spark SQL over v_rates_with_change, dim_currency and fact_rates"},
 }
 _WAREHOUSE = ("--warehouse", "--database")
+_WINDOW = ("--start", "--end", "--years", "--skip-weekends")
 _FETCHING = ("--feeds", "--landing", "--today", "--offline", "--parallel", "--pause")
 
 
@@ -82,8 +93,13 @@ def _backfill(spark: SparkSession, options: Options) -> int:
     window = {"start": options.start, "end": options.end, "years": options.years}
     windows = backfill_windows(_feeds(spark, options), options.today, **window)
     source, warehouse = _source(spark, options), _warehouse(spark, options)
-    run = backfill.run_backfill(windows, source, warehouse, skip_weekends=options.skip_weekends)
-    return run.totals["windows_refused"]
+    backfill.run_in_instalments(
+        windows, source, warehouse, options.instalments, skip_weekends=options.skip_weekends
+    )
+    refused = invalid_windows(windows)
+    if count := refused.count():
+        log.warning("Refused %d windows that start after their end, as %s", count, refused.first())
+    return count
 
 
 def _stream(spark: SparkSession, options: Options) -> None:
@@ -154,10 +170,7 @@ def _query(spark: SparkSession, options: Options) -> None:
 # Each command returns how many things it could not do, if that can happen without an error.
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Options], int | None], Sequence[str]]] = {
     "daily": (_daily, (*_WAREHOUSE, *_FETCHING)),
-    "backfill": (
-        _backfill,
-        (*_WAREHOUSE, *_FETCHING, "--start", "--end", "--years", "--skip-weekends"),
-    ),
+    "backfill": (_backfill, (*_WAREHOUSE, *_FETCHING, *_WINDOW, "--instalments")),
     "stream": (_stream, (*_WAREHOUSE, "--landing")),
     "rebuild": (_rebuild, (*_WAREHOUSE, "--landing")),
     "store": (_store, (*_WAREHOUSE, "--staged")),
@@ -179,6 +192,10 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         for argument in arguments:
             command.add_argument(argument, **_ARGUMENTS[argument])
+    commands.choices["query"].formatter_class = argparse.RawDescriptionHelpFormatter
+    commands.choices["query"].epilog = "\n".join(
+        f"{name:25}{query.__doc__.splitlines()[0]}" for name, query in named_queries().items()
+    )
     return parser
 
 

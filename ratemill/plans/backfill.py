@@ -68,11 +68,38 @@ def run_backfill(
     return BackfillRun(days, report, totals, rows_exported)
 
 
-def first_part(windows: DataFrame, share: float) -> DataFrame:
-    """The windows cut down to the earliest `share` of their days, to backfill in instalments."""
-    days = F.floor((F.datediff("window_end", "window_start") + 1) * share).cast("int")
-    return windows.where(F.col("window_valid") & (days > 0)).withColumn(
-        "window_end", F.date_add("window_start", days - 1)
+def run_in_instalments(
+    windows: DataFrame,
+    source: PayloadSource,
+    warehouse: Warehouse,
+    instalments: int,
+    *,
+    skip_weekends: bool = False,
+) -> list[BackfillRun]:
+    """Backfill the valid windows part by part, earliest first, and export once at the end.
+
+    A run stores nothing until all its requests are answered. Fetching years of rates takes hours,
+    and this way a stop costs only the instalment that was under way.
+    """
+    parts = (window_part(windows, number, instalments) for number in range(instalments))
+    runs = [
+        run_backfill(part, source, warehouse, skip_weekends=skip_weekends, export=False)
+        for part in parts
+    ]
+    if any(run.totals["exports_due"] for run in runs):
+        warehouse.export()
+    return runs
+
+
+def window_part(windows: DataFrame, number: int, parts: int) -> DataFrame:
+    """Part `number`, from 0, of each valid window cut into `parts`; the cuts round down."""
+    days = (F.datediff("window_end", "window_start") + 1).cast("long")
+    start, stop = (F.floor(days * cut / parts).cast("int") for cut in (number, number + 1))
+    return windows.where(F.col("window_valid") & (start < stop)).withColumns(
+        {
+            "window_start": F.date_add("window_start", start),
+            "window_end": F.date_add("window_start", stop - 1),
+        }
     )
 
 

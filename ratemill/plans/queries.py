@@ -70,7 +70,7 @@ def backfill_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = stocked_warehouse(spark, data_dir)
     windows = backfill_windows(spark, data_dir)
     archive = archive_source(read_payloads(spark, data_dir))
-    half = backfill.first_part(windows, 0.5)
+    half = backfill.window_part(windows, 0, parts=2)
     first = backfill.run_backfill(half, archive, warehouse, export=False)
     second = backfill.run_backfill(windows, archive, Warehouse(spark, warehouse.root))
     return backfill.resume_report(first, second, warehouse.facts.read())

@@ -53,7 +53,8 @@ def build_snapshot(
 ) -> Snapshot:
     """Write the `days` days that end `today` to `folder`, and to `live_export` if given.
 
-    A feed with a failed day is left out whole, because a hole would pass for a day's change.
+    A feed with a failed day is left out whole, because a hole would pass for a day's change. If no
+    feed is left, the live export stays as it is.
     """
     if days < 1:
         raise ValueError(f"A snapshot needs at least one day, not {days}")

@@ -33,7 +33,9 @@ def run(spark, tmp_path):
 
 
 def test_backfill_then_daily_then_sql(spark, run, tmp_path):
-    assert run(f"backfill --warehouse @/w {FEEDS} --start {day(0)} --today {day(2)}") == 0
+    window = f"--start {day(0)} --today {day(2)} --instalments 2"
+    assert run(f"backfill --warehouse @/w {FEEDS} {window}") == 0
+    assert column(spark.read.parquet(f"{tmp_path}/w/serving"), "rate") == [1, 2, 4]
     assert run(f"daily --warehouse @/w {FEEDS} --today {day(3)}") == 0
     assert run(f"daily --warehouse @/w {FEEDS} --today {day(4)} --offline") == 1
     query = "SELECT sum(pct_change), (SELECT count(*) FROM fact_rates) FROM v_rates_with_change"

@@ -110,7 +110,7 @@ def test_restarted_backfill_asks_only_for_what_is_missing(spark, warehouse):
 
     window = window_of(spark, 0, 4)
     runs = [
-        backfill.run_backfill(backfill.first_part(window, 0.5), source, warehouse, export=False),
+        backfill.run_backfill(backfill.window_part(window, 0, 2), source, warehouse, export=False),
         backfill.run_backfill(window, source, warehouse),
         backfill.run_backfill(window, source, warehouse),
     ]
@@ -119,6 +119,13 @@ def test_restarted_backfill_asks_only_for_what_is_missing(spark, warehouse):
     assert column(warehouse.read_export(), "rate") == [1, 2, 3, 4, 5]
 
 
+@pytest.mark.parametrize("parts", [1, 3, 9])
+def test_instalments_cover_every_day_once_and_in_order(spark, parts):
+    cut = (backfill.window_part(window_of(spark, 0, 6), number, parts) for number in range(parts))
+    days = [row for part in cut for row in rows(calendar.calendar_days(part), "requested_date")]
+    assert days == [(day(number),) for number in range(7)]
+
+
 def test_write_error_stops_a_backfill_before_it_reports(spark, warehouse, monkeypatch):
     def fail(*_):
         raise OSError("disk full")

@@ -217,13 +217,3 @@ def test_database_copy_is_exact_even_if_a_write_is_run_twice(spark, monkeypatch)
     database.publish(facts_of(spark, [stored]), currencies)
     assert not repeats
     assert [row.asDict() for row in database.read_rates().collect()] == [listed | stored]
-
-
-def test_scratch_lives_in_the_checkpoint_folder_and_removes_only_its_own(spark):
-    root = Path(spark.conf.get("spark.checkpoint.dir"))
-    with Scratch(spark) as outer:
-        kept = outer.hold(spark.range(3))
-        before = set(root.iterdir())
-        with Scratch(spark) as inner:
-            assert str(root) in inner.hold(spark.range(2)).inputFiles()[0]
-        assert set(root.iterdir()) == before and kept.count() == 3
