@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from ratemill.ingest.parsing import last_attempts
 from ratemill.schemas import REQUEST
-from ratemill.sources.landing import LANDED, land_payloads, read_landed
+from ratemill.sources.landing import LANDED, land_date_ranges, read_landed
 from ratemill.workers import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -57,7 +57,7 @@ class Collector:
 
     At most `parallel_requests` are under way at once, and each is followed by a pause. A request
     that raises is landed with its `fetch_error`, and the others go on. The requests of a lost
-    executor are made again, so a fetcher must be safe to repeat.
+    task are made again, so a fetcher must be safe to repeat.
     """
 
     landing: str
@@ -70,11 +70,13 @@ class Collector:
             raise ValueError(f"parallel_requests must be from 1 to {MAX_PARALLEL_REQUESTS}")
 
     def fetch(self, requests: DataFrame) -> None:
-        """Make requests that have a `feed_id`, a `requested_date` and a `url`."""
-        responses = requests.repartition(self.parallel_requests, *REQUEST).mapInArrow(
-            partial(_fetch_batches, self.fetcher, self.pause_seconds), LANDED
-        )
-        land_payloads(responses, self.landing)
+        """Make requests that have a `feed_id`, a `requested_date` and a `url`.
+
+        Each task takes a range of dates and writes its own responses, so no body is shuffled.
+        """
+        ranges = requests.repartitionByRange(self.parallel_requests, "requested_date", "feed_id")
+        fetch_all = partial(_fetch_batches, self.fetcher, self.pause_seconds)
+        land_date_ranges(ranges.mapInArrow(fetch_all, LANDED), self.landing)
 
     def source(self, feeds: DataFrame) -> PayloadSource:
         """A payload source that asks the `feeds` at their own addresses."""

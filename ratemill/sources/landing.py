@@ -17,9 +17,14 @@ _READING = {**_FORMAT, "mode": "FAILFAST", "maxStringLen": 2**31 - 1}
 
 def land_payloads(payloads: DataFrame, folder: str) -> None:
     """Add payloads to the landing folder. A busy day is split over several tasks and files."""
+    land_date_ranges(payloads.repartitionByRange("requested_date", "batch_seq"), folder)
+
+
+def land_date_ranges(payloads: DataFrame, folder: str) -> None:
+    """Land payloads that are already partitioned by ranges of dates, computing them only once."""
     columns = [name for name in LANDED.names if name in payloads.columns]
-    balanced = payloads.select(*columns).hint("rebalance", "requested_date")
-    appending(balanced).partitionBy("requested_date").options(**_FORMAT).json(folder)
+    writer = appending(payloads.select(*columns)).partitionBy("requested_date")
+    writer.options(**_FORMAT).json(folder)
 
 
 def read_landed(spark: SparkSession, folder: str) -> DataFrame:

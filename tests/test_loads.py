@@ -177,6 +177,21 @@ def test_landing_keeps_any_body_intact(spark, tmp_path):
     assert rows(read_landed(spark, str(tmp_path)), *payloads.columns) == rows(payloads)
 
 
+def test_each_request_is_made_once_by_the_callers_fetcher(spark, tmp_path):
+    calls = tmp_path / "calls.txt"
+
+    def fetcher(request):
+        with calls.open("a") as log:
+            log.write(f"{request['url']}\n")
+        return "[]", None
+
+    feeds = feeds_of(spark, {"url_template": "{date}"})
+    requests = calendar.calendar_days(window_of(spark, 0, 9))
+    collector = fetch.Collector(f"{tmp_path}/in", fetcher, parallel_requests=3, pause_seconds=0)
+    assert collector.source(feeds)(requests).count() == 10
+    assert sorted(calls.read_text().split()) == [str(day(number)) for number in range(10)]
+
+
 def test_collector_paces_itself_records_failures_and_numbers_retries_later(spark, tmp_path):
     for when in (0, 2):
         (tmp_path / f"{day(when)}.json").write_text(json.dumps([record(when=when)]))
