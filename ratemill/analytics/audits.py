@@ -82,6 +82,7 @@ def publication_coverage(facts: DataFrame) -> DataFrame:
             F.max_by("count", "seen_before").alias("seen_then"),
         )
     )
+    # By now a feed has one row per date.
     calendar = Window.partitionBy("feed_id").orderBy("rate_date")
     previous = F.lag("rate_date").over(calendar)
     kept = F.when(F.col("last_seen") == previous, F.col("seen_then")).when(previous.isNotNull(), 0)

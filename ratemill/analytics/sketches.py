@@ -65,8 +65,8 @@ def load_size(staged: DataFrame) -> DataFrame:
 def frequent_series(staged: DataFrame, min_share: float = 0.005) -> DataFrame:
     """The series that hold at least `min_share` of the deliveries, with their counts.
 
-    A frequent-items sketch names a few hundred candidates at most, and a second scan counts just
-    those. No shuffle grows with the number of series.
+    A frequent-items sketch names at most 2 / `min_share` candidates, few enough to broadcast, and a
+    second scan counts just those. No shuffle grows with the number of series.
     """
     series = staged.where(F.isnotnull("currency_code")).select(F.struct(*SERIES).alias("series"))
     candidates = series.freqItems(["series"], support=min_share / 2).select(

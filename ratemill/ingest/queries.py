@@ -67,7 +67,7 @@ def fetch_pending_days(spark: SparkSession, data_dir: str) -> DataFrame:
     collector = fetch.Collector(
         new_folder(spark, "landing"),
         fetch.recorded_fetcher,
-        parallel_requests=spark.sparkContext.defaultParallelism,
+        parallel_requests=min(spark.sparkContext.defaultParallelism, fetch.MAX_PARALLEL_REQUESTS),
         pause_seconds=0,
     )
     collector.fetch(fetch.with_recorded_answers(requests, read_payloads(spark, data_dir)))

@@ -107,7 +107,10 @@ def _weighted_k_means(
 def _settle(
     points: DataFrame, centres: list[tuple[float, float]], clusters: int
 ) -> list[tuple[float, float]]:
-    """Take Lloyd's steps until next to no point would change its cluster."""
+    """Take Lloyd's steps until next to no point would change its cluster.
+
+    While a cluster is missing, the point farthest from its centre starts a new one.
+    """
     before = None
     for _ in range(_MAX_STEPS):
         nearest = F.col("nearest")

@@ -1,12 +1,33 @@
-"""Running a recurrence over all series of an Arrow batch at once, inside a task."""
+"""Running a recurrence over many series at once, inside a task."""
+
+from collections.abc import Callable
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from ratemill.workers import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+_VALUES_PER_PANEL = 400_000
+
+
+def panel_udf(kernel: Callable[..., pa.Array], result_type: str, **options) -> Callable:
+    """A function of a column of series arrays, which `kernel(panel, **options)` computes.
+
+    Spark sizes a batch by its rows, and a kernel keeps dozens of arrays as long as all its values.
+    A batch is therefore worked through in panels of bounded size.
+    """
+
+    def run(lists: pa.Array) -> pa.Array:
+        part = np.cumsum(lists.value_lengths().to_numpy()) // _VALUES_PER_PANEL
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), len(lists)]
+        return pa.concat_arrays([kernel(Panel(lists[a:b]), **options) for a, b in pairwise(cuts)])
+
+    return F.arrow_udf(run, result_type)
+
 
 class Panel:
     """Series of unequal length, laid out step by step without padding.

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratemill.models.changes import plausible
-from ratemill.models.panel import Panel
+from ratemill.models.panel import Panel, panel_udf
 from ratemill.operators.series import history_of, with_change
 from ratemill.schemas import FACT_KEY, SERIES
 from ratemill.workers import ship_with_tasks
@@ -23,6 +23,10 @@ _DEGREES_OF_FREEDOM = 7
 _LEAST_SPREAD = 0.005**2
 # Before any data, a regime is expected to end once in 20 days; that weighs as much as 10 days do.
 _PRIOR_SWITCH, _PRIOR_DAYS = 0.05, 10
+# Calm and turbulent: their chances on a series' first day, and the multiples of its overall spread
+# from which the fit starts.
+_FIRST_DAY_CHANCES = (0.75, 0.25)
+_STARTING_SPREADS = (0.5, 3.0)
 # A second regime brings a second scale and two chances of switching.
 _EXTRA_PARAMETERS = 3
 _FIT_TYPE = "turbulent array<double>, calm_volatility double, turbulent_volatility double"
@@ -36,7 +40,7 @@ def volatility_regimes(facts: DataFrame, min_observations: int = 20) -> DataFram
     neighbours. A series is calm throughout if it has fewer than `min_observations` changes, or if
     one regime explains it as well as two by Akaike's information criterion.
     """
-    fitted = F.arrow_udf(lambda changes: _fit_regimes(changes, min_observations), _FIT_TYPE)
+    fitted = panel_udf(_fit_regimes, _FIT_TYPE, min_observations=min_observations)
     days = F.arrays_zip(
         F.col("days.rate_date").alias("rate_date"),
         F.col("days.pct_change").alias("pct_change"),
@@ -63,15 +67,14 @@ def volatility_regimes(facts: DataFrame, min_observations: int = 20) -> DataFram
     )
 
 
-def _fit_regimes(changes: pa.ListArray, min_observations: int) -> pa.StructArray:
-    """Fit all series of a batch in step. Arrays with two rows hold calm first, then turbulent."""
-    panel = Panel(changes)
+def _fit_regimes(panel: Panel, min_observations: int) -> pa.StructArray:
+    """Fit all series of a panel in step. Arrays with two rows hold calm first, then turbulent."""
     seen = ~np.isnan(panel.values)
     count = panel.total(seen)
     squares, one_spread = _deviations(panel, seen)
     one_regime = panel.total(np.log(_student_t(squares, one_spread[panel.series], seen)[0]))
 
-    spread = np.outer([0.5, 3.0], one_spread)
+    spread = np.outer(_STARTING_SPREADS, one_spread)
     switch = np.full_like(spread, _PRIOR_SWITCH)
     for _ in range(_ITERATIONS):
         density, weight = _student_t(squares, spread.take(panel.series, axis=1), seen)
@@ -112,7 +115,7 @@ def _smooth(
     """Each day's chance of being in and of leaving each regime, and each series' log-likelihood."""
     expected, belief = np.empty_like(density), np.empty_like(density)
     evidence = np.empty(density.shape[1])
-    ahead = np.outer([0.75, 0.25], np.ones(panel.size))
+    ahead = np.outer(_FIRST_DAY_CHANCES, np.ones(panel.size))
     for step, running in panel.steps:
         expected[:, step] = ahead[:, :running]
         joint = expected[:, step] * density[:, step]

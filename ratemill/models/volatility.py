@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratemill.models.changes import change_histories, float_changes, plausible
-from ratemill.models.panel import Panel
+from ratemill.models.panel import Panel, panel_udf
 from ratemill.operators.filters import filter_in_place
 from ratemill.schemas import SERIES
 from ratemill.workers import ship_with_tasks
@@ -30,7 +30,7 @@ _FIT_FIELDS = ["alpha", "beta", "long_run_variance", "next_variance"]
 
 def ewma_volatility(facts: DataFrame, decay: float = 0.94) -> DataFrame:
     """On each date with a change, the root of the exponentially weighted mean squared change."""
-    smoothed = F.arrow_udf(lambda changes: _ewma(changes, decay), "array<double>")
+    smoothed = panel_udf(_ewma, "array<double>", decay=decay)
     days = F.arrays_zip(
         F.col("days.rate_date").alias("rate_date"), smoothed("days.change").alias("ewma_volatility")
     )
@@ -46,7 +46,7 @@ def garch_forecast(facts: DataFrame, horizon: int = 5, min_observations: int = 3
     the forecast is the sample's volatility; a series needs two changes to have one.
     """
     fit_type = ", ".join(f"{name} double" for name in _FIT_FIELDS)
-    fitted = F.arrow_udf(lambda changes: _fit_garch(changes, min_observations), fit_type)
+    fitted = panel_udf(_fit_garch, fit_type, min_observations=min_observations)
     changes = filter_in_place(float_changes(facts), plausible(F.col("change")).isNotNull())
     fits = change_histories(changes).select(
         *SERIES,
@@ -73,17 +73,15 @@ def garch_forecast(facts: DataFrame, horizon: int = 5, min_observations: int = 3
     )
 
 
-def _ewma(changes: pa.ListArray, decay: float) -> pa.ListArray:
-    panel = Panel(changes)
+def _ewma(panel: Panel, decay: float) -> pa.ListArray:
     variance = panel.values**2
     for (before, _), (step, running) in zip(panel.steps, panel.steps[1:]):
         variance[step] = decay * variance[before][:running] + (1 - decay) * variance[step]
     return panel.as_lists(np.sqrt(variance))
 
 
-def _fit_garch(changes: pa.ListArray, min_observations: int) -> pa.StructArray:
-    """A grid search and then a pattern search, for all series of the batch in step."""
-    panel = Panel(changes)
+def _fit_garch(panel: Panel, min_observations: int) -> pa.StructArray:
+    """A grid search and then a pattern search, for all series of the panel in step."""
     count = panel.total(np.ones_like(panel.values))
     squares = (panel.values - (panel.total(panel.values) / count)[panel.series]) ** 2
     long_run = panel.total(squares) / np.maximum(count - 1, 1)

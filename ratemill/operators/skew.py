@@ -1,4 +1,4 @@
-"""Joins that stay balanced when a single key holds a large share of the rows."""
+"""Keeping tasks balanced when one key holds a large share of the rows, or the input is small."""
 
 from collections.abc import Callable, Sequence
 
@@ -12,6 +12,9 @@ _LOOKUPS_PER_LANE = 10_000
 
 # A scan gets at best one task per 4 MiB, so below this size half of the cores would idle.
 _SMALL_BYTES_PER_CORE = 2 * 1024 * 1024
+# Beyond a few tasks, a tiny input is not worth dealing to every core of a large cluster.
+_FEW_TASKS = 8
+_LEAST_BYTES_PER_TASK = 64 * 1024
 
 
 def with_group_value(
@@ -121,4 +124,6 @@ def use_all_cores(rows: DataFrame, *split_by: str) -> DataFrame:
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return rows.repartition(cores, *split_by) if size < cores * _SMALL_BYTES_PER_CORE else rows
+    if size >= cores * _SMALL_BYTES_PER_CORE:
+        return rows
+    return rows.repartition(min(cores, _FEW_TASKS + size // _LEAST_BYTES_PER_TASK), *split_by)

@@ -6,11 +6,20 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from ratemill.models import clusters, factor, large_moves, queries, regimes, regression, volatility
+from ratemill.models import (
+    clusters,
+    factor,
+    large_moves,
+    panel,
+    queries,
+    regimes,
+    regression,
+    volatility,
+)
 from ratemill.schemas import FACT_KEY, SERIES
 from ratemill.statements import statement
 from tests.builders import day, facts_of, series
-from tests.compare import column, rows, run_sql
+from tests.compare import assert_same_table, column, rows, run_sql
 
 
 def moving_by(code: str, changes, feed_id: int = 1) -> list[dict]:
@@ -108,6 +117,13 @@ def test_regimes_are_found_and_one_bad_quote_is_not_one(spark):
     assert set(labelled.query("currency_code != 'TWO'").regime) == {"calm"}
 
 
+@pytest.mark.parametrize("name", ["ewma_volatility", "volatility_forecast", "volatility_regimes"])
+def test_fit_of_a_series_does_not_depend_on_its_panel(spark, awkward_data, monkeypatch, name):
+    in_company = getattr(queries, name)(spark, awkward_data).toArrow()
+    monkeypatch.setattr(panel, "_VALUES_PER_PANEL", 1)
+    assert_same_table(getattr(queries, name)(spark, awkward_data).toArrow(), in_company)
+
+
 def test_common_factor_is_the_largest_eigenvalue(spark, any_data):
     expected = []
     for feed_id, recent in changes_in(any_data).query("age <= 90").groupby("feed_id"):
