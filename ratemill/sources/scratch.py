@@ -1,24 +1,44 @@
-"""Working folders on the shared storage that `spark.checkpoint.dir` names."""
+"""Working folders on the shared storage that `spark.checkpoint.dir` names.
+
+An application keeps all of them in one run folder of its own, which is deleted when its JVM exits.
+"""
 
 import tempfile
+import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ratemill.session import is_local
-from ratemill.sources.files import hadoop_path, write_and_read
+from ratemill.sources.files import hadoop_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_run_folders: dict[tuple[str, str], str] = {}
+_run_folders_lock = threading.Lock()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path that every executor can reach and that nothing has used yet."""
-    return f"{_shared_root(spark).rstrip('/')}/ratemill-{purpose}-{uuid.uuid4().hex}"
+    return f"{_run_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Write `rows` to a new folder that outlives the job, and return them as read from there."""
-    return write_and_read(rows, new_folder(rows.sparkSession, purpose))
+    return _write_once(rows, new_folder(rows.sparkSession, purpose), rows.sparkSession)
+
+
+def discard_results(spark: SparkSession) -> None:
+    """Delete the application's working folders now. Results read from them stop being readable."""
+    application = spark.sparkContext.applicationId
+    with _run_folders_lock:
+        for key in [key for key in _run_folders if key[0] == application]:
+            file_system, folder = hadoop_path(spark, _run_folders.pop(key))
+            file_system.delete(folder, True)
 
 
 class Scratch:
@@ -41,15 +61,50 @@ class Scratch:
 
     def hold(self, rows: DataFrame) -> DataFrame:
         """Compute `rows` now and return them as read from shared storage."""
-        return write_and_read(rows, f"{self._folder}/{uuid.uuid4().hex}", self._spark)
+        return _write_once(rows, f"{self._folder}/{uuid.uuid4().hex}", self._spark)
+
+
+def _write_once(rows: DataFrame, path: str, reader: SparkSession) -> DataFrame:
+    with _releasing_shuffles(rows.sparkSession):
+        rows.write.parquet(path, compression="snappy")
+    return reader.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """A written table never needs its shuffle files again; without this they stay until a GC."""
+    if spark.conf.get(_SHUFFLE_CLEANUP_SETTING) == "true":
+        yield
+        return
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "false")
+
+
+def _run_folder(spark: SparkSession) -> str:
+    key = spark.sparkContext.applicationId, _shared_root(spark).rstrip("/")
+    with _run_folders_lock:
+        if key not in _run_folders:
+            path = f"{key[1]}/ratemill-{uuid.uuid4().hex}"
+            file_system, folder = hadoop_path(spark, path)
+            file_system.mkdirs(folder)
+            file_system.deleteOnExit(folder)
+            _run_folders[key] = path
+        return _run_folders[key]
 
 
 def _shared_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    """In local mode, where all tasks share one machine, an unset folder defaults to a private one."""
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root
     if not is_local(spark):
         raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="ratemill-"))
-    return context.getCheckpointDir()
+    return _private_folder()
+
+
+@cache
+def _private_folder() -> str:
+    return f"file:{tempfile.mkdtemp(prefix='ratemill-')}"
