@@ -17,6 +17,30 @@ def top_per_group(
     return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
+def quantile_ends(rows: DataFrame, key: str, count: int) -> list[int]:
+    """Cut an integer `key` into at most `count` ranges of like size; returns the last key of each."""
+    shares = F.expr(f"array({', '.join(f'{step / count}D' for step in range(1, count + 1))})")
+    quantiles, greatest = rows.agg(F.percentile_approx(key, shares, 20 * count), F.max(key)).first()
+    return [] if greatest is None else sorted({*quantiles[:-1], greatest})
+
+
+def long_array(values: Sequence[int]) -> Column:
+    """A literal array, built in one call however long it is."""
+    return F.expr(f"array({', '.join(f'{value}L' for value in values)})")
+
+
+def range_number(key: str, ends: Sequence[int]) -> Column:
+    """Which of the ranges with these `quantile_ends` a key is in, from 0, by binary search."""
+    table = long_array(ends)
+    strides = [1 << bit for bit in range(len(ends).bit_length(), -1, -1)]
+
+    def advance(below: Column, stride: Column) -> Column:
+        further = below + stride
+        return F.when(F.get(table, further - 1) < F.col(key), further).otherwise(below)
+
+    return F.aggregate(F.lit(strides), F.lit(0), advance)
+
+
 def numbered(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column], *, band: Column
 ) -> DataFrame:
