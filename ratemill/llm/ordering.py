@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratemill.operators.ranking import long_array, quantile_ends, range_number
 from ratemill.operators.skew import shuffle_width
 from ratemill.sources.scratch import Scratch
 
@@ -44,34 +45,19 @@ def with_previous(rows: DataFrame, *, key: str, value: str, name: str) -> DataFr
     `key` is a unique long. It is cut into ranges at its quantiles, and the last row of each range
     also visits the range after it, so the values are shuffled only once.
     """
-    count = shuffle_width(rows)
-    shares = F.expr(f"array({', '.join(f'{step / count}D' for step in range(1, count + 1))})")
-    quantiles, greatest = rows.agg(F.percentile_approx(key, shares, 20 * count), F.max(key)).first()
-    if greatest is None:
+    ends = quantile_ends(rows, key, shuffle_width(rows))
+    if not ends:
         return rows.withColumn(name, F.col(value))
-    last_keys = sorted({*quantiles[:-1], greatest})
-    ends = F.expr(f"array({', '.join(f'{last}L' for last in last_keys)})")
-
-    home = F.struct(F.col("_home").alias("_range"), F.lit(False).alias("_guest"))
-    away = F.struct(((F.col("_home") + 1) % len(last_keys)).alias("_range"), F.expr("true _guest"))
-    is_last = F.get(ends, F.col("_home")) == F.col(key)
+    home = F.expr("struct(_home AS _range, false AS _guest)")
+    away = F.expr(f"struct((_home + 1) % {len(ends)} AS _range, true AS _guest)")
+    is_last = F.get(long_array(ends), F.col("_home")) == F.col(key)
     stays = F.when(is_last, F.array(home, away)).otherwise(F.array(home))
     in_order = Window.partitionBy("_range").orderBy(F.desc("_guest"), key)
     return (
-        rows.withColumn("_home", _count_below(ends, len(last_keys), F.col(key)))
+        rows.withColumn("_home", range_number(key, ends))
         .select(*rows.columns, F.inline(stays))
-        .repartitionById(len(last_keys), "_range")
+        .repartitionById(len(ends), "_range")
         .withColumn(name, F.lag(value).over(in_order))
         .where(~F.col("_guest"))
         .drop("_range", "_guest")
     )
-
-
-def _count_below(ascending: Column, length: int, value: Column) -> Column:
-    """How many elements of a sorted array are less than `value`, by binary search."""
-    steps = F.array(*(F.lit(1 << bit) for bit in reversed(range(length.bit_length()))))
-
-    def advance(below: Column, step: Column) -> Column:
-        return F.when(F.get(ascending, below + step - 1) < value, below + step).otherwise(below)
-
-    return F.aggregate(steps, F.lit(0), advance)
