@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratemill.llm.corpus import map_slices, one_per_id, texts_of
+from ratemill.llm.corpus import beside, map_slices, one_per_id, texts_of
 from ratemill.llm.minhash import MinHash
 from ratemill.llm.ragged import as_binary, as_lists, offsets_of, unpack
 from ratemill.operators.components import component_roots
@@ -81,7 +81,7 @@ def near_duplicate_groups(
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """The document with the least id of each group, with all its columns."""
     kept = near_duplicate_groups(docs, minhash).where("kept").select("doc_id")
-    return one_per_id(docs).join(kept, "doc_id", "left_semi").select(docs["*"])
+    return beside(one_per_id(docs), kept, "left_semi").select("doc.*")
 
 
 def _with_representative(sketches: DataFrame) -> DataFrame:
