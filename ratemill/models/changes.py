@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ratemill.operators.series import history_of, known_changes
 from ratemill.schemas import FACT_KEY, SERIES
 
-# A daily change beyond this many percent is a data error or a redenomination, not a market move.
+# Least-squares fits, which one wild quote would decide, take only changes up to this many percent.
 MAX_PLAUSIBLE_CHANGE = 20
 
 

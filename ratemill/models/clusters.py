@@ -19,7 +19,6 @@ FEATURES = {"x": "avg_daily_pct", "y": "volatility"}
 # so even 10 ** 12 series fall into fewer than 470 by 470 cells.
 _CELLS_PER_UNIT = 16
 _RESTARTS = 40
-_MAX_STEPS = 100
 _SETTLED_SHARE = 0.001
 _TICKS_PER_PERCENT = 10_000
 
@@ -95,7 +94,7 @@ def _weighted_k_means(
     for _ in range(count):
         centres = np.vstack([centres, random.choice(cells, p=pull / pull.sum())])
         pull = weights * distances(centres).min(axis=1)
-    for _ in range(_MAX_STEPS):
+    while True:
         nearest = distances(centres).argmin(axis=1)
         members = (nearest == np.unique(nearest)[:, None]) * weights
         before, centres = centres, members @ cells / members.sum(axis=1, keepdims=True)
@@ -112,7 +111,7 @@ def _settle(
     While a cluster is missing, the point farthest from its centre starts a new one.
     """
     before = None
-    for _ in range(_MAX_STEPS):
+    while True:
         nearest = F.col("nearest")
         moved = F.lit(True) if before is None else nearest["id"] != _nearest(before)["id"]
         found = (

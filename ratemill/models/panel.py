@@ -1,6 +1,7 @@
 """Running a recurrence over many series at once, inside a task."""
 
 from collections.abc import Callable
+from copy import copy
 from itertools import pairwise
 
 import numpy as np
@@ -49,12 +50,24 @@ class Panel:
         series = np.repeat(self._number, lengths)
         self._place = starts[step] + series
 
-        self.steps = [(slice(at, at + n), n) for at, n in zip(starts.tolist(), widths.tolist())]
+        self.steps = _steps(widths)
         self.series = np.empty_like(series)
         self.series[self._place] = series
         self.values = np.empty(len(series))
         self.values[self._place] = lists.flatten().to_numpy(zero_copy_only=False)
 
+    def only(self, series: np.ndarray) -> tuple["Panel", np.ndarray]:
+        """Some ascending `series` as a panel to compute on, and where its values lie here."""
+        number = np.full(self.size, -1)
+        number[series] = np.arange(len(series))
+        (places,) = np.nonzero(number[self.series] >= 0)
+        part = copy(self)
+        part.size, part.series = len(series), number[self.series[places]]
+        part.values = self.values[places]
+        widths = np.diff(places.searchsorted([step.stop for step, _ in self.steps]), prepend=0)
+        part.steps = _steps(widths[widths > 0])
+        return part, places
+
     def total(self, values: np.ndarray) -> np.ndarray:
         """The sum of `values` for each series."""
         return np.bincount(self.series, values, self.size)
@@ -66,3 +79,8 @@ class Panel:
     def as_column(self, values: np.ndarray) -> pa.Array:
         """A result for each series, in the order of the input."""
         return pa.array(values[self._number])
+
+
+def _steps(widths: np.ndarray) -> list[tuple[slice, int]]:
+    stops = np.cumsum(widths).tolist()
+    return [(slice(stop - width, stop), width) for stop, width in zip(stops, widths.tolist())]

@@ -9,18 +9,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratemill.models.changes import plausible
 from ratemill.models.panel import Panel, panel_udf
+from ratemill.models.student import (
+    DEGREES_OF_FREEDOM,
+    LEAST_SPREAD,
+    log_density,
+    mean_spread,
+    outlier_weight,
+    robust_deviations,
+)
 from ratemill.operators.series import history_of, with_change
 from ratemill.schemas import FACT_KEY, SERIES
 from ratemill.workers import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_ITERATIONS = 20
-_DEGREES_OF_FREEDOM = 7
-# Squared scale, in percent, below which a pegged currency's calm regime cannot collapse.
-_LEAST_SPREAD = 0.005**2
+# A series' fit has converged when a step gains less log-probability than this.
+_LEAST_GAIN = 1e-4
+# A bad quote makes two large moves, there and back. A regime must last longer at least once.
+_MOVES_OF_A_BAD_QUOTE = 2
 # Before any data, a regime is expected to end once in 20 days; that weighs as much as 10 days do.
 _PRIOR_SWITCH, _PRIOR_DAYS = 0.05, 10
 # Calm and turbulent: their chances on a series' first day, and the multiples of its overall spread
@@ -29,18 +36,23 @@ _FIRST_DAY_CHANCES = (0.75, 0.25)
 _STARTING_SPREADS = (0.5, 3.0)
 # A second regime brings a second scale and two chances of switching.
 _EXTRA_PARAMETERS = 3
-_FIT_TYPE = "turbulent array<double>, calm_volatility double, turbulent_volatility double"
+_FIT_TYPE = (
+    "turbulent array<double>, calm_volatility double, turbulent_volatility double, regimes int"
+)
 
 
-def volatility_regimes(facts: DataFrame, min_observations: int = 20) -> DataFrame:
+def volatility_regimes(facts: DataFrame) -> DataFrame:
     """Every fact with its more likely `regime`, 'calm' or 'turbulent', given the whole series.
 
-    `turbulent_probability` is the model's confidence and `regime_volatility` the standard deviation
-    of a day's change in that regime. A date without a plausible change takes its label from its
-    neighbours. A series is calm throughout if it has fewer than `min_observations` changes, or if
-    one regime explains it as well as two by Akaike's information criterion.
+    Every change enters the fit, however large. `turbulent_probability` is the model's confidence
+    and `regime_volatility` the standard deviation of a day's change in that regime. A date without
+    a change takes its label from its neighbours.
+
+    `regimes` is how many the series has. It is 1, and the series calm throughout, if a second
+    regime does not pay by Akaike's information criterion or never outlasts a bad quote. It is 0,
+    and the volatility null, if there are not even two changes to take a spread from.
     """
-    fitted = panel_udf(_fit_regimes, _FIT_TYPE, min_observations=min_observations)
+    fitted = panel_udf(_fit_regimes, _FIT_TYPE)
     days = F.arrays_zip(
         F.col("days.rate_date").alias("rate_date"),
         F.col("days.pct_change").alias("pct_change"),
@@ -52,101 +64,115 @@ def volatility_regimes(facts: DataFrame, min_observations: int = 20) -> DataFram
     )
     return (
         with_change(facts)
-        .withColumn("change", plausible(F.col("pct_change").cast("double")))
+        .withColumn("change", F.col("pct_change").cast("double"))
         .groupBy(*SERIES)
         .agg(history_of("pct_change", "change").alias("days"))
         .withColumn("fit", fitted("days.change"))
-        .select(*SERIES, "fit.calm_volatility", "fit.turbulent_volatility", F.inline(days))
+        .select(*SERIES, "fit.*", F.inline(days))
         .select(
             *FACT_KEY,
             "pct_change",
             F.when(turbulent, "turbulent").otherwise("calm").alias("regime"),
             "turbulent_probability",
-            volatility.alias("regime_volatility"),
+            F.when(F.col("regimes") > 0, volatility).alias("regime_volatility"),
+            "regimes",
         )
     )
 
 
-def _fit_regimes(panel: Panel, min_observations: int) -> pa.StructArray:
+def _fit_regimes(panel: Panel) -> pa.StructArray:
     """Fit all series of a panel in step. Arrays with two rows hold calm first, then turbulent."""
     seen = ~np.isnan(panel.values)
-    count = panel.total(seen)
-    squares, one_spread = _deviations(panel, seen)
-    one_regime = panel.total(np.log(_student_t(squares, one_spread[panel.series], seen)[0]))
+    squares, one_spread = robust_deviations(panel)
+    on_each_day = one_spread[panel.series]
+    one_regime = panel.total(seen * log_density(outlier_weight(squares, on_each_day), on_each_day))
 
     spread = np.outer(_STARTING_SPREADS, one_spread)
     switch = np.full_like(spread, _PRIOR_SWITCH)
-    for _ in range(_ITERATIONS):
-        density, weight = _student_t(squares, spread.take(panel.series, axis=1), seen)
-        belief, switched, two_regimes = _smooth(panel, density, switch)
-        weighted = belief * weight * squares
-        for regime in (0, 1):
-            days = panel.total(belief[regime] * seen)
-            spread[regime] = _mean_spread(panel.total(weighted[regime]), days)
-            switches = panel.total(switched[regime]) + _PRIOR_SWITCH * _PRIOR_DAYS
-            switch[regime] = switches / (panel.total(belief[regime]) + _PRIOR_DAYS)
-
-    has_two = (count >= min_observations) & (two_regimes - one_regime > _EXTRA_PARAMETERS)
-    wider = spread.argmax(axis=0)[panel.series]
-    turbulent = np.choose(wider, belief) * has_two[panel.series]
+    belief = np.empty((2, len(squares)))
+    two_regimes, best = np.empty(panel.size), np.full(panel.size, -np.inf)
+    rising = np.arange(panel.size)
+    while len(rising):
+        part, places = panel.only(rising)
+        prior = _log_prior(switch[:, rising])
+        belief[:, places], two_regimes[rising], spread[:, rising], switch[:, rising] = _improve(
+            part, squares[places], spread[:, rising], switch[:, rising]
+        )
+        gains = two_regimes[rising] + prior - best[rising]
+        best[rising] = two_regimes[rising] + prior
+        rising = rising[gains > _LEAST_GAIN]
+
+    turbulent = np.choose(spread.argmax(axis=0)[panel.series], belief)
+    lasts = _longest_run(panel, seen & (turbulent > 0.5)) > _MOVES_OF_A_BAD_QUOTE
+    has_two = lasts & (two_regimes - one_regime > _EXTRA_PARAMETERS)
+    regimes = np.where(panel.total(seen) < 2, 0, 1 + has_two).astype(np.int32)
     spread = np.where(has_two, np.sort(spread, axis=0), one_spread)
-    spread[spread <= _LEAST_SPREAD] = 0
-    volatility = np.sqrt(spread * _DEGREES_OF_FREEDOM / (_DEGREES_OF_FREEDOM - 2))
+    spread[spread <= LEAST_SPREAD] = 0
+    volatility = np.sqrt(spread * DEGREES_OF_FREEDOM / (DEGREES_OF_FREEDOM - 2))
     return pa.StructArray.from_arrays(
-        [panel.as_lists(turbulent), *map(panel.as_column, volatility)],
-        ["turbulent", "calm_volatility", "turbulent_volatility"],
+        [
+            panel.as_lists(turbulent * has_two[panel.series]),
+            *map(panel.as_column, (*volatility, regimes)),
+        ],
+        ["turbulent", "calm_volatility", "turbulent_volatility", "regimes"],
     )
 
 
-def _deviations(panel: Panel, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The one-regime fit: each move's squared distance from the drift, and each series' spread."""
-    moves, weight, count = np.where(seen, panel.values, 0), seen * 1.0, panel.total(seen)
-    for _ in range(_ITERATIONS):
-        drift = panel.total(weight * moves) / np.maximum(panel.total(weight), 1e-12)
-        squares = seen * (moves - drift[panel.series]) ** 2
-        spread = _mean_spread(panel.total(weight * squares), count)
-        weight = seen * _outlier_weight(squares, spread[panel.series])
-    return squares, spread
+def _improve(
+    panel: Panel, squares: np.ndarray, spread: np.ndarray, switch: np.ndarray
+) -> tuple[np.ndarray, ...]:
+    """One step: the beliefs and log-likelihood under a model, and a better spread and switch."""
+    seen = ~np.isnan(panel.values)
+    on_each_day = spread.take(panel.series, axis=1)
+    weight = outlier_weight(squares, on_each_day)
+    logs = seen * log_density(weight, on_each_day)
+    greater = logs.max(axis=0)
+    belief, stayed, switched, log_likelihood = _smooth(panel, np.exp(logs - greater), switch)
+
+    def totals(values: np.ndarray) -> np.ndarray:
+        return np.array([panel.total(regime) for regime in values])
+
+    switches = totals(switched) + _PRIOR_SWITCH * _PRIOR_DAYS
+    return (
+        belief,
+        log_likelihood + panel.total(greater),
+        mean_spread(totals(belief * weight * squares), totals(belief * seen)),
+        switches / (totals(stayed + switched) + _PRIOR_DAYS),
+    )
+
 
+def _log_prior(switch: np.ndarray) -> np.ndarray:
+    per_day = _PRIOR_SWITCH * np.log(switch) + (1 - _PRIOR_SWITCH) * np.log1p(-switch)
+    return _PRIOR_DAYS * per_day.sum(axis=0)
 
-def _smooth(
-    panel: Panel, density: np.ndarray, switch: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each day's chance of being in and of leaving each regime, and each series' log-likelihood."""
+
+def _smooth(panel: Panel, density: np.ndarray, switch: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each day's chance of being in, staying in and leaving a regime, and the log-likelihoods."""
     expected, belief = np.empty_like(density), np.empty_like(density)
     evidence = np.empty(density.shape[1])
     ahead = np.outer(_FIRST_DAY_CHANCES, np.ones(panel.size))
     for step, running in panel.steps:
-        expected[:, step] = ahead[:, :running]
-        joint = expected[:, step] * density[:, step]
-        evidence[step] = joint[0] + joint[1]
-        belief[:, step] = today = joint / evidence[step]
+        expected[:, step] = ahead = ahead[:, :running]
+        joint = ahead * density[:, step]
+        evidence[step] = total = joint[0] + joint[1]
+        belief[:, step] = today = joint / total
         leaving = today * switch[:, :running]
         ahead = today - leaving + leaving[::-1]
 
-    switched = np.zeros_like(density)
+    stayed, switched = np.zeros_like(density), np.zeros_like(density)
     for (step, _), (after, running) in reversed(list(zip(panel.steps, panel.steps[1:]))):
         days = slice(step.start, step.start + running)
-        surprise = belief[:, after] / expected[:, after]
-        leaving = belief[:, days] * switch[:, :running]
-        switched[:, days] = leaving * surprise[::-1]
-        belief[:, days] = (belief[:, days] - leaving) * surprise + switched[:, days]
-    return np.clip(belief, 0, 1), switched, panel.total(np.log(evidence))
-
-
-def _student_t(
-    squares: np.ndarray, spread: np.ndarray, seen: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each move's density, up to a constant, and its weight. A day without one tells nothing."""
-    weight = _outlier_weight(squares, spread)
-    density = weight ** ((_DEGREES_OF_FREEDOM + 1) / 2) / np.sqrt(spread)
-    return np.where(seen, density, 1), weight
-
-
-def _outlier_weight(squares: np.ndarray, spread: np.ndarray) -> np.ndarray:
-    """How much a move counts towards the spread: the further out, the less."""
-    return (_DEGREES_OF_FREEDOM + 1) / (_DEGREES_OF_FREEDOM + squares / spread)
+        surprise, today = belief[:, after] / expected[:, after], belief[:, days]
+        leaving = today * switch[:, :running]
+        stayed[:, days] = staying = (today - leaving) * surprise
+        switched[:, days] = leaving = leaving * surprise[::-1]
+        np.add(staying, leaving, out=today)
+    return np.clip(belief, 0, 1), stayed, switched, panel.total(np.log(evidence))
 
 
-def _mean_spread(total: np.ndarray, days: np.ndarray) -> np.ndarray:
-    return np.maximum(total / np.maximum(days, 1e-12), _LEAST_SPREAD)
+def _longest_run(panel: Panel, holds: np.ndarray) -> np.ndarray:
+    run, longest = np.zeros(panel.size), np.zeros(panel.size)
+    for step, running in panel.steps:
+        run[:running] = (run[:running] + 1) * holds[step]
+        np.maximum(longest, run, out=longest)
+    return longest

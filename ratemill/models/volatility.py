@@ -4,27 +4,30 @@ Both are recurrences, which no window function expresses. Spark brings each seri
 array, and a task steps through thousands of series at a time.
 """
 
-from functools import partial
-from itertools import product
+import math
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratemill.models.changes import change_histories, float_changes, plausible
+from ratemill.models.changes import change_histories, float_changes
 from ratemill.models.panel import Panel, panel_udf
-from ratemill.operators.filters import filter_in_place
+from ratemill.models.student import LEAST_SPREAD, robust_deviations
+from ratemill.operators.series import history_of, with_change
 from ratemill.schemas import SERIES
 from ratemill.workers import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# The search starts from a grid of persistence (alpha + beta) and of alpha's share in it.
-_GRID = np.array(list(product((0.0, 0.5, 0.8, 0.9, 0.95, 0.99), (0.03, 0.08, 0.15, 0.3, 0.6))))
-_NEIGHBOURS = np.array(list(product((0, -1, 1), repeat=2)))
-_STRIDES = (0.08, 0.04, 0.04, 0.02, 0.02, 0.01, 0.005, 0.0025)
-_LIMITS = (0.998, 0.99)
+# A model is a point of four coordinates: the logits of its persistence (alpha + beta), of alpha's
+# share in that and of the weight of its tails, and the log of its long-run level in units of the
+# series' robust spread. Each has a normal prior, which is all that a short series has to go on.
+_PRIOR_MEANS = np.array([2.5, -2.0, 0.0, 0.0])
+_PRIOR_WIDTHS = np.array([1.5, 1.0, 1.5, 1.5])
+_FEWEST_DEGREES_OF_FREEDOM = 3
+# The search has converged when no step of this length gains this much log-probability.
+_LAST_STRIDE, _LEAST_GAIN = 0.02, 1e-3
 _FIT_FIELDS = ["alpha", "beta", "long_run_variance", "next_variance"]
 
 
@@ -37,28 +40,33 @@ def ewma_volatility(facts: DataFrame, decay: float = 0.94) -> DataFrame:
     return change_histories(float_changes(facts)).select(*SERIES, F.inline(days))
 
 
-def garch_forecast(facts: DataFrame, horizon: int = 5, min_observations: int = 30) -> DataFrame:
-    """Each series' expected volatility on the `horizon` publication days after its last change.
+def garch_forecast(facts: DataFrame, horizon: int = 5) -> DataFrame:
+    """Each series' expected volatility on the `horizon` publication days after its last rate.
 
-    A GARCH(1,1) model (Bollerslev, 1986) is fitted to the plausible changes by maximum likelihood,
-    with the long-run variance fixed at the sample's. `alpha` is the weight of the last squared move
-    and `beta` that of the last variance. With fewer than `min_observations` changes both are 0 and
-    the forecast is the sample's volatility; a series needs two changes to have one.
+    A GARCH(1,1) model with Student's t moves (Bollerslev, 1987) is fitted to all of a series'
+    changes until its posterior stops rising. The heavy tails let one bad quote pass as an outlier,
+    while a run of large moves raises the forecast. `alpha` is the weight of the last squared move
+    and `beta` that of the last variance. With fewer than two changes there is no spread to
+    estimate, and the series' rows hold nulls.
     """
-    fit_type = ", ".join(f"{name} double" for name in _FIT_FIELDS)
-    fitted = panel_udf(_fit_garch, fit_type, min_observations=min_observations)
-    changes = filter_in_place(float_changes(facts), plausible(F.col("change")).isNotNull())
-    fits = change_histories(changes).select(
+    fitted = panel_udf(_fit_garch, ", ".join(f"{name} double" for name in _FIT_FIELDS))
+    histories = (
+        with_change(facts)
+        .groupBy(*SERIES)
+        .agg(history_of(F.col("pct_change").cast("double").alias("change")).alias("days"))
+        .withColumn("changes", F.array_compact("days.change"))
+    )
+    fits = histories.select(
         *SERIES,
         F.element_at("days", -1)["rate_date"].alias("as_of_date"),
-        F.size("days").cast("long").alias("observations"),
-        fitted("days.change").alias("fit"),
+        F.size("changes").cast("long").alias("observations"),
+        fitted("changes").alias("fit"),
     )
     long_run = F.col("fit.long_run_variance")
     fading = F.pow(F.col("fit.alpha") + F.col("fit.beta"), F.col("days_ahead") - 1)
     variance = long_run + fading * (F.col("fit.next_variance") - long_run)
     return (
-        fits.where(F.col("observations") >= 2)
+        fits.withColumn("fit", F.when(F.col("observations") >= 2, F.col("fit")))
         .withColumn("days_ahead", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
         .select(
             *SERIES,
@@ -80,34 +88,52 @@ def _ewma(panel: Panel, decay: float) -> pa.ListArray:
     return panel.as_lists(np.sqrt(variance))
 
 
-def _fit_garch(panel: Panel, min_observations: int) -> pa.StructArray:
-    """A grid search and then a pattern search, for all series of the panel in step."""
-    count = panel.total(np.ones_like(panel.values))
-    squares = (panel.values - (panel.total(panel.values) / count)[panel.series]) ** 2
-    long_run = panel.total(squares) / np.maximum(count - 1, 1)
-    fittable = (count >= min_observations) & (long_run > 1e-12)
-    shocks = squares / np.where(fittable, long_run, 1.0)[panel.series]
-
-    choose = partial(_most_likely, panel, shocks, np.outer(fittable, _LIMITS)[:, None])
-    best, next_variance = choose(_GRID[None])
-    for stride in _STRIDES:
-        best, next_variance = choose(best[:, None] + stride * _NEIGHBOURS)
-    persistence, share = best.T
-    fit = (persistence * share, persistence * (1 - share), long_run, long_run * next_variance)
+def _fit_garch(panel: Panel) -> pa.StructArray:
+    """A pattern search for all series in step. Each has its own stride, and stops on its own."""
+    squares, spread = robust_deviations(panel)
+    shocks = squares / spread[panel.series]
+    points, next_level = np.tile(_PRIOR_MEANS, (panel.size, 1)), np.ones(panel.size)
+    momentum, stride = np.zeros_like(points), np.ones(panel.size)
+    compass = np.vstack([np.zeros(4), np.eye(4), -np.eye(4)])
+    while len(open_series := np.flatnonzero(stride >= _LAST_STRIDE)):
+        part, places = panel.only(open_series)
+        steps = stride[open_series, None, None] * compass
+        steps = np.concatenate([steps, momentum[open_series, None]], axis=1)
+        loss, level = _loss(part, shocks[places], points[open_series, None] + steps)
+        gains = loss[:, 0] - loss.min(axis=1) > _LEAST_GAIN
+        chosen = np.arange(part.size), np.where(gains, loss.argmin(axis=1), 0)
+        points[open_series] += steps[chosen]
+        next_level[open_series] = level[chosen]
+        momentum[open_series] = 0.6 * momentum[open_series] + steps[chosen]
+        stride[open_series[~gains]] /= 2
+
+    alpha, beta, _, long_run = _parameters(points)
+    # A pegged currency never moves, and its floored spread is not a volatility.
+    unit = np.where(panel.total(squares) > LEAST_SPREAD, spread, 0)
+    fit = (alpha, beta, unit * long_run, unit * next_level)
     return pa.StructArray.from_arrays([panel.as_column(values) for values in fit], _FIT_FIELDS)
 
 
-def _most_likely(
-    panel: Panel, shocks: np.ndarray, limits: np.ndarray, candidates: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each series' best (persistence, share) and its next variance, in units of the long run's."""
-    candidates = np.clip(candidates, 0, limits)
-    persistence, share = candidates[..., 0], candidates[..., 1]
-    floor, alpha, beta = 1 - persistence, persistence * share, persistence * (1 - share)
-    variance, loss = np.ones_like(alpha), np.zeros_like(alpha)
+def _parameters(points: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Alpha, beta, the degrees of freedom and the long-run variance of each point."""
+    persistence, share, tails = np.moveaxis(1 / (1 + np.exp(-points[..., :3])), -1, 0)
+    freedom = _FEWEST_DEGREES_OF_FREEDOM / tails
+    return persistence * share, persistence * (1 - share), freedom, np.exp(points[..., 3])
+
+
+def _loss(panel: Panel, shocks: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The negative log posterior of each series' candidate `points`, and the next variance."""
+    alpha, beta, freedom, variance = _parameters(points)
+    floor, reach = (1 - alpha - beta) * variance, freedom - 2
+    widths, misses = np.zeros_like(alpha), np.zeros_like(alpha)
     for step, running in panel.steps:
         shock, now = shocks[step, None], variance[:running]
-        loss[:running] += np.log(now) + shock / now
+        widths[:running] += np.log(now)
+        misses[:running] += np.log1p(shock / (reach[:running] * now))
         variance[:running] = floor[:running] + alpha[:running] * shock + beta[:running] * now
-    winner = np.arange(panel.size), loss.argmin(axis=1)
-    return candidates[winner], variance[winner]
+
+    log_gamma = np.vectorize(math.lgamma)
+    constant = log_gamma(freedom / 2) - log_gamma((freedom + 1) / 2) + np.log(reach) / 2
+    count = panel.total(np.ones_like(shocks))[:, None]
+    prior = (((points - _PRIOR_MEANS) / _PRIOR_WIDTHS) ** 2).sum(axis=-1)
+    return count * constant + (widths + (freedom + 1) * misses + prior) / 2, variance
