@@ -19,6 +19,7 @@ _MANTISSA = r"(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
 _NUMERAL = rf"\A[+-]?{_MANTISSA}(?:[eE][+-]?0*[0-9]{{1,5}})?\z"
 _ZERO = r"(?:0++\.?0*+|\.0++)"
 _ROUNDS_TO_ZERO = rf"\A[+-]?(?:{_ZERO}[eE][+-]?|{_MANTISSA}[eE]-0*+[0-9]{{5}})[0-9]++\z"
+_PARTS = r"\A([+-]?)([0-9]*+)\.?([0-9]*+)[eE]?(.*)\z"
 _DAY_MONTH_YEAR = r"\A[0-9]{1,2}\.[0-9]{1,2}\.(?!0000)[0-9]{4}\z"
 
 
@@ -47,6 +48,19 @@ def decimal_numeral(text: Column) -> Column:
     return F.when(text.rlike(_ROUNDS_TO_ZERO), "0").when(text.rlike(_NUMERAL), text)
 
 
+def cut_off(numeral: Column, places: int) -> Column:
+    """A `decimal_numeral` without its digits beyond `places`, where rounding could carry them up.
+
+    That takes a run of nines, so any other numeral is left as it is.
+    """
+    sign, whole, fraction, exponent = (F.regexp_extract(numeral, _PARTS, n) for n in (1, 2, 3, 4))
+    point = F.length(whole) + F.coalesce(exponent.try_cast("int"), F.lit(0))
+    digits = F.left(F.concat(whole, fraction), point + places)
+    shorter = F.concat(sign, F.lit("0"), digits, F.lit(f"e-{places}"))
+    has_more = F.length(whole) + F.length(fraction) > point + places
+    return F.when(numeral.contains("9999") & has_more, shorter).otherwise(numeral)
+
+
 def day_month_year(text: Column) -> Column:
     """A real date written as day.month.year, with a four-digit year and optional padding."""
     return F.when(text.rlike(_DAY_MONTH_YEAR), F.try_to_date(text, "d.M.yyyy"))

@@ -1,10 +1,11 @@
 """Reading a response body as a strict JSON array of flat records, with Spark's own JSON reader.
 
 `from_json` alone would not do. It ignores text after the first value, gives up on a whole array for
-one stray scalar, rounds unquoted numbers through a double, and hands on booleans and nested values
-as if they were text. Each of those has a remedy here that costs little on an ordinary body.
+one stray or oversized value, rounds unquoted numbers through a double, and hands on booleans and
+nested values as if they were text. Each has a remedy here that costs little on an ordinary body.
 """
 
+import secrets
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
@@ -14,7 +15,12 @@ _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "damaged",
+    "maxStringLen": str(2**31 - 1),
 }
+# A word that no publisher can know, and so no body can hold.
+_SEAL = f"seal{secrets.token_hex(8)}"
+# The reader refuses numbers and nesting beyond 1,000 characters and levels, and very long keys.
+_LIMIT = 900
 
 _STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
@@ -24,6 +30,7 @@ _END_OF_KEY = r'\w"\s*+:\s*+'
 _UNUSUAL_VALUE = rf':(?!")\s*+(?:{_BOOLEAN_OR_NESTED}|-?\d++[.eE]|-?\d{{19}})'
 # Everything up to the next string that is neither a key nor a key's value.
 _BEFORE_STRING_ELEMENT = rf'\G(?:[^"]++|{_STRING}\s*+:\s*+(?:{_STRING})?+)*+'
+_TOKEN = rf'(?s){_STRING}(?:[ \t\n\r]*+:)?+|".*+|[\[\]{{}},:]|{_NUMBER}|[^"\[\]{{}},:\d-]++|.'
 
 
 def record_texts(body: Column, keys: Sequence[str]) -> Column:
@@ -38,25 +45,26 @@ def record_texts(body: Column, keys: Sequence[str]) -> Column:
     # Split into texts, a string that holds JSON would pass for an object, so strings are emptied.
     emptied = F.regexp_replace(plain, f"({_BEFORE_STRING_ELEMENT}){_STRING}", '$1""')
     one_by_one = F.transform(
-        _array_of("string", emptied),
+        _element_texts(emptied),
         lambda element: F.when(element.startswith("{"), F.from_json(element, record)),
     )
-    return F.coalesce(_array_of(record, plain), one_by_one)
+    return F.coalesce(_array_of(record, plain, keys[0]), one_by_one)
 
 
 def array_length(body: Column) -> Column:
     """The number of elements; null unless `body` is exactly a JSON array."""
-    return F.array_size(_array_of("string", body))
+    return F.array_size(_element_texts(body))
 
 
 def split_elements(body: Column) -> Column:
     """The elements of a JSON array, in a form from which `element_json` prints any one of them.
 
-    They are variants, which keep their JSON type, unless a repeated key rules that out.
+    They are variants, which keep their JSON type, unless a repeated key or their size rules that
+    out.
     """
 
     def values_or_texts(values: Column) -> Column:
-        texts = F.when(values.isNull(), F.from_json(body, "array<string>"))
+        texts = F.when(values.isNull(), _cut_at_depth(_tokens(body), 1, "[],"))
         return F.struct(values.alias("values"), texts.alias("texts"))
 
     return _given(F.try_parse_json(body).try_cast("array<variant>"), values_or_texts)
@@ -64,33 +72,93 @@ def split_elements(body: Column) -> Column:
 
 def element_json(elements: Column, position: Column) -> Column:
     """The JSON text of one of `split_elements`."""
-    text = F.get(elements["texts"], position)
-    is_json = text.rlike(r"\A[\[{]") | F.try_parse_json(text).isNotNull()
     return F.coalesce(
         F.to_json(F.get(elements["values"], position)),
-        F.when(is_json, text).otherwise(F.to_json(text.cast("variant"))),
+        F.btrim(F.get(elements["texts"], position + 1), F.lit(" \t\n\r")),
         F.lit("null"),
     )
 
 
-def _array_of(element_type: str, body: Column) -> Column:
+def _element_texts(body: Column) -> Column:
+    """As `_array_of` strings, with a second chance for a body beyond the reader's limits."""
+
+    def read(text: Column) -> Column:
+        could_be_whole = (F.length(text) > _LIMIT) & text.rlike(r"(?s)\A\s*+\[.*\]\s*+\z")
+        abridged = F.when(could_be_whole, _array_of("string", _within_limits(text)))
+        return F.coalesce(_array_of("string", text), abridged)
+
+    return _given(body, read)
+
+
+def _array_of(element_type: str, body: Column, key: str | None = None) -> Column:
     """The body as an array of that type, if it is one without any fault and nothing follows it.
 
-    It is read inside an envelope, whose closing member the reader reaches only after a whole value.
+    It is read as the first of two arrays in an envelope. The second holds the seal, under `key` if
+    the elements are records, and is found there only if the body is exactly one value.
     """
+    seal = f'{{"{key}":"{_SEAL}"}}' if key else f'"{_SEAL}"'
     envelope = F.from_json(
-        F.concat(F.lit('{"arrays":['), body, F.lit('],"closed":true}')),
-        f"arrays array<array<{element_type}>>, closed boolean, damaged string",
+        F.concat(F.lit(f'{{"{_SEAL}":['), body, F.lit(f",[{seal}]]}}")),
+        f"{_SEAL} array<array<{element_type}>>, damaged string",
         _STRICT,
     )
 
     def content(read: Column) -> Column:
-        intact = read["closed"] & read["damaged"].isNull() & (F.size(read["arrays"]) == 1)
-        return F.when(intact, F.get(read["arrays"], 0))
+        last = F.get(F.get(read[_SEAL], 1), 0)
+        intact = read["damaged"].isNull() & ((last[key] if key else last) == _SEAL)
+        return F.when(intact, F.get(read[_SEAL], 0))
 
     return _given(envelope, content)
 
 
+def _within_limits(body: Column) -> Column:
+    """The body without what the reader would refuse for its size, none of which a record needs.
+
+    A long key or bare number is shortened. What is nested too deep becomes null, and need only have
+    balanced brackets.
+    """
+
+    def shortened(token: Column) -> Column:
+        return (
+            F.when(F.length(token) <= _LIMIT, token)
+            .when(token.rlike(rf"\A{_STRING}\s*+:\z"), '"":')
+            .when(token.rlike(rf"\A{_NUMBER}\z"), " 0 ")
+            .otherwise(token)
+        )
+
+    parts = _cut_at_depth(F.transform(_tokens(body), shortened), _LIMIT, "[]{}")
+    return F.array_join(F.filter(parts, lambda _, number: number % 2 == 0), " null ")
+
+
+def _tokens(body: Column) -> Column:
+    return F.regexp_extract_all(body, F.lit(_TOKEN), 0)
+
+
+def _cut_at_depth(tokens: Column, depth: int, marks: str) -> Column:
+    """The texts between those `marks` that open, divide or close a container at `depth`, from 1."""
+
+    def advance(seen: Column, token: Column) -> Column:
+        inside = seen["depth"] + token.isin("[", "{").cast("int")
+        is_cut = (inside == depth) & token.isin(*marks)
+        cuts = F.when(is_cut, F.array_append(seen["cuts"], seen["place"])).otherwise(seen["cuts"])
+        after = inside - token.isin("]", "}").cast("int")
+        place = seen["place"] + 1
+        return F.struct(place.alias("place"), after.alias("depth"), cuts.alias("cuts"))
+
+    def parts(tokens: Column) -> Column:
+        def between(cut: Column, following: Column) -> Column:
+            return F.array_join(F.slice(tokens, cut + 1, following - cut - 1), "")
+
+        def finish(seen: Column) -> Column:
+            starts = F.array_prepend(seen["cuts"], 0)
+            return F.zip_with(starts, F.array_append(seen["cuts"], seen["place"]), between)
+
+        start = F.expr("struct(1 AS place, 0 AS depth, CAST(array() AS ARRAY<INT>) AS cuts)")
+        return F.aggregate(tokens, start, advance, finish)
+
+    return _given(tokens, parts)
+
+
 def _with_plain_values(body: Column) -> Column:
     """Quote the numbers, and give a key null where it holds a boolean or a nested value."""
     quoted = F.regexp_replace(body, f"({_END_OF_KEY})({_NUMBER})", '$1"$2"')

@@ -11,9 +11,8 @@ from ratemill.functions import fields
 from ratemill.functions.json_array import element_json, record_texts, split_elements
 from ratemill.functions.money import per_unit
 from ratemill.operators.filters import filter_in_place
-from ratemill.operators.merge import last_per_key
-from ratemill.operators.skew import use_all_cores
-from ratemill.schemas import MONEY, RATE_COLUMNS, REQUEST
+from ratemill.operators.skew import fetch_if_small, use_all_cores
+from ratemill.schemas import MONEY, RATE_COLUMNS, REQUEST, UNIT_PRICE
 
 # The keys of a feed's record and the columns they fill, in the order in which they are checked.
 RECORD_KEYS = {
@@ -29,6 +28,8 @@ RECORD_KEYS = {
     "Date": "rate_date",
 }
 
+REJECT_REASONS = ("not_object", *RECORD_KEYS)
+
 # The outcomes of a payload that delivered no JSON array.
 FAILED_OUTCOMES = ("fetch_error", "bad_body")
 
@@ -118,8 +119,20 @@ def classify_payloads(records: DataFrame) -> DataFrame:
 
 
 def newest_payloads(payloads: DataFrame) -> DataFrame:
-    """Each feed's last attempt at its latest requested date, whether or not it succeeded."""
-    return last_per_key(payloads, ["feed_id"], ["requested_date", "batch_seq"])
+    """Each feed's last attempt at its latest requested date, whether or not it succeeded.
+
+    The winners are chosen without reading any body, and then only their dates are read. If they are
+    few enough to broadcast, no body is shuffled at all.
+    """
+    last = F.max(F.struct("requested_date", "batch_seq")).alias("last")
+    winners = payloads.groupBy("feed_id").agg(last).select("last.*")
+    if (few := fetch_if_small(winners)) is not None:
+        days = few["requested_date"].unique().to_pylist()
+        winners = F.broadcast(payloads.sparkSession.createDataFrame(few))
+    else:
+        (days,) = winners.agg(F.collect_set("requested_date")).first()
+    candidates = payloads.where(F.col("requested_date").isin(days))
+    return candidates.join(winners.select("batch_seq"), "batch_seq", "left_semi")
 
 
 def last_attempts(payloads: DataFrame, requests: DataFrame) -> DataFrame:
@@ -148,9 +161,11 @@ def _with_typed_fields(records: DataFrame) -> DataFrame:
             "rate_date": fields.day_month_year(F.col("rate_date")),
         }
     )
-    return checked.withColumns(
+    # Digits more than one place beyond a unit price's last cannot move a quotient across a half.
+    unrounded = fields.cut_off(F.col("rate"), UNIT_PRICE.scale + 1).try_cast(_UNROUNDED_RATE)
+    return checked.withColumn("unrounded", unrounded).withColumns(
         {
-            "rate_per_unit": per_unit(F.col("rate").try_cast(_UNROUNDED_RATE), F.col("nominal")),
+            "rate_per_unit": per_unit(F.col("unrounded"), F.col("nominal")),
             "rate": F.col("rate").try_cast(MONEY),
             "diff": F.col("diff").try_cast(MONEY),
         }

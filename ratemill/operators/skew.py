@@ -55,6 +55,21 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return (size or 0) <= limit
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether the size of their files alone shows that Spark will broadcast `rows` in a join."""
+    return _planned_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def fetch_if_small(rows: DataFrame) -> pa.Table | None:
+    """Compute fixed-width `rows` once, for a broadcast; None if they exceed the session's limit."""
+    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    most = limit // (8 * (len(rows.columns) + 1))
+    if most <= 0:
+        return None
+    table = rows.limit(most + 1).toArrow()
+    return table if table.num_rows <= most else None
+
+
 def hot_keys(rows: DataFrame, key: Sequence[str], rows_per_lane: int) -> pa.Table:
     """The keys that have more than `rows_per_lane` rows, with the number of `lanes` each needs.
 
@@ -123,7 +138,11 @@ def use_all_cores(rows: DataFrame, *split_by: str) -> DataFrame:
     A larger input is returned as it is.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    size = _planned_bytes(rows)
     if size >= cores * _SMALL_BYTES_PER_CORE:
         return rows
     return rows.repartition(min(cores, _FEW_TASKS + size // _LEAST_BYTES_PER_TASK), *split_by)
+
+
+def _planned_bytes(rows: DataFrame) -> int:
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -6,6 +6,7 @@ from decimal import Decimal
 
 import pytest
 
+from ratemill.functions.json_array import array_length
 from ratemill.ingest import parsing, queries
 from ratemill.sources.tables import read_payloads
 from tests.builders import day, payload, payloads_of, record
@@ -29,6 +30,11 @@ ACCEPTED = [
     (text_of(Rate="6.80", Nominal="10"), {"rate": Decimal("6.8"), "rate_per_unit": Decimal(".68")}),
     (text_of(Rate="1.23455"), {"rate": Decimal("1.2346"), "rate_per_unit": Decimal("1.23455")}),
     (text_of(Rate="-0.0000015", Nominal="3"), {"rate": 0, "rate_per_unit": Decimal("-0.000001")}),
+    (text_of(Rate="0.0000004999999999999999999999"), {"rate_per_unit": 0}),
+    (text_of(Rate=f"-14.{'9' * 60}E-7", Nominal="3"), {"rate_per_unit": 0}),
+    (text_of(Rate=f"999.{'9' * 16}", Nominal="2000000000"), {"rate_per_unit": 0}),
+    (text_of(Rate="0.99999951"), {"rate_per_unit": 1}),
+    (text_of(Rate="9999e-40", Diff="9999e3"), {"rate_per_unit": 0, "diff": 9_999_000}),
     (text_of(Rate="1e3", Diff="+.5"), {"rate": 1000, "diff": Decimal("0.5")}),
     (text_of(Rate="7.", Diff="-25E-2"), {"rate": 7, "diff": Decimal("-0.25")}),
     (text_of(Rate="0e99", Diff="1e-999999999"), {"rate": 0, "diff": 0}),
@@ -153,3 +159,31 @@ def test_quarantined_json_equals_the_element_in_the_body(spark, sample_data):
     assert rejects
     for reject in rejects:
         assert json.loads(reject.raw) == json.loads(bodies[reject.batch_seq])[reject.pos]
+
+
+@pytest.mark.parametrize(
+    "ending", ['],"x":[[1]', '],"x":[', ',null],"x":[[1]', ",[]", '],"arrays":[[]']
+)
+def test_body_cannot_close_the_envelope_in_which_it_is_read(spark, ending):
+    full, empty = f"[{text_of()}]{ending}", f"[]{ending}"
+    bodies = payloads_of(spark, payload(1, 0, full), payload(2, 0, empty))
+    outcomes = parsing.classify_payloads(parsing.parse_records(bodies))
+    assert rows(outcomes, "outcome") == [("bad_body",)] * 2
+    assert rows(bodies.select(array_length(bodies.body))) == [(None,)] * 2
+
+
+def test_oversized_element_costs_only_itself(spark):
+    number, nested, key = "1" * 1200, '[{"k":' * 1100 + '"]"' + "}]" * 1100, f'"{"k" * 50_001}"'
+    rejected = {number: "not_object", nested: "not_object", f"{{{key}: 1}}": "Nominal"}
+    accepted = [ending_in(f'{key}: {number}, "": {nested}'), ending_in(f'"?": [{number}]')]
+    bodies = [f"[{text_of()}, {odd} ,{text_of()}]" for odd in (*rejected, *accepted)]
+    no_values = f"0{number}", nested[1:], f"{nested} 1", f"{key}:1"
+    broken = [f"[{text_of()}, {odd}]" for odd in no_values]
+    payloads = payloads_of(spark, *(payload(n, 0, body) for n, body in enumerate(bodies + broken)))
+
+    records = parsing.parse_records(payloads, with_raw=True)
+    outcomes = parsing.classify_payloads(records)
+    assert column(outcomes, "valid_records", by="batch_seq") == [2, 2, 2, 3, 3, 0, 0, 0, 0]
+    assert dict(rows(parsing.rejected_records(records), "raw", "reject_reason")) == rejected
+    lengths = payloads.withColumn("length", array_length(payloads.body))
+    assert column(lengths, "length", by="batch_seq") == [3] * 5 + [None] * 4
