@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ratemill.functions.money import per_unit
 from ratemill.operators.merge import last_per_key
+from ratemill.operators.ranking import quantile_ends, range_number
 from ratemill.operators.series import by_date, with_feed_latest
 from ratemill.schemas import (
     ARRIVAL_ORDER,
@@ -16,8 +17,7 @@ from ratemill.schemas import (
 )
 
 _FEED_DAY = ["feed_id", "rate_date"]
-# No stretch of arrivals holds more than 2 ** this payloads.
-_MAX_STRETCH_BITS = 20
+_DELIVERIES_PER_STRETCH = 1 << 24
 
 
 def inventory(facts: DataFrame, currencies: DataFrame) -> DataFrame:
@@ -138,6 +138,15 @@ def compare_with_archive(facts: DataFrame, rates: DataFrame) -> DataFrame:
     )
 
 
+def arrival_stretch(rates: DataFrame, stretches: int) -> Column:
+    """Cut the arrivals into `stretches`, or more if those would be very large, at their quantiles.
+
+    Stretches so hold like numbers of deliveries, however far apart the arrival numbers lie.
+    """
+    count = max(stretches, rates.count() // _DELIVERIES_PER_STRETCH)
+    return F.coalesce(range_number("batch_seq", quantile_ends(rates, "batch_seq", count)), F.lit(0))
+
+
 def rate_revisions(rates: DataFrame, stretches: int = 256) -> DataFrame:
     """Every delivery that changed the measures of a rate already delivered, numbered per key.
 
@@ -145,8 +154,6 @@ def rate_revisions(rates: DataFrame, stretches: int = 256) -> DataFrame:
     A key's deliveries are compared within each stretch; one summary row per stretch then carries
     the last value and the count of revisions across the cuts.
     """
-    first, last = rates.agg(F.min("batch_seq"), F.max("batch_seq")).fillna(0).first()
-    stretch_bits = min(((last - first) // (2 * stretches)).bit_length(), _MAX_STRETCH_BITS)
     stretch = [*FACT_KEY, "stretch"]
     new, old, arrival = F.col("new"), F.col("old"), F.struct(*ARRIVAL_ORDER)
     within = Window.partitionBy(*stretch).orderBy(*ARRIVAL_ORDER)
@@ -154,11 +161,9 @@ def rate_revisions(rates: DataFrame, stretches: int = 256) -> DataFrame:
         rates.select(
             *FACT_KEY,
             *ARRIVAL_ORDER,
-            F.shiftright("batch_seq", stretch_bits).alias("stretch"),
+            arrival_stretch(rates, stretches).alias("stretch"),
             F.struct(*MEASURES).alias("new"),
         )
-        # The join below implies this for one of its sides; said for both, they share a shuffle.
-        .where(F.isnotnull("stretch"))
         .withColumn("old", F.lag(new).over(within))
         .where(~new.eqNullSafe(old))
         .withColumn("step", F.count(old).over(within))

@@ -36,16 +36,23 @@ def selected_series(
     `serving` does. A null date leaves that end of the range open.
 
     A series travels as one row, so it is shuffled once however many selections pick it, and each
-    finds its range by bisection. The selections of a popular series are dealt to several tasks.
+    finds its range by bisection. The selections of a popular series are dealt to several tasks, and
+    a series that none picks is dropped first. Pages that show no change need no `pct_change`.
     """
-    histories = serving.groupBy(*SERIES).agg(
-        F.first("name_en").alias("name_en"), history_of("rate_per_unit", "pct_change").alias("days")
+    join = DataFrame.join
+    if hot_keys(selections, ["feed_id"], SELECTIONS_PER_LANE):
+        join = partial(salted_join, split_by=["selection_id"], rows_per_lane=SELECTIONS_PER_LANE)
+    series = serving.select(*SERIES).distinct() if currencies is None else currencies
+    choices = _choices(selections, series.select(*SERIES), join)
+    values = (name for name in ("rate_per_unit", "pct_change") if name in serving.columns)
+    histories = (
+        serving.join(choices.select(*SERIES).distinct(), SERIES, "left_semi")
+        .groupBy(*SERIES)
+        .agg(F.first("name_en").alias("name_en"), history_of(*values).alias("days"))
     )
-    series = (histories if currencies is None else currencies).select(*SERIES)
     before = _leading_days(lambda date: date < F.col("start_date"))
     through = _leading_days(lambda date: date <= F.coalesce("end_date", date))
-    picked = _picked(selections, series, histories)
-    ranges = picked.withColumns({"start": before, "stop": through})
+    ranges = join(choices, histories, SERIES).withColumns({"start": before, "stop": through})
     start, stop = F.col("start"), F.col("stop")
     # The pages unpack `days` with `inline_outer`: plain `inline` would push a copy of the slice
     # down here to test it for emptiness.
@@ -141,15 +148,12 @@ def period_change(selected: DataFrame) -> DataFrame:
     return ranked.select("selection_id", "place", *changes.columns[1:-1])
 
 
-def _picked(selections: DataFrame, series: DataFrame, histories: DataFrame) -> DataFrame:
-    """One row per selection and series that it asks for, with the series' whole history."""
-    join = DataFrame.join
-    if hot_keys(selections, ["feed_id"], SELECTIONS_PER_LANE):
-        join = partial(salted_join, split_by=["selection_id"], rows_per_lane=SELECTIONS_PER_LANE)
+def _choices(selections: DataFrame, series: DataFrame, join: Callable) -> DataFrame:
+    """One row per selection and series that it asks for."""
     asks_for_all = F.coalesce(F.array_size("codes"), F.lit(0)) == 0
     listed = selections.withColumn("currency_code", F.explode(F.array_distinct("codes")))
-    choices = listed.unionByName(join(selections.where(asks_for_all), series, ["feed_id"]))
-    return join(choices.drop("codes"), histories, SERIES)
+    unlisted = join(selections.where(asks_for_all), series, ["feed_id"])
+    return listed.unionByName(unlisted).drop("codes")
 
 
 def _leading_days(holds: Callable[[Column], Column]) -> Column:

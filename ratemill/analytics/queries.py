@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ratemill.analytics import (
+    accounts,
     audits,
     comparisons,
     dashboard,
@@ -14,9 +15,10 @@ from ratemill.analytics import (
 )
 from ratemill.ingest.constraints import loadable_rates
 from ratemill.ingest.queries import parse_rates
-from ratemill.schemas import ARRIVAL_ORDER, FACT_KEY, MEASURES
+from ratemill.schemas import ARRIVAL_ORDER, FACT_KEY, MEASURES, SERIES
 from ratemill.sources.scratch import materialize
 from ratemill.sources.tables import (
+    read_amounts,
     read_facts,
     read_feeds,
     read_selections,
@@ -89,14 +91,14 @@ def selection_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def selection_indexed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The comparison chart of every selection: its currencies rebased to 100."""
-    return dashboard.indexed(_selected(spark, data_dir))
+    return dashboard.indexed(_selected(spark, data_dir, with_change=False))
 
 
 def selection_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """The comparison table of every selection: change over the range, largest first."""
     # Ranking reads its input twice, so the ends of the ranges are written out first.
-    ends = materialize(_selected(spark, data_dir).drop("days"), "selected-ends")
-    return dashboard.period_change(ends)
+    ends = _selected(spark, data_dir, with_change=False).drop("days")
+    return dashboard.period_change(materialize(ends, "selected-ends"))
 
 
 def daily_change(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,9 +217,26 @@ def frequent_series_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.frequent_series(read_staged_rates(spark, data_dir))
 
 
-def _selected(spark: SparkSession, data_dir: str) -> DataFrame:
+def convert_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every booked amount in its target currency, at the rates in force on its date."""
+    amounts, facts = read_amounts(spark, data_dir), read_facts(spark, data_dir)
+    return accounts.convert_amounts(amounts, facts, read_feeds(spark, data_dir))
+
+
+def balance_revaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The month-end close: each balance's value, with exchange gains apart from bookings."""
+    return accounts.revalue_balances(read_amounts(spark, data_dir), read_facts(spark, data_dir))
+
+
+def account_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's one-day 95 percent value at risk and expected shortfall."""
+    return accounts.value_at_risk(read_amounts(spark, data_dir), read_facts(spark, data_dir))
+
+
+def _selected(spark: SparkSession, data_dir: str, *, with_change: bool = True) -> DataFrame:
     facts, currencies = read_star(spark, data_dir)
-    rows = serving.serving_rows(facts, currencies)
+    named = facts.join(currencies, SERIES)
+    rows = serving.serving_rows(facts, currencies) if with_change else named
     return dashboard.selected_series(rows, read_selections(spark, data_dir), currencies)
 
 

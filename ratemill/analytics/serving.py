@@ -7,6 +7,7 @@ again, so it reads the same everywhere.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratemill.functions.money import percent_change_sql
 from ratemill.operators.merge import last_per_key
 from ratemill.operators.series import by_date, narrowed_to_series, with_change
 from ratemill.schemas import (
@@ -57,6 +58,21 @@ def register_view(facts: DataFrame, currencies: DataFrame) -> None:
     serving_rows(facts, currencies).createOrReplaceTempView(VIEW_NAME)
 
 
+def serving_sql(facts: str, currencies: str) -> str:
+    """The `serving_rows` over two tables of the catalog, as the text of a view that lasts."""
+    series = ", ".join(SERIES)
+    return f"""
+        SELECT {", ".join(name for name in SERVING.names if name != "pct_change")},
+               {percent_change_sql("rate_per_unit", "prev_rate_per_unit")} AS pct_change
+        FROM (
+            SELECT *, lag(rate_per_unit) OVER (PARTITION BY {series} ORDER BY rate_date)
+                          AS prev_rate_per_unit
+            FROM {facts}
+        )
+        JOIN {currencies} USING ({series})
+    """
+
+
 def serving_delta(rates: DataFrame, facts: DataFrame, currencies: DataFrame) -> DataFrame:
     """The serving rows that storing staged `rates` with distinct keys would add or alter.
 
@@ -75,9 +91,9 @@ def serving_delta(rates: DataFrame, facts: DataFrame, currencies: DataFrame) ->
         .when(~F.equal_null("prev_rate_per_unit", "old_previous"), "previous_changed")
         .when(F.col("labels") != F.col("old_labels"), "relabelled")
     )
+    (facts,) = narrowed_to_series(rates, facts)
     return (
-        narrowed_to_series(facts, rates)
-        .select(*FACT_KEY, measures.alias("old"))
+        facts.select(*FACT_KEY, measures.alias("old"))
         .unionByName(rates.select(*FACT_KEY, measures.alias("new")), allowMissingColumns=True)
         .repartition(*SERIES)
         .groupBy(*FACT_KEY)

@@ -17,6 +17,7 @@ from ratemill.plans import backfill, daily, loading, pages, snapshot, staged
 from ratemill.session import build_session
 from ratemill.sources import fetch
 from ratemill.sources.database import Database
+from ratemill.sources.http import HttpSession
 from ratemill.sources.landing import read_landed, stream_landed
 from ratemill.sources.warehouse import Warehouse
 from ratemill.streaming.payloads import load_warehouse
@@ -42,7 +43,9 @@ _ARGUMENTS = {
     "--feeds": {"required": True, "help": "Parquet table of the feeds"},
     "--offline": {"action": "store_true", "help": "use what has landed and ask no feed"},
     "--parallel": {"type": _positive, "default": 8, "help": "requests under way at once"},
-    "--pause": {"type": float, "default": fetch.PAUSE_SECONDS, "help": "seconds after a request"},
+    "--pause": {"type": float, "default": fetch.PAUSE_SECONDS, "help": "seconds that a host rests"},
+    "--undated": {"action": "store_true", "help": "ask for the latest publication, not today's"},
+    "--refresh-export": {"action": "store_true", "help": "apply the changed rows to the export"},
     "--today": {**_DATE, "help": "by default the date in UTC"},
     "--start": {**_DATE, "help": "first day for all feeds"},
     "--end": {**_DATE, "help": "last day for all feeds"},
@@ -65,10 +68,14 @@ _WINDOW = ("--start", "--end", "--years", "--skip-weekends")
 _FETCHING = ("--feeds", "--landing", "--today", "--offline", "--parallel", "--pause")
 
 
-def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command and return its exit code."""
+def main(
+    arguments: Sequence[str] | None = None,
+    spark: SparkSession | None = None,
+    connect: fetch.Connector = HttpSession,
+) -> int:
+    """Run one command and return its exit code. `connect` opens the connections to publishers."""
     parser = _parser()
-    options = parser.parse_args(arguments)
+    options = parser.parse_args(arguments, Options(connect=connect))
     if options.run is _publish and JDBC_URL_VARIABLE not in os.environ:
         parser.error(f"set {JDBC_URL_VARIABLE} to the JDBC address of the database")
     options.today = getattr(options, "today", None) or datetime.now(UTC).date()
@@ -80,7 +87,11 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 
 def _daily(spark: SparkSession, options: Options) -> int:
-    """Store every feed's rates of today and export again."""
+    """Store every feed's rates of today, or its latest, and export again."""
+    if options.undated and not options.offline:
+        requests = fetch.undated_requests(_feeds(spark, options), options.today)
+        report = daily.run_latest_load(requests, _collector(options), _warehouse(spark, options))
+        return report.where(F.col("outcome") != "loaded").count()
     today = F.lit(options.today).alias("requested_date")
     requests = _feeds(spark, options).select("feed_id", today)
     payloads = _source(spark, options)(requests)
@@ -116,7 +127,8 @@ def _rebuild(spark: SparkSession, options: Options) -> None:
 def _store(spark: SparkSession, options: Options) -> int:
     """Store the batches of staged rates that pass the constraints."""
     batches = spark.read.schema(schemas.STAGED_RATES).parquet(options.staged)
-    return staged.run_star_load(batches, _warehouse(spark, options)).refused.count()
+    load = staged.run_star_load(batches, _warehouse(spark, options), refresh=options.refresh_export)
+    return load.refused.count()
 
 
 def _snapshot(spark: SparkSession, options: Options) -> int:
@@ -141,6 +153,11 @@ def _export(spark: SparkSession, options: Options) -> None:
     _filled_warehouse(spark, options).export()
 
 
+def _compact(spark: SparkSession, options: Options) -> None:
+    """Fold all corrections into the warehouse's tables."""
+    _warehouse(spark, options).compact()
+
+
 def _dashboard(spark: SparkSession, options: Options) -> None:
     """Write every dashboard page for every saved selection."""
     serving = sorted_serving_rows(*_filled_warehouse(spark, options).star())
@@ -157,9 +174,10 @@ def _publish(spark: SparkSession, options: Options) -> None:
 def _sql(spark: SparkSession, options: Options) -> None:
     """Run a SQL query on the warehouse."""
     warehouse = _filled_warehouse(spark, options)
-    warehouse.bootstrap()
-    spark.catalog.setCurrentDatabase(warehouse.database)
-    _deliver(spark.sql(options.statement), options)
+    warehouse.register()
+    reader = spark.newSession()
+    reader.catalog.setCurrentDatabase(warehouse.database)
+    _deliver(reader.sql(options.statement), options)
 
 
 def _query(spark: SparkSession, options: Options) -> None:
@@ -169,14 +187,15 @@ def _query(spark: SparkSession, options: Options) -> None:
 
 # Each command returns how many things it could not do, if that can happen without an error.
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Options], int | None], Sequence[str]]] = {
-    "daily": (_daily, (*_WAREHOUSE, *_FETCHING)),
+    "daily": (_daily, (*_WAREHOUSE, *_FETCHING, "--undated")),
     "backfill": (_backfill, (*_WAREHOUSE, *_FETCHING, *_WINDOW, "--instalments")),
     "stream": (_stream, (*_WAREHOUSE, "--landing")),
     "rebuild": (_rebuild, (*_WAREHOUSE, "--landing")),
-    "store": (_store, (*_WAREHOUSE, "--staged")),
+    "store": (_store, (*_WAREHOUSE, "--staged", "--refresh-export")),
     "snapshot": (_snapshot, ("--snapshot", *_FETCHING, "--days", "--live-export")),
     "restore": (_restore, (*_WAREHOUSE, "--snapshot")),
     "export": (_export, _WAREHOUSE),
+    "compact": (_compact, _WAREHOUSE),
     "dashboard": (_dashboard, (*_WAREHOUSE, "--selections", "--pages")),
     "publish": (_publish, _WAREHOUSE),
     "sql": (_sql, ("statement", *_WAREHOUSE, "--out")),
@@ -206,7 +225,7 @@ def _warehouse(spark: SparkSession, options: Options) -> Warehouse:
 def _filled_warehouse(spark: SparkSession, options: Options) -> Warehouse:
     """A mistyped folder must not pass for an empty warehouse and empty what is published."""
     warehouse = _warehouse(spark, options)
-    if warehouse.facts.is_empty():
+    if warehouse.facts.is_empty() or warehouse.currencies.is_empty():
         raise SystemExit(f"No rates are stored in {warehouse.root}")
     return warehouse
 
@@ -218,10 +237,16 @@ def _feeds(spark: SparkSession, options: Options) -> DataFrame:
 def _source(spark: SparkSession, options: Options) -> fetch.PayloadSource:
     if options.offline:
         return fetch.archive_source(read_landed(spark, options.landing))
-    collector = fetch.Collector(
-        options.landing, parallel_requests=options.parallel, pause_seconds=options.pause
+    return _collector(options).source(_feeds(spark, options))
+
+
+def _collector(options: Options) -> fetch.Collector:
+    return fetch.Collector(
+        options.landing,
+        parallel_requests=options.parallel,
+        pause_seconds=options.pause,
+        connect=options.connect,
     )
-    return collector.source(_feeds(spark, options))
 
 
 def _deliver(result: DataFrame, options: Options) -> None:

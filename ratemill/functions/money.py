@@ -10,7 +10,7 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ratemill.schemas import PERCENT, UNIT_PRICE
+from ratemill.schemas import PERCENT, UNIT_PRICE, VALUE
 
 # A double holds every unit price below this exactly to the millionth.
 _EXACT_AS_DOUBLE = 1e9
@@ -61,6 +61,36 @@ def percent_change(current: Column, previous: Column) -> Column:
     return percent_of(current - previous, previous, PERCENT.scale)
 
 
+def percent_change_sql(current: str, previous: str) -> str:
+    """`percent_change` of two columns as SQL: the quotient cut off at 5 places, then rounded."""
+    scaled, whole = f"({current} - {previous}) * 10000000", f"nullif({previous}, 0)"
+    digits = f"CAST(({scaled} - {scaled} % {whole}) / {whole} AS DECIMAL({_PERCENT_DIGITS + 5}, 0))"
+    return f"CAST({digits} * 0.00001 AS {PERCENT.simpleString()})"
+
+
+def exact_quotient(dividend: Column, divisor: Column) -> Column:
+    """A product of an amount and a unit price over a positive unit price, rounded once to 4 places.
+
+    The part that divides evenly is divided, and the remainder decides the last place.
+    """
+    last_place = F.lit(Decimal("0.0001"))
+    step = divisor * last_place
+    remainder = dividend % step
+    away = F.when(remainder < 0, -last_place).otherwise(last_place)
+    carry = F.when(F.abs(remainder) * 2 >= step, away).otherwise(F.lit(Decimal("0.0000")))
+    return ((dividend - remainder) / divisor).cast(VALUE) + carry
+
+
+def exact_product(amount: Column, unit_price: Column) -> Column:
+    """An amount of up to 28 digits times a unit price, rounded once to 4 places.
+
+    The whole product can have more digits than a decimal holds, so the price is split at its point.
+    """
+    fraction = (unit_price % 1).cast("decimal(6,6)")
+    whole = (unit_price - fraction).cast("decimal(12,0)")
+    return ((amount * whole).cast(VALUE) + F.round(amount * fraction, 4)).cast(VALUE)
+
+
 def midpoint(one: Column, other: Column) -> Column:
     """The exact mean of two decimals."""
     return (one + other) * F.lit(Decimal("0.5"))

@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratemill.ingest import calendar, constraints, parsing
+from ratemill.ingest import calendar, constraints, parsing, trends
 from ratemill.schemas import REQUEST
 from ratemill.sources import fetch
 from ratemill.sources.files import write_dataset
@@ -33,6 +33,11 @@ def parse_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(parsing.rejected_records(records), "quarantine")
 
 
+def reject_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected records per feed, day and reason, with their current and previous share."""
+    return trends.reject_trends(parsing.parse_records(read_payloads(spark, data_dir)))
+
+
 def payload_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of each payload: failed, unreadable, empty, rejected, a repeat or fresh."""
     return parsing.classify_payloads(parsing.parse_records(read_payloads(spark, data_dir)))
@@ -63,15 +68,17 @@ def pending_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fetch_pending_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch and land every pending day, with the payload archive answering for the feeds."""
-    requests = fetch.with_urls(pending_dates(spark, data_dir), read_feeds(spark, data_dir))
-    collector = fetch.Collector(
-        new_folder(spark, "landing"),
-        fetch.recorded_fetcher,
-        parallel_requests=min(spark.sparkContext.defaultParallelism, fetch.MAX_PARALLEL_REQUESTS),
-        pause_seconds=0,
-    )
-    collector.fetch(fetch.with_recorded_answers(requests, read_payloads(spark, data_dir)))
-    return read_landed(spark, collector.landing).select(*REQUEST, "url", "body", "fetch_error")
+    collector = fetch.rehearsal(spark, new_folder(spark, "landing"), fetch.recorded_fetcher)
+    landed = _fetch_pending(spark, data_dir, collector)
+    return landed.select(*REQUEST, "url", "body", "fetch_error")
+
+
+def paced_host_fetch(
+    spark: SparkSession, data_dir: str, pause_seconds: float = fetch.PAUSE_SECONDS
+) -> DataFrame:
+    """Rehearse a backfill's requests over one connection per host, and report each host's load."""
+    collector = fetch.rehearsal(spark, new_folder(spark, "landing"), pause_seconds=pause_seconds)
+    return fetch.host_loads(_fetch_pending(spark, data_dir, collector))
 
 
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,3 +112,9 @@ def backfill_windows(
         end=end,
         years=years,
     )
+
+
+def _fetch_pending(spark: SparkSession, data_dir: str, collector: fetch.Collector) -> DataFrame:
+    requests = fetch.with_urls(pending_dates(spark, data_dir), read_feeds(spark, data_dir))
+    collector.fetch(fetch.with_recorded_answers(requests, read_payloads(spark, data_dir)))
+    return read_landed(spark, collector.landing)

@@ -1,6 +1,6 @@
-"""An as-of join against the stored facts."""
+"""An as-of join against the stored facts, and finding the few months that it has to read."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratemill.operators.series import narrowed_to_series
@@ -9,30 +9,68 @@ from ratemill.schemas import FACT_KEY, SERIES
 _LANES = 256
 
 
-def with_previous_fact(rows: DataFrame, facts: DataFrame) -> DataFrame:
-    """Add `baseline_date` and `baseline_rate`: the series' last fact strictly before `rate_date`.
+def with_fact_as_of(rows: DataFrame, facts: DataFrame, *, same_day: bool = True) -> DataFrame:
+    """Add `fact`: the `rate_date` and `rate_per_unit` of the series' last fact by a row's date.
 
-    Rows without such a fact are left out. The dates asked for are sorted in among the series'
-    facts, which carry themselves forward, so no row meets more than one fact. Any number of rows
-    may ask for one date: they ask once per lane and get their answer lane by lane.
+    It is null if there is none. Unless `same_day`, a fact of that very date does not count. A fact
+    without a date holds from the beginning.
+
+    The dates asked for are sorted in among the series' facts, which carry themselves forward, so no
+    row meets more than one fact. Any number of rows may ask for one date: they ask once per lane
+    and get their answer lane by lane.
     """
     asking = rows.withColumn("_lane", F.pmod(F.hash(*rows.columns), F.lit(_LANES)))
     question = [*FACT_KEY, "_lane"]
-    fact = F.struct(
-        F.col("rate_date").alias("baseline_date"), F.col("rate_per_unit").alias("baseline_rate")
-    )
-    questions_first = (
+    within_a_day = F.asc_nulls_first("_lane") if same_day else F.asc_nulls_last("_lane")
+    so_far = (
         Window.partitionBy(*SERIES)
-        .orderBy("rate_date", F.asc_nulls_last("_lane"))
+        .orderBy("rate_date", within_a_day)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    known = narrowed_to_series(facts, rows).select(*FACT_KEY, fact.alias("_fact"))
+    known = facts.select(*FACT_KEY, F.struct("rate_date", "rate_per_unit").alias("fact"))
     answers = (
         asking.select(*question)
         .distinct()
         .unionByName(known, allowMissingColumns=True)
-        .withColumn("_fact", F.last("_fact", ignorenulls=True).over(questions_first))
-        .where(F.isnotnull("_fact"))
-        .select(*question, "_fact.*")
+        .withColumn("fact", F.last("fact", ignorenulls=True).over(so_far))
+    )
+    return asking.join(answers, question, "left").drop("_lane")
+
+
+def month_number(day: str) -> Column:
+    """A date's month as yyyyMM."""
+    return F.year(day) * 100 + F.month(day)
+
+
+def quoted_months(facts: DataFrame) -> DataFrame:
+    """One row per series with the sorted `months` in which it has facts."""
+    months = F.sort_array(F.collect_set(month_number("rate_date")))
+    return facts.groupBy(*SERIES).agg(months.alias("months"))
+
+
+def neighbourhood(
+    facts: DataFrame, quoted: DataFrame, arrived: DataFrame, *, look_ahead: bool
+) -> DataFrame:
+    """The `facts` in the months of some arriving rates, and in those of the facts next to them.
+
+    `quoted` and `arrived` are the `quoted_months` of the facts and of the rates. The fact before a
+    rate is always included, and with `look_ahead` the one after it. No other month is read.
+    """
+    nearest = ["month", "array_max(filter(months, other -> other < month))"]
+    if look_ahead:
+        nearest.append("array_min(filter(months, other -> other > month))")
+    needed = (
+        arrived.withColumnRenamed("months", "arriving")
+        .join(quoted, SERIES)
+        .withColumn("month", F.explode("arriving"))
+        .selectExpr(f"explode(array({', '.join(nearest)})) AS month")
     )
-    return asking.join(answers, question).drop("_lane")
+    (months,) = needed.agg(F.collect_set("month")).first()
+    if "rate_month" in facts.columns:
+        is_needed = F.col("rate_month").isin(months)
+    else:
+        # A range of dates reaches the statistics of the files, where a month worked out does not.
+        firsts = (f"make_date({month // 100}, {month % 100}, 1)" for month in months)
+        ranges = (f"rate_date BETWEEN {first} AND last_day({first})" for first in firsts)
+        is_needed = F.expr(" OR ".join(ranges) or "false")
+    return narrowed_to_series(arrived, facts.where(is_needed))[0]

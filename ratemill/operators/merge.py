@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 OUTCOMES = ("inserted", "updated", "unchanged")
@@ -18,26 +18,17 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> D
     return rows.groupBy(*key).agg(last).select(*key, "_last.*")
 
 
-def with_outcome(
-    incoming: DataFrame,
-    stored: DataFrame,
-    key: Sequence[str],
-    values: Sequence[str],
-    version: Sequence[str] = (),
-) -> DataFrame:
-    """Add `outcome` to `incoming`: 'inserted', 'updated' or 'unchanged' against `stored`.
+def outcome_of(new: Column, old: Column, newer_only: bool = False) -> Column:
+    """What `new` values do to `old` ones, which are null for a new key: one of `OUTCOMES`.
 
-    With `version` columns, a row updates only a stored row of a lower version or of none, and it
-    does so even if the values agree, because the new version has to be remembered.
+    With `newer_only` the two are versions, and only a greater one updates.
     """
-    new = F.struct(*(version or values))
-    old = F.col("_stored")
-    outcome = (
-        F.when(old.isNull(), "inserted")
-        .when(new > old if version else new != old, "updated")
-        .otherwise("unchanged")
-    )
-    # A left join cannot broadcast its left side; the semi join can, if that side is small.
-    named = stored.join(incoming.select(*key), [*key], "left_semi")
-    matched = incoming.join(named.select(*key, new.alias("_stored")), [*key], "left")
-    return matched.withColumn("outcome", outcome).drop("_stored")
+    differs = new > old if newer_only else new != old
+    return F.when(old.isNull(), "inserted").when(differs, "updated").otherwise("unchanged")
+
+
+def with_outcome(incoming: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add to each `incoming` row its `outcome` against the `stored` row with its key."""
+    values = F.struct(*(name for name in incoming.columns if name not in key))
+    matched = incoming.join(stored.select(*key, values.alias("_stored")), [*key], "left")
+    return matched.withColumn("outcome", outcome_of(values, F.col("_stored"))).drop("_stored")

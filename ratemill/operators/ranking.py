@@ -18,7 +18,7 @@ def top_per_group(
 
 
 def quantile_ends(rows: DataFrame, key: str, count: int) -> list[int]:
-    """Cut an integer `key` into at most `count` ranges of like size; returns the last key of each."""
+    """Cut an integer `key` into at most `count` ranges of like size; returns each one's end."""
     shares = F.expr(f"array({', '.join(f'{step / count}D' for step in range(1, count + 1))})")
     quantiles, greatest = rows.agg(F.percentile_approx(key, shares, 20 * count), F.max(key)).first()
     return [] if greatest is None else sorted({*quantiles[:-1], greatest})

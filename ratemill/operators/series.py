@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ratemill.functions.money import percent_change
 from ratemill.operators.ranking import top_per_group
-from ratemill.operators.skew import fits_broadcast, with_group_value
+from ratemill.operators.skew import fetch_if_small, fits_broadcast, with_group_value
 from ratemill.schemas import SERIES
 
 
@@ -50,9 +50,9 @@ def with_feed_latest(rows: DataFrame, facts: DataFrame) -> DataFrame:
 
     If the feeds are few enough to broadcast, `rows` can be filtered before they are shuffled.
     """
-    latest = facts.groupBy("feed_id").agg(F.max("rate_date").alias("latest_date"))
-    if fits_broadcast(latest):
-        return rows.join(F.broadcast(latest), "feed_id")
+    latest = fetch_if_small(facts.groupBy("feed_id").agg(F.max("rate_date").alias("latest_date")))
+    if latest is not None:
+        return rows.join(F.broadcast(rows.sparkSession.createDataFrame(latest)), "feed_id")
     return with_group_value(
         rows,
         facts,
@@ -87,13 +87,15 @@ def recent_changes(facts: DataFrame, days: int) -> DataFrame:
     return with_change(needed).where(F.col("age") <= days)
 
 
-def narrowed_to_series(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Drop the series that `wanted` does not have, if that can be done without a shuffle.
+def narrowed_to_series(wanted: DataFrame, *tables: DataFrame) -> list[DataFrame]:
+    """Drop from `tables` the series that `wanted` does not have, if that needs no shuffle.
 
     It only saves work: the caller must give the same result if nothing is dropped.
     """
     series = wanted.select(*SERIES).distinct()
-    return rows.join(F.broadcast(series), SERIES, "left_semi") if fits_broadcast(series) else rows
+    if not fits_broadcast(series):
+        return list(tables)
+    return [rows.join(F.broadcast(series), SERIES, "left_semi") for rows in tables]
 
 
 def history_of(*values: str | Column) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratemill.ingest import calendar
-from ratemill.plans.loading import load_payloads
+from ratemill.plans.loading import control_totals, load_payloads
 from ratemill.schemas import CALENDAR_ORDER
 from ratemill.sources.fetch import PayloadSource
 from ratemill.sources.scratch import Scratch
@@ -106,13 +106,10 @@ def window_part(windows: DataFrame, number: int, parts: int) -> DataFrame:
 def resume_report(first: BackfillRun, second: BackfillRun, facts: DataFrame) -> DataFrame:
     """Per valid window: what a run and its restart did, and control totals of the `facts`."""
     before = first.report.select("feed_id", F.col("days_loaded").alias("loaded_first"))
-    stored = facts.groupBy("feed_id").agg(
-        F.count("*").alias("fact_rows"), F.sum("rate").alias("rate_sum")
-    )
     return (
         second.report.where("window_valid")
         .join(before, "feed_id", "left")
-        .join(stored, "feed_id", "left")
+        .join(control_totals(facts), "feed_id", "left")
         .select(
             "feed_id",
             "loaded_first",

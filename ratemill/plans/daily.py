@@ -3,17 +3,23 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratemill.ingest.parsing import FAILED_OUTCOMES, newest_payloads
-from ratemill.plans.loading import Loaded, load_payloads
+from ratemill.plans.loading import Loaded, control_totals, load_payloads
 from ratemill.schemas import ARRIVAL_ORDER, REQUEST
+from ratemill.sources.fetch import Collector
 from ratemill.sources.scratch import Scratch
 from ratemill.sources.warehouse import Warehouse, new_run_id
 
 log = logging.getLogger(__name__)
 
+LATEST_REPORT = (
+    "feed_id bigint, run_date date, outcome string, published_date date, "
+    "fact_rows bigint, rate_sum decimal(28,4)"
+)
+
 
 @dataclass(frozen=True)
 class DailyRun:
@@ -46,6 +52,36 @@ def run_daily_load(payloads: DataFrame, warehouse: Warehouse) -> DailyRun:
     return DailyRun(report, feeds_loaded, not_loaded, loaded.stored.facts.written, rows_exported)
 
 
+def run_latest_load(requests: DataFrame, collector: Collector, warehouse: Warehouse) -> DataFrame:
+    """Make the feeds' `fetch.undated_requests` and load the answers; returns a `LATEST_REPORT`.
+
+    On a closed day a feed answers with its last publication, so the run succeeds then too, and
+    picks up a day that the run before has missed. The export is renewed if any rate was loaded.
+    """
+    run_id = new_run_id()
+    warehouse.bootstrap()
+    payloads = collector.answers(requests)
+    with Scratch(warehouse.spark) as scratch:
+        loaded = load_payloads(payloads, warehouse, ARRIVAL_ORDER, scratch, run_id)
+        if loaded.stored.facts.written:
+            warehouse.publish()
+        report = loaded.outcomes.select(
+            "feed_id",
+            F.col("requested_date").alias("run_date"),
+            _feed_outcome().alias("outcome"),
+            "published_date",
+        ).join(control_totals(warehouse.facts.read()), "feed_id", "left")
+        return warehouse.write_log("latest_report", run_id, report.fillna(0))
+
+
+def _feed_outcome() -> Column:
+    return (
+        F.when(F.col("outcome").isin(*FAILED_OUTCOMES), "failed")
+        .when(F.col("valid_records") == 0, "no_rates")
+        .otherwise("loaded")
+    )
+
+
 def _feed_report(loaded: Loaded, export: DataFrame) -> DataFrame:
     """Per feed: 'loaded', 'no_rates' or 'failed', and the rows written and exported."""
     is_new = F.col("outcome") == "inserted"
@@ -56,13 +92,8 @@ def _feed_report(loaded: Loaded, export: DataFrame) -> DataFrame:
         F.count_if(is_new).alias("facts_inserted"), F.count_if(~is_new).alias("facts_replaced")
     )
     exported = export.groupBy("feed_id").agg(F.count("*").alias("rows_exported"))
-    outcome = (
-        F.when(F.col("outcome").isin(*FAILED_OUTCOMES), "failed")
-        .when(F.col("valid_records") == 0, "no_rates")
-        .otherwise("loaded")
-    )
     return (
-        loaded.outcomes.select(*REQUEST, outcome.alias("outcome"))
+        loaded.outcomes.select(*REQUEST, _feed_outcome().alias("outcome"))
         .join(currencies, "feed_id", "left")
         .join(facts, "feed_id", "left")
         .join(exported, "feed_id", "left")

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ratemill.concurrency import together
 from ratemill.ingest.parsing import classify_payloads, parse_records, unusable_input, valid_rates
@@ -44,6 +45,13 @@ def load_payloads(
     return Loaded(records, stored)
 
 
+def control_totals(facts: DataFrame) -> DataFrame:
+    """Each feed's `fact_rows` and `rate_sum`, by which an operator can check a load."""
+    return facts.groupBy("feed_id").agg(
+        F.count("*").alias("fact_rows"), F.sum("rate").alias("rate_sum")
+    )
+
+
 def rebuild(payloads: DataFrame, warehouse: Warehouse) -> int:
     """Load a whole archive of payloads, the last arrival winning; returns the rows exported."""
     warehouse.bootstrap()

@@ -4,17 +4,19 @@ Each runs its job on the tables in `data_dir` and returns what the job wrote. Th
 changed: the job works in a new folder under `spark.checkpoint.dir`.
 """
 
-from datetime import date
+from datetime import date, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratemill.analytics.serving import sorted_serving_rows
+from ratemill.analytics.serving import VIEW_NAME, sorted_serving_rows
 from ratemill.concurrency import together
 from ratemill.ingest import calendar
 from ratemill.ingest.parsing import classify_payloads, parse_records
 from ratemill.ingest.queries import backfill_windows
 from ratemill.plans import backfill, daily, loading, pages, snapshot, staged
+from ratemill.sources import fetch
 from ratemill.sources.database import Database, embedded_database
 from ratemill.sources.export import read_export, write_export
 from ratemill.sources.fetch import archive_source
@@ -22,6 +24,7 @@ from ratemill.sources.scratch import materialize, new_folder
 from ratemill.sources.tables import (
     read_currencies,
     read_facts,
+    read_feeds,
     read_payloads,
     read_selections,
     read_staged_rates,
@@ -43,6 +46,25 @@ def daily_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.run_daily_load(read_payloads(spark, data_dir), warehouse).report
 
 
+def fetch_latest_publication(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ask every feed for its latest publication, last Sunday and today, and account for both loads.
+
+    Today is the archive's latest requested date, and the archive answers for the feeds.
+    """
+    feeds, payloads = read_feeds(spark, data_dir), read_payloads(spark, data_dir)
+    today = payloads.agg(F.max("requested_date")).first()[0]
+    if today is None:
+        return spark.createDataFrame([], daily.LATEST_REPORT)
+    warehouse = stocked_warehouse(spark, data_dir)
+    collector = fetch.rehearsal(spark, new_folder(spark, "landing"), fetch.recorded_fetcher)
+    reports = []
+    for run_date in (today - timedelta(days=today.isoweekday()), today):
+        undated = fetch.undated_requests(feeds, run_date)
+        requests = fetch.with_latest_answers(undated, payloads, run_date)
+        reports.append(daily.run_latest_load(requests, collector, warehouse))
+    return reduce(DataFrame.unionByName, reports)
+
+
 def backfill_load(spark: SparkSession, data_dir: str, **window: date | int) -> DataFrame:
     """The serving rows after each feed's window has been backfilled from the archive.
 
@@ -103,14 +125,14 @@ def snapshot_restore(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_currencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dimension after the staged rates are merged in, with each row's outcome."""
     warehouse = empty_warehouse(spark)
-    warehouse.import_currencies(read_currencies(spark, data_dir))
+    warehouse.import_currencies(read_currencies(spark, data_dir), trusted=True)
     return staged.merge_currencies(read_staged_rates(spark, data_dir), warehouse)
 
 
 def upsert_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts after the staged rates are merged in, with each row's outcome."""
     warehouse = empty_warehouse(spark)
-    warehouse.import_facts(read_facts(spark, data_dir))
+    warehouse.import_facts(read_facts(spark, data_dir), trusted=True)
     return staged.merge_facts(read_staged_rates(spark, data_dir), warehouse)
 
 
@@ -130,6 +152,29 @@ def export_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def export_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A published export after a star load has applied only its changed rows to it."""
+    warehouse = stocked_warehouse(spark, data_dir)
+    warehouse.export()
+    staged.run_star_load(read_staged_rates(spark, data_dir), warehouse, refresh=True)
+    return warehouse.read_export()
+
+
+def catalog_serving_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lasting views of two warehouses that were filled later, as a new session reads them."""
+    warehouses = {"stored": empty_warehouse(spark), "staged": empty_warehouse(spark)}
+    for warehouse in warehouses.values():
+        warehouse.bootstrap()
+    _stock(warehouses["stored"], data_dir).refresh_catalog()
+    staged.run_star_load(read_staged_rates(spark, data_dir), warehouses["staged"])
+    return spark.newSession().sql(
+        " UNION ALL ".join(
+            f"SELECT '{name}' AS warehouse, * FROM {warehouse.table_name(VIEW_NAME)}"
+            for name, warehouse in warehouses.items()
+        )
+    )
+
+
 def selective_fact_scan(
     spark: SparkSession,
     data_dir: str,
@@ -140,7 +185,7 @@ def selective_fact_scan(
 ) -> DataFrame:
     """Store the facts; look up all rates of `day`, and those of `code` from `start` to `end`."""
     warehouse = empty_warehouse(spark)
-    warehouse.import_facts(read_facts(spark, data_dir))
+    warehouse.import_facts(read_facts(spark, data_dir), trusted=True)
     one_date = warehouse.facts_between(day, day)
     currency_range = warehouse.facts_between(start, end, code)
     return one_date.select(F.lit("one_date").alias("lookup"), "*").unionByName(
@@ -187,11 +232,15 @@ def empty_warehouse(spark: SparkSession) -> Warehouse:
 
 def stocked_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     """A warehouse in a new folder that starts as the dimension and facts in `data_dir`."""
-    warehouse = empty_warehouse(spark)
+    return _stock(empty_warehouse(spark), data_dir)
+
+
+def _stock(warehouse: Warehouse, data_dir: str) -> Warehouse:
+    spark = warehouse.spark
     together(
         spark,
-        lambda: warehouse.import_currencies(read_currencies(spark, data_dir)),
-        lambda: warehouse.import_facts(read_facts(spark, data_dir)),
+        lambda: warehouse.import_currencies(read_currencies(spark, data_dir), trusted=True),
+        lambda: warehouse.import_facts(read_facts(spark, data_dir), trusted=True),
     )
     return warehouse
 

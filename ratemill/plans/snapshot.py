@@ -22,11 +22,11 @@ from ratemill.operators.merge import last_per_key
 from ratemill.operators.series import by_date
 from ratemill.operators.skew import lookup_join
 from ratemill.schemas import CALENDAR_ORDER, CURRENCIES, FACT_KEY, FACTS, PERCENT, SERIES
-from ratemill.sources.export import write_export
+from ratemill.sources.export import read_export, write_export
 from ratemill.sources.fetch import PayloadSource
 from ratemill.sources.files import write_and_read, write_dataset
 from ratemill.sources.scratch import Scratch
-from ratemill.sources.warehouse import Warehouse
+from ratemill.sources.warehouse import Warehouse, compare_rates
 
 log = logging.getLogger(__name__)
 
@@ -80,7 +80,8 @@ def build_snapshot(
             lambda: write_dataset(rates.select(*FACTS.names), f"{folder}/fact_rates"),
         )
         if live_export and rows:
-            write_export(serving, live_export, floats=True)
+            written = read_export(feeds.sparkSession, f"{folder}/serving", floats=True)
+            write_export(written, live_export, floats=True)
 
     if feeds_failed:
         log.warning("%d feeds had a failed day or no data; see %s/report", feeds_failed, folder)
@@ -103,16 +104,25 @@ def snapshot_rows(rates: DataFrame) -> DataFrame:
 
 
 def restore_snapshot(folder: str, warehouse: Warehouse) -> int:
-    """Upsert a snapshot's extracts, which is harmless to repeat; returns the facts written."""
+    """Upsert a snapshot's extracts, which is harmless to repeat; returns the facts written.
+
+    Nothing is written if a row breaks a constraint, a key repeats or a fact lacks its currency.
+    """
     read = warehouse.spark.read
     currencies = read.schema(CURRENCIES).parquet(f"{folder}/dim_currency")
     facts = read.schema(FACTS).parquet(f"{folder}/fact_rates")
     require_currencies(facts, currencies)
-    warehouse.bootstrap()
-    warehouse.import_currencies(currencies)
-    facts_written = warehouse.import_facts(facts)
+    with Scratch(warehouse.spark) as scratch:
+        new_currencies, new_facts = together(
+            warehouse.spark,
+            lambda: compare_rates(warehouse.currencies, currencies, (), scratch),
+            lambda: compare_rates(warehouse.facts, facts, (), scratch),
+        )
+        warehouse.bootstrap()
+        warehouse.currencies.apply(new_currencies)
+        warehouse.facts.apply(new_facts)
     warehouse.refresh_catalog()
-    return facts_written
+    return new_facts.written
 
 
 def _feed_report(feeds: DataFrame, records: DataFrame, days: int) -> DataFrame:

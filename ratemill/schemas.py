@@ -8,6 +8,7 @@ from pyspark.sql.types import (
     ArrayType,
     DateType,
     DecimalType,
+    DoubleType,
     IntegerType,
     LongType,
     StringType,
@@ -19,15 +20,21 @@ from pyspark.sql.types import (
 MONEY = DecimalType(18, 4)
 UNIT_PRICE = DecimalType(18, 6)
 PERCENT = DecimalType(28, 4)
+VALUE = DecimalType(38, 4)
 
 # A column has the same type in every table that holds it.
 COLUMN_TYPES = {
+    "account_id": LongType(),
+    "amount": MONEY,
+    "amount_date": DateType(),
+    "amount_id": LongType(),
     "backfill_end": DateType(),
     "backfill_start": DateType(),
     "backfill_years": IntegerType(),
     "batch_seq": LongType(),
     "body": StringType(),
     "codes": ArrayType(StringType()),
+    "connection": LongType(),
     "currency_code": StringType(),
     "diff": MONEY,
     "end_date": DateType(),
@@ -36,13 +43,16 @@ COLUMN_TYPES = {
     "fetch_error": StringType(),
     "fetched_at": TimestampNTZType(),
     "home_currency": StringType(),
+    "host": StringType(),
     "iso_numeric": StringType(),
+    "latest_url": StringType(),
     "load_seq": LongType(),
     "name_en": StringType(),
     "name_ru": StringType(),
     "name_uz": StringType(),
     "name_uz_cyrillic": StringType(),
     "nominal": IntegerType(),
+    "pause_seconds": DoubleType(),
     "pct_change": PERCENT,
     "pos": IntegerType(),
     "prev_rate_per_unit": UNIT_PRICE,
@@ -52,6 +62,7 @@ COLUMN_TYPES = {
     "requested_date": DateType(),
     "selection_id": LongType(),
     "start_date": DateType(),
+    "target_code": StringType(),
     "url": StringType(),
     "url_template": StringType(),
 }
@@ -84,6 +95,7 @@ FEEDS = schema_of(
     "feed_name",
     "home_currency",
     "url_template",
+    "latest_url",
     "backfill_start",
     "backfill_end",
     "backfill_years",
@@ -93,4 +105,7 @@ STAGED_RATES = schema_of(*STAGING_ORDER, *SERIES, *ATTRIBUTES, "rate", "diff", "
 CURRENCIES = schema_of(*SERIES, *ATTRIBUTES)
 FACTS = schema_of(*FACT_KEY, *MEASURES)
 SELECTIONS = schema_of("selection_id", "feed_id", "codes", "start_date", "end_date")
+AMOUNTS = schema_of(
+    "amount_id", "feed_id", "account_id", "amount_date", "currency_code", "amount", "target_code"
+)
 SERVING = schema_of("feed_id", "rate_date", "currency_code", *SERVING_LABELS, *SERVING_MEASURES)

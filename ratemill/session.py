@@ -12,10 +12,6 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The landing folder has a folder per day; a task for each costs more than listing it does.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
-    # Stream state has no watermark to bound it, so it belongs on disk and not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
     # A load runs hundreds of generated classes; keep them compiled from one batch to the next.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",

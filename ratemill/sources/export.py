@@ -1,25 +1,65 @@
-"""The serving export: the Parquet dataset that dashboards read."""
+"""The serving export: the Parquet dataset that dashboards read.
+
+A full export is a plain dataset. Changes applied to it afterwards lie in `_changes/refresh=<n>/`
+within it, where `read_export` finds them and other Parquet readers do not look.
+"""
 
 import logging
+from dataclasses import dataclass
+from itertools import count, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratemill.operators.merge import last_per_key
 from ratemill.schemas import FACT_KEY, SERVING, SERVING_MEASURES
-from ratemill.sources.files import write_dataset
+from ratemill.sources import files
+from ratemill.sources.scratch import Scratch
 
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class Refresh:
+    """How many rows some changes added to an export, and how many they replaced."""
+
+    inserted: int
+    replaced: int
+
+
 def write_export(serving: DataFrame, path: str, *, floats: bool = False) -> int:
     """Replace the export with `serving`, in series and date order; returns the number of rows.
 
     The measures stay exact decimals unless `floats` asks for doubles.
     """
     rows = serving.select(*SERVING.names)
-    count = write_dataset((_with_floats(rows) if floats else rows).orderBy(*FACT_KEY), path)
-    log.info("Exported %d rows to %s", count, path)
-    return count
+    written = files.write_dataset((_with_floats(rows) if floats else rows).orderBy(*FACT_KEY), path)
+    log.info("Exported %d rows to %s", written, path)
+    return written
+
+
+def apply_changes(changes: DataFrame, path: str) -> Refresh:
+    """Lay serving rows with an `outcome` over the exact export at `path`, writing only those rows.
+
+    They become visible all at once, by one rename. If none is 'inserted' or 'updated', the export's
+    folder is left as it is.
+    """
+    spark = changes.sparkSession
+    changed, tally = files.observed(
+        changes.where("outcome != 'unchanged'"),
+        inserted="count_if(outcome = 'inserted')",
+        replaced="count_if(outcome = 'updated')",
+    )
+    with Scratch(spark) as scratch:
+        changed = scratch.hold(changed.select(*SERVING.names))
+        refresh = Refresh(**tally.get)
+        if refresh.inserted or refresh.replaced:
+            folder = f"{files.current_folder(spark, path)}/{files.CHANGES_FOLDER}"
+            files.overwrite(changed.orderBy(*FACT_KEY), f"{folder}/_pending")
+            number = len(_refreshes(spark, folder))
+            files.move(spark, f"{folder}/_pending", f"{folder}/refresh={number}")
+    log.info("Refreshed %s: %s", path, refresh)
+    return refresh
 
 
 def read_export(spark: SparkSession, path: str, *, floats: bool = False) -> DataFrame:
@@ -28,7 +68,18 @@ def read_export(spark: SparkSession, path: str, *, floats: bool = False) -> Data
     if floats:
         types |= dict.fromkeys(SERVING_MEASURES, "double")
     casts = (f"CAST({name} AS {data_type}) AS {name}" for name, data_type in types.items())
-    return spark.read.parquet(path).selectExpr(*casts)
+    path = files.current_folder(spark, path)
+    rows, folder = spark.read.parquet(path), f"{path}/{files.CHANGES_FOLDER}"
+    if refreshes := _refreshes(spark, folder):
+        applied = spark.read.option("basePath", folder).parquet(*refreshes)
+        newest = last_per_key(applied, FACT_KEY, ["refresh"]).drop("refresh")
+        rows = rows.join(applied, FACT_KEY, "left_anti").unionByName(newest)
+    return rows.selectExpr(*casts)
+
+
+def _refreshes(spark: SparkSession, folder: str) -> list[str]:
+    numbered = (f"{folder}/refresh={number}" for number in count())
+    return list(takewhile(lambda path: files.exists(spark, path), numbered))
 
 
 def _with_floats(serving: DataFrame) -> DataFrame:

@@ -4,46 +4,45 @@ A *fetcher* answers one request. A *payload source* answers a DataFrame of reque
 DataFrame of payloads; the load jobs take one and do not care whether it is live or an archive.
 """
 
+import string
 import time
-import urllib.request
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import AbstractContextManager, ExitStack, nullcontext
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from functools import partial
-from itertools import islice
+from itertools import groupby, islice
+from operator import itemgetter
 from typing import Any
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from ratemill.ingest.parsing import last_attempts
+from ratemill.ingest.parsing import last_attempts, newest_payloads
 from ratemill.schemas import REQUEST
-from ratemill.sources.landing import LANDED, land_date_ranges, read_landed
+from ratemill.sources.http import HttpSession
+from ratemill.sources.landing import LANDED, land_in_place, read_landed
 from ratemill.workers import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-TIMEOUT_SECONDS = 30
 PAUSE_SECONDS = 0.7
 MAX_PARALLEL_REQUESTS = 1024
 NO_RESPONSE = "no response"
+NO_HOST = "not sent: the address names no host"
 
 # Takes the columns of a request; returns (body, fetch_error) or raises.
 Fetcher = Callable[[Mapping[str, Any]], tuple[str | None, str | None]]
+# Takes a host; opens a connection to it, which is a fetcher until its `with` block ends.
+Connector = Callable[[str], AbstractContextManager[Fetcher]]
 PayloadSource = Callable[[DataFrame], DataFrame]
 
+_EMPTY_ARRAY = r"\A[ \t\n\r]*+\[[ \t\n\r]*+\][ \t\n\r]*+\z"
 _RESPONSES_PER_BATCH = 256
-
-
-def url_fetcher(request: Mapping[str, Any]) -> tuple[str, None]:
-    """Get the request's `url`."""
-    headers = {"Accept": "application/json", "User-Agent": "ratemill"}
-    call = urllib.request.Request(request["url"], headers=headers)
-    with urllib.request.urlopen(call, timeout=TIMEOUT_SECONDS) as response:
-        return response.read().decode(response.headers.get_content_charset("utf-8-sig")), None
+_OPEN_HOSTS_PER_TASK = 256
 
 
 def recorded_fetcher(request: Mapping[str, Any]) -> tuple[str | None, str | None]:
@@ -51,19 +50,30 @@ def recorded_fetcher(request: Mapping[str, Any]) -> tuple[str | None, str | None
     return request["recorded_body"], request["recorded_error"]
 
 
+def recorded_connection(host: str) -> AbstractContextManager[Fetcher]:
+    """A connection over which `recorded_fetcher` answers."""
+    return nullcontext(recorded_fetcher)
+
+
 @dataclass(frozen=True)
 class Collector:
-    """Runs a fetcher over many requests and lands what comes back.
+    """Makes many requests politely and lands what comes back.
+
+    A host belongs to one of `parallel_requests` tasks. It is asked one request at a time, oldest
+    day first, over one connection from `connect`, and rests for `pause_seconds` after each.
+    Meanwhile the task asks its other hosts, so it has to `wait` only when all of them are resting.
 
-    At most `parallel_requests` are under way at once, and each is followed by a pause. A request
-    that raises is landed with its `fetch_error`, and the others go on. The requests of a lost
-    task are made again, so a fetcher must be safe to repeat.
+    A `fetcher` takes the place of connections, and is also given the requests that name no host.
+    A request that raises is landed with its `fetch_error`, and the others go on. The requests of a
+    lost task are made again, so they must be safe to repeat.
     """
 
     landing: str
-    fetcher: Fetcher = url_fetcher
+    fetcher: Fetcher | None = None
     parallel_requests: int = 8
     pause_seconds: float = PAUSE_SECONDS
+    connect: Connector = HttpSession
+    wait: Callable[[float], object] = time.sleep
 
     def __post_init__(self) -> None:
         if not 1 <= self.parallel_requests <= MAX_PARALLEL_REQUESTS:
@@ -72,22 +82,42 @@ class Collector:
     def fetch(self, requests: DataFrame) -> None:
         """Make requests that have a `feed_id`, a `requested_date` and a `url`.
 
-        Each task takes a range of dates and writes its own responses, so no body is shuffled.
+        Each task writes its own responses, so no body is shuffled.
         """
-        ranges = requests.repartitionByRange(self.parallel_requests, "requested_date", "feed_id")
-        fetch_all = partial(_fetch_batches, self.fetcher, self.pause_seconds)
-        land_date_ranges(ranges.mapInArrow(fetch_all, LANDED), self.landing)
+        hosts_so_far = F.dense_rank().over(Window.partitionBy("lane").orderBy("party")) - 1
+        oldest_first = Window.partitionBy("lane", "party").orderBy("requested_date", "feed_id")
+        queues = (
+            requests.withColumn("host", host_of(F.col("url")))
+            .withColumn("party", F.coalesce("host", F.concat(F.lit("/"), "feed_id")))
+            .withColumn("lane", F.pmod(F.hash("party"), F.lit(self.parallel_requests)))
+            .repartitionById(self.parallel_requests, "lane")
+            .withColumn("shift", F.floor(hosts_so_far / _OPEN_HOSTS_PER_TASK))
+            .withColumn("turn", F.row_number().over(oldest_first))
+            .sortWithinPartitions("shift", "turn", "party")
+        )
+        visit = partial(_visit, self.fetcher, self.connect, self.pause_seconds, self.wait)
+        land_in_place(queues.mapInArrow(partial(_fetch_batches, visit), LANDED), self.landing)
+
+    def answers(self, requests: DataFrame) -> DataFrame:
+        """Make `requests` and return their payloads as landed."""
+        self.fetch(requests)
+        days = requests.agg(F.min("requested_date"), F.max("requested_date")).first()
+        landed = read_landed(requests.sparkSession, self.landing)
+        return last_attempts(landed.where(F.col("requested_date").between(*days)), requests)
 
     def source(self, feeds: DataFrame) -> PayloadSource:
         """A payload source that asks the `feeds` at their own addresses."""
+        return lambda requests: self.answers(with_urls(requests, feeds))
 
-        def answer(requests: DataFrame) -> DataFrame:
-            self.fetch(with_urls(requests, feeds))
-            days = requests.agg(F.min("requested_date"), F.max("requested_date")).first()
-            landed = read_landed(requests.sparkSession, self.landing)
-            return last_attempts(landed.where(F.col("requested_date").between(*days)), requests)
 
-        return answer
+def rehearsal(
+    spark: SparkSession, landing: str, fetcher: Fetcher | None = None, **options
+) -> Collector:
+    """A collector for requests that carry their recorded answers. Its pauses take no time."""
+    tasks = min(spark.sparkContext.defaultParallelism, MAX_PARALLEL_REQUESTS)
+    return Collector(
+        landing, fetcher, tasks, connect=recorded_connection, wait=lambda seconds: None, **options
+    )
 
 
 def archive_source(payloads: DataFrame) -> PayloadSource:
@@ -95,6 +125,28 @@ def archive_source(payloads: DataFrame) -> PayloadSource:
     return partial(last_attempts, payloads)
 
 
+def host_of(url: Column) -> Column:
+    """What follows the first '://' up to a '/', '?' or '#', with A to Z lowered; else null."""
+    host = F.regexp_extract(url, "://([^/?#]*)", 1)
+    return F.nullif(F.translate(host, string.ascii_uppercase, string.ascii_lowercase), F.lit(""))
+
+
+def host_loads(landed: DataFrame) -> DataFrame:
+    """What a collector asked of each host: feeds, requests, errors, connections and pauses."""
+    pauses = F.sum(F.col("pause_seconds").cast("decimal(12,6)"))
+    return (
+        landed.where(F.isnotnull("host"))
+        .groupBy("host")
+        .agg(
+            F.count_distinct("feed_id").alias("feed_count"),
+            F.count("*").alias("requests"),
+            F.count("fetch_error").alias("fetch_errors"),
+            F.count_distinct("connection").alias("connections"),
+            pauses.cast("decimal(18,1)").alias("pause_seconds"),
+        )
+    )
+
+
 def with_urls(requests: DataFrame, feeds: DataFrame) -> DataFrame:
     """Add `url`: the feed's template with every '{date}' replaced by the ISO date."""
     url = F.replace("url_template", F.lit("{date}"), F.col("requested_date").cast("string"))
@@ -102,35 +154,80 @@ def with_urls(requests: DataFrame, feeds: DataFrame) -> DataFrame:
     return addressed.withColumn("url", url).drop("url_template")
 
 
+def undated_requests(feeds: DataFrame, today: date) -> DataFrame:
+    """One request per feed for its latest publication. The answer is filed under `today`.
+
+    It goes to the feed's `latest_url`, or else to its template with the date left out.
+    """
+    date_left_out = F.regexp_replace("url_template", r"(?<=[?&])\w+=\{date\}&?|\{date\}/?", "")
+    url = F.coalesce("latest_url", date_left_out).alias("url")
+    return feeds.select("feed_id", F.lit(today).alias("requested_date"), url)
+
+
 def with_recorded_answers(requests: DataFrame, payloads: DataFrame) -> DataFrame:
     """Add the last answer on record to each request, for `recorded_fetcher`."""
+    return _answered_by(requests, last_attempts(payloads, requests), REQUEST)
+
+
+def with_latest_answers(requests: DataFrame, payloads: DataFrame, today: date) -> DataFrame:
+    """Add what each feed would have sent `today` if asked for no date: its last answer but '[]'."""
+    is_closed = F.isnull("fetch_error") & F.col("body").rlike(_EMPTY_ARRAY)
+    known = payloads.where((F.col("requested_date") <= today) & ~is_closed.eqNullSafe(True))
+    return _answered_by(requests, newest_payloads(known), ["feed_id"])
+
+
+def _answered_by(requests: DataFrame, answers: DataFrame, key: list[str]) -> DataFrame:
     error = F.when(F.isnull("batch_seq"), NO_RESPONSE).otherwise(F.col("fetch_error"))
-    return requests.join(last_attempts(payloads, requests), REQUEST, "left").select(
+    answers = answers.select(*key, "batch_seq", "body", "fetch_error")
+    return requests.join(answers, key, "left").select(
         *requests.columns, F.col("body").alias("recorded_body"), error.alias("recorded_error")
     )
 
 
-def _fetch_batches(
-    fetcher: Fetcher, pause_seconds: float, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _fetch_batches(visit: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     requests = (request for batch in batches for request in batch.to_pylist())
-    responses = (
-        request | {"batch_seq": number} | _response(fetcher, pause_seconds, request)
-        for request, number in zip(requests, _arrival_numbers())
-    )
+    numbered = (row | {"batch_seq": number} for row, number in zip(requests, _arrival_numbers()))
+    responses = (row for _, shift in groupby(numbered, itemgetter("shift")) for row in visit(shift))
     while chunk := list(islice(responses, _RESPONSES_PER_BATCH)):
         yield pa.RecordBatch.from_pylist(chunk, to_arrow_schema(LANDED))
 
 
-def _response(fetcher: Fetcher, pause_seconds: float, request: dict[str, Any]) -> dict[str, Any]:
-    fetched_at = datetime.now(UTC).replace(tzinfo=None)
-    try:
-        body, fetch_error = fetcher(request)
-    except Exception as error:
-        body, fetch_error = None, f"{type(error).__name__}: {error}"
-    if pause_seconds:
-        time.sleep(pause_seconds)
-    return {"fetched_at": fetched_at, "body": body, "fetch_error": fetch_error}
+def _visit(
+    fetcher: Fetcher | None,
+    connect: Connector,
+    pause_seconds: float,
+    wait: Callable[[float], object],
+    requests: Iterable[dict[str, Any]],
+) -> Iterator[dict[str, Any]]:
+    """Ask some hosts in turn. A connection is known by the arrival number of its first request."""
+    connections: dict[str, tuple[Fetcher, int]] = {}
+    rested_at: dict[str, float] = {}
+
+    def let_rest(party: str) -> None:
+        if party in rested_at and (remaining := rested_at[party] - time.monotonic()) > 0:
+            wait(remaining)
+
+    with ExitStack() as still_open:
+        for request in requests:
+            host, party, number = request["host"], request["party"], None
+            let_rest(party)
+            response = request | {"fetched_at": datetime.now(UTC).replace(tzinfo=None)}
+            if fetcher is None and host is None:
+                yield response | {"fetch_error": NO_HOST}
+                continue
+            try:
+                if fetcher is None and host not in connections:
+                    opened = still_open.enter_context(connect(host))
+                    connections[host] = opened, request["batch_seq"]
+                ask, number = connections.get(host, (fetcher, None))
+                body, fetch_error = ask(request)
+            except Exception as error:
+                body, fetch_error = None, f"{type(error).__name__}: {error}"
+            rested_at[party] = time.monotonic() + pause_seconds
+            manners = {"connection": number, "pause_seconds": pause_seconds}
+            yield response | manners | {"body": body, "fetch_error": fetch_error}
+        for party in rested_at:
+            let_rest(party)
 
 
 def _arrival_numbers() -> Iterator[int]:

@@ -5,8 +5,10 @@ import secrets
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
-# What Spark leaves in the folder of an unpartitioned dataset, finished or not.
-_DATASET_FILES = "{part-*.parquet,_SUCCESS,_temporary,.*.crc}"
+# Where a dataset keeps changes that have been applied to it since it was written.
+CHANGES_FOLDER = "_changes"
+# What lies in the folder of an unpartitioned dataset, finished or not.
+_DATASET_FILES = f"{{part-*.parquet,_SUCCESS,_temporary,.*.crc,{CHANGES_FOLDER}}}"
 
 
 def hadoop_path(spark: SparkSession, path: str):
@@ -27,24 +29,50 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(folder)
 
 
-def has_partitions(spark: SparkSession, path: str, column: str) -> bool:
-    """Whether a dataset partitioned by `column` has been written to `path`."""
-    file_system, pattern = hadoop_path(spark, f"{path}/{column}=*")
-    return bool(file_system.globStatus(pattern))
+def has_match(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """Whether anything in `folder` matches a glob `pattern`."""
+    file_system, location = hadoop_path(spark, folder)
+    return bool(file_system.globStatus(location.suffix(f"/{pattern}")))
 
 
-def finish_interrupted_overwrite(spark: SparkSession, path: str, column: str) -> None:
-    """Restore a partition whose overwrite was killed between the delete and the rename.
+def file_sizes(spark: SparkSession, folder: str, pattern: str) -> list[int]:
+    """The bytes of each file in `folder` that matches a glob `pattern`."""
+    file_system, location = hadoop_path(spark, folder)
+    return [file.getLen() for file in file_system.globStatus(location.suffix(f"/{pattern}")) or []]
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at `path`."""
+    file_system, location = hadoop_path(spark, path)
+    return file_system.exists(location)
+
 
-    The complete new partition is then still in Spark's staging folder.
+def move(spark: SparkSession, path: str, vacant: str) -> None:
+    """Rename a folder to a path at which there is nothing."""
+    (file_system, source), (_, target) = hadoop_path(spark, path), hadoop_path(spark, vacant)
+    if file_system.exists(target) or not file_system.rename(source, target):
+        raise OSError(f"Could not move {path} to {vacant}")
+
+
+def stranded_partitions(spark: SparkSession, path: str, column: str) -> dict[str, str]:
+    """The partitions whose overwrite was killed between the delete and the rename, by their place.
+
+    The complete new partition is then still in Spark's staging folder; the newest counts.
     """
     file_system, dataset = hadoop_path(spark, path)
     markers = file_system.globStatus(dataset.suffix("/.spark-staging-*/_SUCCESS")) or []
-    for marker in sorted(markers, key=lambda status: -status.getModificationTime()):
-        for staged in file_system.globStatus(marker.getPath().getParent().suffix(f"/{column}=*")):
-            place = dataset.suffix(f"/{staged.getPath().getName()}")
-            if not file_system.exists(place) and not file_system.rename(staged.getPath(), place):
-                raise OSError(f"Could not move {staged.getPath()} to {place}")
+    staged = {
+        f"{path}/{folder.getPath().getName()}": folder.getPath().toString()
+        for marker in sorted(markers, key=lambda status: status.getModificationTime())
+        for folder in file_system.globStatus(marker.getPath().getParent().suffix(f"/{column}=*"))
+    }
+    return {place: folder for place, folder in staged.items() if not exists(spark, place)}
+
+
+def finish_interrupted_overwrite(spark: SparkSession, path: str, column: str) -> None:
+    """Move the `stranded_partitions` into their places."""
+    for place, folder in stranded_partitions(spark, path, column).items():
+        move(spark, folder, place)
 
 
 def observed(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, Observation]:
@@ -65,23 +93,54 @@ def appending(rows: DataFrame) -> DataFrameWriter:
 
 
 def write_dataset(rows: DataFrame, path: str) -> int:
-    """Replace the Snappy-compressed Parquet dataset at `path`; returns the number of rows."""
+    """Replace the Snappy-compressed Parquet dataset at `path`; returns the number of rows.
+
+    The rows are written to `<path>.standby`, and the two folders change places only once that has
+    succeeded. The dataset before stays in the standby folder, to fall back on, until the next
+    write.
+    """
     counted, written = observed(rows, count="count(*)")
     _replace(counted, path)
     return written.get["count"]
 
 
-def write_and_read(rows: DataFrame, path: str, spark: SparkSession | None = None) -> DataFrame:
-    """Replace the Parquet dataset at `path` and return it as read back, by `spark` if given."""
+def write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    """Replace a dataset as `write_dataset` does, and return it as read back."""
     _replace(rows, path)
-    return (spark or rows.sparkSession).read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def current_folder(spark: SparkSession, path: str) -> str:
+    """Where the dataset at `path` is, even if `write_dataset` is swapping it or died doing so."""
+    outgoing = f"{path.rstrip('/')}.outgoing"
+    return outgoing if not exists(spark, path) and exists(spark, outgoing) else path
+
+
+def overwrite(rows: DataFrame, path: str) -> None:
+    """Write a Parquet dataset in place of one that nobody reads."""
+    _require_dataset(rows.sparkSession, path)
+    rows.write.mode("overwrite").parquet(path, compression="snappy")
 
 
 def _replace(rows: DataFrame, path: str) -> None:
+    spark, path = rows.sparkSession, path.rstrip("/")
+    standby, outgoing = f"{path}.standby", f"{path}.outgoing"
+    if exists(spark, outgoing):
+        move(spark, outgoing, standby if exists(spark, path) else path)
+    _require_dataset(spark, path)
+    overwrite(rows, standby)
+    if exists(spark, path):
+        move(spark, path, outgoing)
+        move(spark, standby, path)
+        move(spark, outgoing, standby)
+    else:
+        move(spark, standby, path)
+
+
+def _require_dataset(spark: SparkSession, path: str) -> None:
     """Spark's overwrite empties whatever folder it is given, so allow it only over a dataset."""
-    file_system, folder = hadoop_path(rows.sparkSession, path)
+    file_system, folder = hadoop_path(spark, path)
     if file_system.exists(folder):
         own_files = file_system.globStatus(folder.suffix(f"/{_DATASET_FILES}")) or []
         if len(own_files) < len(file_system.listStatus(folder)):
             raise FileExistsError(f"{path} holds more than an earlier Parquet dataset")
-    rows.write.mode("overwrite").parquet(path, compression="snappy")

@@ -1,8 +1,11 @@
 """Upserts into a partitioned Parquet dataset, which has no MERGE of its own.
 
-An upsert first works out what the incoming rows would change. A partition that only gains rows is
-appended to. One in which a row is replaced is written anew, by dynamic partition overwrite. Either
-way Spark stages the files and moves them in after all tasks have succeeded, so a lost executor or a
+An upsert works out what the incoming rows would change, and appends just that. A new key is a plain
+row. A correction is a row with the key's next `revision`, in a file named `correction-*`, and
+readers drop the row that it supersedes. Once corrections have grown to a good share of a partition,
+dynamic partition overwrite folds them in, so rewriting costs a bounded multiple of what changed.
+
+Spark stages all files and moves them in after all tasks have succeeded, so a lost executor or a
 failed job damages nothing, and repeating the upsert completes it. Readers can see that last move
 half done, and a table takes one writer at a time.
 """
@@ -16,24 +19,45 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from ratemill.ingest.constraints import ConstraintError
-from ratemill.operators.merge import OUTCOMES, with_outcome
+from ratemill.operators.merge import OUTCOMES, outcome_of
 from ratemill.operators.ranking import top_per_group
-from ratemill.sources.files import appending, finish_interrupted_overwrite, has_partitions, observed
+from ratemill.operators.skew import is_small
+from ratemill.sources.files import (
+    appending,
+    file_sizes,
+    finish_interrupted_overwrite,
+    has_match,
+    observed,
+    stranded_partitions,
+)
 from ratemill.sources.scratch import Scratch
 
 log = logging.getLogger(__name__)
 
+_CORRECTION = "correction"
+# A partition is compacted when its corrections weigh this share of its other files, and some more.
+_COMPACTION_SHARE = 0.25
+_COMPACTION_MARGIN_BYTES = 4 << 20
+# What opening a file weighs, so that many tiny corrections are folded in too.
+_BYTES_PER_FILE = 64 << 10
+
+
+class InterruptedWriteError(OSError):
+    """A partition is missing because its writer was killed. The next load puts it back."""
+
 
 @dataclass(frozen=True)
 class Layout:
     """An integer partition column, the SQL that derives it, and key columns to sort files by.
 
-    A key must always give the same value, and the values must be few enough to list.
+    A key must always give the same value, and the values must be few enough to list. `scatters`
+    says that a batch of any size is likely to touch all partitions.
     """
 
     column: str
     expression: str
     order: Sequence[str]
+    scatters: bool = False
 
 
 def by_month(date_column: str, column: str, order: Sequence[str]) -> Layout:
@@ -44,9 +68,9 @@ def by_month(date_column: str, column: str, order: Sequence[str]) -> Layout:
 # A date prunes partitions. Within a month, file and page statistics prune by currency, then date.
 RATES_BY_MONTH = by_month("rate_date", "rate_month", ["currency_code", "rate_date", "feed_id"])
 
-# For tables with one row per series: neighbouring feeds share one of at most 256 partitions.
+# For tables with one row per series.
 SERIES_BY_FEED = Layout(
-    "feed_block", "int(pmod(shiftright(feed_id, 16), 256))", ["feed_id", "currency_code"]
+    "feed_block", "pmod(hash(feed_id), 8)", ["feed_id", "currency_code"], scatters=True
 )
 
 
@@ -55,25 +79,24 @@ class Merge:
     """What some incoming rows do to a table.
 
     `rows` are those rows with their `outcome`, readable while their scratch space is open.
-    `inserted_in` and `updated_in` are the partitions in which those outcomes occur.
+    `updated_in` are the partitions that get a correction.
     """
 
     rows: DataFrame
     inserted: int
-    inserted_in: Sequence[int]
-    updated: int = 0
-    updated_in: Sequence[int] = ()
-    unchanged: int = 0
+    updated: int
+    unchanged: int
+    updated_in: Sequence[int]
 
     @property
     def written(self) -> int:
-        """The number of incoming rows."""
+        """The number of incoming keys."""
         return self.inserted + self.updated + self.unchanged
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A Parquet dataset with at most one row per `key`.
+    """A Parquet dataset that reads as at most one row per `key`.
 
     `version` names columns of `schema` that tell which delivery a row came from.
     """
@@ -86,77 +109,141 @@ class KeyedTable:
     version: Sequence[str] = ()
 
     def read(self) -> DataFrame:
-        """All rows, with the partition column; none if nothing has been written yet."""
-        schema = StructType([*self.schema, StructField(self.layout.column, IntegerType())])
-        if self.is_empty():
-            return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(self.path)
+        """The current rows, with the partition column; none if nothing has been written yet.
+
+        Raises `InterruptedWriteError` rather than leave out a partition that awaits recovery.
+        """
+        rows = self._files()
+        if has_match(self.spark, self.path, f"{self.layout.column}=*/{_CORRECTION}-*"):
+            place = [self.layout.column, *self.key, "revision"]
+            corrections = self._files(f"{_CORRECTION}-*")
+            superseded = corrections.withColumn("revision", F.expr("revision - 1"))
+            rows = rows.join(superseded.select(*place), place, "left_anti")
+        return rows.select(*self.schema.names, self.layout.column)
+
+    def read_around(self, keys: DataFrame) -> DataFrame:
+        """The current rows of just those partitions into which `keys` fall."""
+        placed = keys.selectExpr(f"{self.layout.expression} AS {self.layout.column}")
+        return self._within(self.read(), self._partitions_of(placed))
 
     def is_empty(self) -> bool:
-        """Whether no row has been stored."""
-        return not has_partitions(self.spark, self.path, self.layout.column)
+        """Whether no row has been stored. Raises as `read` does."""
+        if stranded_partitions(self.spark, self.path, self.layout.column):
+            raise InterruptedWriteError(f"A write to {self.path} was killed; run the load again")
+        return not has_match(self.spark, self.path, f"{self.layout.column}=*")
 
     def recover(self) -> None:
-        """Repair what a killed writer left half done. Every write begins with this."""
+        """Repair what a killed writer left half done. Every load begins with this."""
         finish_interrupted_overwrite(self.spark, self.path, self.layout.column)
 
     def upsert(self, rows: DataFrame) -> int:
-        """Insert or replace `rows`, which have distinct keys; returns their number."""
+        """Insert or replace `rows`, trusted to have distinct keys; returns their number."""
         self.recover()
         if self.is_empty():
             return self._append(self._conformed(rows))
         with Scratch(self.spark) as scratch:
-            return self.apply(self.compare(rows, scratch)).written
+            return self.apply(self.compare(scratch.hold(rows), scratch)).written
 
     def compare(
         self,
         rows: DataFrame,
         scratch: Scratch,
         *,
+        order: Sequence[str] = (),
         newer_only: bool = False,
         broken_rule: Column | None = None,
     ) -> Merge:
         """The first half of an upsert: work out what `rows` would change, and change nothing.
 
-        With `newer_only`, a stored row gives way only to a greater version, so the order in which
-        batches are applied does not matter. If `broken_rule` names a rule for any row,
-        `ConstraintError` is raised.
+        Of several rows for one key the last in `order` counts. With `newer_only`, a stored row
+        gives way only to a greater version, so the order in which batches are applied does not
+        matter. `ConstraintError` is raised if a key repeats and there is no `order`, or if
+        `broken_rule` names a rule for a row that counts. The keys of `rows` are read more than
+        once.
         """
         self.recover()
-        incoming, count, touched = self._held(rows, scratch, broken_rule)
-        if self.is_empty() or not count:
-            return Merge(incoming.withColumn("outcome", F.lit("inserted")), count, touched)
-
-        values = [name for name in self.schema.names if name not in (*self.key, *self.version)]
-        version = self.version if newer_only else ()
-        stored = self._within(self.read(), touched)
+        place = [self.layout.column, *self.key]
+        held = [name for name in self.schema.names if name not in self.key]
+        whole = f"struct({', '.join(held)})"
+        incoming = self._conformed(rows, f"struct({', '.join(order) or 0}) AS turn")
+        stored = self._near(incoming).selectExpr(*place, f"{whole} AS old", "revision")
+
+        # One aggregation settles the repeated keys, the superseded rows and the comparison.
+        paired = (
+            incoming.selectExpr(*place, f"{whole} AS new", "turn")
+            .unionByName(stored, allowMissingColumns=True)
+            .groupBy(*place)
+            .agg(
+                F.expr("max_by(new, turn) AS new"),
+                F.expr("max_by(old, revision) AS old"),
+                F.expr("max(revision) + 1 AS revision"),
+                F.expr("count(turn) AS copies"),
+            )
+            .where("copies > 0")
+        )
+        judged = self.version if newer_only else [name for name in held if name not in self.version]
+        new, old = (F.struct(*(f"{side}.{name}" for name in judged)) for side in ("new", "old"))
+        outcome = outcome_of(new, F.when(F.isnotnull("old"), old), newer_only).alias("outcome")
+        repeated = F.lit(None) if order else F.expr("if(copies > 1, 'unique_key', NULL)")
         compared, tally = observed(
-            with_outcome(incoming, stored, self.key, values, version),
-            inserted_in=f"collect_set(if(outcome = 'inserted', {self.layout.column}, NULL))",
+            paired.select(*place, "new.*", "revision", "copies", outcome).withColumn(
+                "broken", F.coalesce(F.lit(broken_rule), repeated).cast("string")
+            ),
+            broken="max(broken)",
             updated_in=f"collect_set(if(outcome = 'updated', {self.layout.column}, NULL))",
             **{name: f"count_if(outcome = '{name}')" for name in OUTCOMES},
         )
-        return Merge(scratch.hold(compared), **tally.get)
+        compared, found = scratch.hold(compared.drop("copies", "broken")), tally.get
+        if broken := found.pop("broken"):
+            raise ConstraintError(f"Rows for {self.path} break the rule {broken}")
+        return Merge(compared, **found)
 
     def apply(self, merge: Merge) -> Merge:
         """The second half of an upsert: write what changes. A replay writes nothing."""
-        changes = merge.rows.where("outcome != 'unchanged'")
-        if merge.updated_in:
-            self._rewrite(merge.updated_in, changes)
-        if only_growing := set(merge.inserted_in) - set(merge.updated_in):
-            self._append(self._within(changes, only_growing).drop("outcome"))
-        log.info("Wrote %d rows to %s, %d of them new", merge.written, self.path, merge.inserted)
+        if merge.inserted:
+            self._append(merge.rows.where("outcome = 'inserted'").drop("outcome", "revision"))
+        if merge.updated:
+            self._append(merge.rows.where("outcome = 'updated'").drop("outcome"), _CORRECTION)
+            self.compact([part for part in merge.updated_in if self._is_cluttered(part)])
+        log.info("%s gained %d rows and %d corrections", self.path, merge.inserted, merge.updated)
         return merge
 
     def append_new(self, rows: DataFrame) -> int:
         """Append the `rows`, which have distinct keys, that are not stored; returns how many."""
         self.recover()
         with Scratch(self.spark) as scratch:
-            incoming, _, touched = self._held(rows, scratch)
-            new = incoming.join(self._within(self.read(), touched), [*self.key], "left_anti")
-            return self._append(new)
+            incoming = scratch.hold(self._conformed(rows))
+            return self._append(incoming.join(self._near(incoming), [*self.key], "left_anti"))
 
-    def _conformed(self, rows: DataFrame) -> DataFrame:
+    def compact(self, partitions: Collection[int] | None = None) -> None:
+        """Rewrite `partitions`, by default all that have corrections, with one row per key."""
+        self.recover()
+        if partitions is None:
+            partitions = self._partitions_of(self._files(f"{_CORRECTION}-*"))
+        if partitions:
+            # The shuffle into file order brings a key's revisions together, so this takes no join.
+            versions = self._in_ranges(self._within(self._files(), partitions))
+            current = top_per_group(versions, self._file_order, [F.desc("revision")], 1)
+            self._write(current.drop("revision", "place"), None)
+
+    def _files(self, named: str = "*") -> DataFrame:
+        """The rows of the files so `named`, superseded or not. A plain row has revision 0."""
+        numbers = (StructField(name, IntegerType()) for name in ("revision", self.layout.column))
+        schema = StructType([*self.schema, *numbers])
+        if self.is_empty():
+            return self.spark.createDataFrame([], schema).limit(0)
+        rows = self.spark.read.schema(schema).parquet(self.path, pathGlobFilter=named)
+        return rows.withColumn("revision", F.expr("coalesce(revision, 0)"))
+
+    def _near(self, incoming: DataFrame) -> DataFrame:
+        """The stored rows that `incoming` can meet, as far as that is known without a shuffle."""
+        stored = self._files()
+        if not (self.layout.scatters or self.is_empty()):
+            stored = self._within(stored, self._partitions_of(incoming))
+        keys = incoming.select(*self.key)
+        return stored.join(keys, [*self.key], "left_semi") if is_small(keys) else stored
+
+    def _conformed(self, rows: DataFrame, *more: str) -> DataFrame:
         """`rows` with the table's columns and types. Rows from elsewhere have a null version."""
         absent = set(self.version) - set(rows.columns)
         columns = (
@@ -164,36 +251,23 @@ class KeyedTable:
             f" AS {field.dataType.simpleString()}) AS {field.name}"
             for field in self.schema
         )
-        return rows.selectExpr(*columns, f"{self.layout.expression} AS {self.layout.column}")
-
-    def _held(
-        self, rows: DataFrame, scratch: Scratch, broken_rule: Column | None = None
-    ) -> tuple[DataFrame, int, list[int]]:
-        """Compute incoming rows once; returns them, their number and the partitions they touch."""
-        incoming, tally = observed(
-            self._conformed(rows).withColumn("_broken", F.lit(broken_rule).cast("string")),
-            count="count(*)",
-            partitions=f"collect_set({self.layout.column})",
-            broken="max(_broken)",
-        )
-        held, found = scratch.hold(incoming.drop("_broken")), tally.get
-        if found["broken"]:
-            raise ConstraintError(f"Rows for {self.path} break the rule {found['broken']}")
-        return held, found["count"], found["partitions"]
+        partition = F.expr(self.layout.expression)
+        return rows.selectExpr(*columns, *more).withColumn(self.layout.column, partition)
+
+    def _partitions_of(self, rows: DataFrame) -> list[int]:
+        return rows.agg(F.collect_set(self.layout.column)).first()[0]
 
     def _within(self, rows: DataFrame, partitions: Collection[int]) -> DataFrame:
         listed = ", ".join(str(partition) for partition in sorted(partitions))
         return rows.where(f"{self.layout.column} IN ({listed})" if listed else "false")
 
-    def _append(self, rows: DataFrame) -> int:
-        return self._write(self._in_ranges(rows), "append")
-
-    def _rewrite(self, partitions: Collection[int], changes: DataFrame) -> None:
-        """The shuffle into file order brings a new row next to the old one, so it takes no join."""
-        both = self._within(self.read().unionByName(changes, allowMissingColumns=True), partitions)
-        new_first = [F.asc_nulls_last("outcome")]
-        kept = top_per_group(self._in_ranges(both), self._file_order, new_first, 1)
-        self._write(kept.drop("outcome", "place"), "overwrite")
+    def _is_cluttered(self, partition: int) -> bool:
+        folder = f"{self.path}/{self.layout.column}={partition}"
+        corrections = file_sizes(self.spark, folder, f"{_CORRECTION}-*")
+        excess = sum(corrections) + len(corrections) * _BYTES_PER_FILE - _COMPACTION_MARGIN_BYTES
+        if excess <= 0:
+            return False
+        return excess > _COMPACTION_SHARE * sum(file_sizes(self.spark, folder, "part-*"))
 
     @property
     def _file_order(self) -> list[str]:
@@ -204,9 +278,15 @@ class KeyedTable:
         """Ranges spread a large partition over many tasks and keep a small one in one file."""
         return rows.repartitionByRange(*self._file_order)
 
-    def _write(self, rows: DataFrame, mode: str) -> int:
+    def _append(self, rows: DataFrame, name: str = "part") -> int:
+        return self._write(self._in_ranges(rows), name)
+
+    def _write(self, rows: DataFrame, append_as: str | None) -> int:
+        """Add `rows` in files named `append_as`, or else replace their partitions."""
         ordered, written = observed(rows.sortWithinPartitions(*self._file_order), count="count(*)")
-        replacing = ordered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer = appending(ordered) if mode == "append" else replacing
+        if append_as:
+            writer = appending(ordered).option("mapreduce.output.basename", append_as)
+        else:
+            writer = ordered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(self.layout.column).parquet(self.path)
         return written.get["count"]

@@ -9,7 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from ratemill.schemas import PAYLOADS, schema_of
 from ratemill.sources.files import appending
 
-LANDED = schema_of(*(n for n in PAYLOADS.names if n != "requested_date"), "url", "requested_date")
+LANDED = schema_of(
+    *(name for name in PAYLOADS.names if name != "requested_date"),
+    *("url", "host", "connection", "pause_seconds", "requested_date"),
+)
+# How much input a micro-batch takes at most, and so how much a failure can cost.
+BYTES_PER_BATCH = 8 << 30
 
 _FORMAT = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "lineSep": "\n"}
 _READING = {**_FORMAT, "mode": "FAILFAST", "maxStringLen": 2**31 - 1}
@@ -17,11 +22,11 @@ _READING = {**_FORMAT, "mode": "FAILFAST", "maxStringLen": 2**31 - 1}
 
 def land_payloads(payloads: DataFrame, folder: str) -> None:
     """Add payloads to the landing folder. A busy day is split over several tasks and files."""
-    land_date_ranges(payloads.repartitionByRange("requested_date", "batch_seq"), folder)
+    land_in_place(payloads.repartitionByRange("requested_date", "batch_seq"), folder)
 
 
-def land_date_ranges(payloads: DataFrame, folder: str) -> None:
-    """Land payloads that are already partitioned by ranges of dates, computing them only once."""
+def land_in_place(payloads: DataFrame, folder: str) -> None:
+    """Land payloads from the tasks that hold them, computing them only once."""
     columns = [name for name in LANDED.names if name in payloads.columns]
     writer = appending(payloads.select(*columns)).partitionBy("requested_date")
     writer.options(**_FORMAT).json(folder)
@@ -32,7 +37,9 @@ def read_landed(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(LANDED).options(**_READING).json(folder)
 
 
-def stream_landed(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
+def stream_landed(
+    spark: SparkSession, folder: str, batch_bytes: int = BYTES_PER_BATCH
+) -> DataFrame:
     """The landed payloads as a stream that takes up new files."""
     reader = spark.readStream.schema(LANDED).options(**_READING)
-    return reader.option("maxFilesPerTrigger", files_per_batch).json(folder)
+    return reader.option("maxBytesPerTrigger", batch_bytes).json(folder)

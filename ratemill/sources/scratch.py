@@ -96,7 +96,7 @@ def _run_folder(spark: SparkSession) -> str:
 
 
 def _shared_root(spark: SparkSession) -> str:
-    """In local mode, where all tasks share one machine, an unset folder defaults to a private one."""
+    """Only in local mode, where all tasks share one machine, may the folder be left unset."""
     root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root

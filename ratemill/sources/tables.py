@@ -41,5 +41,10 @@ def read_selections(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "selections", schemas.SELECTIONS)
 
 
+def read_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dated sums of money booked to accounts, to be valued at a feed's rates."""
+    return _read(spark, data_dir, "amounts", schemas.AMOUNTS)
+
+
 def _read(spark: SparkSession, data_dir: str, name: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")

@@ -1,9 +1,13 @@
 """The warehouse: a currency dimension and rate facts in one folder, open to SQL.
 
-    <root>/dim_currency/feed_block=<n>/     one row per series, overwritten in place
-    <root>/fact_rates/rate_month=<yyyyMM>/  one row per series and publication day
+    <root>/dim_currency/feed_block=<n>/     one current row per series
+    <root>/fact_rates/rate_month=<yyyyMM>/  one current row per series and publication day
     <root>/serving/                         the export
     <root>/logs/<name>/run_id=<id>/         what each run set aside or reported
+
+In the catalog, the tables `dim_currency_revisions` and `fact_rates_revisions` are those folders
+with their corrections. The views `dim_currency` and `fact_rates` show the current rows, and
+`v_rates_with_change` the serving rows. All of them outlast the session that made them.
 """
 
 import hashlib
@@ -15,10 +19,11 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratemill.analytics.serving import register_view, serving_rows, sorted_serving_rows
+from ratemill.analytics.serving import VIEW_NAME, serving_rows, serving_sql, sorted_serving_rows
 from ratemill.concurrency import together
 from ratemill.ingest.constraints import first_broken_rule
-from ratemill.operators.merge import last_per_key
+from ratemill.operators.merge import with_outcome
+from ratemill.operators.series import narrowed_to_series
 from ratemill.schemas import (
     ARRIVAL_ORDER,
     CURRENCIES,
@@ -28,8 +33,8 @@ from ratemill.schemas import (
     SERIES,
     schema_of,
 )
-from ratemill.sources.export import read_export, write_export
-from ratemill.sources.files import make_folder, qualified, write_and_read
+from ratemill.sources.export import Refresh, apply_changes, read_export, write_export
+from ratemill.sources.files import make_folder, overwrite, qualified
 from ratemill.sources.keyed_table import RATES_BY_MONTH, SERIES_BY_FEED, KeyedTable, Merge
 from ratemill.sources.scratch import Scratch
 
@@ -38,6 +43,8 @@ DEFAULT_NOMINAL = 1
 _COMMENTS = {
     "dim_currency": "The currencies of each feed, with the names and nominal loaded last",
     "fact_rates": "Published rates, one row per feed, currency and day of publication",
+    VIEW_NAME: "Every rate with the names of its currency and its change since the one before",
+    "revision": "How often the key had been corrected when the row was written; null if never",
     "feed_id": "The publisher",
     "currency_code": "Alphabetic code of up to three characters; case matters",
     "iso_numeric": "Numeric code; leading zeros matter",
@@ -69,12 +76,13 @@ def compare_rates(
 ) -> Merge:
     """What `rates` would do to one of the two tables; of each key the last in `order` counts.
 
-    Raises `ConstraintError` if a row that would be written breaks a rule.
+    Raises `ConstraintError` if a row that would be written breaks a rule, or if a key repeats
+    although `order` is empty.
     """
-    needed = [name for name in rates.columns if name in (*table.schema.names, *order)]
-    winners = last_per_key(rates.select(*needed), table.key, order)
     broken_rule = first_broken_rule([name for name in table.schema.names if name in RATE_COLUMNS])
-    return table.compare(winners, scratch, newer_only=newer_only, broken_rule=broken_rule)
+    return table.compare(
+        rates, scratch, order=order, newer_only=newer_only, broken_rule=broken_rule
+    )
 
 
 def new_run_id() -> str:
@@ -113,36 +121,49 @@ class Warehouse:
         )
         self._tables = {"dim_currency": self.currencies, "fact_rates": self.facts}
 
+    def recover(self) -> None:
+        """Repair what a killed writer left half done. A load does this before it reads anything."""
+        for table in self._tables.values():
+            table.recover()
+
     def bootstrap(self) -> None:
-        """Create both tables if absent and replace the serving view. Safe on every run."""
+        """Get ready for a load: `recover`, then `register`. Safe on every run."""
+        self.recover()
+        self.register()
+
+    def register(self) -> None:
+        """Create both tables in the catalog if absent, and create or replace the views."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` {self._at(self.root)}")
         for name, table in self._tables.items():
             make_folder(self.spark, table.path)
             self.spark.sql(self._create_table(name, table))
+            self._create_view(name, self._current_rows(name, table))
+        star = self.table_name("fact_rates"), self.table_name("dim_currency")
+        self._create_view(VIEW_NAME, serving_sql(*star))
         self.refresh_catalog()
 
     def refresh_catalog(self) -> None:
         """Let SQL see the partitions and files that have been written since it last looked."""
-        if not self.spark.catalog.databaseExists(self.database):
-            return
-        for name in self._tables:
-            self.spark.catalog.recoverPartitions(self.table_name(name))
-        facts, currencies = (self.table_name(name) for name in ("fact_rates", "dim_currency"))
-        register_view(self.spark.table(facts), self.spark.table(currencies))
+        if self.spark.catalog.databaseExists(self.database):
+            for name in self._tables:
+                self.spark.catalog.recoverPartitions(self.table_name(f"{name}_revisions"))
 
     def table_name(self, name: str) -> str:
-        """The name by which SQL knows 'dim_currency' or 'fact_rates'."""
+        """The qualified name of one of this warehouse's tables or views."""
         return f"`{self.database}`.{name}"
 
-    def import_currencies(self, currencies: DataFrame) -> int:
-        """Upsert finished dimension rows as they are; without a `nominal` they get the default."""
+    def import_currencies(self, currencies: DataFrame, *, trusted: bool = False) -> int:
+        """Upsert dimension rows as `import_facts` does; without a `nominal` they get 1."""
         if "nominal" not in currencies.columns:
             currencies = currencies.withColumn("nominal", F.lit(DEFAULT_NOMINAL))
-        return self.currencies.upsert(currencies)
+        return self._import(self.currencies, currencies, trusted)
+
+    def import_facts(self, facts: DataFrame, *, trusted: bool = False) -> int:
+        """Upsert finished fact rows, unless one breaks a constraint or repeats a key.
 
-    def import_facts(self, facts: DataFrame) -> int:
-        """Upsert finished fact rows as they are."""
-        return self.facts.upsert(facts)
+        `trusted` rows are not checked. That is for moving a warehouse's own table as it stands.
+        """
+        return self._import(self.facts, facts, trusted)
 
     def store(
         self, rates: DataFrame, order: Sequence[str], scratch: Scratch, *, newer_only: bool = False
@@ -160,6 +181,12 @@ class Warehouse:
         )
         return Stored(self.currencies.apply(currencies), self.facts.apply(facts))
 
+    def compact(self) -> None:
+        """Fold all corrections in, which leaves both folders as plain Parquet tables."""
+        for table in self._tables.values():
+            table.compact()
+        self.refresh_catalog()
+
     def star(self) -> tuple[DataFrame, DataFrame]:
         """The facts and the dimension as they are now, in the form that the analytics take."""
         facts, currencies = self.facts.read(), self.currencies.read()
@@ -190,6 +217,17 @@ class Warehouse:
         """
         return write_export(sorted_serving_rows(*self.star()), self.export_path)
 
+    def refresh_export(self, loaded: DataFrame) -> Refresh:
+        """Bring the export up to date for the series of `loaded`, writing only the rows that differ.
+
+        The tables are compared with the export itself, so it does not matter how far an earlier
+        attempt had come.
+        """
+        facts, currencies = self.star()
+        current, exported = narrowed_to_series(loaded, facts, self.read_export())
+        changes = with_outcome(serving_rows(current, currencies), exported, FACT_KEY)
+        return apply_changes(changes, self.export_path)
+
     def publish(self) -> int:
         """Show what has been stored to SQL and in the export; returns the rows exported."""
         return together(self.spark, self.export, self.refresh_catalog)[0]
@@ -200,12 +238,35 @@ class Warehouse:
 
     def write_log(self, name: str, run_id: str, rows: DataFrame) -> DataFrame:
         """Keep `rows` as one run's part of the log `name`; returns them as read back."""
-        return write_and_read(rows, f"{self.root}/logs/{name}/run_id={run_id}", self.spark)
+        path = f"{self.root}/logs/{name}/run_id={run_id}"
+        overwrite(rows, path)
+        return self.spark.read.schema(rows.schema).parquet(path)
 
     def read_log(self, name: str) -> DataFrame:
         """The log `name` of all runs, with their `run_id`."""
         return self.spark.read.parquet(f"{self.root}/logs/{name}")
 
+    def _import(self, table: KeyedTable, rows: DataFrame, trusted: bool) -> int:
+        if trusted:
+            return table.upsert(rows)
+        with Scratch(self.spark) as scratch:
+            return table.apply(compare_rates(table, rows, (), scratch)).written
+
+    def _create_view(self, name: str, query: str) -> None:
+        view = self.table_name(name)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} COMMENT '{_COMMENTS[name]}' AS {query}")
+
+    def _current_rows(self, name: str, table: KeyedTable) -> str:
+        place = table.layout.column, *table.key
+        revisions = self.table_name(f"{name}_revisions")
+        return f"""
+            SELECT {", ".join((*table.schema.names, table.layout.column))}
+            FROM {revisions} stored
+            LEFT ANTI JOIN {revisions} later
+              ON {" AND ".join(f"later.{column} = stored.{column}" for column in place)}
+             AND later.revision = coalesce(stored.revision, 0) + 1
+        """
+
     def _create_table(self, name: str, table: KeyedTable) -> str:
         columns = ", ".join(
             f"{field.name} {field.dataType.simpleString()}"
@@ -214,7 +275,8 @@ class Warehouse:
             for field in table.schema
         )
         return f"""
-            CREATE TABLE IF NOT EXISTS {self.table_name(name)} ({columns})
+            CREATE TABLE IF NOT EXISTS {self.table_name(f"{name}_revisions")}
+            ({columns}, revision INT COMMENT '{_COMMENTS["revision"]}')
             USING parquet
             PARTITIONED BY ({table.layout.column} INT)
             COMMENT '{_COMMENTS[name]}'

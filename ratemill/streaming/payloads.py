@@ -18,14 +18,9 @@ from ratemill.sources.warehouse import Warehouse, short_hash
 from ratemill.streaming.runner import drain
 
 _HEALTH_KEY = ["feed_id", "fetch_date"]
+_COUNTERS = ["requests", "fetch_errors", "bad_bodies", "empty_bodies", "body_bytes"]
 _HEALTH = schema_of(
-    "feed_id",
-    fetch_date=DateType(),
-    requests=LongType(),
-    fetch_errors=LongType(),
-    bad_bodies=LongType(),
-    empty_bodies=LongType(),
-    body_bytes=LongType(),
+    "feed_id", fetch_date=DateType(), **dict.fromkeys([*_COUNTERS, "last_batch"], LongType())
 )
 
 
@@ -63,13 +58,29 @@ def pass_distinct_rates(payloads: DataFrame, folder: str) -> DataFrame:
 def monitor_feed_health(payloads: DataFrame, folder: str) -> DataFrame:
     """Keep the requests, failures, empty answers and bytes of each feed and day of fetching.
 
-    The running totals are stream state. Each batch upserts the totals that it changed, rather than
-    adding to the table, so a payload counts once even if its batch is replayed.
+    The table is the only state. Each row names the last batch that was added to it, so a payload
+    counts once even if its batch is replayed, and a day costs nothing once no payload comes for it.
     """
     layout = by_month("fetch_date", "fetch_month", ["fetch_date", "feed_id"])
     table = KeyedTable(payloads.sparkSession, f"{folder}/counters", _HEALTH, _HEALTH_KEY, layout)
+
+    def add(batch: DataFrame, scratch: Scratch, batch_id: int) -> None:
+        counts = scratch.hold(_health_counts(batch))
+        stored = table.read_around(counts).select(*_HEALTH_KEY, F.struct("*").alias("stored"))
+        due = counts.join(stored, _HEALTH_KEY, "left").where(
+            F.coalesce("stored.last_batch", F.lit(-1)) < batch_id
+        )
+        sums = {name: F.expr(f"{name} + coalesce(stored.{name}, 0)") for name in _COUNTERS}
+        table.upsert(due.withColumns({**sums, "last_batch": F.lit(batch_id)}).drop("stored"))
+
+    table.recover()
+    drain(payloads, f"{folder}/progress", add)
+    return table.read().select(*_HEALTH_KEY, *_COUNTERS)
+
+
+def _health_counts(payloads: DataFrame) -> DataFrame:
     fetched = F.isnull("fetch_error")
-    totals = (
+    return (
         payloads.withColumn("elements", F.when(fetched, array_length(F.col("body"))))
         .groupBy("feed_id", F.col("fetched_at").cast("date").alias("fetch_date"))
         .agg(
@@ -80,9 +91,3 @@ def monitor_feed_health(payloads: DataFrame, folder: str) -> DataFrame:
             F.sum(F.coalesce(F.octet_length("body"), F.lit(0))).alias("body_bytes"),
         )
     )
-
-    def save(changed: DataFrame, scratch: Scratch, _: int) -> None:
-        table.upsert(scratch.hold(changed))
-
-    drain(totals, f"{folder}/progress", save, output_mode="update")
-    return table.read().select(*_HEALTH.names)

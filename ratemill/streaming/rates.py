@@ -5,16 +5,18 @@ Each handles what has arrived since its last run and stops. It keeps its result
 their `load_seq` and `pos`, so neither the order of arrival nor the batch boundaries matter.
 """
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DateType, StringType
+from pyspark.sql.types import ArrayType, DateType, IntegerType, StringType
 
 from ratemill.functions.display import direction_color
 from ratemill.functions.money import percent_change
 from ratemill.ingest.constraints import loadable_rates
-from ratemill.operators.as_of import with_previous_fact
+from ratemill.operators.as_of import neighbourhood, quoted_months, with_fact_as_of
 from ratemill.operators.merge import last_per_key
-from ratemill.operators.series import history_of, narrowed_to_series, newest_rows, with_change
+from ratemill.operators.series import by_date, history_of, newest_rows, with_change
 from ratemill.schemas import FACT_KEY, PERCENT, SERIES, STAGING_ORDER, UNIT_PRICE, schema_of
 from ratemill.sources.keyed_table import RATES_BY_MONTH, SERIES_BY_FEED, KeyedTable, by_month
 from ratemill.sources.scratch import Scratch
@@ -22,6 +24,7 @@ from ratemill.streaming.runner import drain
 
 _QUOTE = ["rate_date", "rate_per_unit", *STAGING_ORDER]
 _CHANGES = schema_of(*SERIES, *_QUOTE, "prev_rate_per_unit", "pct_change")
+_MONTHS = schema_of(*SERIES, months=ArrayType(IntegerType()))
 _CARDS = schema_of(
     *FACT_KEY,
     "rate_per_unit",
@@ -42,21 +45,30 @@ _ALERTS = schema_of(
 def keep_daily_changes(staged: DataFrame, folder: str) -> DataFrame:
     """Keep every rate with its change, repairing the row after a late or corrected rate.
 
-    A rate's neighbours may lie in any month, so a batch reads the history of its series. It writes
-    only its own rates and the rows whose previous rate they have altered.
+    A rate's neighbours may lie in any month, so a small table lists the months of each series. A
+    batch reads only its own months and its neighbours', and writes only its rates and the rows
+    after them.
     """
     spark = staged.sparkSession
     table = KeyedTable(spark, f"{folder}/changes", _CHANGES, FACT_KEY, RATES_BY_MONTH)
+    months = KeyedTable(spark, f"{folder}/months", _MONTHS, SERIES, SERIES_BY_FEED)
 
     def repair(batch: DataFrame, scratch: Scratch, _: int) -> None:
         arrived = scratch.hold(_last_quotes(batch)).withColumn("arrived", F.lit(True))
-        stored = narrowed_to_series(table.read(), arrived).select(
-            *SERIES, *_QUOTE, F.col("prev_rate_per_unit").alias("stored_previous")
-        )
-        outdated = F.col("arrived") | ~F.equal_null("prev_rate_per_unit", "stored_previous")
-        table.upsert(with_change(_merged(arrived, stored)).where(outdated))
+        arriving = scratch.hold(quoted_months(arrived))
+        # The list goes first: after a stop in between it names a month too many, which is harmless.
+        listed = arriving.join(months.read().selectExpr(*SERIES, "months AS known"), SERIES, "left")
+        both = F.expr("sort_array(array_union(months, coalesce(known, months)))")
+        months.upsert(listed.withColumn("months", both))
+
+        stored = neighbourhood(table.read(), months.read(), arriving, look_ahead=True)
+        # A replayed rate may be stored already while the row after it has not been repaired yet.
+        dates = _merged(arrived, stored.select(*SERIES, *_QUOTE), F.max("arrived").alias("arrived"))
+        outdated = F.coalesce("arrived", F.lag("arrived").over(by_date()))
+        table.upsert(with_change(dates).withColumn("outdated", outdated).where("outdated"))
 
     table.recover()
+    months.recover()
     drain(staged, f"{folder}/progress", repair)
     return table.read().select(*FACT_KEY, "rate_per_unit", "prev_rate_per_unit", "pct_change")
 
@@ -94,17 +106,27 @@ def keep_latest_rates(staged: DataFrame, folder: str) -> DataFrame:
 def raise_move_alerts(
     staged: DataFrame, facts: DataFrame, folder: str, min_move_pct: float = 5
 ) -> DataFrame:
-    """Append an alert for each rate at least `min_move_pct` from the last fact before its date."""
+    """Append an alert for each rate at least `min_move_pct` from the last fact before its date.
+
+    A run lists the months of each series once, and a batch reads only the months of its baselines.
+    """
     layout = by_month("rate_date", "rate_month", STAGING_ORDER)
     table = KeyedTable(staged.sparkSession, f"{folder}/alerts", _ALERTS, STAGING_ORDER, layout)
-    move = percent_change(F.col("rate_per_unit"), F.col("baseline_rate"))
+    baseline = {
+        "baseline_date": F.col("fact.rate_date"),
+        "baseline_rate": F.col("fact.rate_per_unit"),
+        "move_pct": percent_change(F.col("rate_per_unit"), F.col("fact.rate_per_unit")),
+    }
+    with Scratch(staged.sparkSession) as whole_run:
+        months = cache(lambda: whole_run.hold(quoted_months(facts)))
 
-    def alert(batch: DataFrame, scratch: Scratch, _: int) -> None:
-        quotes = scratch.hold(_quotes(batch).distinct())
-        moves = with_previous_fact(quotes, facts).withColumn("move_pct", move)
-        table.append_new(moves.where(F.abs("move_pct") >= min_move_pct))
+        def alert(batch: DataFrame, scratch: Scratch, _: int) -> None:
+            quotes = scratch.hold(_quotes(batch).distinct())
+            nearby = neighbourhood(facts, months(), quoted_months(quotes), look_ahead=False)
+            moves = with_fact_as_of(quotes, nearby, same_day=False).withColumns(baseline)
+            table.append_new(moves.where(F.abs("move_pct") >= min_move_pct))
 
-    drain(staged, f"{folder}/progress", alert)
+        drain(staged, f"{folder}/progress", alert)
     return table.read().select(*_ALERTS.names)
 
 
@@ -116,7 +138,8 @@ def _last_quotes(batch: DataFrame) -> DataFrame:
     return last_per_key(_quotes(batch), FACT_KEY, STAGING_ORDER)
 
 
-def _merged(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+def _merged(arrived: DataFrame, stored: DataFrame, *more: Column) -> DataFrame:
     """The quote that counts on each date, old or new, partitioned for a window over its series."""
-    both = arrived.unionByName(stored, allowMissingColumns=True)
-    return last_per_key(both.repartition(*SERIES), FACT_KEY, STAGING_ORDER)
+    both = arrived.unionByName(stored, allowMissingColumns=True).repartition(*SERIES)
+    last = F.max(F.struct(*STAGING_ORDER, "rate_per_unit")).alias("last")
+    return both.groupBy(*FACT_KEY).agg(last, *more).select("*", "last.*").drop("last")

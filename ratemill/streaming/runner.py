@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ratemill.operators.skew import use_all_cores
 from ratemill.sources.files import appending
+from ratemill.sources.landing import BYTES_PER_BATCH
 from ratemill.sources.scratch import Scratch
 
 Result = TypeVar("Result")
@@ -21,9 +22,7 @@ Result = TypeVar("Result")
 BatchHandler = Callable[[DataFrame, Scratch, int], object]
 
 
-def drain(
-    stream: DataFrame, checkpoint: str, handle: BatchHandler, output_mode: str = "append"
-) -> None:
+def drain(stream: DataFrame, checkpoint: str, handle: BatchHandler) -> None:
     """Handle all input that `checkpoint` has not seen, then stop. The next call resumes there."""
     spark = stream.sparkSession
 
@@ -33,7 +32,6 @@ def drain(
 
     (
         stream.writeStream.foreachBatch(handle_batch)
-        .outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -47,15 +45,18 @@ def replay(
     inbox: str,
     job: Callable[[DataFrame], Result],
     instalments: int = 2,
+    batch_bytes: int = BYTES_PER_BATCH,
 ) -> Result:
     """Bring a streaming `job` up to date with an archive; returns the result of its last run.
 
     The whole archive is delivered to the folder `inbox` in instalments, in the order of the column
-    `arrival`. The job runs after each, taking up the new files, as it would on a schedule.
+    `arrival`. The job runs after each, as it would on a schedule, and takes up the new files in
+    micro-batches of at most `batch_bytes`, or of one larger file.
     """
     shares = [part / instalments for part in range(1, instalments)]
     cuts = archive.approxQuantile(arrival, shares, 0.01) if shares else []
     reader = archive.sparkSession.readStream.schema(archive.schema)
+    reader = reader.option("maxBytesPerTrigger", batch_bytes)
     for after, up_to in pairwise([float("-inf"), *cuts, float("inf")]):
         due = (F.col(arrival) > after) & (F.col(arrival) <= up_to)
         appending(use_all_cores(archive.where(due))).parquet(inbox)

@@ -5,7 +5,17 @@ from decimal import Decimal
 from itertools import count
 from pathlib import Path
 
-from tests.builders import currency, day, fact, payload, record, series, staged, write_tables
+from tests.builders import (
+    amount,
+    currency,
+    day,
+    fact,
+    payload,
+    record,
+    series,
+    staged,
+    write_tables,
+)
 
 DAYS = 70
 # Codes that differ only in case, padding or script, and that sort differently in UTF-8 and UTF-16.
@@ -51,6 +61,7 @@ def write_awkward_data(folder: Path, seed: int = 1) -> str:
         payloads=_payloads(chance),
         staged_rates=_staged(chance),
         selections=_selections(chance),
+        amounts=_amounts(chance),
     )
 
 
@@ -74,9 +85,11 @@ def _facts(chance: random.Random) -> list[dict]:
 def _feeds() -> list[dict]:
     return [
         {"feed_id": 1, "home_currency": "AAA", "backfill_start": day(20), "url_template": "{date}"},
-        {"feed_id": 2, "home_currency": "AAA", "backfill_years": 0},
-        {"feed_id": 3, "backfill_start": day(9), "backfill_end": day(8)},
+        {"feed_id": 2, "home_currency": "AAA", "backfill_years": 0, "url_template": "x://Ä.b?q"},
+        {"feed_id": 3, "home_currency": "ONE", "backfill_start": day(9), "backfill_end": day(8)},
         {"feed_id": 4, "backfill_start": day(60), "url_template": "a/{date}/b/{date}"},
+        {"feed_id": 5, "backfill_start": day(30), "url_template": "https://Ä.B/{date}"},
+        {"feed_id": 6, "backfill_start": day(66), "url_template": "file:///{date}://c"},
         {"feed_id": -(2**40), "home_currency": "AAA", "backfill_years": -1},
     ]
 
@@ -128,3 +141,15 @@ def _selections(chance: random.Random) -> list[dict]:
         for feed_id in (1, 1, 1, 2, 2, 3, 9)
         for codes in lists
     ]
+
+
+def _amounts(chance: random.Random) -> list[dict]:
+    codes = [*CODES[:6], "CNY", "CNY", "PEG", "AAA", "ONE", "nil", None]
+    values = [None, 0, "0.0001", "-0.0003", "1234.5678", -250, "99999999999999.9999"]
+    return [
+        amount(number, chance.randint(-40, DAYS + 40), source, chance.choice(values), target)
+        | {"feed_id": chance.choice([1, 1, 1, 2, 3, 9]), "account_id": chance.randint(1, 12)}
+        | ({"amount_date": None} if chance.random() < 0.03 else {})
+        for number in range(-5, 600)
+        for source, target in [chance.choices(codes, k=2)]
+    ]

@@ -22,6 +22,7 @@ TABLE_SCHEMAS = {
     "dim_currency": schemas.CURRENCIES,
     "fact_rates": schemas.FACTS,
     "selections": schemas.SELECTIONS,
+    "amounts": schemas.AMOUNTS,
 }
 
 
@@ -121,3 +122,15 @@ def payloads_of(spark: SparkSession, *rows: dict) -> DataFrame:
 
 def staged_of(spark: SparkSession, *rows: dict) -> DataFrame:
     return frame(spark, schemas.STAGED_RATES, list(rows))
+
+
+def amount(amount_id: int, when: int, code: str, value, target: str = "AAA", **changes) -> dict:
+    return {
+        "amount_id": amount_id,
+        "feed_id": 1,
+        "account_id": 1,
+        "amount_date": day(when),
+        "currency_code": code,
+        "amount": decimals(value)[0],
+        "target_code": target,
+    } | changes

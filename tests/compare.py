@@ -7,13 +7,13 @@ import pyarrow as pa
 from numpy.testing import assert_allclose
 from pyspark.sql import DataFrame
 
-TABLES = ("feeds", "payloads", "staged_rates", "dim_currency", "fact_rates", "selections")
+from tests.builders import TABLE_SCHEMAS
 
 
-def run_sql(sql: str, data_dir: str) -> pa.Table:
+def run_sql(sql: str, data_dir: str, tables=TABLE_SCHEMAS) -> pa.Table:
     """The result of DuckDB SQL over the tables in `data_dir`."""
     with duckdb.connect() as connection:
-        for name in TABLES:
+        for name in tables:
             path = Path(data_dir, f"{name}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             connection.read_parquet(str(files)).create_view(name)

@@ -2,11 +2,13 @@
 
 import json
 import shlex
+from contextlib import nullcontext
 
 import pytest
 
 from ratemill import cli
 from ratemill.sources.database import embedded_database
+from ratemill.sources.export import read_export
 from tests.builders import day, record, staged, write_tables
 from tests.compare import column, rows
 
@@ -20,16 +22,19 @@ def run(spark, tmp_path):
         (tmp_path / f"{day(when)}.json").write_text(json.dumps([record(when=when, rate=2**when)]))
     write_tables(
         tmp_path,
-        feeds=[{"feed_id": 1, "url_template": tmp_path.as_uri() + "/{date}.json"}],
+        feeds=[{"feed_id": 1, "url_template": "https://rates.invalid/{date}.json"}],
         selections=[{"selection_id": 1, "feed_id": 1}],
         staged_rates=[staged(1, 0, "EUR", 0, 9)],
     )
 
+    def from_files(request):
+        return (tmp_path / request["url"].rpartition("/")[2]).read_text(), None
+
     def run_line(line: str) -> int:
-        return cli.main([word.replace("@", str(tmp_path)) for word in shlex.split(line)], spark)
+        words = [word.replace("@", str(tmp_path)) for word in shlex.split(line)]
+        return cli.main(words, spark, connect=lambda host: nullcontext(from_files))
 
-    yield run_line
-    spark.catalog.setCurrentDatabase("default")
+    return run_line
 
 
 def test_backfill_then_daily_then_sql(spark, run, tmp_path):
@@ -43,6 +48,17 @@ def test_backfill_then_daily_then_sql(spark, run, tmp_path):
     assert rows(spark.read.parquet(f"{tmp_path}/answer")) == [(300, 4)]
 
 
+def test_undated_daily_run_succeeds_on_a_closed_day(spark, run, tmp_path):
+    (tmp_path / f"{day(5)}.json").write_text("[]")
+    (tmp_path / ".json").write_text(json.dumps([record(when=4, rate=16)]))
+    assert run(f"daily --warehouse @/w {FEEDS} --today {day(5)}") == 1
+    assert run(f"daily --warehouse @/w {FEEDS} --today {day(5)} --undated") == 0
+    assert rows(spark.read.parquet(f"{tmp_path}/w/serving"), "rate_date", "rate") == [(day(4), 16)]
+    assert run("store --staged @/staged_rates.parquet --warehouse @/w --refresh-export") == 0
+    assert run("compact --warehouse @/w") == 0
+    assert column(read_export(spark, f"{tmp_path}/w/serving"), "rate") == [9, 16]
+
+
 def test_snapshot_to_dashboard_and_database(spark, run, tmp_path, monkeypatch):
     database = embedded_database(spark)
     monkeypatch.setenv(cli.JDBC_URL_VARIABLE, database.url)

@@ -1,6 +1,7 @@
 """The daily load, the backfill, the snapshot and the fetching that feeds them."""
 
 import json
+from contextlib import nullcontext
 from datetime import date, timedelta
 from itertools import pairwise
 from pathlib import Path
@@ -9,12 +10,13 @@ import pytest
 
 from ratemill import schemas
 from ratemill.ingest import calendar
+from ratemill.ingest.constraints import ConstraintError
 from ratemill.plans import backfill, daily, snapshot
 from ratemill.sources import fetch
 from ratemill.sources.export import read_export
 from ratemill.sources.keyed_table import KeyedTable
 from ratemill.sources.landing import land_payloads, read_landed
-from tests.builders import day, frame, payload, payloads_of, record, series, star_of
+from tests.builders import currency, day, fact, frame, payload, payloads_of, record, series, star_of
 from tests.compare import column, rows
 
 
@@ -119,6 +121,37 @@ def test_restarted_backfill_asks_only_for_what_is_missing(spark, warehouse):
     assert column(warehouse.read_export(), "rate") == [1, 2, 3, 4, 5]
 
 
+def test_backfill_after_a_killed_write_asks_for_no_stored_day(spark, warehouse):
+    stock(warehouse, series("USD", [1, 2]))
+    staging = Path(warehouse.facts.path, ".spark-staging-killed")
+    staging.mkdir()
+    (staging / "_SUCCESS").touch()
+    Path(warehouse.facts.path, "rate_month=202401").rename(staging / "rate_month=202401")
+
+    source = fetch.archive_source(payloads_of(spark, payload(1, 0, [record(rate=99)])))
+    run = backfill.run_backfill(window_of(spark, 0, 1), source, warehouse)
+    assert (run.totals["days_present"], run.totals["days_loaded"]) == (2, 0)
+    assert column(warehouse.facts.read(), "rate") == [1, 2]
+
+
+@pytest.mark.parametrize(
+    ("currencies", "facts", "rule"),
+    [
+        ([currency("TOOLONG")], series("TOOLONG", [1]), "code_length"),
+        ([currency(nominal=0)], series("USD", [1]), "nominal_positive"),
+        ([currency()], series("USD", [1]) + series("USD", [2]), "unique_key"),
+        ([currency(), currency()], series("USD", [1]), "unique_key"),
+        ([currency()], [fact("USD", 0, 1, rate_date=None)], "not_null"),
+    ],
+)
+def test_faulty_snapshot_is_refused_unwritten(spark, warehouse, tmp_path, currencies, facts, rule):
+    frame(spark, schemas.CURRENCIES, currencies).write.parquet(f"{tmp_path}/dim_currency")
+    frame(spark, schemas.FACTS, facts).write.parquet(f"{tmp_path}/fact_rates")
+    with pytest.raises(ConstraintError, match=rule):
+        snapshot.restore_snapshot(str(tmp_path), warehouse)
+    assert not Path(warehouse.root).exists()
+
+
 @pytest.mark.parametrize("parts", [1, 3, 9])
 def test_instalments_cover_every_day_once_and_in_order(spark, parts):
     cut = (backfill.window_part(window_of(spark, 0, 6), number, parts) for number in range(parts))
@@ -195,14 +228,18 @@ def test_each_request_is_made_once_by_the_callers_fetcher(spark, tmp_path):
 def test_collector_paces_itself_records_failures_and_numbers_retries_later(spark, tmp_path):
     for when in (0, 2):
         (tmp_path / f"{day(when)}.json").write_text(json.dumps([record(when=when)]))
-    feeds = feeds_of(spark, {"url_template": tmp_path.as_uri() + "/{date}.json"}, {})
+    feeds = feeds_of(spark, {"url_template": "https://rates.invalid/{date}.json"}, {})
     requests = calendar.calendar_days(calendar.backfill_windows(feeds, day(2), start=day(0)))
-    collector = fetch.Collector(f"{tmp_path}/landing", parallel_requests=1, pause_seconds=0.05)
+
+    def connect(host):
+        return nullcontext(lambda request: ((tmp_path / request["url"][-15:]).read_text(), None))
+
+    collector = fetch.Collector(f"{tmp_path}/landing", pause_seconds=0.05, connect=connect)
 
     answers = collector.source(feeds)(requests).collect()
     answered = [(row.feed_id, row.requested_date) for row in answers if row.fetch_error is None]
     assert len(answers) == 6 and sorted(answered) == [(1, day(0)), (1, day(2))]
-    times = [row.fetched_at for row in sorted(answers, key=lambda row: row.batch_seq)]
+    times = [row.fetched_at for row in sorted(answers, key=lambda row: row.batch_seq) if row.host]
     assert all(later - earlier >= timedelta(seconds=0.05) for earlier, later in pairwise(times))
 
     (tmp_path / f"{day(1)}.json").write_text("[]")

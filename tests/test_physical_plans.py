@@ -7,8 +7,10 @@ import pytest
 from ratemill.analytics import queries as analytics
 from ratemill.analytics.serving import sorted_serving_rows
 from ratemill.catalogue import named_queries
+from ratemill.ingest.parsing import newest_payloads
+from ratemill.operators.series import with_feed_latest
 from ratemill.schemas import FACT_KEY
-from ratemill.sources.tables import read_star
+from ratemill.sources.tables import read_payloads, read_star
 from tests.compare import plan_of
 
 QUERIES = named_queries()
@@ -52,3 +54,24 @@ def test_top_movers_prunes_rows_and_columns_before_each_shuffle(spark, awkward_d
     plan = plan_of(analytics.top_movers(spark, awkward_data))
     assert "row_number(), 2, Partial" in plan and "row_number(), 5, Partial" in plan
     assert "diff" not in plan and "name_ru" not in plan
+
+
+def test_comparison_chart_needs_no_window_and_drops_unpicked_series_first(spark, awkward_data):
+    chart = analytics.selection_indexed(spark, awkward_data)
+    assert "Window" not in steps_of(chart) and "LeftSemi" in plan_of(chart)
+
+
+def test_newest_payloads_are_chosen_without_their_bodies(spark, awkward_data):
+    newest = newest_payloads(read_payloads(spark, awkward_data))
+    aggregates = [step for step in plan_of(newest).split("\n\n") if "Functions [" in step]
+    assert aggregates and not any("body" in step for step in aggregates)
+    assert re.search(r"PushedFilters: .*(In|EqualTo)\(requested_date", plan_of(newest))
+
+
+def test_few_feeds_cost_neither_a_shuffle_nor_a_second_aggregate(spark, awkward_data):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1m")
+    facts, _ = read_star(spark, awkward_data)
+    payloads = read_payloads(spark, awkward_data)
+    for result in (newest_payloads(payloads), with_feed_latest(facts, facts)):
+        steps = steps_of(result)
+        assert "Exchange" not in steps and not any("Aggregate" in step for step in steps)

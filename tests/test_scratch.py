@@ -12,10 +12,19 @@ def test_scratch_lives_in_the_checkpoint_folder_and_removes_only_its_own(spark):
     root = Path(spark.conf.get("spark.checkpoint.dir"))
     with Scratch(spark) as outer:
         kept = outer.hold(spark.range(3))
-        before = set(root.iterdir())
+        before = set(root.glob("*/*"))
         with Scratch(spark) as inner:
             assert str(root) in inner.hold(spark.range(2)).inputFiles()[0]
-        assert set(root.iterdir()) == before and kept.count() == 3
+        assert set(root.glob("*/*")) == before and kept.count() == 3
+
+
+def test_results_can_be_discarded_without_touching_anything_else(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "_run_folders", {})
+    monkeypatch.setattr(scratch, "_shared_root", lambda _: str(tmp_path))
+    (tmp_path / "someone else's").mkdir()
+    assert scratch.materialize(spark.range(3), "numbers").count() == 3
+    scratch.discard_results(spark)
+    assert [path.name for path in tmp_path.iterdir()] == ["someone else's"]
 
 
 def test_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):

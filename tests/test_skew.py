@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from ratemill.analytics import audits, comparisons, dashboard
+from ratemill.analytics import accounts, audits, comparisons, dashboard
 from ratemill.catalogue import named_queries
 from ratemill.models import comovement
 from ratemill.operators import median, skew
@@ -99,3 +99,17 @@ def test_long_chain_is_one_component(spark):
     with Scratch(spark) as scratch:
         roots = rows(component_roots(edges, ["feed_id"], scratch))
     assert roots == [*((1, node, 0) for node in range(1, 40)), (2, 8, 7)]
+
+
+@pytest.mark.parametrize("name", ["star_load", "trailing_snapshot", "account_value_at_risk"])
+def test_salted_lookups_lose_no_row(spark, awkward_data, no_broadcasts, monkeypatch, name):
+    monkeypatch.setattr(skew, "_LOOKUPS_PER_LANE", 2)
+    monkeypatch.setattr(accounts, "_POSITIONS_PER_LANE", 2)
+    assert_as_stated(QUERIES[name](spark, awkward_data), name, awkward_data)
+
+
+def test_far_apart_arrival_numbers_still_make_few_stretches(spark):
+    # A collector numbers arrivals by the microsecond; these are a minute apart.
+    deliveries = spark.range(20_000).selectExpr("(1700000000 + id * 60) * 1024000000 AS batch_seq")
+    sizes = deliveries.groupBy(audits.arrival_stretch(deliveries, 50)).count()
+    assert sizes.count() == 50 and sizes.agg(F.max("count")).first()[0] < 500

@@ -7,10 +7,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from ratemill import schemas
+from ratemill.sources.keyed_table import KeyedTable
 from ratemill.sources.landing import land_payloads, stream_landed
 from ratemill.streaming import payloads, rates, runner
 from tests.builders import day, facts_of, payload, payloads_of, record, series, staged, staged_of
-from tests.compare import rows
+from tests.compare import column, rows
 
 
 @pytest.fixture
@@ -93,6 +94,43 @@ def test_late_rate_repairs_the_next_change_in_another_month(deliver_rates):
     assert rows(after, *values) == [(100, None), (120, 20), (150, 25)]
 
 
+def test_batch_opens_only_its_own_months_and_its_neighbours(deliver_rates, tmp_path):
+    job, prices = rates.keep_daily_changes, {0: 1, 40: 100, 200: 150, 300: 300}
+    deliver_rates(job, *(staged(1, when, "USD", when, price) for when, price in prices.items()))
+    for month in (202401, 202410):
+        for file in (tmp_path / f"job/changes/rate_month={month}").glob("*.parquet"):
+            file.write_bytes(b"overwritten by the test")
+    deliver_rates(job, staged(2, 0, "USD", 100, 120))
+    for month in (202401, 202410):
+        (tmp_path / f"job/changes/rate_month={month}").rename(tmp_path / str(month))
+    assert column(deliver_rates(job), "pct_change") == [9900, 20, 25]
+
+
+def test_replay_repairs_the_row_after_a_rate_that_was_already_stored(deliver_rates, monkeypatch):
+    job, append = rates.keep_daily_changes, KeyedTable._append
+    deliver_rates(job, staged(1, 0, "USD", 2, 150))
+
+    def stop_before_corrections(table, new, name="part"):
+        if name != "part" and table.path.endswith("changes"):
+            raise InterruptedError("stopped by the test")
+        return append(table, new, name)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        patch.setattr(KeyedTable, "_append", stop_before_corrections)
+        deliver_rates(job, staged(2, 0, "USD", 1, 100))
+    assert column(deliver_rates(job), "pct_change") == [None, 50]
+
+
+def test_replay_keeps_batches_within_their_size(spark, tmp_path):
+    sizes = []
+
+    def job(stream):
+        runner.drain(stream, f"{tmp_path}/at", lambda batch, *_: sizes.append(batch.count()))
+
+    runner.replay(spark.range(40), "id", f"{tmp_path}/inbox", job, instalments=1, batch_bytes=1)
+    assert sum(sizes) == 40 and len(sizes) == len(list(tmp_path.glob("inbox/*.parquet")))
+
+
 def test_card_follows_a_late_previous_rate_and_ignores_a_stale_correction(deliver_rates):
     job, values = rates.keep_latest_rates, ("currency_code", "rate_per_unit", "pct_change", "color")
     first = staged(5, 0, "USD", 0, 100), staged(5, 1, "USD", 9, 150), staged(5, 2, "EUR", 9, 3)

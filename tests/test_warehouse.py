@@ -14,10 +14,12 @@ from ratemill import schemas
 from ratemill.analytics.serving import serving_rows, sorted_serving_rows
 from ratemill.ingest import constraints
 from ratemill.plans.staged import run_star_load
+from ratemill.sources import files, keyed_table
 from ratemill.sources.database import embedded_database
 from ratemill.sources.export import read_export, write_export
-from ratemill.sources.keyed_table import KeyedTable
+from ratemill.sources.keyed_table import InterruptedWriteError, KeyedTable
 from ratemill.sources.scratch import Scratch
+from ratemill.sources.tables import read_star
 from ratemill.sources.warehouse import Warehouse
 from tests.builders import currency, day, fact, facts_of, frame, series, staged, staged_of, star_of
 from tests.compare import column, plan_of, rows
@@ -38,10 +40,10 @@ def data_files(folder: str) -> set[Path]:
 def test_replay_adds_nothing_and_rewrites_nothing(warehouse):
     rate = staged(1, 0, "USD", 0, 99, rate_date=date(1900, 1, 1))
     first = store(warehouse, rate)
-    files = data_files(warehouse.root)
+    written = data_files(warehouse.root)
     again = store(warehouse, rate, rate)
     assert (first.facts.inserted, again.facts.unchanged, again.currencies.written) == (1, 1, 1)
-    assert data_files(warehouse.root) == files
+    assert data_files(warehouse.root) == written
     assert rows(warehouse.rates(), "rate_date", "rate") == [(date(1900, 1, 1), 99)]
 
 
@@ -68,6 +70,32 @@ def test_correction_replaces_its_row_and_touches_only_its_month(warehouse):
     ]
 
 
+def test_one_correction_among_many_feeds_writes_one_row_per_table(spark, warehouse):
+    store(warehouse, *(staged(1, n, "USD", n % 3, 10, feed_id=n // 3) for n in range(600)))
+    before = data_files(warehouse.root)
+    store(warehouse, staged(2, 0, "USD", 1, 11, feed_id=7, name_en="Renamed"))
+    after = data_files(warehouse.root)
+    assert after > before
+    assert [pq.read_metadata(file).num_rows for file in after - before] == [1, 1]
+    assert column(warehouse.rates().where("name_en = 'Renamed'"), "rate") == [10, 11, 10]
+    assert warehouse.rates().count() == 600
+
+
+def test_corrections_supersede_each_other_until_they_are_folded_in(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(keyed_table, "_COMPACTION_MARGIN_BYTES", 2.5 * keyed_table._BYTES_PER_FILE)
+    warehouse.bootstrap()
+    stored_rows = []
+    for price in (10, 11, 10, 12, 13):
+        store(warehouse, staged(1, 0, "USD", 0, price), staged(1, 1, "USD", 1, 5))
+        warehouse.refresh_catalog()
+        assert column(warehouse.facts.read(), "rate") == [price, 5]
+        assert column(spark.table(warehouse.table_name("fact_rates")), "rate") == [price, 5]
+        stored_rows.append(spark.read.parquet(warehouse.facts.path).count())
+    assert stored_rows == [2, 3, 4, 2, 3]
+    warehouse.compact()
+    assert column(spark.read.parquet(warehouse.facts.path), "rate") == [13, 5]
+
+
 @pytest.mark.parametrize(
     ("fault", "rule"),
     [
@@ -116,6 +144,8 @@ def test_month_caught_between_delete_and_rename_is_put_back(spark, warehouse):
     staging = f"{warehouse.facts.path}/.spark-staging-killed"
     january = facts_of(spark, series("USD", [1, 2])).withColumn("rate_month", F.lit(202401))
     january.write.partitionBy("rate_month").parquet(staging)
+    with pytest.raises(InterruptedWriteError):
+        warehouse.export()
     warehouse.import_facts(facts_of(spark, series("USD", [2, 3], start=1)))
     assert column(warehouse.facts.read(), "rate") == [1, 2, 3]
 
@@ -142,30 +172,48 @@ def test_star_load_refuses_whole_batches_and_recovers_from_a_stop(spark, warehou
     load = run_star_load(batches, warehouse)
     assert rows(load.refused) == [(2, 1, ["nominal_positive"])]
     assert (load.currencies_written, load.facts_written) == (1, 1)
-    assert rows(spark.sql("SELECT currency_code, rate FROM v_rates_with_change")) == [("USD", 10)]
+    view = spark.table(warehouse.table_name("v_rates_with_change"))
+    assert rows(view, "currency_code", "rate") == [("USD", 10)]
 
 
 def test_bootstrap_declares_the_tables_and_finds_their_data_again(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "it's a warehouse"))
     warehouse.bootstrap()
-    dimension = warehouse.table_name("dim_currency")
-    assert spark.table("v_rates_with_change").isEmpty()
+    dimension = warehouse.table_name("dim_currency_revisions")
+    assert spark.table(warehouse.table_name("v_rates_with_change")).isEmpty()
     assert "units" in spark.table(dimension).schema["nominal"].metadata["comment"]
     spark.sql(f"INSERT INTO {dimension} (feed_id, currency_code, feed_block) VALUES (1, 'USD', 0)")
     warehouse.import_facts(facts_of(spark, series("USD", [4, 5])))
 
     Warehouse(spark, warehouse.root, database="seen_afresh").bootstrap()
-    served = spark.sql("SELECT nominal, pct_change FROM v_rates_with_change")
+    served = spark.sql("SELECT nominal, pct_change FROM seen_afresh.v_rates_with_change")
     assert rows(served) == [(1, None), (1, 25)]
     assert spark.table("seen_afresh.fact_rates").count() == 2
 
 
+def test_lasting_view_shows_the_serving_rows_of_its_own_warehouse(spark, tmp_path, awkward_data):
+    filled, other = (Warehouse(spark, str(tmp_path / name)) for name in ("filled", "other"))
+    filled.bootstrap()
+    facts, currencies = read_star(spark, awkward_data)
+    filled.import_currencies(currencies, trusted=True)
+    filled.import_facts(facts)
+    filled.refresh_catalog()
+    other.bootstrap()
+
+    stranger = spark.newSession()
+    view, empty = (one.table_name("v_rates_with_change") for one in (filled, other))
+    assert stranger.table(view).dtypes == serving_rows(facts, currencies).dtypes
+    assert rows(stranger.table(view)) == rows(serving_rows(facts, currencies))
+    assert stranger.table(empty).isEmpty() and stranger.catalog.getTable(view).description
+
+
 def test_lookup_does_not_open_other_months(spark, warehouse):
     warehouse.import_facts(facts_of(spark, series("USD", range(90)), series("EUR", range(90))))
+    warehouse.import_facts(facts_of(spark, series("USD", [7]), series("USD", [7], start=60)))
     for file in data_files(f"{warehouse.facts.path}/rate_month=202401"):
         file.write_bytes(b"overwritten by the test")
     lookup = warehouse.facts_between(day(59), day(61), "USD")
-    assert column(lookup, "rate") == [59, 60, 61]
+    assert column(lookup, "rate") == [59, 7, 61]
     assert "EqualTo(currency_code,USD)" in plan_of(lookup)
 
 
@@ -175,11 +223,66 @@ def test_export_is_sorted_snappy_and_replaces_the_one_before(spark, tmp_path):
     parts = [series(code, range(9), feed_id=feed) for feed in (10, 2) for code in ("b", "B", "NO")]
     assert write_export(sorted_serving_rows(*star_of(spark, *parts, unlisted=["NO"])), path) == 36
 
-    files = sorted(data_files(path))
-    stored = pa.concat_tables(map(pq.read_table, files))
+    written = sorted(data_files(path))
+    stored = pa.concat_tables(map(pq.read_table, written))
     assert stored.num_rows == 36 and stored.column_names == schemas.SERVING.names
     assert stored.equals(stored.sort_by([(name, "ascending") for name in schemas.FACT_KEY]))
-    assert pq.read_metadata(files[0]).row_group(0).column(0).compression == "SNAPPY"
+    assert pq.read_metadata(written[0]).row_group(0).column(0).compression == "SNAPPY"
+
+
+def test_failed_export_leaves_the_one_before_whole(spark, tmp_path):
+    path, serving = str(tmp_path / "export"), serving_rows(*star_of(spark, series("USD", [1, 2])))
+    write_export(serving, path)
+    failure = F.when(F.col("rate") == 2, F.raise_error("disk full")).otherwise(F.col("diff"))
+    with pytest.raises(Exception, match="disk full"):
+        write_export(serving.withColumn("diff", failure), path)
+    assert column(spark.read.parquet(path), "rate") == [1, 2]
+
+
+@pytest.mark.parametrize(("moves", "visible"), [(0, 1), (1, 1), (2, 2)])
+def test_export_stopped_while_swapping_stays_readable(spark, tmp_path, monkeypatch, moves, visible):
+    def export(price):
+        write_export(serving_rows(*star_of(spark, series("USD", [price]))), f"{tmp_path}/export")
+
+    export(1)
+    allowed = [files.move] * moves
+    with monkeypatch.context() as patch, pytest.raises(IndexError):
+        patch.setattr(files, "move", lambda *arguments: allowed.pop()(*arguments))
+        export(2)
+    assert column(read_export(spark, f"{tmp_path}/export"), "rate") == [visible]
+    export(3)
+    assert column(read_export(spark, f"{tmp_path}/export"), "rate") == [3]
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["export", "export.standby"]
+
+
+def test_refresh_writes_only_changed_rows_and_survives_a_stop(spark, warehouse, monkeypatch):
+    def exported():
+        return rows(warehouse.read_export(), "rate_date", "rate", "pct_change")
+
+    def stop(*_):
+        raise InterruptedError
+
+    store(warehouse, *(staged(1, when, "USD", when, 100) for when in (0, 200, 201)))
+    warehouse.export()
+    before, first_files = exported(), data_files(warehouse.export_path)
+    late = staged_of(spark, staged(2, 0, "USD", 1, 80))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files, "move", stop)
+        run_star_load(late, warehouse, refresh=True)
+    assert exported() == before
+
+    refresh = run_star_load(late, warehouse, refresh=True).refresh
+    assert (refresh.inserted, refresh.replaced) == (1, 1)
+    assert exported() == [before[0], (day(1), 80, -20), (day(200), 100, 25), before[2]]
+    refreshed = data_files(warehouse.export_path)
+    assert sum(pq.read_metadata(file).num_rows for file in refreshed - first_files) == 2
+
+    again = run_star_load(late, warehouse, refresh=True).refresh
+    assert (again.inserted, again.replaced) == (0, 0)
+    assert data_files(warehouse.export_path) == refreshed
+    run_star_load(staged_of(spark, staged(3, 0, "USD", 1, 50)), warehouse, refresh=True)
+    assert exported() == rows(warehouse.serving_rows(), "rate_date", "rate", "pct_change")
+    assert warehouse.export() == warehouse.read_export().count() == 4
 
 
 @pytest.mark.parametrize("target", ["", "notes.txt"])
