@@ -218,7 +218,7 @@ class Warehouse:
         return write_export(sorted_serving_rows(*self.star()), self.export_path)
 
     def refresh_export(self, loaded: DataFrame) -> Refresh:
-        """Bring the export up to date for the series of `loaded`, writing only the rows that differ.
+        """Bring the export up to date for the series of `loaded`, writing only what differs.
 
         The tables are compared with the export itself, so it does not matter how far an earlier
         attempt had come.
