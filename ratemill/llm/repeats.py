@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratemill.llm.corpus import beside, map_slices, one_per_id, texts_of, with_text
-from ratemill.llm.ragged import as_binary, merged_spans, offsets_of, ranges, row_numbers, unpack
+from ratemill.llm.ragged import merged_spans, offsets_of, ranges, row_numbers, unpack
 from ratemill.llm.suffix_array import permuted_lcp, suffix_array
 from ratemill.llm.winnowing import Selection, select_grams
 from ratemill.operators.skew import lookup_join, shuffle_width
@@ -78,8 +78,12 @@ def cut_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     )
     starts = F.array_prepend(F.col("spans.stop"), 0)
     stops = F.array_append(F.col("spans.start"), F.length("bytes"))
-    kept = F.zip_with(starts, stops, lambda at, stop: F.substring("bytes", at + 1, stop - at))
-    return joined.withColumn("kept", kept).drop("bytes")
+
+    def runs_of(text: Column) -> Column:
+        return F.zip_with(starts, stops, lambda at, stop: F.substring(text, at + 1, stop - at))
+
+    # As the argument of a function the text is copied out of its row once, not once for each run.
+    return joined.withColumn("kept", F.transform(F.array("bytes"), runs_of)[0]).drop("bytes")
 
 
 def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
@@ -117,7 +121,8 @@ def _suspect_windows(texts: DataFrame, length: int) -> DataFrame:
 
 def _earliest_copies(stretches: DataFrame) -> DataFrame:
     earliest = F.min(F.struct("doc_id", "start")).alias("earliest")
-    return stretches.groupBy("anchor", "bytes").agg(earliest).select("anchor", "bytes", "earliest.*")
+    distinct = stretches.groupBy("anchor", "bytes").agg(earliest)
+    return distinct.select("anchor", "bytes", "earliest.*")
 
 
 def _in_shards(stretches: DataFrame, length: int, shard_bytes: int, scratch: Scratch) -> DataFrame:
@@ -184,7 +189,8 @@ def _suspect_stretches(length: int, texts: pa.RecordBatch) -> dict:
     found = _stretches_of(data, offsets, length)
     starts, stops = _along_one_line(texts["suspects"])
     places = found.row << 32 | found.start
-    (suspect,) = np.nonzero(starts.searchsorted(places, "right") > stops.searchsorted(places, "right"))
+    opened, closed = starts.searchsorted(places, "right"), stops.searchsorted(places, "right")
+    suspect = np.flatnonzero(opened > closed)
     doc_ids = texts["doc_id"].to_numpy()[found.row]
     suspect = suspect[np.argsort(doc_ids[suspect], kind="stable")]
 
