@@ -33,7 +33,7 @@ class Island:
         return len(loads), -float(loads @ loads)
 
     def evolve(self, population: list[np.ndarray], size: int, children: int) -> list[np.ndarray]:
-        """Breed `children` one by one, each replacing the worst; returns `size` packings, best first.
+        """Breed `children`, each replacing the worst; returns `size` packings, the best first.
 
         Breeding ends early only if no packing can have fewer bins than the best.
         """
@@ -64,8 +64,8 @@ class Island:
         room = self._capacity - np.bincount(receiver, self._lengths) + 1e-9
         is_removed = np.zeros(len(room), bool)
         is_removed[receiver[moved]] = True
-        dissolved = self._random.choice(len(room), self._up_to(_MOST_DISSOLVED), p=room / room.sum())
-        is_removed[dissolved] = True
+        by_room = room / room.sum()
+        is_removed[self._random.choice(len(room), self._up_to(_MOST_DISSOLVED), p=by_room)] = True
 
         child = np.where(is_removed[receiver], -1, receiver)
         child[moved] = len(room) + donor[moved]

@@ -26,7 +26,7 @@ class HiddenMarkov(NamedTuple):
         return totals[np.argsort(order)]
 
     def expected_counts(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Baum-Welch counts of the sequences. A state's row: starts, transitions, then emissions."""
+        """Baum-Welch counts. A state's row has its starts, its transitions and its emissions."""
         _, steps = _in_lockstep(symbols, offsets)
         steps = list(steps)
         states = len(self.start)

@@ -133,7 +133,8 @@ def known_wordings() -> Iterator[tuple[str, str]]:
     """(licence, text): each full text under its usual headings, and each phrasing of a notice."""
     yield ALL_RIGHTS_RESERVED, "All rights reserved."
     for licence, text in FULL_TEXTS.items():
-        titles = "", f"{licence} License", f"The {licence} License", f"The {licence} License ({licence})"
+        name = f"{licence} License"
+        titles = "", name, f"The {name}", f"The {name} ({licence})"
         for title, reserved in product(titles, ("", "All rights reserved.")):
             yield licence, f"{title}\n{reserved}\n{text}"
     for licence, names in NAMES.items():

@@ -8,6 +8,7 @@ word is another text, so a match is never a guess.
 
 import re
 import unicodedata
+from collections.abc import Iterator
 from itertools import groupby
 
 import pyarrow as pa
@@ -78,9 +79,8 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     and repeated ids are treated as `one_per_id` says; other columns are ignored.
     """
     catalogue = known_licences(docs.sparkSession) if catalogue is None else catalogue
-    known = map_slices(
-        catalogue.select("licence", "text").dropna(), _catalogue_digests, "licence string, digest binary"
-    )
+    entries = catalogue.select("licence", "text").dropna()
+    known = map_slices(entries, _catalogue_digests, "licence string, digest binary")
     by_digest = known.dropna().groupBy("digest").agg(F.min("licence").alias("licence"))
     units = map_slices(
         one_per_id(texts_of(docs)), _unit_digests, "doc_id long, level int, digest binary"
@@ -125,7 +125,7 @@ def canonical_digest(lines: list[str]) -> bytes:
     return xxhash.xxh3_128_digest(text.encode())
 
 
-def _lines_of(texts: pa.Array):
+def _lines_of(texts: pa.Array) -> Iterator[list[str]]:
     for raw in texts.cast(pa.large_binary()).to_pylist():
         yield canonical_lines(raw.decode(errors="replace"))
 

@@ -80,7 +80,8 @@ def plan_mix(
         plan = (
             lookup_join(queued, targets, "origin", split_by=["doc_id"])
             .withColumn("budget", budget)
-            .select("doc_id", "origin.source", "size", "source_size", "target", taken.alias("taken"))
+            .withColumn("taken", taken)
+            .select("doc_id", "origin.source", "size", "source_size", "target", "taken")
         )
         return materialize(plan, "mix")
 

@@ -14,7 +14,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ratemill.llm.corpus import one_per_id
@@ -26,7 +26,9 @@ from ratemill.sources.scratch import materialize
 _BUNDLE = "dimensions int, part long, parts long, ids binary, vectors binary"
 
 
-def build_index(vectors: DataFrame, *, shard_values: int = 1 << 19, leaf_size: int = 64) -> DataFrame:
+def build_index(
+    vectors: DataFrame, *, shard_values: int = 1 << 19, leaf_size: int = 64
+) -> DataFrame:
     """One row per shard of about `shard_values` components, holding its tree. It can be stored."""
 
     def plant(shard: pa.Table) -> pa.Table:
@@ -48,9 +50,9 @@ def nearest_neighbours(
 ) -> DataFrame:
     """Each query's `k` nearest found: `query_id`, `rank` from 1, `vec_id` and the distance `score`.
 
-    With `factor` 1 the search is exact. A greater one prunes more, and each distance is then at most
-    `factor` times the true one of its rank. A query never finds its own id, ties go to the smaller
-    id, and a query gets fewer rows only if there are fewer candidates.
+    With `factor` 1 the search is exact. A greater one prunes more, and each distance is then at
+    most `factor` times the true one of its rank. A query never finds its own id, ties go to the
+    smaller id, and a query gets fewer rows only if there are fewer candidates.
     """
     if factor < 1 or k < 1:
         raise ValueError("factor and k must be at least 1")
@@ -74,8 +76,8 @@ def nearest_neighbours(
     return best.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
 
 
-def _in_parts(vectors: DataFrame, values_per_part: int):
-    """The usable vectors, grouped by `dimensions` and by `part`, one of the `parts` of that length."""
+def _in_parts(vectors: DataFrame, values_per_part: int) -> GroupedData:
+    """The usable vectors, grouped by `dimensions` and `part`, one of that length's `parts`."""
     named = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
     is_finite = F.forall("embedding", lambda component: F.abs(component) < float("inf"))
     usable = (

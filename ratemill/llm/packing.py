@@ -1,11 +1,12 @@
-"""Packing documents into as few training sequences as possible, cutting only those too long for one.
+"""Packing documents into few training sequences, cutting only those that are too long for one.
 
-Pieces are dealt at random to pools of a bounded size, so every pool has the corpus's mix of lengths.
-Several islands, each a task's group of its own, evolve packings of a pool (see `bin_packing`), and
-between epochs a shuffle carries each island's best packing to the next one in a ring. Only lengths
-take part; token ids move once, when the pieces meet their sequences.
+Pieces are dealt at random to pools of a bounded size, so every pool has the corpus's mix of
+lengths. Several islands, each a task's group of its own, evolve packings of a pool (see
+`bin_packing`), and between epochs a shuffle carries each island's best packing to the next one in a
+ring. Only lengths take part; token ids move once, when the pieces meet their sequences.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -41,8 +42,8 @@ class Evolution:
 def cut_pieces(docs: DataFrame, encoder: TextEncoder, capacity: int) -> DataFrame:
     """Encode every row and cut it into pieces of `capacity` ids, of which the first may be shorter.
 
-    Returns `doc_id`, `piece` (from 0), `start` in the document, `length` and binary `ids`. A null or
-    empty text is its end id alone. Every row counts, whatever its id, so a document that a mix
+    Returns `doc_id`, `piece` (from 0), `start` in the document, `length` and binary `ids`. A null
+    or empty text is its end id alone. Every row counts, whatever its id, so a document that a mix
     repeats is packed as often. Other columns are ignored.
     """
     schema = "doc_id long, piece int, start long, length long, ids binary"
@@ -57,8 +58,9 @@ def pack(pieces: DataFrame, capacity: int, evolution: Evolution = Evolution()) -
     columns of their names. A length that is null or not from 1 to `capacity` is refused.
     """
     length = F.col("length").cast("int").alias("length")
+    key = F.monotonically_increasing_id().alias("key")
     keyed, tally = observed(
-        pieces.select(F.struct("*").alias("row"), length, F.monotonically_increasing_id().alias("key")),
+        pieces.select(F.struct("*").alias("row"), length, key),
         pieces="count(*)",
         fitting=f"count_if(length BETWEEN 1 AND {capacity})",
     )
@@ -122,7 +124,7 @@ def _best_packings(pooled: DataFrame, capacity: int, evolution: Evolution) -> Da
     return top_per_group(packings, ["pool"], [F.asc("n_bins"), F.asc("slack"), F.asc("bins")], 1)
 
 
-def _epoch(epoch: int, capacity: int, evolution: Evolution):
+def _epoch(epoch: int, capacity: int, evolution: Evolution) -> Callable[[pa.Table], pa.Table]:
     """One island's work in an epoch. It is seeded, so a task that is run again breeds the same."""
 
     def breed(residents: pa.Table) -> pa.Table:
@@ -138,11 +140,12 @@ def _epoch(epoch: int, capacity: int, evolution: Evolution):
         staying = island.evolve(population, evolution.population, evolution.children)
 
         packings = [*staying, staying[0]]
+        homes = [home] * len(staying) + [(home + 1) % evolution.islands]
         n_bins, slack = zip(*map(island.cost, packings))
         offsets = np.arange(len(packings) + 1) * len(lengths)
         columns = {
             "pool": pa.array([pool] * len(packings), pa.int64()),
-            "island": pa.array([home] * len(staying) + [(home + 1) % evolution.islands], pa.int32()),
+            "island": pa.array(homes, pa.int32()),
             "lengths": as_lists(np.tile(lengths, len(packings)), offsets),
             "bins": as_lists(np.concatenate(packings).astype(np.int32), offsets),
             "n_bins": pa.array(n_bins, pa.int32()),

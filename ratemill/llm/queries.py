@@ -22,7 +22,7 @@ QUALITY_THRESHOLD = 0.3
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten nearest neighbours, among all vectors, of every vector whose id is divisible by 100."""
+    """The ten nearest neighbours, among all vectors, of those whose id is divisible by 100."""
     vectors = read_table(spark, data_dir, "embeddings")
     index = neighbours.build_index(vectors)
     return neighbours.nearest_neighbours(index, vectors.where("vec_id % 100 = 0"), k=10)
@@ -114,7 +114,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each text's log10 probability, by a hidden Markov model that has not seen a seventh of them."""
+    """Each text's log10 probability under a hidden Markov model; a seventh are held out."""
     docs = read_table(spark, data_dir, "documents")
     held_out = fold("doc_id", 7) == 2
     model = language_model.train_language_model(docs.where(~held_out))

@@ -128,5 +128,5 @@ def _read_shards(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
 
 
 def _locate(folder: str) -> tuple[FileSystem, str]:
-    """Arrow's file system for a path in Hadoop's spelling, which calls S3 `s3a` and escapes nothing."""
+    """Arrow's file system for a Hadoop path, which calls S3 `s3a` and escapes nothing."""
     return FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", folder), safe="/:@"))

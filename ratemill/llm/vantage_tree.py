@@ -1,4 +1,4 @@
-"""A vantage-point tree (Yianilos, 1993) over one shard of vectors, searched by many queries at once.
+"""A vantage-point tree (Yianilos, 1993) over one shard, searched by many queries at once.
 
 The tree is implicit in the order of the vectors. A node is a range: its first vector is the vantage
 point, the nearer half of the others follows, and then the farther half. `radii` holds, at each
@@ -14,7 +14,7 @@ _SLACK = 1e-9
 
 
 class Nearest:
-    """The `k` nearest vectors seen so far for each query: by distance, then id, never its own id."""
+    """The `k` nearest vectors so far for each query: by distance, then id, never its own id."""
 
     def __init__(self, query_ids: np.ndarray, queries: np.ndarray, k: int):
         self.query_ids, self.queries = query_ids, queries

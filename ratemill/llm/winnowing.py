@@ -41,8 +41,14 @@ class Selection(NamedTuple):
     hash: np.ndarray
 
 
-def fingerprint_documents(docs: DataFrame, gram: int = GRAM, guarantee: int = GUARANTEE):
-    """`doc_id` and the fields of `fingerprint` for every row, whatever its id."""
+def fingerprint_documents(
+    docs: DataFrame, gram: int = GRAM, guarantee: int = GUARANTEE
+) -> DataFrame:
+    """`doc_id` and the fields of `fingerprint` for every row.
+
+    Rows with a null or repeated id are fingerprinted like any other, texts of any length are read
+    whole, no rows give no rows, and other columns are ignored.
+    """
     found = fingerprint(F.col("text"), gram, guarantee).alias("found")
     return use_all_cores(texts_of(docs)).select("doc_id", found).select("doc_id", "found.*")
 
