@@ -36,6 +36,7 @@ _FIRST_DAY_CHANCES = (0.75, 0.25)
 _STARTING_SPREADS = (0.5, 3.0)
 # A second regime brings a second scale and two chances of switching.
 _EXTRA_PARAMETERS = 3
+_OUTLIER_DEVIATIONS = 10
 _FIT_TYPE = (
     "turbulent array<double>, calm_volatility double, turbulent_volatility double, regimes int"
 )
@@ -46,7 +47,8 @@ def volatility_regimes(facts: DataFrame) -> DataFrame:
 
     Every change enters the fit, however large. `turbulent_probability` is the model's confidence
     and `regime_volatility` the standard deviation of a day's change in that regime. A date without
-    a change takes its label from its neighbours.
+    a change takes its label from its neighbours. `is_outlier` marks a move that its regime does not
+    explain, such as a bad quote: one beyond both one percent and ten standard deviations.
 
     `regimes` is how many the series has. It is 1, and the series calm throughout, if a second
     regime does not pay by Akaike's information criterion or never outlasts a bad quote. It is 0,
@@ -62,6 +64,7 @@ def volatility_regimes(facts: DataFrame) -> DataFrame:
     volatility = F.when(turbulent, F.col("turbulent_volatility")).otherwise(
         F.col("calm_volatility")
     )
+    far_out = F.abs("pct_change") > F.greatest(_OUTLIER_DEVIATIONS * volatility, F.lit(1))
     return (
         with_change(facts)
         .withColumn("change", F.col("pct_change").cast("double"))
@@ -76,6 +79,7 @@ def volatility_regimes(facts: DataFrame) -> DataFrame:
             "turbulent_probability",
             F.when(F.col("regimes") > 0, volatility).alias("regime_volatility"),
             "regimes",
+            F.coalesce(far_out & (F.col("regimes") > 0), F.lit(False)).alias("is_outlier"),
         )
     )
 

@@ -91,7 +91,7 @@ def _ewma(panel: Panel, decay: float) -> pa.ListArray:
 def _fit_garch(panel: Panel) -> pa.StructArray:
     """A pattern search for all series in step. Each has its own stride, and stops on its own."""
     squares, spread = robust_deviations(panel)
-    shocks = squares / spread[panel.series]
+    shocks = np.maximum(squares, LEAST_SPREAD) / spread[panel.series]
     points, next_level = np.tile(_PRIOR_MEANS, (panel.size, 1)), np.ones(panel.size)
     momentum, stride = np.zeros_like(points), np.ones(panel.size)
     compass = np.vstack([np.zeros(4), np.eye(4), -np.eye(4)])

@@ -106,7 +106,9 @@ def test_crisis_is_turbulent_and_raises_the_forecast_however_large_its_moves(spa
     forecasts = tomorrow.set_index("currency_code").forecast_volatility
     assert forecasts["BAD"] < 0.5 < 15 < forecasts["LOW"] < forecasts["MID"] < forecasts["TOP"]
     assert set(tomorrow.query("currency_code != 'BAD'").as_of_date) == {day(130)}
-    turbulent = regimes.volatility_regimes(facts).where("regime = 'turbulent'")
+    labelled = regimes.volatility_regimes(facts)
+    assert column(labelled.where("is_outlier"), "pct_change") == [900, -90]
+    turbulent = labelled.where("regime = 'turbulent'")
     expected = [(code, day(number)) for code in sizes for number in range(121, 131)]
     assert rows(turbulent, "currency_code", "rate_date") == expected
 
