@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 # A key is cut into at most this many parts.
 MAX_PARTS = 4096
 _LOOKUPS_PER_LANE = 10_000
+_OF_ANY_LENGTH = ("string", "binary", "array", "map", "struct")
 
 # A scan gets at best one task per 4 MiB, so below this size half of the cores would idle.
 _SMALL_BYTES_PER_CORE = 2 * 1024 * 1024
@@ -43,14 +44,15 @@ def with_group_value(
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure flat `rows` and say whether they are within the session's limit for a broadcast.
+    """Measure `rows` and say whether they are within the session's limit for a broadcast.
 
     Spark cannot tell that an aggregate is small until it has begun to shuffle the other side.
     """
     limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
     if limit <= 0:
         return False
-    texts = F.concat_ws("", *(name for name, data_type in rows.dtypes if data_type == "string"))
+    varying = (name for name, data_type in rows.dtypes if data_type.startswith(_OF_ANY_LENGTH))
+    texts = F.concat_ws("", *(F.col(name).cast("string") for name in varying))
     (size,) = rows.agg(F.sum(F.octet_length(texts) + 8 * (len(rows.columns) + 1))).first()
     return (size or 0) <= limit
 
