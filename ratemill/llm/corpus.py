@@ -64,10 +64,13 @@ def map_slices(
     *,
     sized_by: str = "text",
     limit: int = SLICE_BYTES,
+    sorted_by: str | None = None,
 ) -> DataFrame:
     """Run `kernel` on runs of rows whose column `sized_by` holds about `limit` bytes.
 
-    The kernel returns the columns of `schema` by name. A longer row is a slice of its own.
+    The kernel returns the columns of `schema` by name. A longer row is a slice of its own. If what
+    it returns depends on which rows share a slice, name a unique column in `sorted_by`: a task that
+    is run again then cuts the same slices, in whatever order its rows arrive.
     """
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
@@ -76,4 +79,5 @@ def map_slices(
             for part in slices(batch[sized_by], limit):
                 yield pa.RecordBatch.from_pydict(kernel(batch[part]), arrow_schema)
 
-    return use_all_cores(rows).mapInArrow(run, schema)
+    spread = use_all_cores(rows)
+    return (spread.sortWithinPartitions(sorted_by) if sorted_by else spread).mapInArrow(run, schema)

@@ -112,7 +112,8 @@ def _span_list() -> Column:
 
 def _suspect_windows(texts: DataFrame, length: int) -> DataFrame:
     """Per document, the spans of windows whose anchor occurs more than once in the corpus."""
-    anchors = map_slices(texts, partial(_anchors, length), f"anchor long, sure boolean, {_SPANS}")
+    schema = f"anchor long, sure boolean, {_SPANS}"
+    anchors = map_slices(texts, partial(_anchors, length), schema, sorted_by="doc_id")
     scattered = anchors.withColumn("anchor", F.coalesce("anchor", F.xxhash64("doc_id", "start")))
     is_shared = F.count("*").over(Window.partitionBy("anchor")) > 1
     suspect = scattered.withColumn("suspect", F.col("sure") | is_shared).where("suspect")
