@@ -4,9 +4,9 @@
 2. Representatives are posted under each (coordinate, value) term of their signature. Two that
    collide on T terms must share one of the rarest terms of each: all but the T - 1 most frequent.
    Those are a document's prefix, and most documents have no shared term in it.
-3. The rest are gathered in blocks of bounded size. Two blocks that have a prefix term in common
-   meet in a task, which counts collisions, confirms links on the full sets and returns only a
-   spanning forest (`MinHash.connect`). Pairs of documents are never rows.
+3. The rest are gathered in blocks of bounded size. The documents of two blocks that are on the same
+   prefix terms meet in a task, which counts collisions, confirms links on the full sets and returns
+   only a spanning forest (`MinHash.connect`). Pairs of documents are never rows.
 4. At first, blocks meet only the leading block of each term, which joins a huge group of near
    copies in linear work. Then all blocks meet on the terms that still span several components.
 """
@@ -16,18 +16,20 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratemill.llm.corpus import beside, map_slices, one_per_id, texts_of
 from ratemill.llm.minhash import MinHash
 from ratemill.llm.ragged import as_binary, as_lists, offsets_of, unpack
 from ratemill.operators.components import component_roots
-from ratemill.operators.skew import shuffle_width, with_group_value
+from ratemill.operators.skew import lookup_join, salted_join, shuffle_width, with_group_value
 from ratemill.sources.scratch import Scratch, materialize
 
 # A document counts as at least this many shingles, which bounds the documents in a block too.
 _LEAST_WEIGHT = 512
+_MEETINGS_PER_LANE = 1024
+_ABOUT = ["doc_id", "family", "n_shingles"]
 
 
 def near_duplicate_groups(
@@ -61,19 +63,21 @@ def near_duplicate_groups(
             )
         )
 
-        alone = candidates.withColumn("label", F.col("doc_id"))
-        blocks = scratch.hold(_in_blocks(alone, F.lit(False), block_shingles))
-        links = _links(alone, blocks, _leading_meetings(blocks), minhash, scratch)
+        blocks = scratch.hold(_in_blocks(candidates, F.lit(None), block_shingles))
+        seats = _seats(blocks, _leading_meetings(blocks), scratch)
+        links = _links(seats.withColumn("label", F.col("doc_id")), candidates, minhash)
         roots = component_roots(links, [], scratch)
 
-        labelled = _with_root(candidates, "doc_id", roots, "label")
-        undecided = scratch.hold(_on_mixed_terms(labelled, block_shingles))
+        undecided = scratch.hold(_on_open_terms(_labelled(blocks, roots)))
         if not undecided.isEmpty():
-            blocks = scratch.hold(_in_blocks(undecided, F.col("is_large"), block_shingles))
-            links = _links(labelled, blocks, _remaining_meetings(blocks), minhash, scratch)
+            blocks = scratch.hold(_large_components_apart(undecided, block_shingles))
+            seats = _seats(blocks, _remaining_meetings(blocks), scratch)
+            links = _links(_labelled(seats, roots), candidates, minhash)
             roots = component_roots(roots.unionByName(links), [], scratch)
 
-        groups = _with_root(members, "representative", roots, "component_id")
+        parents = roots.withColumnRenamed("node", "representative")
+        groups = lookup_join(members, parents, "representative", "left", split_by=["doc_id"])
+        groups = groups.withColumn("component_id", F.coalesce("parent", "representative"))
         kept = (F.col("doc_id") == F.col("component_id")).alias("kept")
         return materialize(groups.select("doc_id", "n_shingles", "component_id", kept), "groups")
 
@@ -106,7 +110,9 @@ def _prefixes(sketches: DataFrame, minhash: MinHash) -> DataFrame:
     `family` is the least id on any of those terms. Documents that are alike tend to have the same.
     """
     postings = sketches.select("doc_id", F.explode("signature").alias("term"))
-    lists = postings.groupBy("term").agg(F.count("*").alias("length"), F.min("doc_id").alias("least"))
+    lists = postings.groupBy("term").agg(
+        F.count("*").alias("length"), F.min("doc_id").alias("least")
+    )
     rarest_first = F.sort_array(F.collect_list(F.struct("length", "term", "least")))
     spare = F.size("terms") - minhash.least_matches
     return (
@@ -119,83 +125,101 @@ def _prefixes(sketches: DataFrame, minhash: MinHash) -> DataFrame:
     )
 
 
-def _weight(block_shingles: int):
+def _weight(block_shingles: int) -> Column:
     return F.least(F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)), F.lit(block_shingles))
 
 
-def _in_blocks(docs: DataFrame, by_component, block_shingles: int) -> DataFrame:
-    """Give each document a `block`: one of the `lanes` of its family or, if asked, its component."""
-    name = F.when(by_component, F.col("label")).otherwise(F.col("family"))
-    group = F.struct(by_component.alias("joined"), name.alias("name")).alias("group")
-    grouped = docs.select("doc_id", "prefix", group, _weight(block_shingles).alias("weight"))
-    lanes = grouped.groupBy("group").agg(F.ceil(F.sum("weight") / block_shingles).alias("lanes"))
-    block = F.struct("group", F.pmod(F.xxhash64("doc_id"), F.col("lanes")).alias("lane"))
-    return grouped.join(lanes, "group").select("doc_id", "prefix", block.alias("block"), "lanes")
+def _in_blocks(docs: DataFrame, component: Column, block_shingles: int) -> DataFrame:
+    """Give each document a `block`: a lane of its group, its `component` or else its family.
 
+    Blocks sort with those of the heaviest group first.
+    """
+    name = F.coalesce(component, F.col("family")).alias("name")
+    grouped = docs.select(
+        *_ABOUT, "prefix", F.struct(component.isNotNull().alias("joined"), name).alias("group")
+    )
+    loads = grouped.groupBy("group").agg(F.sum(_weight(block_shingles)).alias("load"))
+    lane = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("load") / block_shingles))
+    block = F.struct((-F.col("load")).alias("rank"), "group", lane.alias("lane"))
+    sized = lookup_join(grouped, loads, "group", split_by=["doc_id"])
+    return sized.select(*_ABOUT, "prefix", block.alias("block"))
+
+
+def _large_components_apart(docs: DataFrame, block_shingles: int) -> DataFrame:
+    """Blocks in which a component that fills half of one is a group of its own."""
+    is_large = (2 * F.sum(_weight(block_shingles)) >= block_shingles).alias("is_large")
+    large = docs.groupBy("label").agg(is_large).where("is_large")
+    marked = lookup_join(docs, large, "label", "left", split_by=["doc_id"])
+    return _in_blocks(marked, F.when(F.col("is_large"), F.col("label")), block_shingles)
+
+
+def _on_open_terms(blocks: DataFrame) -> DataFrame:
+    """The documents on terms that span several blocks and several labels, with just those terms."""
+    postings = blocks.withColumn("term", F.explode("prefix"))
+    is_open = (F.min("label") < F.max("label")) & (F.min("block") < F.max("block"))
+    terms = postings.groupBy("term").agg(is_open.alias("is_open")).where("is_open")
+    return (
+        postings.join(terms, "term", "left_semi")
+        .groupBy(*_ABOUT, "label")
+        .agg(F.collect_list("term").alias("prefix"))
+    )
 
-def _leading_meetings(blocks: DataFrame) -> DataFrame:
-    """Every block with the least block of each of its terms."""
-    postings = blocks.select(F.explode("prefix").alias("term"), "block").distinct()
-    leaders = postings.groupBy("term").agg(F.min("block").alias("other"))
-    return postings.join(leaders, "term").select("block", "other").distinct()
 
+def _block_postings(blocks: DataFrame) -> DataFrame:
+    return blocks.select(F.explode("prefix").alias("term"), "block.group", "block").distinct()
 
-def _on_mixed_terms(docs: DataFrame, block_shingles: int) -> DataFrame:
-    """The documents on terms that span several components, with only those terms as `prefix`.
 
-    `is_large` says that those of one component fill half a block or more.
-    """
-    about = ["doc_id", "family", "label", "n_shingles"]
-    postings = docs.select(*about, F.explode("prefix").alias("term"))
-    terms = postings.groupBy("term").agg((F.min("label") < F.max("label")).alias("mixed"))
-    undecided = (
-        postings.join(terms.where("mixed"), "term", "left_semi")
-        .groupBy(*about)
-        .agg(F.collect_list("term").alias("prefix"))
-    )
-    is_large = 2 * F.sum(_weight(block_shingles)) >= block_shingles
-    return undecided.join(undecided.groupBy("label").agg(is_large.alias("is_large")), "label")
+def _leading_meetings(blocks: DataFrame) -> DataFrame:
+    """On each `term`, every `block` with the first one as the `other`."""
+    postings = _block_postings(blocks)
+    return postings.join(postings.groupBy("term").agg(F.min("block").alias("other")), "term")
 
 
 def _remaining_meetings(blocks: DataFrame) -> DataFrame:
-    """The blocks of any two groups with a term in common, unless both are one component."""
-    postings = blocks.select(F.explode("prefix").alias("term"), "block.group", "lanes").distinct()
-    others = postings.toDF("term", "other_group", "other_lanes")
+    """On each `term`, every `block` with every `other`, unless both lie within one component."""
+    postings = _block_postings(blocks)
+    groups = postings.select("term", "group").distinct()
     return (
-        postings.join(others, "term")
-        .where("group > other_group OR group = other_group AND NOT group.joined")
-        .drop("term")
-        .distinct()
-        .withColumn("lane", F.expr("explode(sequence(0L, lanes - 1))"))
-        .withColumn("other_lane", F.expr("explode(sequence(0L, other_lanes - 1))"))
-        .selectExpr(
-            "struct(group, lane) AS block",
-            "struct(other_group AS group, other_lane AS lane) AS other",
-        )
+        groups.join(groups.toDF("term", "other_group"), "term")
+        .where("group != other_group OR NOT group.joined")
+        .join(postings, ["term", "group"])
+        .join(postings.toDF("term", "other_group", "other"), ["term", "other_group"])
         .where("block >= other")
     )
 
 
-def _links(
-    docs: DataFrame, blocks: DataFrame, meetings: DataFrame, minhash: MinHash, scratch: Scratch
-) -> DataFrame:
-    """Bring the documents of each meeting together, and link the labels that they connect."""
-    invited = meetings.select(
-        F.xxhash64("block", "other").alias("meeting"),
-        F.explode(F.array_distinct(F.array("block", "other"))).alias("block"),
+def _seats(blocks: DataFrame, meetings: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each `meeting` of two blocks with the `doc_id` of those that are on one of its terms."""
+    invited = scratch.hold(
+        meetings.groupBy("block", "other")
+        .agg(F.collect_list("term").alias("terms"))
+        .select(
+            F.xxhash64("block", "other").alias("meeting"),
+            "terms",
+            F.explode(F.array_distinct(F.array("block", "other"))).alias("block"),
+        )
     )
-    seats = scratch.hold(invited.join(blocks, "block").select("meeting", "doc_id"))
+    members = salted_join(
+        invited, blocks, ["block"], split_by=["meeting"], rows_per_lane=_MEETINGS_PER_LANE
+    )
+    present = members.where(F.arrays_overlap("prefix", "terms"))
+    return scratch.hold(present.select("meeting", "doc_id"))
+
+
+def _links(seats: DataFrame, candidates: DataFrame, minhash: MinHash) -> DataFrame:
+    """Bring the documents of each meeting together, and link the labels that they connect."""
     return (
-        seats.join(docs.select("doc_id", "label", "prefix", "signature", "shingles"), "doc_id")
-        .repartition(shuffle_width(docs), "meeting")
+        seats.join(candidates.select("doc_id", "prefix", "signature", "shingles"), "doc_id")
+        .repartition(shuffle_width(seats), "meeting")
         .groupBy("meeting")
         .applyInArrow(lambda seated: _spanning_links(seated, minhash), "node long, parent long")
     )
 
 
-def _with_root(rows: DataFrame, node: str, roots: DataFrame, name: str) -> DataFrame:
-    found = rows.join(roots.select(F.col("node").alias(node), "parent"), node, "left")
-    return found.withColumn(name, F.coalesce("parent", node)).drop("parent")
+def _labelled(docs: DataFrame, roots: DataFrame) -> DataFrame:
+    """Add `label`, the least id of a document's component so far."""
+    found = docs.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    return found.withColumn("label", F.coalesce("parent", "doc_id")).drop("parent")
 
 
 def _sketch(minhash: MinHash, texts: pa.RecordBatch) -> dict:

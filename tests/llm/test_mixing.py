@@ -17,7 +17,7 @@ def test_weights_go_round_by_code_point_with_null_last(spark):
     assert weights == {"": 5, "B": 2, "b": 1, "Ｚ": 5, "𝒜": 2, None: 1}
 
 
-def test_excess_is_shared_again_and_every_budget_is_met_to_the_word(spark):
+def test_excess_is_shared_again_and_every_budget_is_met_to_the_word(spark, as_if_large):
     # Of 1,000 words, "a" can give only 30; what it leaves over takes "b" beyond its 180 as well.
     sizes = {"a": [4, 6], "b": [20] * 3, "c": [7] * 100, None: [23] * 10}
     entries = [(source, size) for source in sizes for size in sizes[source]]

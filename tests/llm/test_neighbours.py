@@ -26,7 +26,7 @@ def brute_force(vectors: dict, query_ids, k: int) -> list[tuple]:
     return found
 
 
-def test_factor_one_is_exact_across_shards_and_blocks_with_ties_and_odd_rows(spark):
+def test_factor_one_is_exact_across_shards_and_blocks_with_ties_and_odd_rows(spark, as_if_large):
     grid = np.random.default_rng(1).integers(1, 6, (400, 3)).astype(float).tolist()
     usable = dict(enumerate(grid + [[2.0, 2.0, 2.0]] * 200, -50)) | {900: [1.0], 930: [5.0]}
     unusable = [None, [], [0.0] * 3, [1.0, None, 1.0], [1.0, np.nan, 1.0], [1.0, -np.inf, 1.0]]

@@ -67,7 +67,7 @@ def test_sorting_recurses_deeply_on_a_long_self_similar_text():
 
 
 @pytest.mark.parametrize(("length", "shard_bytes"), [(1, 4000), (12, 800), (30, 1 << 20)])
-def test_spans_of_tangled_texts_whatever_the_shards(spark, length, shard_bytes):
+def test_spans_of_tangled_texts_whatever_the_shards(spark, as_if_large, length, shard_bytes):
     chance = random.Random(length)
     phrases = ["a", "b", "é", "ab" * 9, *(prose(seed, 6) for seed in range(8))]
     texts = {n: "".join(chance.choices(phrases, k=n % 25)) for n in chance.sample(range(999), 120)}
