@@ -32,11 +32,13 @@ class TextEncoder:
     The file is read where the encoder is made and travels to the tasks as a broadcast. Truncation
     and padding are turned off. A byte-level tokenizer never merges across words, so for that kind
     a task asks the library only about words that it has not met yet.
+
+    The string of a special token in a text becomes that token, unless `specials_as_text`.
     """
 
-    def __init__(self, spark: SparkSession, path: str, end_id: int):
+    def __init__(self, spark: SparkSession, path: str, end_id: int, specials_as_text: bool = False):
         definition = Path(path).read_text("utf-8")
-        self.end_id = end_id
+        self.end_id, self._specials_as_text = end_id, specials_as_text
         self.greatest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
         self._definition = spark.sparkContext.broadcast(definition)
         self._encode = None
@@ -50,6 +52,7 @@ class TextEncoder:
             tokenizer = Tokenizer.from_str(self._definition.value)
             tokenizer.no_truncation()
             tokenizer.no_padding()
+            tokenizer.encode_special_tokens = self._specials_as_text
             by_words = _keeps_words_apart(tokenizer)
             self._encode = _WordByWord(tokenizer) if by_words else partial(_text_by_text, tokenizer)
         ids, offsets = self._encode(_well_formed(texts))

@@ -1,4 +1,4 @@
-"""The stages one after another, each judged on its own input."""
+"""The stages one after another, each checked against its own input."""
 
 import pytest
 from pyspark.sql import functions as F

@@ -80,8 +80,8 @@ def test_without_labels_every_text_scores_one_half(spark):
 def test_held_out_labels_are_predicted_and_never_learnt(spark, sample_data, tmp_path):
     labels = queries.read_table(spark, sample_data, "labels")
     scores = queries.quality_scores(spark, sample_data)
-    judged = scores.join(labels, "doc_id").where("held_out").toPandas()
-    assert (judged.predicted == judged.quality).groupby(judged.quality).mean().min() > 0.85
+    unseen = scores.join(labels, "doc_id").where("held_out").toPandas()
+    assert (unseen.predicted == unseen.quality).groupby(unseen.quality).mean().min() > 0.85
 
     flipped = F.expr("if(crc32(string(doc_id)) % 5 = 0, 1 - quality, quality)")
     labels.withColumn("quality", flipped).write.parquet(f"{tmp_path}/labels.parquet")

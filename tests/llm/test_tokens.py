@@ -9,7 +9,7 @@ import pytest
 import zstandard
 from tokenizers import Tokenizer
 
-from ratemill.llm import queries
+from ratemill.llm import queries, token_store
 from ratemill.llm.plane_files import PlaneLayout, PlaneReader, PlaneWriter
 from ratemill.llm.token_store import read_token_store, write_token_store
 from ratemill.llm.tokenizing import TextEncoder, tokenizer_file
@@ -29,10 +29,12 @@ def expected_store(texts: dict, end_id: int) -> list[tuple]:
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_encoder_gives_the_ids_of_the_library(spark, name):
+@pytest.mark.parametrize("specials_as_text", [False, True])
+def test_encoder_gives_the_ids_of_the_library(spark, name, specials_as_text):
     chance = random.Random(1)
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
-    encoder = TextEncoder(spark, tokenizer_file(name), end_id=2)
+    tokenizer.encode_special_tokens = specials_as_text
+    encoder = TextEncoder(spark, tokenizer_file(name), 2, specials_as_text)
     for size in (1, 3000, 3000):
         texts = [None, *("".join(chance.choices(FRAGMENTS, k=n % 12)) for n in range(size))]
         ids, offsets = encoder.encode(pa.array(texts))
@@ -54,6 +56,16 @@ def test_store_reads_back_in_order_of_ids(spark, tmp_path, plane_bits):
         write_token_store(docs, folder, encoder)
 
 
+def test_task_starts_a_new_shard_once_one_is_full(spark, tmp_path):
+    encoder = TextEncoder(spark, tokenizer_file(queries.TOKENIZER), end_id=2)
+    batches = [pa.record_batch({"doc_id": [number], "text": ["a b c"]}) for number in range(5)]
+    layout = PlaneLayout(block_ids=3, planes=2, plane_bits=8)
+    shards = token_store._write_shards(f"file:{tmp_path}", encoder, layout, 8, batches)
+    manifest = pa.Table.from_batches(shards)
+    assert manifest["first_doc_id"].to_pylist() == [0, 2, 4]
+    assert manifest["n_tokens"].to_pylist() == [8, 8, 4]
+
+
 def test_empty_store_reads_back_empty(spark, tmp_path):
     encoder = TextEncoder(spark, tokenizer_file(queries.TOKENIZER), end_id=2)
     assert write_token_store(documents(spark, {}), str(tmp_path), encoder).isEmpty()
