@@ -45,8 +45,10 @@ def selected_series(
     series = serving.select(*SERIES).distinct() if currencies is None else currencies
     choices = _choices(selections, series.select(*SERIES), join)
     values = (name for name in ("rate_per_unit", "pct_change") if name in serving.columns)
+    # As a merge, this join shares the shuffle and the sort that the rows need anyway.
+    picked = choices.select(*SERIES).distinct().hint("merge")
     histories = (
-        serving.join(choices.select(*SERIES).distinct(), SERIES, "left_semi")
+        serving.join(picked, SERIES, "left_semi")
         .groupBy(*SERIES)
         .agg(F.first("name_en").alias("name_en"), history_of(*values).alias("days"))
     )

@@ -58,7 +58,7 @@ def cut_off(numeral: Column, places: int) -> Column:
     digits = F.left(F.concat(whole, fraction), point + places)
     shorter = F.concat(sign, F.lit("0"), digits, F.lit(f"e-{places}"))
     has_more = F.length(whole) + F.length(fraction) > point + places
-    return F.when(numeral.contains("9999") & has_more, shorter).otherwise(numeral)
+    return F.when(~numeral.contains("9999"), numeral).when(has_more, shorter).otherwise(numeral)
 
 
 def day_month_year(text: Column) -> Column:

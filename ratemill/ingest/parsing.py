@@ -4,6 +4,8 @@
 outcome of each payload are views of its result, so a job that needs all three parses once.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,11 +48,10 @@ def parse_records(payloads: DataFrame, *, with_raw: bool = False) -> DataFrame:
     'empty'. A rejected record has the `fields_read` from it as JSON. `with_raw` adds the whole
     element as `raw`, at the price of reading every body twice.
     """
-    body = F.when(F.isnull("fetch_error"), F.col("body"))
-    arrays = {"records": record_texts(body, list(RECORD_KEYS))}
+    arrays = {"records": _records()}
     evidence = {"fields_read": F.to_json("texts")}
     if with_raw:
-        arrays["elements"] = split_elements(body)
+        arrays["elements"] = split_elements(_fetched_body())
         evidence["raw"] = element_json(F.col("elements"), F.col("pos"))
     records = (
         use_all_cores(payloads, "batch_seq")
@@ -146,6 +147,16 @@ def last_attempts(payloads: DataFrame, requests: DataFrame) -> DataFrame:
     return payloads.join(wanted, "batch_seq", "left_semi")
 
 
+def _fetched_body() -> Column:
+    return F.when(F.isnull("fetch_error"), F.col("body"))
+
+
+@cache
+def _records() -> Column:
+    """Building this expression takes a thousand calls to the JVM, which a stream would repeat."""
+    return record_texts(_fetched_body(), list(RECORD_KEYS))
+
+
 def _with_typed_fields(records: DataFrame) -> DataFrame:
     """Add the columns of a rate, each null where its field is missing or invalid."""
     texts = records.withColumns(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ratemill.concurrency import together
 from ratemill.ingest.parsing import classify_payloads, parse_records, unusable_input, valid_rates
 from ratemill.schemas import ARRIVAL_ORDER
+from ratemill.sources.files import observed
 from ratemill.sources.scratch import Scratch
 from ratemill.sources.warehouse import Stored, Warehouse, new_run_id
 
@@ -36,10 +37,13 @@ def load_payloads(
     newer_only: bool = False,
 ) -> Loaded:
     """Parse payloads once, put what is unusable in the 'quarantine' log and store the rest."""
-    records = scratch.hold(parse_records(payloads))
+    months = f"collect_set({warehouse.facts.layout.expression})"
+    parsed, seen = observed(parse_records(payloads), months=months)
+    records = scratch.hold(parsed)
+    rates = valid_rates(records)
     stored, _ = together(
         warehouse.spark,
-        lambda: warehouse.store(valid_rates(records), order, scratch, newer_only=newer_only),
+        lambda: warehouse.store(rates, order, scratch, newer_only=newer_only, **seen.get),
         lambda: warehouse.write_log("quarantine", run_id, unusable_input(records)),
     )
     return Loaded(records, stored)

@@ -13,7 +13,7 @@ _DATASET_FILES = f"{{part-*.parquet,_SUCCESS,_temporary,.*.crc,{CHANGES_FOLDER}}
 
 def hadoop_path(spark: SparkSession, path: str):
     """The Hadoop file system of `path`, and the path as that file system takes it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 

@@ -21,7 +21,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from ratemill.ingest.constraints import ConstraintError
 from ratemill.operators.merge import OUTCOMES, outcome_of
 from ratemill.operators.ranking import top_per_group
-from ratemill.operators.skew import is_small
+from ratemill.operators.skew import is_small, shuffle_width
 from ratemill.sources.files import (
     appending,
     file_sizes,
@@ -34,12 +34,14 @@ from ratemill.sources.scratch import Scratch
 
 log = logging.getLogger(__name__)
 
-_CORRECTION = "correction"
+_PLAIN, _CORRECTION = "part", "correction"
 # A partition is compacted when its corrections weigh this share of its other files, and some more.
 _COMPACTION_SHARE = 0.25
 _COMPACTION_MARGIN_BYTES = 4 << 20
 # What opening a file weighs, so that many tiny corrections are folded in too.
 _BYTES_PER_FILE = 64 << 10
+# So few rows need not be split within a partition.
+_ROWS_PER_TASK = 1_000_000
 
 
 class InterruptedWriteError(OSError):
@@ -152,6 +154,7 @@ class KeyedTable:
         order: Sequence[str] = (),
         newer_only: bool = False,
         broken_rule: Column | None = None,
+        partitions: Collection[int] | None = None,
     ) -> Merge:
         """The first half of an upsert: work out what `rows` would change, and change nothing.
 
@@ -159,14 +162,14 @@ class KeyedTable:
         gives way only to a greater version, so the order in which batches are applied does not
         matter. `ConstraintError` is raised if a key repeats and there is no `order`, or if
         `broken_rule` names a rule for a row that counts. The keys of `rows` are read more than
-        once.
+        once; a caller that knows which `partitions` they can be in saves one of those passes.
         """
         self.recover()
         place = [self.layout.column, *self.key]
         held = [name for name in self.schema.names if name not in self.key]
         whole = f"struct({', '.join(held)})"
         incoming = self._conformed(rows, f"struct({', '.join(order) or 0}) AS turn")
-        stored = self._near(incoming).selectExpr(*place, f"{whole} AS old", "revision")
+        stored = self._near(incoming, partitions).selectExpr(*place, f"{whole} AS old", "revision")
 
         # One aggregation settles the repeated keys, the superseded rows and the comparison.
         paired = (
@@ -181,8 +184,8 @@ class KeyedTable:
             )
             .where("copies > 0")
         )
-        judged = self.version if newer_only else [name for name in held if name not in self.version]
-        new, old = (F.struct(*(f"{side}.{name}" for name in judged)) for side in ("new", "old"))
+        values = self.version if newer_only else [name for name in held if name not in self.version]
+        new, old = (F.struct(*(f"{side}.{name}" for name in values)) for side in ("new", "old"))
         outcome = outcome_of(new, F.when(F.isnotnull("old"), old), newer_only).alias("outcome")
         repeated = F.lit(None) if order else F.expr("if(copies > 1, 'unique_key', NULL)")
         compared, tally = observed(
@@ -201,9 +204,11 @@ class KeyedTable:
     def apply(self, merge: Merge) -> Merge:
         """The second half of an upsert: write what changes. A replay writes nothing."""
         if merge.inserted:
-            self._append(merge.rows.where("outcome = 'inserted'").drop("outcome", "revision"))
+            new = merge.rows.where("outcome = 'inserted'").drop("outcome", "revision")
+            self._append(new, _PLAIN, merge.inserted)
         if merge.updated:
-            self._append(merge.rows.where("outcome = 'updated'").drop("outcome"), _CORRECTION)
+            corrections = merge.rows.where("outcome = 'updated'").drop("outcome")
+            self._append(corrections, _CORRECTION, merge.updated)
             self.compact([part for part in merge.updated_in if self._is_cluttered(part)])
         log.info("%s gained %d rows and %d corrections", self.path, merge.inserted, merge.updated)
         return merge
@@ -235,11 +240,11 @@ class KeyedTable:
         rows = self.spark.read.schema(schema).parquet(self.path, pathGlobFilter=named)
         return rows.withColumn("revision", F.expr("coalesce(revision, 0)"))
 
-    def _near(self, incoming: DataFrame) -> DataFrame:
+    def _near(self, incoming: DataFrame, partitions: Collection[int] | None = None) -> DataFrame:
         """The stored rows that `incoming` can meet, as far as that is known without a shuffle."""
         stored = self._files()
         if not (self.layout.scatters or self.is_empty()):
-            stored = self._within(stored, self._partitions_of(incoming))
+            stored = self._within(stored, partitions or self._partitions_of(incoming))
         keys = incoming.select(*self.key)
         return stored.join(keys, [*self.key], "left_semi") if is_small(keys) else stored
 
@@ -267,7 +272,7 @@ class KeyedTable:
         excess = sum(corrections) + len(corrections) * _BYTES_PER_FILE - _COMPACTION_MARGIN_BYTES
         if excess <= 0:
             return False
-        return excess > _COMPACTION_SHARE * sum(file_sizes(self.spark, folder, "part-*"))
+        return excess > _COMPACTION_SHARE * sum(file_sizes(self.spark, folder, f"{_PLAIN}-*"))
 
     @property
     def _file_order(self) -> list[str]:
@@ -278,7 +283,9 @@ class KeyedTable:
         """Ranges spread a large partition over many tasks and keep a small one in one file."""
         return rows.repartitionByRange(*self._file_order)
 
-    def _append(self, rows: DataFrame, name: str = "part") -> int:
+    def _append(self, rows: DataFrame, name: str = _PLAIN, count: int | None = None) -> int:
+        if count is not None and count <= _ROWS_PER_TASK:
+            return self._write(rows.repartition(shuffle_width(rows), self.layout.column), name)
         return self._write(self._in_ranges(rows), name)
 
     def _write(self, rows: DataFrame, append_as: str | None) -> int:

@@ -12,9 +12,10 @@ with their corrections. The views `dim_currency` and `fact_rates` show the curre
 
 import hashlib
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,22 +68,15 @@ class Stored:
 
 
 def compare_rates(
-    table: KeyedTable,
-    rates: DataFrame,
-    order: Sequence[str],
-    scratch: Scratch,
-    *,
-    newer_only: bool = False,
+    table: KeyedTable, rates: DataFrame, order: Sequence[str], scratch: Scratch, **options
 ) -> Merge:
     """What `rates` would do to one of the two tables; of each key the last in `order` counts.
 
     Raises `ConstraintError` if a row that would be written breaks a rule, or if a key repeats
-    although `order` is empty.
+    although `order` is empty. `options` are those of `KeyedTable.compare`.
     """
     broken_rule = first_broken_rule([name for name in table.schema.names if name in RATE_COLUMNS])
-    return table.compare(
-        rates, scratch, order=order, newer_only=newer_only, broken_rule=broken_rule
-    )
+    return table.compare(rates, scratch, order=order, broken_rule=broken_rule, **options)
 
 
 def new_run_id() -> str:
@@ -166,18 +160,26 @@ class Warehouse:
         return self._import(self.facts, facts, trusted)
 
     def store(
-        self, rates: DataFrame, order: Sequence[str], scratch: Scratch, *, newer_only: bool = False
+        self,
+        rates: DataFrame,
+        order: Sequence[str],
+        scratch: Scratch,
+        *,
+        newer_only: bool = False,
+        months: Collection[int] | None = None,
     ) -> Stored:
         """Upsert typed rates into both tables; of several for one key, the last in `order` counts.
 
         Nothing is written if a rate breaks a constraint. The dimension goes first, so no fact is
         ever without its currency, and after a stop between the two writes, storing the same rates
         again completes the load. Call `publish` or `refresh_catalog` after the last batch.
+        `months`, if known, are those of the rates as yyyyMM.
         """
+        compare = partial(compare_rates, order=order, scratch=scratch, newer_only=newer_only)
         currencies, facts = together(
             self.spark,
-            lambda: compare_rates(self.currencies, rates, order, scratch, newer_only=newer_only),
-            lambda: compare_rates(self.facts, rates, order, scratch, newer_only=newer_only),
+            lambda: compare(self.currencies, rates),
+            lambda: compare(self.facts, rates, partitions=months),
         )
         return Stored(self.currencies.apply(currencies), self.facts.apply(facts))
 

@@ -110,10 +110,10 @@ def test_replay_repairs_the_row_after_a_rate_that_was_already_stored(deliver_rat
     job, append = rates.keep_daily_changes, KeyedTable._append
     deliver_rates(job, staged(1, 0, "USD", 2, 150))
 
-    def stop_before_corrections(table, new, name="part"):
+    def stop_before_corrections(table, new, name="part", *count):
         if name != "part" and table.path.endswith("changes"):
             raise InterruptedError("stopped by the test")
-        return append(table, new, name)
+        return append(table, new, name, *count)
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
         patch.setattr(KeyedTable, "_append", stop_before_corrections)
