@@ -23,7 +23,7 @@ from ratemill.llm.corpus import beside, map_slices, one_per_id, texts_of
 from ratemill.llm.minhash import MinHash
 from ratemill.llm.ragged import as_binary, as_lists, offsets_of, unpack
 from ratemill.operators.components import component_roots
-from ratemill.operators.skew import lookup_join, salted_join, shuffle_width, with_group_value
+from ratemill.operators.skew import lookup_join, salted_join, shuffle_width
 from ratemill.sources.scratch import Scratch, materialize
 
 # A document counts as at least this many shingles, which bounds the documents in a block too.
@@ -51,7 +51,7 @@ def near_duplicate_groups(
                 "doc_id long, n_shingles long, digest binary, signature array<long>",
             )
         )
-        members = scratch.hold(_with_representative(sketches.drop("signature")))
+        members = scratch.hold(_with_representative(sketches.drop("signature"), scratch))
         distinct = members.where("doc_id = representative").select("doc_id")
         prefixes = scratch.hold(_prefixes(sketches.join(distinct, "doc_id"), minhash))
         candidates = scratch.hold(
@@ -88,20 +88,16 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
     return beside(one_per_id(docs), kept, "left_semi").select("doc.*")
 
 
-def _with_representative(sketches: DataFrame) -> DataFrame:
+def _with_representative(sketches: DataFrame, scratch: Scratch) -> DataFrame:
     """Add the least id that has the same set. An empty set represents only its own document."""
-    sets = sketches.where("n_shingles > 0")
-    grouped = with_group_value(
-        sets,
-        sets,
-        key=["digest"],
-        split_by="doc_id",
-        name="representative",
-        partial=F.min("doc_id"),
-        combine=F.min,
+    copied = scratch.hold(
+        sketches.where("n_shingles > 0")
+        .groupBy("digest")
+        .agg(F.min("doc_id").alias("original"), F.count("*").alias("copies"))
+        .where("copies > 1")
     )
-    empty = sketches.where("n_shingles = 0").withColumn("representative", F.col("doc_id"))
-    return grouped.unionByName(empty).drop("digest")
+    found = lookup_join(sketches, copied, "digest", "left", split_by=["doc_id"])
+    return found.selectExpr("doc_id", "n_shingles", "coalesce(original, doc_id) AS representative")
 
 
 def _prefixes(sketches: DataFrame, minhash: MinHash) -> DataFrame:
