@@ -39,9 +39,18 @@ def texts_of(docs: DataFrame, *more: Column) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), *more)
 
 
+def attach(wide: DataFrame, findings: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join narrow `findings`, one row per `key` at most, to `wide` rows, which are never sorted.
+
+    Findings grow with the corpus and compress so well that their files understate them many times,
+    so they are hashed partition by partition at every size and never broadcast.
+    """
+    return wide.join(findings.hint("shuffle_hash"), key, how)
+
+
 def beside(docs: DataFrame, findings: DataFrame, how: str = "inner") -> DataFrame:
-    """Join `findings` to documents by `doc_id`. The document's columns are in the struct `doc`."""
-    return docs.select("doc_id", F.struct("*").alias("doc")).join(findings, "doc_id", how)
+    """`attach` findings to documents by `doc_id`, with the document's columns in a struct `doc`."""
+    return attach(docs.select("doc_id", F.struct("*").alias("doc")), findings, "doc_id", how)
 
 
 def with_text(joined: DataFrame, text: Column) -> DataFrame:

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratemill.llm.corpus import beside, map_slices, one_per_id, texts_of
+from ratemill.llm.corpus import attach, beside, map_slices, one_per_id, texts_of
 from ratemill.llm.minhash import MinHash
 from ratemill.llm.ragged import as_binary, as_lists, offsets_of, unpack
 from ratemill.operators.components import component_roots
@@ -56,7 +56,7 @@ def near_duplicate_groups(
         prefixes = scratch.hold(_prefixes(sketches.join(distinct, "doc_id"), minhash))
         candidates = scratch.hold(
             map_slices(
-                texts.join(prefixes, "doc_id"),
+                attach(texts, prefixes, "doc_id"),
                 partial(_full_sets, minhash),
                 "doc_id long, family long, prefix array<long>, "
                 "n_shingles long, signature binary, shingles binary",

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratemill.llm.bin_packing import Island
-from ratemill.llm.corpus import map_slices, texts_of
+from ratemill.llm.corpus import attach, map_slices, texts_of
 from ratemill.llm.ragged import as_binary, as_lists, offsets_of, ranges, row_numbers
 from ratemill.llm.tokenizing import TextEncoder
 from ratemill.operators.ranking import top_per_group
@@ -88,7 +88,7 @@ def pack(pieces: DataFrame, capacity: int, evolution: Evolution = Evolution()) -
     placed = F.col("row")
     for name in ("sequence_id", "offset"):
         placed = placed.withField(name, F.col(name))
-    joined = keyed.join(materialize(layout, "layout"), "key")
+    joined = attach(keyed, materialize(layout, "layout"), "key")
     return joined.select(placed.alias("row")).select("row.*")
 
 

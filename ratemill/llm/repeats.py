@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratemill.llm.corpus import beside, map_slices, one_per_id, texts_of, with_text
+from ratemill.llm.corpus import attach, beside, map_slices, one_per_id, texts_of, with_text
 from ratemill.llm.ragged import merged_spans, offsets_of, ranges, row_numbers, unpack
 from ratemill.llm.suffix_array import permuted_lcp, suffix_array
 from ratemill.llm.winnowing import Selection, select_grams
@@ -45,7 +45,7 @@ def repeated_spans(docs: DataFrame, length: int = 100, *, shard_bytes: int = 2 <
     with Scratch(docs.sparkSession) as scratch:
         suspects = scratch.hold(_suspect_windows(texts, length))
         stretches = map_slices(
-            texts.join(suspects, "doc_id"),
+            attach(texts, suspects, "doc_id"),
             partial(_suspect_stretches, length),
             "anchor long, bytes binary, doc_id long, start int",
         )
