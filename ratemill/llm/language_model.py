@@ -80,7 +80,8 @@ def train_language_model(
     text in pieces of `segment` tokens.
 
     A null or empty text is its end token alone, and no documents give a uniform model. Equally
-    frequent words rank by their bytes. Null and repeated ids are treated as `one_per_id` says.
+    frequent words are all common or all rare, and rank by their bytes. Null and repeated ids are
+    treated as `one_per_id` says.
     """
     if _CLASSES + own_symbols > 1 << 16 or own_symbols > common_words:
         raise ValueError("own_symbols must be at most common_words, and fit in 16 bits")
@@ -141,7 +142,7 @@ def _count_tokens(texts: DataFrame, own_symbols: int, common_words: int) -> Voca
     counts = materialize(
         partial_counts.groupBy("word", "class").agg(F.sum("count").alias("count")), "vocabulary"
     )
-    common = counts.orderBy(F.desc("count"), "word").limit(common_words).toArrow()
+    common = counts.where(F.col("count") > _cut_off_count(counts, common_words)).toArrow()
     common = common.sort_by([("count", "descending"), ("word", "ascending")]).combine_chunks()
     classes = counts.groupBy("class").agg(F.sum("count"), F.count("*")).toArrow()
     names, tokens, distinct = (column.to_numpy() for column in classes.columns)
@@ -161,6 +162,18 @@ def _count_tokens(texts: DataFrame, own_symbols: int, common_words: int) -> Voca
     )
 
 
+def _cut_off_count(counts: DataFrame, most: int) -> int:
+    """The least count that no more than `most` words exceed.
+
+    N tokens have fewer than the root of 2 N distinct counts, so their histogram is small. Asking
+    for the top words instead would send `most` rows from every task to a single one.
+    """
+    histogram = counts.groupBy("count").agg(F.count("*").alias("words"))
+    highest = histogram.orderBy(F.desc("count")).limit(most + 1).toArrow()
+    beyond = highest["count"].filter(np.cumsum(highest["words"].to_numpy()) > most)
+    return beyond[0].as_py() if len(beyond) else 0
+
+
 def _expected_counts(sequences: DataFrame, chain: HiddenMarkov, segment: int) -> np.ndarray:
     """Every task sums the counts of its partition, and a shuffle sums those column by column."""
     states, symbols = chain.emission.shape
