@@ -78,10 +78,7 @@ def hot_keys(rows: DataFrame, key: Sequence[str], rows_per_lane: int) -> pa.Tabl
     Only the MAX_PARTS hottest are fetched, so the result is small whatever the size of `rows`. Any
     other key has less than 1 / MAX_PARTS of the rows, which one task can take.
     """
-    lanes = F.least(F.ceil(F.col("count") / rows_per_lane), F.lit(MAX_PARTS)).cast("int")
-    hot = rows.groupBy(*key).count().where(F.col("count") > rows_per_lane)
-    hottest = hot.orderBy(F.desc("count")).limit(MAX_PARTS)
-    return hottest.select(*key, lanes.alias("lanes")).toArrow()
+    return _lanes_of(rows.groupBy(*key).count(), key, rows_per_lane)
 
 
 def salted_join(
@@ -92,13 +89,16 @@ def salted_join(
     *,
     split_by: Sequence[str],
     rows_per_lane: int,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """An inner or left join that deals the rows of a hot key of `crowded` to several lanes.
 
     `split_by` chooses a row's lane, and the matching rows of `other` are copied to all of them.
     Unlike adaptive execution, this also helps where few bytes enter a join and many leave it.
+    A caller that has the `count` of each key already saves a pass by giving those `counts`.
     """
-    found = hot_keys(crowded, key, rows_per_lane)
+    counts = crowded.groupBy(*key).count() if counts is None else counts
+    found = _lanes_of(counts, key, rows_per_lane)
     if not found:
         return crowded.join(other, [*key], how)
     hot = F.broadcast(crowded.sparkSession.createDataFrame(found))
@@ -146,5 +146,11 @@ def use_all_cores(rows: DataFrame, *split_by: str) -> DataFrame:
     return rows.repartition(min(cores, _FEW_TASKS + size // _LEAST_BYTES_PER_TASK), *split_by)
 
 
+def _lanes_of(counts: DataFrame, key: Sequence[str], rows_per_lane: int) -> pa.Table:
+    lanes = F.least(F.ceil(F.col("count") / rows_per_lane), F.lit(MAX_PARTS)).cast("int")
+    hottest = counts.where(F.col("count") > rows_per_lane).orderBy(F.desc("count")).limit(MAX_PARTS)
+    return hottest.select(*key, lanes.alias("lanes")).toArrow()
+
+
 def _planned_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -34,10 +34,14 @@ def test_query_needs_no_broadcast(spark, no_broadcasts, awkward_data, name):
     assert_as_stated(result, name, awkward_data)
 
 
-def test_hot_key_is_dealt_to_several_tasks(spark, no_broadcasts):
+@pytest.mark.parametrize("counted", [False, True])
+def test_hot_key_is_dealt_to_several_tasks(spark, no_broadcasts, counted):
     crowded = spark.range(9000).withColumn("key", F.greatest("id", F.lit(2999)))
     other = spark.range(9000).toDF("key")
-    joined = skew.salted_join(crowded, other, ["key"], split_by=["id"], rows_per_lane=50)
+    counts = spark.sql("SELECT 2999L AS key, 3000 AS count") if counted else None
+    joined = skew.salted_join(
+        crowded, other, ["key"], split_by=["id"], rows_per_lane=50, counts=counts
+    )
     placed = joined.select("id", "key", F.spark_partition_id().alias("task")).toPandas()
     assert sorted(placed["id"]) == list(range(9000))
     assert placed[placed["key"] == 2999]["task"].value_counts().max() < 1000
