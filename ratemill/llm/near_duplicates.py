@@ -29,6 +29,7 @@ from ratemill.sources.scratch import Scratch, materialize
 # A document counts as at least this many shingles, which bounds the documents in a block too.
 _LEAST_WEIGHT = 512
 _MEETINGS_PER_LANE = 1024
+_POSTINGS_PER_LANE = 4096
 _ABOUT = ["doc_id", "family", "n_shingles"]
 
 
@@ -53,7 +54,7 @@ def near_duplicate_groups(
         )
         members = scratch.hold(_with_representative(sketches.drop("signature"), scratch))
         distinct = members.where("doc_id = representative").select("doc_id")
-        prefixes = scratch.hold(_prefixes(sketches.join(distinct, "doc_id"), minhash))
+        prefixes = scratch.hold(_prefixes(sketches.join(distinct, "doc_id"), minhash, scratch))
         candidates = scratch.hold(
             map_slices(
                 attach(texts, prefixes, "doc_id"),
@@ -68,7 +69,7 @@ def near_duplicate_groups(
         links = _links(seats.withColumn("label", F.col("doc_id")), candidates, minhash)
         roots = component_roots(links, [], scratch)
 
-        undecided = scratch.hold(_on_open_terms(_labelled(blocks, roots)))
+        undecided = scratch.hold(_on_open_terms(_labelled(blocks, roots), scratch))
         if not undecided.isEmpty():
             blocks = scratch.hold(_large_components_apart(undecided, block_shingles))
             seats = _seats(blocks, _remaining_meetings(blocks), scratch)
@@ -100,19 +101,19 @@ def _with_representative(sketches: DataFrame, scratch: Scratch) -> DataFrame:
     return found.selectExpr("doc_id", "n_shingles", "coalesce(original, doc_id) AS representative")
 
 
-def _prefixes(sketches: DataFrame, minhash: MinHash) -> DataFrame:
+def _prefixes(sketches: DataFrame, minhash: MinHash, scratch: Scratch) -> DataFrame:
     """The documents that can reach the match threshold, with the shared terms of their `prefix`.
 
     `family` is the least id on any of those terms. Documents that are alike tend to have the same.
     """
     postings = sketches.select("doc_id", F.explode("signature").alias("term"))
     lists = postings.groupBy("term").agg(
-        F.count("*").alias("length"), F.min("doc_id").alias("least")
+        F.count("*").alias("count"), F.min("doc_id").alias("least")
     )
-    rarest_first = F.sort_array(F.collect_list(F.struct("length", "term", "least")))
+    rarest_first = F.sort_array(F.collect_list(F.struct("count", "term", "least")))
     spare = F.size("terms") - minhash.least_matches
     return (
-        postings.join(lists.where("length > 1"), "term")
+        _on_lists(postings, lists.where("count > 1"), scratch)
         .groupBy("doc_id")
         .agg(rarest_first.alias("terms"))
         .where(spare >= 0)
@@ -121,6 +122,22 @@ def _prefixes(sketches: DataFrame, minhash: MinHash) -> DataFrame:
     )
 
 
+def _on_lists(postings: DataFrame, lists: DataFrame, scratch: Scratch) -> DataFrame:
+    """The postings whose `term` is in `lists`, with that row, which holds their `count`.
+
+    A crowd of near copies is posted under the same few terms, so long lists are dealt to lanes.
+    """
+    lists = scratch.hold(lists)
+    return salted_join(
+        postings,
+        lists.hint("shuffle_hash"),
+        ["term"],
+        split_by=["doc_id"],
+        rows_per_lane=_POSTINGS_PER_LANE,
+        counts=lists,
+    )
+
+
 def _weight(block_shingles: int) -> Column:
     return F.least(F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)), F.lit(block_shingles))
 
@@ -149,13 +166,13 @@ def _large_components_apart(docs: DataFrame, block_shingles: int) -> DataFrame:
     return _in_blocks(marked, F.when(F.col("is_large"), F.col("label")), block_shingles)
 
 
-def _on_open_terms(blocks: DataFrame) -> DataFrame:
+def _on_open_terms(blocks: DataFrame, scratch: Scratch) -> DataFrame:
     """The documents on terms that span several blocks and several labels, with just those terms."""
     postings = blocks.withColumn("term", F.explode("prefix"))
     is_open = (F.min("label") < F.max("label")) & (F.min("block") < F.max("block"))
-    terms = postings.groupBy("term").agg(is_open.alias("is_open")).where("is_open")
+    lists = postings.groupBy("term").agg(is_open.alias("is_open"), F.count("*").alias("count"))
     return (
-        postings.join(terms, "term", "left_semi")
+        _on_lists(postings, lists.where("is_open"), scratch)
         .groupBy(*_ABOUT, "label")
         .agg(F.collect_list("term").alias("prefix"))
     )

@@ -9,3 +9,4 @@ def as_if_large(no_broadcasts, monkeypatch):
     """Take the paths of a corpus in which no table fits a broadcast and keys are hot."""
     monkeypatch.setattr(skew, "_LOOKUPS_PER_LANE", 5)
     monkeypatch.setattr(near_duplicates, "_MEETINGS_PER_LANE", 2)
+    monkeypatch.setattr(near_duplicates, "_POSTINGS_PER_LANE", 20)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ratemill.llm import near_duplicates, queries
 from ratemill.llm.minhash import MinHash
 from ratemill.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from ratemill.sources.scratch import Scratch
 from ratemill.statements import statement
 from tests.compare import assert_same_table, rows, run_sql
 from tests.llm.corpora import ODD_TEXTS, documents, prose, untidy, words_of
@@ -78,6 +79,15 @@ def test_crowd_of_near_copies_is_joined_in_linear_work(spark, monkeypatch):
     assert work[1] < 1.5 * work[0]
 
 
+def test_posting_list_of_a_crowd_is_shared_by_many_tasks(spark, as_if_large):
+    postings = spark.range(9000).selectExpr("id AS doc_id", "greatest(id, 2999) AS term")
+    with Scratch(spark) as scratch:
+        joined = near_duplicates._on_lists(postings, postings.groupBy("term").count(), scratch)
+        placed = joined.withColumn("task", F.spark_partition_id()).toPandas()
+    assert sorted(placed["doc_id"]) == list(range(9000))
+    assert placed[placed["count"] == 3000]["task"].value_counts().max() < 1000
+
+
 def test_match_threshold_follows_from_the_allowed_miss():
     assert [MinHash(miss=miss).least_matches for miss in (1e-6, 1e-2)] == [30, 40]
     with pytest.raises(ValueError, match="cannot find"):
