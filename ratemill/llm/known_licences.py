@@ -79,6 +79,17 @@ for more details.
 You should have received a copy of the {name} along with this program. If not, see
 <https://www.gnu.org/licenses/>."""
 
+_OLDER_GNU_HEADER = """This {work} is free software; you can redistribute it and/or modify it under
+the terms of the {name} as published by the Free Software Foundation; either version {version} of
+the License, or (at your option) any later version.
+
+This {work} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without
+even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {name}
+for more details.
+
+You should have received a copy of the {name} along with this {work}; if not, write to the Free
+Software Foundation, Inc., 51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA."""
+
 _MOZILLA_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public
 License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at
 https://mozilla.org/MPL/2.0/."""
@@ -91,11 +102,35 @@ FULL_TEXTS = {
     "BSD-3-Clause": _BSD.format(third_clause=_BSD_THIRD_CLAUSE),
     "Apache-2.0": _APACHE_HEADER,
     "MPL-2.0": _MOZILLA_HEADER,
+    "GPL-2.0": _OLDER_GNU_HEADER.format(
+        work="program", name="GNU General Public License", version="2"
+    ),
     "GPL-3.0": _GNU_HEADER.format(name="GNU General Public License"),
+    "LGPL-2.1": _OLDER_GNU_HEADER.format(
+        work="library", name="GNU Lesser General Public License", version="2.1"
+    ),
     "LGPL-3.0": _GNU_HEADER.format(name="GNU Lesser General Public License"),
     "AGPL-3.0": _GNU_HEADER.format(name="GNU Affero General Public License"),
 }
 
+# The canonical digests of the long licences, worked out from Debian's copies: of the entire text
+# and, where an appendix follows "END OF TERMS AND CONDITIONS", of the text up to there.
+LONG_TEXT_DIGESTS = {
+    "Apache-2.0": ["12d68c7dbfd9c95ac64148a70050f173", "a92733926be292bb2b6bce4f4932fc75"],
+    "Artistic-1.0-Perl": ["d6c08c97bea2b02f0de1ea21003e7b71"],
+    "CC0-1.0": ["caac7c74a8d862ace98ed813041495db"],
+    "GFDL-1.2": ["27945279c999f090a19751e5845847c3"],
+    "GFDL-1.3": ["0d9055b650dd9320df33ad75b755d5b9"],
+    "GPL-1.0": ["7fc72d9363e6273ec26becb898adc782", "32ebbd8f709c238e45c3caea91f291ad"],
+    "GPL-2.0": ["2ccdc3a6c2b9943cd31fd3e5bb2406bd", "70bc954dea59a0f7512b1ddccb365f1e"],
+    "GPL-3.0": ["82a9b93fad29cbb4ee3a3074c8a65e4d", "a2802ca62985c0f35dc8507961aef666"],
+    "LGPL-2.0": ["da071f8af22d27206a2efe35a7d5f041", "6fdc25e29f194ec6586b36aff314dd79"],
+    "LGPL-2.1": ["09551ccec49b02ffa91e3a81ed5c5c5e", "ab981253273250ddd2bed221b34968c7"],
+    "LGPL-3.0": ["028c871344016de9cef00e90bcc9b4de"],
+    "MPL-1.1": ["9e5d7fb8f9426b16af33b2c1093df24c"],
+    "MPL-2.0": ["f281492bb8d152743a52bdb4de52def9"],
+}
+
 # What a one-line notice calls a licence, besides its id.
 NAMES = {
     "MIT": [],

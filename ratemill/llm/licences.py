@@ -2,13 +2,14 @@
 
 Texts that differ only in case, punctuation, layout, copyright lines or equivalent spellings get the
 same digest, in the spirit of the SPDX matching guidelines. The digest of each entire text, and of
-each of its paragraphs and lines, is hash-joined to the digests of known licences. A single changed
-word is another text, so a match is never a guess.
+each of its lines and short runs of paragraphs, is hash-joined to the digests of known licences. A
+single changed word is another text, so a match is never a guess.
 """
 
 import re
 import unicodedata
 from collections.abc import Iterator
+from functools import partial
 from itertools import groupby
 
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratemill.llm.corpus import map_slices, one_per_id, texts_of
-from ratemill.llm.known_licences import known_wordings
+from ratemill.llm.known_licences import LONG_TEXT_DIGESTS, known_wordings
 from ratemill.operators.skew import lookup_join
 from ratemill.sources.scratch import materialize
 
@@ -35,7 +36,11 @@ EQUIVALENT_WORDS = {
     "judgement": "judgment",
     "licence": "license",
     "licenced": "licensed",
+    "licencee": "licensee",
+    "licencees": "licensees",
     "licences": "licenses",
+    "licencing": "licensing",
+    "licencor": "licensor",
     "offence": "offense",
     "organisation": "organization",
     "programme": "program",
@@ -63,27 +68,38 @@ _WORD = re.compile(r"[^\W_]+")
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
-    """The built-in catalogue, as `licence` and `text`."""
-    licences, texts = zip(*known_wordings())
-    return spark.createDataFrame(pa.table({"licence": licences, "text": texts}))
+    """The built-in catalogue, as `licence` and `digest`."""
+    entries = [(name, canonical_digest(canonical_lines(text))) for name, text in known_wordings()]
+    for name, digests in LONG_TEXT_DIGESTS.items():
+        entries += [(name, bytes.fromhex(digest)) for digest in digests]
+    return spark.createDataFrame(pa.table(list(zip(*entries)), names=["licence", "digest"]))
 
 
-def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
-    """Look every document up in a `catalogue` of `licence` and `text`, by default the built-in one.
+def catalogue_of(wordings: DataFrame) -> DataFrame:
+    """A catalogue from rows of `licence` and `text`, without those that lack a name or words."""
+    entries = wordings.select("licence", "text").dropna()
+    return map_slices(entries, _catalogue_digests, "licence string, digest binary").dropna()
+
+
+def scan_licences(
+    docs: DataFrame, catalogue: DataFrame | None = None, *, longest_run: int = 8
+) -> DataFrame:
+    """Look every document up in a `catalogue` of digests, by default the `known_licences`.
 
     Returns `doc_id`, the canonical `digest` of its text, all `licences` found, and the `licence` of
     the widest match with its `scope`: 'text', 'paragraph' or 'line'. Of equally wide matches the
-    licence that sorts first is named, and without a match both are null.
+    licence that sorts first is named, and without a match both are null. A wording within a longer
+    text, such as the header of a source file, may take up to `longest_run` paragraphs.
 
     A null text or one without words matches nothing, and texts of any length are read whole. Null
     and repeated ids are treated as `one_per_id` says; other columns are ignored.
     """
     catalogue = known_licences(docs.sparkSession) if catalogue is None else catalogue
-    entries = catalogue.select("licence", "text").dropna()
-    known = map_slices(entries, _catalogue_digests, "licence string, digest binary")
-    by_digest = known.dropna().groupBy("digest").agg(F.min("licence").alias("licence"))
+    by_digest = catalogue.groupBy("digest").agg(F.min("licence").alias("licence"))
     units = map_slices(
-        one_per_id(texts_of(docs)), _unit_digests, "doc_id long, level int, digest binary"
+        one_per_id(texts_of(docs)),
+        partial(_unit_digests, longest_run),
+        "doc_id long, level int, digest binary",
     )
     looked_up = lookup_join(
         units, materialize(by_digest, "licences"), "digest", "left", split_by=["doc_id"]
@@ -119,10 +135,25 @@ def canonical_lines(text: str) -> list[str]:
 
 def canonical_digest(lines: list[str]) -> bytes:
     """The 128-bit digest of canonical lines, wherever they were broken."""
+    return xxhash.xxh3_128_digest(_canonical_bytes(lines))
+
+
+def _canonical_bytes(lines: list[str]) -> bytes:
     text = " ".join(filter(None, lines))
     for phrase, standard in EQUIVALENT_PHRASES.items():
         text = text.replace(phrase, standard)
-    return xxhash.xxh3_128_digest(text.encode())
+    return text.encode()
+
+
+def _run_digests(lines: list[str], longest_run: int) -> Iterator[bytes]:
+    """The canonical digest of every run of up to `longest_run` consecutive paragraphs."""
+    paragraphs = [_canonical_bytes(list(group)) for filled, group in groupby(lines, bool) if filled]
+    for first in range(len(paragraphs)):
+        running = xxhash.xxh3_128()
+        for paragraph in paragraphs[first : first + longest_run]:
+            running.update(paragraph)
+            yield running.digest()
+            running.update(b" ")
 
 
 def _lines_of(texts: pa.Array) -> Iterator[list[str]]:
@@ -137,14 +168,12 @@ def _catalogue_digests(entries: pa.RecordBatch) -> dict:
     return {"licence": entries["licence"], "digest": digests}
 
 
-def _unit_digests(texts: pa.RecordBatch) -> dict:
-    """Each distinct digest of a text at its widest `level`: 0 the text, 1 a paragraph, 2 a line."""
+def _unit_digests(longest_run: int, texts: pa.RecordBatch) -> dict:
+    """Each distinct digest of a text at its widest `level`: 0 the text, 1 paragraphs, 2 a line."""
     columns = {"doc_id": [], "level": [], "digest": []}
     for doc_id, lines in zip(texts["doc_id"].to_pylist(), _lines_of(texts["text"])):
-        paragraphs = [list(group) for filled, group in groupby(lines, bool) if filled]
         levels = {canonical_digest([line]): 2 for line in lines if line}
-        if len(paragraphs) > 1:
-            levels |= {canonical_digest(paragraph): 1 for paragraph in paragraphs}
+        levels |= dict.fromkeys(_run_digests(lines, longest_run), 1)
         levels[canonical_digest(lines)] = 0
         columns["doc_id"] += [doc_id] * len(levels)
         columns["level"] += levels.values()

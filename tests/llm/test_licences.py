@@ -1,13 +1,18 @@
 """Licence lookup: what a canonical digest overlooks, and what it must not."""
 
 import textwrap
+from pathlib import Path
+
+import pytest
 
 from ratemill.llm import queries
-from ratemill.llm.known_licences import ALL_RIGHTS_RESERVED, FULL_TEXTS, known_wordings
-from ratemill.llm.licences import canonical_digest, canonical_lines, scan_licences
+from ratemill.llm.known_licences import ALL_RIGHTS_RESERVED, FULL_TEXTS, LONG_TEXT_DIGESTS
+from ratemill.llm.licences import catalogue_of, known_licences, scan_licences
 from tests.compare import rows
 from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_texts, untidy
 
+PUBLISHED = Path("/usr/share/common-licenses")
+
 
 def test_wording_decides_and_presentation_does_not(spark):
     mit, bsd = FULL_TEXTS["MIT"], FULL_TEXTS["BSD-3-Clause"]
@@ -35,14 +40,42 @@ def test_wording_decides_and_presentation_does_not(spark):
     assert digests[-3] == digests[0] == digests[1] != digests[2] == digests[3]
 
 
-def test_no_wording_belongs_to_two_licences():
-    pairs = {(canonical_digest(canonical_lines(text)), name) for name, text in known_wordings()}
+def test_header_of_several_paragraphs_is_found_in_a_source_file(spark):
+    def source_file(wording: str) -> str:
+        comment = textwrap.indent(f"Copyright 2031 A. Nobody\n\n{wording}", "# ", bool)
+        return f"#!/bin/sh\n{comment}\n\necho {prose(1, 20)}\n\nexit 0\n"
+
+    # A made-up clause between the paragraphs makes it another licence.
+    amended = FULL_TEXTS["MIT"].replace("\n\nTHE", "\n\nNever use it on Sundays.\n\nTHE")
+    texts = dict(enumerate(map(source_file, [*FULL_TEXTS.values(), amended])))
+    assert rows(scan_licences(documents(spark, texts)), "doc_id", "scope", "licences") == [
+        *((number, "paragraph", [name]) for number, name in enumerate(FULL_TEXTS)),
+        (len(FULL_TEXTS), None, []),
+    ]
+
+
+@pytest.mark.skipif(not PUBLISHED.is_dir(), reason="needs the system's copies of the licences")
+def test_long_licences_match_as_published_and_without_their_appendix(spark):
+    cases = []
+    for name in LONG_TEXT_DIGESTS:
+        spellings = name, name.removesuffix(".0"), name.partition("-")[0]
+        text = next(filter(Path.exists, map(PUBLISHED.joinpath, spellings))).read_text("utf-8")
+        terms = "".join(text.partition("END OF TERMS AND CONDITIONS")[:2])
+        cases += [(name, text), (name, terms.replace("License", "LICENCE"))]
+        cases.append((None, text.replace(" not ", " ", 1)))
+    names, texts = zip(*cases)
+    found = scan_licences(documents(spark, dict(enumerate(texts)))).where("scope = 'text'")
+    assert rows(found, "doc_id", "licence") == [case for case in enumerate(names) if case[1]]
+
+
+def test_no_wording_belongs_to_two_licences(spark):
+    pairs = {(bytes(digest), name) for name, digest in known_licences(spark).collect()}
     assert len(pairs) == len(dict(pairs))
 
 
 def test_own_catalogue_of_any_size_whose_empty_entries_match_nothing(spark, no_broadcasts):
     entries = [("Own", "Use it & enjoy."), ("Blank", "..."), ("Null", None), (None, "x")]
-    catalogue = spark.createDataFrame(entries, "licence string, text string")
+    catalogue = catalogue_of(spark.createDataFrame(entries, "licence string, text string"))
     docs = documents(spark, {1: "USE IT AND ENJOY", 2: "", 3: "x"})
     found = rows(scan_licences(docs, catalogue), "doc_id", "licence")
     assert found == [(1, "Own"), (2, None), (3, None)]
