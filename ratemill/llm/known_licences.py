@@ -58,6 +58,21 @@ _BSD_THIRD_CLAUSE = """
 endorse or promote products derived from this software without specific prior written permission.
 """
 
+_ZLIB = """This software is provided 'as-is', without any express or implied warranty. In no event
+will the authors be held liable for any damages arising from the use of this software.
+
+Permission is granted to anyone to use this software for any purpose, including commercial
+applications, and to alter it and redistribute it freely, subject to the following restrictions:
+
+1. The origin of this software must not be misrepresented; you must not claim that you wrote the
+original software. If you use this software in a product, an acknowledgment in the product
+documentation would be appreciated but is not required.
+
+2. Altered source versions must be plainly marked as such, and must not be misrepresented as being
+the original software.
+
+3. This notice may not be removed or altered from any source distribution."""
+
 _APACHE_HEADER = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use
 this file except in compliance with the License. You may obtain a copy of the License at
 
@@ -100,6 +115,7 @@ FULL_TEXTS = {
     "0BSD": _ISC.format(condition=""),
     "BSD-2-Clause": _BSD.format(third_clause=""),
     "BSD-3-Clause": _BSD.format(third_clause=_BSD_THIRD_CLAUSE),
+    "Zlib": _ZLIB,
     "Apache-2.0": _APACHE_HEADER,
     "MPL-2.0": _MOZILLA_HEADER,
     "GPL-2.0": _OLDER_GNU_HEADER.format(
@@ -114,18 +130,42 @@ FULL_TEXTS = {
 }
 
 # The canonical digests of the long licences, worked out from Debian's copies: of the entire text
-# and, where an appendix follows "END OF TERMS AND CONDITIONS", of the text up to there.
+# and, where an appendix follows "END OF TERMS AND CONDITIONS", of the terms with and without that.
 LONG_TEXT_DIGESTS = {
-    "Apache-2.0": ["12d68c7dbfd9c95ac64148a70050f173", "a92733926be292bb2b6bce4f4932fc75"],
-    "Artistic-1.0-Perl": ["d6c08c97bea2b02f0de1ea21003e7b71"],
+    "Apache-2.0": [
+        "12d68c7dbfd9c95ac64148a70050f173",
+        "a92733926be292bb2b6bce4f4932fc75",
+        "d7fcc1868f7318a3cd94a46ec9f12b8d",
+    ],
+    "Artistic-1.0-Perl": ["bcde97a8d4acc57c4782c2884f6a7557"],
     "CC0-1.0": ["caac7c74a8d862ace98ed813041495db"],
     "GFDL-1.2": ["27945279c999f090a19751e5845847c3"],
     "GFDL-1.3": ["0d9055b650dd9320df33ad75b755d5b9"],
-    "GPL-1.0": ["7fc72d9363e6273ec26becb898adc782", "32ebbd8f709c238e45c3caea91f291ad"],
-    "GPL-2.0": ["2ccdc3a6c2b9943cd31fd3e5bb2406bd", "70bc954dea59a0f7512b1ddccb365f1e"],
-    "GPL-3.0": ["82a9b93fad29cbb4ee3a3074c8a65e4d", "a2802ca62985c0f35dc8507961aef666"],
-    "LGPL-2.0": ["da071f8af22d27206a2efe35a7d5f041", "6fdc25e29f194ec6586b36aff314dd79"],
-    "LGPL-2.1": ["09551ccec49b02ffa91e3a81ed5c5c5e", "ab981253273250ddd2bed221b34968c7"],
+    "GPL-1.0": [
+        "7fc72d9363e6273ec26becb898adc782",
+        "32ebbd8f709c238e45c3caea91f291ad",
+        "421723ad076d21c20b177c4681e1ae30",
+    ],
+    "GPL-2.0": [
+        "2ccdc3a6c2b9943cd31fd3e5bb2406bd",
+        "70bc954dea59a0f7512b1ddccb365f1e",
+        "2e90b8b210823619217dfa406d059624",
+    ],
+    "GPL-3.0": [
+        "82a9b93fad29cbb4ee3a3074c8a65e4d",
+        "a2802ca62985c0f35dc8507961aef666",
+        "0a829eb418185b41f4a49986ce0b4f92",
+    ],
+    "LGPL-2.0": [
+        "da071f8af22d27206a2efe35a7d5f041",
+        "6fdc25e29f194ec6586b36aff314dd79",
+        "a84d068e83e9d1f80bc376f79838b5b3",
+    ],
+    "LGPL-2.1": [
+        "09551ccec49b02ffa91e3a81ed5c5c5e",
+        "ab981253273250ddd2bed221b34968c7",
+        "30735f84f845215db5f831e24a53b0e4",
+    ],
     "LGPL-3.0": ["028c871344016de9cef00e90bcc9b4de"],
     "MPL-1.1": ["9e5d7fb8f9426b16af33b2c1093df24c"],
     "MPL-2.0": ["f281492bb8d152743a52bdb4de52def9"],
@@ -138,6 +178,7 @@ NAMES = {
     "0BSD": ["BSD Zero Clause"],
     "BSD-2-Clause": ["2-Clause BSD", "Simplified BSD"],
     "BSD-3-Clause": ["3-Clause BSD", "New BSD"],
+    "Zlib": [],
     "Unlicense": [],
     "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0"],
     "MPL-2.0": ["Mozilla Public License, Version 2.0", "Mozilla Public License 2.0"],

@@ -1,9 +1,9 @@
 """Finding licences by the digest of their canonical form.
 
-Texts that differ only in case, punctuation, layout, copyright lines or equivalent spellings get the
-same digest, in the spirit of the SPDX matching guidelines. The digest of each entire text, and of
-each of its lines and short runs of paragraphs, is hash-joined to the digests of known licences. A
-single changed word is another text, so a match is never a guess.
+Texts that differ only in case, punctuation, layout, copyright lines, the holder's name or
+equivalent spellings get the same digest, in the spirit of the SPDX matching guidelines. The digest
+of each entire text, and of each of its lines and short runs of paragraphs, is hash-joined to the
+digests of known licences. Any other changed word makes another text, so a match is never a guess.
 """
 
 import re
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratemill.llm.corpus import map_slices, one_per_id, texts_of
-from ratemill.llm.known_licences import LONG_TEXT_DIGESTS, known_wordings
+from ratemill.llm.known_licences import ALL_RIGHTS_RESERVED, LONG_TEXT_DIGESTS, known_wordings
 from ratemill.operators.skew import lookup_join
 from ratemill.sources.scratch import materialize
 
@@ -58,6 +58,15 @@ EQUIVALENT_PHRASES = {
     "sub license": "sublicense",
 }
 
+# The places at which a licence names its holder: the words that follow, and what may lead to them.
+_NAME = r"(?:\S+ ){1,24}?"
+_HOLDER_FIELDS = {
+    "be used to endorse": rf"neither the {_NAME}may |the names? {_NAME}may not ",
+    "as is and any express": rf"software is provided (?:by {_NAME})?",
+    "all warranties with regard": rf"as is and {_NAME}disclaims? ",
+    "be liable for any": rf"in no event shall {_NAME}",
+}
+
 # A copyright line ends where it goes on to say something about rights.
 _COPYRIGHT = re.compile(
     r"[^\w©(]*+(?:copyright\W{0,3}(?:©|\(c\)|\d{4}|yyyy|year)|©|\(c\)\s*\d{4})"
@@ -87,9 +96,10 @@ def scan_licences(
     """Look every document up in a `catalogue` of digests, by default the `known_licences`.
 
     Returns `doc_id`, the canonical `digest` of its text, all `licences` found, and the `licence` of
-    the widest match with its `scope`: 'text', 'paragraph' or 'line'. Of equally wide matches the
-    licence that sorts first is named, and without a match both are null. A wording within a longer
-    text, such as the header of a source file, may take up to `longest_run` paragraphs.
+    the widest match with its `scope`: 'text', 'paragraph' or 'line'. Of equally wide matches a
+    grant comes before a reservation of all rights, and then the licence that sorts first. Without a
+    match both are null. A wording within a longer text, such as the header of a source file, may
+    take up to `longest_run` paragraphs.
 
     A null text or one without words matches nothing, and texts of any length are read whole. Null
     and repeated ids are treated as `one_per_id` says; other columns are ignored.
@@ -104,7 +114,8 @@ def scan_licences(
     looked_up = lookup_join(
         units, materialize(by_digest, "licences"), "digest", "left", split_by=["doc_id"]
     )
-    match = F.when(F.col("licence").isNotNull(), F.struct("level", "licence"))
+    grants_nothing = F.col("licence") == ALL_RIGHTS_RESERVED
+    match = F.when(F.col("licence").isNotNull(), F.struct("level", grants_nothing, "licence"))
     return (
         looked_up.where("level = 0 OR licence IS NOT NULL")
         .groupBy("doc_id")
@@ -142,6 +153,9 @@ def _canonical_bytes(lines: list[str]) -> bytes:
     text = " ".join(filter(None, lines))
     for phrase, standard in EQUIVALENT_PHRASES.items():
         text = text.replace(phrase, standard)
+    for sequel, field in _HOLDER_FIELDS.items():
+        if sequel in text:
+            text = re.sub(f"(?:{field})(?={sequel})", "<holder> ", text)
     return text.encode()
 
 

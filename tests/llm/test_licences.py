@@ -1,5 +1,6 @@
 """Licence lookup: what a canonical digest overlooks, and what it must not."""
 
+import re
 import textwrap
 from pathlib import Path
 
@@ -40,6 +41,33 @@ def test_wording_decides_and_presentation_does_not(spark):
     assert digests[-3] == digests[0] == digests[1] != digests[2] == digests[3]
 
 
+def test_holder_may_be_named_but_its_clause_may_not_be_turned_around(spark):
+    bsd, isc = (" ".join(FULL_TEXTS[name].split()) for name in ("BSD-3-Clause", "ISC"))
+    bsd = re.sub(r" (?=\d\. )", "\n", bsd)
+    third = "Neither the name of the copyright holder nor the names of its contributors may"
+    # The holders are made up.
+    texts = {
+        1: re.sub("(?i)the copyright holders?", "Nobody & Sons, Inc.", bsd),
+        2: bsd.replace(third, "The name of A. Nobody may not"),
+        3: isc.replace("THE AUTHOR", "THE NOBODY PROJECT"),
+        4: bsd.replace(third, "The name of A. Nobody may"),
+        5: bsd.replace("IN NO EVENT", "IN EVERY EVENT"),
+    }
+    assert rows(scan_licences(documents(spark, texts)), "doc_id", "licence", "scope") == [
+        (1, "BSD-3-Clause", "text"),
+        (2, "BSD-3-Clause", "text"),
+        (3, "ISC", "text"),
+        (4, None, None),
+        (5, None, None),
+    ]
+
+
+def test_grant_is_named_before_an_equally_wide_reservation(spark):
+    text = f"{prose(1, 30)}\n\nAll rights reserved.\n\n{prose(2, 30)}\n\n{FULL_TEXTS['MIT']}"
+    found = rows(scan_licences(documents(spark, {1: text})), "licence", "licences")
+    assert found == [("MIT", [ALL_RIGHTS_RESERVED, "MIT"])]
+
+
 def test_header_of_several_paragraphs_is_found_in_a_source_file(spark):
     def source_file(wording: str) -> str:
         comment = textwrap.indent(f"Copyright 2031 A. Nobody\n\n{wording}", "# ", bool)
@@ -62,6 +90,7 @@ def test_long_licences_match_as_published_and_without_their_appendix(spark):
         text = next(filter(Path.exists, map(PUBLISHED.joinpath, spellings))).read_text("utf-8")
         terms = "".join(text.partition("END OF TERMS AND CONDITIONS")[:2])
         cases += [(name, text), (name, terms.replace("License", "LICENCE"))]
+        cases.append((name, terms.removesuffix("END OF TERMS AND CONDITIONS")))
         cases.append((None, text.replace(" not ", " ", 1)))
     names, texts = zip(*cases)
     found = scan_licences(documents(spark, dict(enumerate(texts)))).where("scope = 'text'")
