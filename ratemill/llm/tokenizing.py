@@ -1,6 +1,7 @@
 """Turning texts into token ids with a tokenizer file of the `tokenizers` library."""
 
 import os
+from collections.abc import Callable
 from functools import partial
 from pathlib import Path
 
@@ -31,7 +32,7 @@ class TextEncoder:
 
     The file is read where the encoder is made and travels to the tasks as a broadcast. Truncation
     and padding are turned off. A byte-level tokenizer never merges across words, so for that kind
-    a task asks the library only about words that it has not met yet.
+    a Python worker asks the library only about words that none of its tasks has met yet.
 
     The string of a special token in a text becomes that token, unless `specials_as_text`.
     """
@@ -40,25 +41,28 @@ class TextEncoder:
         definition = Path(path).read_text("utf-8")
         self.end_id, self._specials_as_text = end_id, specials_as_text
         self.greatest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
-        self._definition = spark.sparkContext.broadcast(definition)
-        self._encode = None
-
-    def __getstate__(self) -> dict:
-        return {**self.__dict__, "_encode": None}
+        self._shared = spark.sparkContext.broadcast({"definition": definition})
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all `texts` end to end, and their offsets. A null text is empty."""
-        if self._encode is None:
-            tokenizer = Tokenizer.from_str(self._definition.value)
-            tokenizer.no_truncation()
-            tokenizer.no_padding()
-            tokenizer.encode_special_tokens = self._specials_as_text
-            by_words = _keeps_words_apart(tokenizer)
-            self._encode = _WordByWord(tokenizer) if by_words else partial(_text_by_text, tokenizer)
-        ids, offsets = self._encode(_well_formed(texts))
+        # A worker keeps its copy of a broadcast for as long as its tasks use it, so what is put
+        # there is built once per worker and freed with the stage.
+        own = self._shared.value
+        if "encode" not in own:
+            own["encode"] = _encoding(own["definition"], self._specials_as_text)
+        ids, offsets = own["encode"](_well_formed(texts))
         return np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))
 
 
+def _encoding(definition: str, specials_as_text: bool) -> Callable:
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    tokenizer.encode_special_tokens = specials_as_text
+    by_words = _keeps_words_apart(tokenizer)
+    return _WordByWord(tokenizer) if by_words else partial(_text_by_text, tokenizer)
+
+
 def _ids(tokenizer: Tokenizer, text: str) -> np.ndarray:
     return np.array(tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE)
 

@@ -43,6 +43,19 @@ def test_encoder_gives_the_ids_of_the_library(spark, name, specials_as_text):
             assert found.tolist() == [*expected, 2], text
 
 
+def test_worker_remembers_words_from_one_task_to_the_next(spark):
+    encoder = TextEncoder(spark, tokenizer_file(queries.TOKENIZER), end_id=2)
+
+    def encode_own_word(batches):
+        for batch in batches:
+            encoder.encode(batch["id"].cast(pa.string()))
+            yield pa.record_batch({"words": [len(encoder._shared.value["encode"]._known)]})
+
+    tasks = 4 * spark.sparkContext.defaultParallelism
+    remembered = spark.range(0, tasks, 1, tasks).mapInArrow(encode_own_word, "words long")
+    assert max(rows(remembered)) > (1,)
+
+
 @pytest.mark.parametrize("plane_bits", [1, 8])
 def test_store_reads_back_in_order_of_ids(spark, tmp_path, plane_bits):
     folder = str(tmp_path / "a store%20")
