@@ -59,6 +59,6 @@ def replay(
     reader = reader.option("maxBytesPerTrigger", batch_bytes)
     for after, up_to in pairwise([float("-inf"), *cuts, float("inf")]):
         due = (F.col(arrival) > after) & (F.col(arrival) <= up_to)
-        appending(use_all_cores(archive.where(due))).parquet(inbox)
+        appending(use_all_cores(archive.where(due))).parquet(inbox, compression="zstd")
         result = job(reader.parquet(inbox))
     return result

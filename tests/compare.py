@@ -52,3 +52,19 @@ def plan_of(frame: DataFrame) -> str:
     """The physical plan as text."""
     execution = frame._jdf.queryExecution()
     return frame.sparkSession._jvm.PythonSQLUtils.explainString(execution, "formatted")
+
+
+def shuffled_rows(frame: DataFrame, carrying: str = "") -> list[int]:
+    """Run `frame`; returns the rows of each shuffle, or of each that is `carrying` a column."""
+    frame.collect()
+    counts, steps = [], [frame._jdf.queryExecution().executedPlan()]
+    while steps:
+        name = (step := steps.pop()).nodeName()
+        if name == "AdaptiveSparkPlan":
+            steps.append(step.executedPlan())
+        elif name.endswith("QueryStage"):
+            steps.append(step.plan())
+        elif name == "Exchange" and carrying in step.output().toString():
+            counts.append(step.metrics().apply("shuffleRecordsWritten").value())
+        steps.extend(step.children().apply(index) for index in range(step.children().size()))
+    return counts
