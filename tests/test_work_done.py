@@ -4,7 +4,7 @@ import pytest
 
 from ratemill.operators import sieve
 from ratemill.sources.scratch import Scratch
-from tests.builders import facts_of, series
+from tests.builders import facts_of, series, star_of
 from tests.compare import rows, shuffled_rows
 
 pytestmark = pytest.mark.usefixtures("no_broadcasts")
@@ -43,3 +43,18 @@ def test_anti_join_is_exact_however_full_its_filter(spark, monkeypatch, words):
     even = spark.range(0, 60, 2).selectExpr("int(nullif(id, 0)) AS key")
     left = sieve.without_matches(numbers.union(numbers), even, ["key"], ["key"])
     assert rows(left) == [(key,) for key in (None, *range(1, 60, 2)) for _ in range(2)]
+
+
+def test_refresh_shuffles_the_facts_and_the_export_once_each(spark, warehouse, monkeypatch):
+    facts, currencies = star_of(spark, *twenty_feeds())
+    warehouse.import_currencies(currencies, trusted=True)
+    warehouse.import_facts(facts, trusted=True)
+    warehouse.export()
+    warehouse.import_facts(facts_of(spark, series("USD", [11])))
+    counts = watch_held_tables(monkeypatch)
+    refresh = warehouse.refresh_export(currencies)
+    assert (refresh.inserted, refresh.replaced) == (0, 2)
+    assert [count for count in counts if count > 100] == [600, 600]
+    exported = warehouse.read_export()
+    assert max(shuffled_rows(exported)) == 30
+    assert rows(exported) == rows(warehouse.serving_rows())
