@@ -4,6 +4,7 @@ A *fetcher* answers one request. A *payload source* answers a DataFrame of reque
 DataFrame of payloads; the load jobs take one and do not care whether it is live or an archive.
 """
 
+import math
 import string
 import time
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -25,6 +26,7 @@ from ratemill.ingest.parsing import last_attempts, newest_payloads
 from ratemill.schemas import REQUEST
 from ratemill.sources.http import HttpSession
 from ratemill.sources.landing import LANDED, land_in_place, read_landed
+from ratemill.sources.scratch import Scratch
 from ratemill.workers import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -43,6 +45,8 @@ PayloadSource = Callable[[DataFrame], DataFrame]
 _EMPTY_ARRAY = r"\A[ \t\n\r]*+\[[ \t\n\r]*+\][ \t\n\r]*+\z"
 _RESPONSES_PER_BATCH = 256
 _OPEN_HOSTS_PER_TASK = 256
+# A task sorts its responses by day to land them, so this sets how much memory it needs.
+_REQUESTS_PER_TASK = 100_000
 
 
 def recorded_fetcher(request: Mapping[str, Any]) -> tuple[str | None, str | None]:
@@ -82,21 +86,24 @@ class Collector:
     def fetch(self, requests: DataFrame) -> None:
         """Make requests that have a `feed_id`, a `requested_date` and a `url`.
 
-        Each task writes its own responses, so no body is shuffled.
+        Each task writes its own responses, so no body is shuffled. More requests make more tasks
+        rather than larger ones, and those run in waves of `parallel_requests`.
         """
-        hosts_so_far = F.dense_rank().over(Window.partitionBy("lane").orderBy("party")) - 1
-        oldest_first = Window.partitionBy("lane", "party").orderBy("requested_date", "feed_id")
-        queues = (
+        width = self.parallel_requests
+        waves = max(1, math.ceil(requests.count() / (width * _REQUESTS_PER_TASK)))
+        dealt = (
             requests.withColumn("host", host_of(F.col("url")))
             .withColumn("party", F.coalesce("host", F.concat(F.lit("/"), "feed_id")))
-            .withColumn("lane", F.pmod(F.hash("party"), F.lit(self.parallel_requests)))
-            .repartitionById(self.parallel_requests, "lane")
-            .withColumn("shift", F.floor(hosts_so_far / _OPEN_HOSTS_PER_TASK))
-            .withColumn("turn", F.row_number().over(oldest_first))
-            .sortWithinPartitions("shift", "turn", "party")
+            .withColumn("lane", F.pmod(F.hash("party"), F.lit(waves * width)))
         )
-        visit = partial(_visit, self.fetcher, self.connect, self.pause_seconds, self.wait)
-        land_in_place(queues.mapInArrow(partial(_fetch_batches, visit), LANDED), self.landing)
+        if waves == 1:
+            self._fetch_wave(dealt)
+            return
+        with Scratch(requests.sparkSession) as scratch:
+            # With a file per lane, a wave skips the other waves' files by their statistics.
+            dealt = scratch.hold(dealt.repartitionById(waves * width, "lane"))
+            for first in range(0, waves * width, width):
+                self._fetch_wave(dealt.where(F.col("lane").between(first, first + width - 1)))
 
     def answers(self, requests: DataFrame) -> DataFrame:
         """Make `requests` and return their payloads as landed."""
@@ -109,6 +116,19 @@ class Collector:
         """A payload source that asks the `feeds` at their own addresses."""
         return lambda requests: self.answers(with_urls(requests, feeds))
 
+    def _fetch_wave(self, requests: DataFrame) -> None:
+        hosts_so_far = F.dense_rank().over(Window.partitionBy("lane").orderBy("party")) - 1
+        oldest_first = Window.partitionBy("lane", "party").orderBy("requested_date", "feed_id")
+        queues = (
+            requests.withColumn("lane", F.col("lane") % self.parallel_requests)
+            .repartitionById(self.parallel_requests, "lane")
+            .withColumn("shift", F.floor(hosts_so_far / _OPEN_HOSTS_PER_TASK))
+            .withColumn("turn", F.row_number().over(oldest_first))
+            .sortWithinPartitions("shift", "turn", "party")
+        )
+        visit = partial(_visit, self.fetcher, self.connect, self.pause_seconds, self.wait)
+        land_in_place(queues.mapInArrow(partial(_fetch_batches, visit), LANDED), self.landing)
+
 
 def rehearsal(
     spark: SparkSession, landing: str, fetcher: Fetcher | None = None, **options

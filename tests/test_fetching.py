@@ -6,13 +6,14 @@ from email.message import Message
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 
 from ratemill import schemas
 from ratemill.sources import fetch
 from ratemill.sources.http import HttpSession
 from ratemill.sources.landing import read_landed
 from tests.builders import day, frame
-from tests.compare import rows
+from tests.compare import plan_of, rows
 
 REQUESTS = schemas.schema_of(*schemas.REQUEST, "url")
 
@@ -118,3 +119,25 @@ def test_undated_address_is_the_feeds_own_or_its_template_without_the_date(spark
     requests = fetch.undated_requests(frame(spark, schemas.FEEDS, feeds), day(6))
     expected = ["https://now", "https://a.invalid/json/", "https://a.invalid/?all=1", None]
     assert [url for *_, url in rows(requests)] == expected
+
+
+def two_days_of_twelve_hosts(spark):
+    requests = [
+        {"feed_id": feed_id, "requested_date": day(when), "url": f"https://h{feed_id}.invalid/"}
+        for feed_id in range(12)
+        for when in (1, 0)
+    ]
+    return frame(spark, REQUESTS, requests)
+
+
+def test_more_requests_make_more_tasks_but_no_more_at_a_time(spark, tmp_path, monkeypatch):
+    def name_task(request):
+        return f"{TaskContext.get().stageId()} {TaskContext.get().partitionId()}", None
+
+    monkeypatch.setattr(fetch, "_REQUESTS_PER_TASK", 4)
+    requests = two_days_of_twelve_hosts(spark)
+    fetch.Collector(str(tmp_path), name_task, parallel_requests=2, pause_seconds=0).fetch(requests)
+    landed = rows(read_landed(spark, str(tmp_path)), *REQUESTS.names, "body")
+    assert [row[:-1] for row in landed] == rows(requests)
+    waves, tasks = map(set, zip(*(row[-1].split() for row in landed)))
+    assert (len(waves), tasks) == (3, {"0", "1"})
