@@ -119,9 +119,11 @@ class Collector:
     def _fetch_wave(self, requests: DataFrame) -> None:
         hosts_so_far = F.dense_rank().over(Window.partitionBy("lane").orderBy("party")) - 1
         oldest_first = Window.partitionBy("lane", "party").orderBy("requested_date", "feed_id")
+        # One sort serves both windows; each would otherwise hold a sorted copy of the requests.
         queues = (
             requests.withColumn("lane", F.col("lane") % self.parallel_requests)
             .repartitionById(self.parallel_requests, "lane")
+            .sortWithinPartitions("lane", "party", "requested_date", "feed_id")
             .withColumn("shift", F.floor(hosts_so_far / _OPEN_HOSTS_PER_TASK))
             .withColumn("turn", F.row_number().over(oldest_first))
             .sortWithinPartitions("shift", "turn", "party")

@@ -141,3 +141,23 @@ def test_more_requests_make_more_tasks_but_no_more_at_a_time(spark, tmp_path, mo
     assert [row[:-1] for row in landed] == rows(requests)
     waves, tasks = map(set, zip(*(row[-1].split() for row in landed)))
     assert (len(waves), tasks) == (3, {"0", "1"})
+
+
+def test_waves_sort_twice_and_keep_one_connection_per_host(spark, tmp_path, monkeypatch):
+    sorts, land = [], fetch.land_in_place
+
+    def watched(responses, folder):
+        sorts.append(plan_of(responses).count(") Sort"))
+        land(responses, folder)
+
+    monkeypatch.setattr(fetch, "land_in_place", watched)
+    monkeypatch.setattr(fetch, "_REQUESTS_PER_TASK", 6)
+    fetch.Collector(
+        str(tmp_path),
+        parallel_requests=2,
+        connect=lambda host: nullcontext(lambda request: ("[]", None)),
+        wait=lambda seconds: None,
+    ).fetch(two_days_of_twelve_hosts(spark))
+    assert sorts == [2, 2]
+    loads = fetch.host_loads(read_landed(spark, str(tmp_path)))
+    assert rows(loads, "requests", "connections") == [(2, 1)] * 12
