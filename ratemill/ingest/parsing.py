@@ -13,7 +13,8 @@ from ratemill.functions import fields
 from ratemill.functions.json_array import element_json, record_texts, split_elements
 from ratemill.functions.money import per_unit
 from ratemill.operators.filters import filter_in_place
-from ratemill.operators.skew import fetch_if_small, use_all_cores
+from ratemill.operators.sieve import likely_matches
+from ratemill.operators.skew import fetch_if_small, is_small, use_all_cores
 from ratemill.schemas import MONEY, RATE_COLUMNS, REQUEST, UNIT_PRICE
 
 # The keys of a feed's record and the columns they fill, in the order in which they are checked.
@@ -139,11 +140,13 @@ def newest_payloads(payloads: DataFrame) -> DataFrame:
 def last_attempts(payloads: DataFrame, requests: DataFrame) -> DataFrame:
     """The last attempt at each feed and date of `requests`, whether or not it succeeded.
 
-    The attempts are chosen without reading their bodies.
+    The attempts are chosen without reading their bodies, and hardly any other body is shuffled.
     """
     last = payloads.groupBy(*REQUEST).agg(F.max("batch_seq").alias("batch_seq"))
     # Spark takes an exploded calendar to be as small as its feeds, and would broadcast it.
     wanted = last.join(requests.hint("merge"), REQUEST, "left_semi")
+    if not is_small(wanted.select("batch_seq")):
+        payloads = likely_matches(payloads, wanted, ["batch_seq"])
     return payloads.join(wanted, "batch_seq", "left_semi")
 
 

@@ -49,7 +49,7 @@ def run_backfill(
     run_id = new_run_id()
     warehouse.bootstrap()
     with Scratch(warehouse.spark) as scratch:
-        stored_before = scratch.hold(calendar.loaded_days(warehouse.facts.read()))
+        stored_before = scratch.hold(calendar.loaded_days(warehouse.facts.keys()))
         wanted = calendar.calendar_days(windows, skip_weekends=skip_weekends)
         payloads = source(calendar.pending_days(wanted, stored_before))
         loaded = load_payloads(payloads, warehouse, CALENDAR_ORDER, scratch, run_id)

@@ -70,7 +70,7 @@ def run_latest_load(requests: DataFrame, collector: Collector, warehouse: Wareho
             F.col("requested_date").alias("run_date"),
             _feed_outcome().alias("outcome"),
             "published_date",
-        ).join(control_totals(warehouse.facts.read()), "feed_id", "left")
+        ).join(control_totals(warehouse.facts.read_all()), "feed_id", "left")
         return warehouse.write_log("latest_report", run_id, report.fillna(0))
 
 

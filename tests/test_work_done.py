@@ -2,9 +2,11 @@
 
 import pytest
 
+from ratemill.ingest.parsing import last_attempts
 from ratemill.operators import sieve
+from ratemill.schemas import REQUEST
 from ratemill.sources.scratch import Scratch
-from tests.builders import facts_of, series, star_of
+from tests.builders import facts_of, payload, payloads_of, series, star_of
 from tests.compare import rows, shuffled_rows
 
 pytestmark = pytest.mark.usefixtures("no_broadcasts")
@@ -58,3 +60,10 @@ def test_refresh_shuffles_the_facts_and_the_export_once_each(spark, warehouse, m
     exported = warehouse.read_export()
     assert max(shuffled_rows(exported)) == 30
     assert rows(exported) == rows(warehouse.serving_rows())
+
+
+def test_archive_shuffles_only_the_bodies_that_are_asked_for(spark):
+    archive = payloads_of(spark, *(payload(n, n // 2, f"body {n}") for n in range(200)))
+    answers = last_attempts(archive, payloads_of(spark, payload(0, 7, None)).select(*REQUEST))
+    assert shuffled_rows(answers, carrying="body") == [1]
+    assert rows(answers, "body") == [("body 15",)]
