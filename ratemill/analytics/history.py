@@ -7,6 +7,7 @@ from ratemill.functions.display import largest_move_first
 from ratemill.functions.money import percent_change
 from ratemill.operators.ranking import top_per_group
 from ratemill.operators.series import by_date, known_changes, with_change, with_feed_latest
+from ratemill.operators.skew import sorting_width
 from ratemill.schemas import FACT_KEY, MONEY, SERIES, UNIT_PRICE
 
 
@@ -47,9 +48,13 @@ def rolling_volatility(facts: DataFrame, days: int = 30, min_observations: int =
 
 
 def movers_history(facts: DataFrame, count: int = 5) -> DataFrame:
-    """The `count` largest moves of every feed on every publication date."""
-    day = ["feed_id", "rate_date"]
-    top = top_per_group(known_changes(facts), day, largest_move_first(), count)
+    """The `count` largest moves of every feed on every publication date.
+
+    The sort by series and the sort by day each get tasks of their own, as many as the facts need.
+    """
+    day, tasks = ["feed_id", "rate_date"], sorting_width(facts)
+    changes = known_changes(facts.repartition(tasks, *SERIES)).repartition(tasks, *day)
+    top = top_per_group(changes, day, largest_move_first(), count)
     return top.select(*day, "place", "currency_code", "pct_change")
 
 

@@ -2,8 +2,9 @@
 
 import pytest
 
+from ratemill.analytics import history
 from ratemill.ingest.parsing import last_attempts
-from ratemill.operators import sieve
+from ratemill.operators import sieve, skew
 from ratemill.schemas import REQUEST
 from ratemill.sources.scratch import Scratch
 from tests.builders import facts_of, payload, payloads_of, series, star_of
@@ -67,3 +68,12 @@ def test_archive_shuffles_only_the_bodies_that_are_asked_for(spark):
     answers = last_attempts(archive, payloads_of(spark, payload(0, 7, None)).select(*REQUEST))
     assert shuffled_rows(answers, carrying="body") == [1]
     assert rows(answers, "body") == [("body 15",)]
+
+
+def test_movers_are_ranked_in_as_many_tasks_as_the_facts_need(spark, monkeypatch):
+    monkeypatch.setattr(skew, "_SORTED_ROWS_PER_TASK", 2)
+    days = spark.sparkContext.defaultParallelism + 10
+    facts = facts_of(spark, series("EUR", [1] * days), series("USD", range(1, days + 1)))
+    movers = history.movers_history(facts, count=1)
+    assert movers.rdd.getNumPartitions() == days
+    assert rows(movers, "place", "currency_code") == [(1, "USD")] * (days - 1)
