@@ -11,14 +11,18 @@ from pyspark.sql import functions as F
 from ratemill.functions.money import exact_product, exact_quotient
 from ratemill.operators.as_of import with_fact_as_of
 from ratemill.operators.series import history_of, known_changes
-from ratemill.operators.skew import lookup_join, salted_join
+from ratemill.operators.skew import lookup_join, salted_join, sorting_width
 from ratemill.schemas import FACT_KEY, SERIES, UNIT_PRICE, VALUE
 from ratemill.sources.scratch import materialize
 
 ACCOUNT = ["feed_id", "account_id"]
 POSITION = [*ACCOUNT, "currency_code"]
 
+_BLOCK = ["feed_id", "block"]
 _POSITIONS_PER_LANE = 2_000
+_SERIES_PER_BLOCK = 128
+# A feed's dates are gathered in this many parts first, so that its series never all meet.
+_CALENDAR_PARTS = 256
 
 
 def convert_amounts(amounts: DataFrame, facts: DataFrame, feeds: DataFrame) -> DataFrame:
@@ -114,50 +118,104 @@ def value_at_risk(amounts: DataFrame, facts: DataFrame, one_in: int = 20) -> Dat
     Every day on which the feed had a change is a scenario, and no change is trimmed. Of the worst
     scenario in `one_in`, `value_at_risk` is the least loss and `expected_shortfall` the mean.
 
-    A series travels as one row, and its positions are dealt to several tasks if they are many. The
-    calendar bounds an account's losses, which are summed over its currencies before they meet.
+    A feed's changes travel in blocks of currencies, one row each, and a block's accounts are dealt
+    to several tasks if they are many. An account's losses are summed where it meets the block, in
+    an array that the calendar bounds, so there is never a row per position and day.
     """
-    changes = materialize(known_changes(facts), "changes")
-    histories = changes.groupBy(*SERIES).agg(
-        history_of(F.col("pct_change").cast("double").alias("change")).alias("days")
-    )
-    scenarios = changes.groupBy("feed_id").agg(F.count_distinct("rate_date").alias("scenarios"))
+    histories = materialize(_change_histories(facts), "histories")
+    calendars = materialize(_scenario_calendars(histories), "calendars")
+    sizes = calendars.select("feed_id", "blocks", F.size("dates").cast("long").alias("scenarios"))
     exposures = materialize(_exposures(amounts, facts), "exposures")
+    holdings = (
+        _with_block(exposures, sizes, split_by="account_id")
+        .groupBy(*ACCOUNT, "scenarios", "block")
+        .agg(F.sort_array(F.collect_list(F.struct("currency_code", "exposure"))).alias("held"))
+    )
+    no_losses = F.array_repeat(F.lit(0.0), F.col("scenarios").cast("int"))
     losses = (
         salted_join(
-            exposures,
-            histories,
-            SERIES,
+            holdings,
+            _change_blocks(histories, calendars),
+            _BLOCK,
             "left",
             split_by=["account_id"],
             rows_per_lane=_POSITIONS_PER_LANE,
+            counts=holdings.groupBy(*_BLOCK).agg(F.sum(F.size("held")).alias("count")),
         )
-        .select(*ACCOUNT, "exposure", F.inline_outer("days"))
-        .groupBy(*ACCOUNT, "rate_date")
-        .agg(F.sum(F.col("exposure") * F.col("change") / -100).alias("loss"))
-        .groupBy(*ACCOUNT)
-        .agg(F.collect_list("loss").alias("losses"))
+        .select(*ACCOUNT, "scenarios", F.aggregate("held", no_losses, _add_position).alias("part"))
+        .groupBy(*ACCOUNT, "scenarios")
+        .agg(F.aggregate(F.collect_list("part"), no_losses, _add_losses).alias("losses"))
     )
-    accounts = exposures.select(*ACCOUNT).distinct()
-    counted = lookup_join(accounts, scenarios, "feed_id", split_by=["account_id"])
 
-    unmoved = F.array_repeat(F.lit(0.0), (F.col("scenarios") - F.size("losses")).cast("int"))
-    greatest_first = F.sort_array(F.concat("losses", unmoved), asc=False)
+    greatest_first = F.sort_array("losses", asc=False)
     worst = F.slice(greatest_first, 1, F.ceil(F.col("scenarios") / one_in).cast("int"))
     least = F.array_min("worst") + 0.0
     mean = F.aggregate("worst", F.lit(0.0), lambda total, loss: total + loss) / F.size("worst")
+    return losses.withColumn("worst", worst).select(
+        *ACCOUNT,
+        "scenarios",
+        least.alias("value_at_risk"),
+        F.greatest(mean, least).alias("expected_shortfall"),
+    )
+
+
+def _change_histories(facts: DataFrame) -> DataFrame:
+    """One row per series with the `days` on which it has a change, each of them once."""
     return (
-        losses.join(counted, ACCOUNT)
-        .withColumn("worst", worst)
-        .select(
-            *ACCOUNT,
-            "scenarios",
-            least.alias("value_at_risk"),
-            F.greatest(mean, least).alias("expected_shortfall"),
-        )
+        known_changes(facts.repartition(sorting_width(facts), *SERIES))
+        .groupBy(*FACT_KEY)
+        .agg(F.sum(F.col("pct_change").cast("double")).alias("change"))
+        .groupBy(*SERIES)
+        .agg(history_of("change").alias("days"))
+    )
+
+
+def _scenario_calendars(histories: DataFrame) -> DataFrame:
+    """Per feed, the `dates` of its scenarios and the number of `blocks` that its series fill."""
+    dates = F.array_distinct(F.flatten(F.collect_list("dates"))).alias("dates")
+    part = F.pmod(F.hash("currency_code"), F.lit(_CALENDAR_PARTS)).alias("part")
+    return (
+        histories.select("feed_id", part, F.col("days.rate_date").alias("dates"))
+        .groupBy("feed_id", "part")
+        .agg(dates, F.count("*").alias("series"))
+        .groupBy("feed_id")
+        .agg(dates, F.ceil(F.sum("series") / _SERIES_PER_BLOCK).alias("blocks"))
     )
 
 
+def _with_block(rows: DataFrame, feeds: DataFrame, *, split_by: str) -> DataFrame:
+    """Add the columns of a row's feed, which has its number of `blocks`, and the row's `block`."""
+    joined = lookup_join(rows, feeds, "feed_id", split_by=[split_by])
+    return joined.withColumn("block", F.pmod(F.xxhash64("currency_code"), F.col("blocks")))
+
+
+def _change_blocks(histories: DataFrame, calendars: DataFrame) -> DataFrame:
+    """Per block, `changes` maps each currency to its change in every scenario, oldest first."""
+    unmoved = F.transform(
+        F.array_except("dates", "days.rate_date"),
+        lambda day: F.struct(day.alias("rate_date"), F.lit(0.0).alias("change")),
+    )
+    changes = F.sort_array(F.concat("days", unmoved))["change"]
+    return (
+        _with_block(histories, calendars, split_by="currency_code")
+        .select(*_BLOCK, F.struct("currency_code", changes).alias("entry"))
+        .groupBy(*_BLOCK)
+        .agg(F.map_from_entries(F.collect_list("entry")).alias("changes"))
+    )
+
+
+def _add_position(losses: Column, position: Column) -> Column:
+    """`losses` with those of one more position. A currency without `changes` adds nothing."""
+    changes = F.try_element_at("changes", position["currency_code"])
+    exposure = F.coalesce(position["exposure"], F.lit(0.0))
+    added = F.zip_with(losses, changes, lambda loss, change: loss + exposure * change / -100)
+    return F.coalesce(added, losses)
+
+
+def _add_losses(losses: Column, more: Column) -> Column:
+    return F.zip_with(losses, more, lambda one, other: one + other)
+
+
 def _exposures(amounts: DataFrame, facts: DataFrame) -> DataFrame:
     """Each position's `closing_value` in the last month, without working out the months before."""
     balances = _booked(amounts, facts).groupBy(*POSITION).agg(F.sum("amount").alias("balance"))

@@ -2,12 +2,12 @@
 
 import pytest
 
-from ratemill.analytics import history
+from ratemill.analytics import accounts, history
 from ratemill.ingest.parsing import last_attempts
 from ratemill.operators import sieve, skew
-from ratemill.schemas import REQUEST
+from ratemill.schemas import AMOUNTS, REQUEST
 from ratemill.sources.scratch import Scratch
-from tests.builders import facts_of, payload, payloads_of, series, star_of
+from tests.builders import amount, facts_of, frame, payload, payloads_of, series, star_of
 from tests.compare import rows, shuffled_rows
 
 pytestmark = pytest.mark.usefixtures("no_broadcasts")
@@ -77,3 +77,17 @@ def test_movers_are_ranked_in_as_many_tasks_as_the_facts_need(spark, monkeypatch
     movers = history.movers_history(facts, count=1)
     assert movers.rdd.getNumPartitions() == days
     assert rows(movers, "place", "currency_code") == [(1, "USD")] * (days - 1)
+
+
+def test_losses_are_summed_over_blocks_without_a_row_per_account_and_day(spark, monkeypatch):
+    monkeypatch.setattr(accounts, "_SERIES_PER_BLOCK", 1)
+    prices = {"USD": [4] * 10 + [2] * 11, "EUR": [8] + [None] * 9 + [2], "GBP": [3, 3], "CNY": [5]}
+    facts = facts_of(spark, *(series(code, quotes) for code, quotes in prices.items()))
+    bookings = [
+        amount(4 * account + number, 0, code, account, account_id=account)
+        for account in range(50)
+        for number, code in enumerate(prices)
+    ]
+    risks = accounts.value_at_risk(frame(spark, AMOUNTS, bookings), facts)
+    assert max(shuffled_rows(risks)) <= len(bookings)
+    assert rows(risks) == [(1, account, 20, 2.5 * account, 2.5 * account) for account in range(50)]
